@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 
 from yieldmill.functions.dates import day_of, first_day
 from yieldmill.functions.numbers import growth
-from yieldmill.history.series import CODE, adjust, code_lanes
+from yieldmill.history.series import CODE, adjust, code_lanes, factor_series, usable_values
+from yieldmill.operators.latest import latest_per_key
+from yieldmill.plans.joins import lookup_join
 from yieldmill.plans.lanes import Lane
-from yieldmill.plans.lineage import union_all
+from yieldmill.plans.lineage import materialize, union_all
 from yieldmill.sources.tables import read_tables
 
 MONTHS_PER_GRAIN = {"month": 1, "quarter": 3, "year": 12}
 
+# Times a smaller factor, a positive unit value could underflow to zero.
+LEAST_POSITIVE_FACTOR = 1e-300
+
 
 def positive_values(
     net_value: DataFrame, adjusting_factor: DataFrame, lanes: Sequence[Lane] | None = None
@@ -46,8 +51,9 @@ def daily_closes(net_value: DataFrame, adjusting_factor: DataFrame) -> DataFrame
 
 def monthly_closes(net_value: DataFrame, adjusting_factor: DataFrame) -> DataFrame:
     """Each code's `close_date` and `adj_close` per `month_start`."""
-    month = first_day(F.col("end_date"), "month").alias("month_start")
-    return _closes(positive_values(net_value, adjusting_factor), month)
+    month = first_day(F.col("end_date"), "month")
+    candidates = materialize(_closing_candidates(net_value, adjusting_factor, month))
+    return _closes(positive_values(candidates, adjusting_factor), month.alias("month_start"))
 
 
 def monthly_returns(net_value: DataFrame, adjusting_factor: DataFrame) -> DataFrame:
@@ -83,6 +89,20 @@ def calendar_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return period_closes(monthly_closes(*read_tables(spark, data_dir, "net_value", "adjusting_factor")))
 
 
+def _closing_candidates(net_value: DataFrame, adjusting_factor: DataFrame, period: Column) -> DataFrame:
+    """The few values that can close a period, chosen on the map side before any factor is looked up.
+
+    While factors are positive, that is the period's last positive value. A code with any other factor keeps
+    all its dates, because then the factor decides which of them count.
+    """
+    unusual = factor_series(adjusting_factor).rows.where(F.col("factor") < LEAST_POSITIVE_FACTOR)
+    exempt = unusual.select(*CODE, F.lit(True).alias("exempt")).distinct()
+    marked = lookup_join(usable_values(net_value), exempt, CODE, "left").where("exempt OR unit_nv > 0")
+    slot = F.when(F.col("exempt"), F.col("end_date")).otherwise(period.cast("timestamp_ntz"))
+    slotted = marked.select(*CODE, slot.alias("slot"), "end_date", "unit_nv")
+    return latest_per_key(slotted, [*CODE, "slot"], ["end_date", "unit_nv"]).drop("slot")
+
+
 def _closes(adjusted: DataFrame, period: Column) -> DataFrame:
     return adjusted.groupBy(*CODE, period).agg(
         F.max("end_date").alias("close_date"), F.max_by("adjusted", "end_date").alias("adj_close")

@@ -23,18 +23,9 @@ class TradingCalendar:
 
     def locate(self, rows: DataFrame, day: Column, name: str) -> DataFrame:
         """Add the struct `name`: `n_open`, the open days up to and including `day`, and the `next_open` one."""
-        n_days = (self.last - self.eve).days + 1
-        days = rows.sparkSession.range(n_days).select(F.date_add(F.lit(self.eve), F.col("id").cast("int")).alias("_day"))
-        # One row per day of the calendar's span, however large the other tables are.
-        place = F.struct(
-            F.count("calendar_date").over(Window.orderBy("_day")).alias("n_open"),
-            F.min("calendar_date")
-            .over(Window.orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1))
-            .alias("next_open"),
-        )
-        index = days.join(self.open_days, F.col("_day") == F.col("calendar_date"), "left").select("_day", place.alias(name))
         within = rows.withColumn("_day", F.greatest(F.least(day, F.lit(self.last)), F.lit(self.eve)))
-        return lookup_join(within, index, ["_day"], sized_by=days).drop("_day")
+        span = rows.sparkSession.range((self.last - self.eve).days + 1)
+        return lookup_join(within, self._index().toDF("_day", name), ["_day"], sized_by=span).drop("_day")
 
     def spread(self, rows: DataFrame, first: Column, last: Column) -> DataFrame:
         """Repeat each row for every open `calendar_date` from `first` to `last`."""
@@ -42,6 +33,14 @@ class TradingCalendar:
         days = rows.withColumn("calendar_date", F.explode(F.when(first <= last, F.sequence(first, last))))
         return days.join(self.open_days, "calendar_date", "semi")
 
+    def _index(self) -> DataFrame:
+        """Every day from the eve of the first open day to the last. It does not grow with the other tables."""
+        listed = self.open_days.agg(F.sort_array(F.collect_set("calendar_date")).alias("next_open"))
+        starts = F.array_prepend("next_open", F.lit(self.eve)).alias("start")
+        stretches = listed.select(F.posexplode(F.arrays_zip(starts, "next_open")).alias("n_open", "stretch"))
+        days = F.sequence("stretch.start", F.coalesce(F.date_sub("stretch.next_open", 1), "stretch.start"))
+        return stretches.select(F.explode(days), F.struct("n_open", "stretch.next_open"))
+
 
 def last_value_of_day(net_value: DataFrame) -> DataFrame:
     """Per code and `value_day`, the latest `end_date` with its `unit_nv`, the greatest on equal timestamps."""

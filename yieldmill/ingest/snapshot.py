@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.ingest.extract import scan_table, table_source
@@ -27,17 +27,14 @@ def copy_tables(
     """
 
     def copy(table: str) -> DataFrame:
+        def compare_counts(written: DataFrame) -> None:
+            [(expected,)] = database.fetch(f"SELECT COUNT(*) AS n_rows FROM {table_source(table, queries)}")
+            if (copied := written.count()) != expected:
+                raise IncompleteCopyError(f"copied {copied} rows of {table}, but the database has {expected}")
+
         target = StoredTable(database.spark, f"{required_folder(folder)}/{table}")
         if not target.exists():
-            written = Observation()
-
-            def compare_counts() -> None:
-                [(expected,)] = database.fetch(f"SELECT COUNT(*) AS n_rows FROM {table_source(table, queries)}")
-                if written.get["n_rows"] != expected:
-                    raise IncompleteCopyError(f"copied {written.get['n_rows']} of {expected} rows of {table}")
-
-            rows = scan_table(database, table, queries=queries).observe(written, F.count("*").alias("n_rows"))
-            target.replace(rows, verify=compare_counts)
+            target.replace(scan_table(database, table, queries=queries), before_commit=compare_counts)
         return target.read()
 
     tables = list(tables)

@@ -74,7 +74,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     graph, n_moved = materialize_counting(directed.distinct())
     while n_moved:
-        graph, n_moved = materialize_counting(_small_star(materialize(_large_star(graph))), F.col("moved"))
+        graph, n_moved = materialize_counting(_small_star(_large_star(graph), graph), F.col("moved"))
     return graph.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
@@ -86,11 +86,14 @@ def _large_star(graph: DataFrame) -> DataFrame:
     )
 
 
-def _small_star(graph: DataFrame) -> DataFrame:
-    """Leave every node one edge downwards, and attach its other lower neighbours to the smallest."""
+def _small_star(graph: DataFrame, stored: DataFrame) -> DataFrame:
+    """Leave every node one edge downwards, and attach its other lower neighbours to the smallest.
+
+    `stored` is a written table with the same upper ends as `graph`.
+    """
     smallest = graph.groupBy("high").agg(F.min("low").alias("smallest"))
     moves = F.col("low") != F.col("smallest")
-    relinked = lookup_join(graph, smallest, ["high"], sized_by=graph).select(
+    relinked = lookup_join(graph, smallest, ["high"], sized_by=stored, skewed_like=stored).select(
         F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("smallest").alias("low"),
         (F.col("moved") | moves).alias("moved"),

@@ -15,7 +15,13 @@ MAX_JOBS = 8
 
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """`job(item)` for every item, in order. The jobs keep the caller's job group and scheduler pool."""
+
+    def run(item: Item) -> Result:
+        # Spark finds Python data sources through the active session, which a new thread does not inherit.
+        spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+        return job(item)
+
     with ThreadPoolExecutor(MAX_JOBS) as pool:
         # Wrapping once per item gives every thread its own copy of the local properties.
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
         return [future.result() for future in running]

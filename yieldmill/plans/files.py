@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -17,6 +17,12 @@ def required_folder(folder: str) -> str:
     return str(folder).rstrip("/")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, so that it means the same on every machine."""
     file_system, hadoop_path = _resolve(spark, path)

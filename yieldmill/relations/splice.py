@@ -18,6 +18,7 @@ from yieldmill.operators.asof import Series, asof_join
 from yieldmill.operators.graph import ancestors, follow_links
 from yieldmill.plans.joins import lookup_join
 from yieldmill.plans.lineage import materialize, union_all
+from yieldmill.plans.skew import shuffle_partitions
 from yieldmill.sources.tables import read_tables
 
 
@@ -30,7 +31,9 @@ def splice(closes: DataFrame, fund_archives: DataFrame, code_relationship: DataF
     links = code_relationship.select(F.col("inner_code").alias("node"), F.col("related_inner_code").alias("next"))
     links = links.where(F.col("node") != F.col("next")).distinct()
     spans = materialize(_spans(closes, openings, links))
+    # Each span becomes hundreds of rows, so the spans are spread out however few they are.
     spans = union_all([spans, _borrowed_spans(spans, openings, links)])
+    spans = spans.repartition(shuffle_partitions(closes.sparkSession), *CODE)
 
     day = F.col("value_day")
     sources = closes.select(F.col("inner_code").alias("source_code"), "value_day", "adj_close")

@@ -31,18 +31,24 @@ class PublishedReturns:
         return cls(returns_table(spark, f"{folder}/returns"), ReturnHash(FolderStore(spark, f"{folder}/hashes")))
 
     def rebuild(self, tables: FundTables) -> None:
-        """Compute, store and publish all returns."""
-        self.table.replace(fund_returns(tables, self.look_back))
-        self.hash.write(self.table.read())
+        """Compute, publish and store all returns. The table comes last, so it vouches for the hash."""
+        self.table.replace(fund_returns(tables, self.look_back), before_commit=self.hash.write)
 
-    def refresh(self, tables: FundTables, changed: DataFrame) -> None:
+    def apply(self, tables: FundTables, changes: DataFrame) -> None:
+        """`refresh` for a change log that the unit values of `tables` do not hold yet."""
+        changed = replace(tables, net_value=apply_changes(tables.net_value, changes))
+        self.refresh(changed, valid_changes(changes))
+
+    def refresh(self, tables: FundTables, changed: DataFrame, funds: DataFrame | None = None) -> None:
         """Redo the codes that occur in `changed`, from `tables` that already hold their new values.
 
         What is rewritten follows from the codes, not from a comparison with the stored rows. So a refresh
-        that stopped between table and hash is completed by running it again.
+        that stopped between table and hash is completed by running it again. A caller that refreshes
+        often can pass the stored `fund_codes` as `funds`.
         """
         codes = changed.select(F.col("inner_code").alias("code")).distinct()
-        affected = materialize(lookup_join(fund_codes(tables), codes, ["code"], "semi"))
+        funds = fund_codes(tables) if funds is None else funds
+        affected = materialize(lookup_join(funds, codes, ["code"], "semi"))
         needed = affected.select(F.col("code").alias("inner_code")).distinct()
         narrowed = replace(
             tables,
@@ -51,8 +57,8 @@ class PublishedReturns:
         )
         self.table.merge(fund_returns(narrowed, self.look_back, affected), delete=affected)
 
-        funds = affected.select("fund_code").distinct()
-        self.hash.write(self.table.read(lambda rows: rows.join(funds, "fund_code", "semi")), funds)
+        fields = affected.select("fund_code").distinct()
+        self.hash.write(self.table.read(lambda rows: rows.join(fields, "fund_code", "semi")), fields)
 
 
 def compare_returns(before: DataFrame, after: DataFrame, changed: DataFrame) -> DataFrame:
@@ -73,8 +79,8 @@ def period_return_refresh(spark: SparkSession, data_dir: str, target: PublishedR
     """Publish all returns, bring them up to date with the change log, and report what that did to each."""
     target = target or PublishedReturns.in_folder(spark, scratch_folder(spark, "refresh"))
     tables = FundTables.from_folder(spark, data_dir)
-    changes = valid_changes(read_table(spark, data_dir, "net_value_change"))
+    changes = read_table(spark, data_dir, "net_value_change")
     target.rebuild(tables)
     before = target.table.read()
-    target.refresh(replace(tables, net_value=apply_changes(tables.net_value, changes)), changes)
-    return compare_returns(before, target.table.read(), changes)
+    target.apply(tables, changes)
+    return compare_returns(before, target.table.read(), valid_changes(changes))

@@ -37,7 +37,8 @@ class StoredTable:
     """A table in `folder` with one row per value of `keys`; without keys, a table that only grows.
 
     Of two rows for a key, the one that is greater in the `precedence` columns stays, and otherwise the one
-    written later. `tidy` is applied to the whole table whenever changes are folded into a new base.
+    written later. Both are stored with the table, so a reader needs only the folder. `tidy` is applied to
+    the whole table whenever changes are folded into a new base.
     """
 
     def __init__(
@@ -70,12 +71,12 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been written to {self.folder}")
         return self._resolve(newest, restrict)
 
-    def replace(self, rows: DataFrame, verify: Callable[[], None] | None = None) -> None:
-        """Make these rows the whole table, unless `verify`, which is called after writing them, raises."""
+    def replace(self, rows: DataFrame, before_commit: Callable[[DataFrame], None] | None = None) -> None:
+        """Make these rows the whole table. `before_commit` gets them as written, and can veto by raising."""
         newest = self._newest()
         version = self._new_base(rows, newest["number"] + 1 if newest else 1)
-        if verify:
-            verify()
+        if before_commit:
+            before_commit(self._resolve(version, _everything))
         self._commit(version, None)
 
     def merge(self, rows: DataFrame, delete: DataFrame | None = None, note: Mapping[str, Any] | None = None) -> None:
@@ -86,6 +87,8 @@ class StoredTable:
         if newest is None:
             self._commit(self._new_base(rows, 1), note)
             return
+        if (newest["keys"], newest["precedence"]) != (self.keys, self.precedence):
+            raise ValueError(f"the table in {self.folder} has the keys {newest['keys']}, not {self.keys}")
         change = rows.to(StructType.fromJson(newest["schema"])).withColumn(_IS_LIVE, F.lit(True))
         if delete is not None:
             change = union_all([change, delete.select(*self.keys, F.lit(False).alias(_IS_LIVE))])
@@ -103,21 +106,29 @@ class StoredTable:
             return base
         marked = StructType(list(schema)).add(_VERSION, "integer").add(_IS_LIVE, "boolean")
         changes = restrict(self._scan(version["changes"], marked))
-        if not self.keys:
+        keys, precedence = version["keys"], version["precedence"]
+        if not keys:
             current = union_all([base, changes])
-        elif self.precedence:
-            current = latest_per_key(union_all([base, changes]), self.keys, [*self.precedence, _VERSION])
+        elif precedence:
+            current = latest_per_key(union_all([base, changes]), keys, [*precedence, _VERSION])
         else:
-            untouched = null_safe_join(base, changes.select(*self.keys), self.keys, "anti")
-            current = union_all([untouched, latest_per_key(changes, self.keys, [_VERSION, _IS_LIVE]).where(_IS_LIVE)])
+            untouched = null_safe_join(base, changes.select(*keys), keys, "anti")
+            changed = latest_per_key(changes, keys, [_VERSION, _IS_LIVE])
+            current = union_all([untouched, changed.where(_IS_LIVE)])
         return current.select(*schema.names)
 
     def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.folder}/data/{name}" for name in names))
 
     def _new_base(self, rows: DataFrame, number: int) -> dict:
-        schema = rows.schema.toNullable().jsonValue()
-        return {"number": number, "schema": schema, "base": self._write(rows, number), "changes": []}
+        return {
+            "number": number,
+            "schema": rows.schema.toNullable().jsonValue(),
+            "keys": self.keys,
+            "precedence": self.precedence,
+            "base": self._write(rows, number),
+            "changes": [],
+        }
 
     def _write(self, rows: DataFrame, number: int) -> str:
         name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
@@ -125,7 +136,7 @@ class StoredTable:
         return name
 
     def _commit(self, version: dict, note: Mapping[str, Any] | None) -> None:
-        text = json.dumps({**version, "note": dict(note or {})})
+        text = json.dumps({**version, "note": dict(note or {})}, indent=1)
         versions = f"{self.folder}/versions"
         draft = f"{versions}/{uuid.uuid4().hex}.draft"
         files.create_text(self.spark, f"{versions}/{version['number']:010d}.json", text, draft)

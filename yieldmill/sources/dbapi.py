@@ -4,13 +4,15 @@ Each slice is a task that opens its own connection and hands its rows to Spark i
 may be larger than memory. Cursors that produce Arrow themselves (ADBC, DuckDB) skip Python objects entirely.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -44,20 +46,20 @@ class DbApiDatabase(Database):
 
     def scan(self, source: str, conditions: Sequence[str], schema: StructType | None = None) -> DataFrame:
         everything = f"SELECT * FROM {source}"
-        runs = [(index, f"{everything} WHERE {condition}", None) for index, condition in enumerate(conditions)]
+        runs = [_Run(index, f"{everything} WHERE {condition}") for index, condition in enumerate(conditions)]
         return self._read(runs, self._result_schema(everything, None, schema))
 
     def query(self, sql: str, schema: StructType | None = None) -> DataFrame:
-        return self._read([(0, sql, None)], self._result_schema(sql, None, schema)).drop(SLICE_INDEX)
+        return self._read([_Run(0, sql)], self._result_schema(sql, None, schema)).drop(SLICE_INDEX)
 
     def bound_scan(
         self, sql: str, slices: Sequence[Slice], bind: Binding = dict, schema: StructType | None = None
     ) -> DataFrame:
         """Run one query text once per slice. Parameters reach the database as values, never as SQL text."""
-        runs = [(one.index, sql, bind(one.parameters)) for one in slices]
+        runs = [_Run(one.index, sql, bind(one.parameters)) for one in slices]
         if not runs and schema is None:
             raise ValueError("a scan without slices needs a schema")
-        return self._read(runs, self._result_schema(sql, runs[0][2], schema) if runs else schema)
+        return self._read(runs, self._result_schema(sql, runs[0].parameters, schema) if runs else schema)
 
     def fetch(self, sql: str) -> list[tuple]:
         with _cursor(self.connect) as cursor:
@@ -83,19 +85,49 @@ class DbApiDatabase(Database):
             fields = [(column[0], _guess_type([row[place] for row in rows])) for place, column in columns]
         return from_arrow_schema(pa.schema(fields), prefer_timestamp_ntz=True)
 
-    def _read(self, runs: Sequence[tuple[int, str, Any]], schema: StructType) -> DataFrame:
-        connect, arrow_schema = self.connect, to_arrow_schema(schema)
+    def _read(self, runs: Sequence["_Run"], schema: StructType) -> DataFrame:
+        # Options can only be text, so each scan is a source of its own that carries its reader along.
+        reader, source_name = _Reader(self.connect, runs, to_arrow_schema(schema)), f"dbapi_{uuid.uuid4().hex}"
+        labelled = [StructField(SLICE_INDEX, IntegerType()), *schema]
+        by_place = StructType([StructField(f"_{place}", one.dataType) for place, one in enumerate(labelled)])
 
-        def read(assigned: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number in (number for batch in assigned for number in batch["id"].to_pylist()):
-                index, sql, parameters = runs[number]
-                label = pa.scalar(index, pa.int32())
-                with _cursor(connect) as cursor:
-                    for batch in _batches(cursor, sql, parameters, arrow_schema):
-                        yield batch.add_column(0, SLICE_INDEX, pa.repeat(label, len(batch)))
+        class Scan(DataSource):
+            @classmethod
+            def name(cls) -> str:
+                return source_name
 
-        tasks = self.spark.range(len(runs), numPartitions=max(len(runs), 1))
-        return tasks.mapInArrow(read, StructType([StructField(SLICE_INDEX, IntegerType()), *schema]))
+            def reader(self, schema: StructType) -> DataSourceReader:
+                return reader
+
+        self.spark.dataSource.register(Scan)
+        return self.spark.read.format(source_name).schema(by_place).load().toDF(SLICE_INDEX, *schema.names)
+
+
+@dataclass
+class _Run(InputPartition):
+    index: int
+    sql: str
+    parameters: Any = None
+
+
+@dataclass
+class _Reader(DataSourceReader):
+    connect: Callable[[], Any]
+    runs: Sequence[_Run]
+    schema: pa.Schema
+
+    def partitions(self) -> Sequence[InputPartition]:
+        return list(self.runs)
+
+    def read(self, run: _Run | None) -> Iterator[pa.RecordBatch]:
+        """The rows of a run behind its index, with columns named by place, since a result may repeat names."""
+        if run is None:
+            return
+        label = pa.scalar(run.index, pa.int32())
+        names = [f"_{place}" for place in range(len(self.schema) + 1)]
+        with _cursor(self.connect) as cursor:
+            for batch in _batches(cursor, run.sql, run.parameters, self.schema):
+                yield pa.record_batch([pa.repeat(label, len(batch)), *batch.columns], names=names)
 
 
 @contextmanager

@@ -1,13 +1,18 @@
-"""The input tables as checked DataFrames, from a folder that holds `<table>.parquet` for each."""
+"""The input tables as checked DataFrames.
+
+A folder holds each table as `<table>.parquet`, or as the stored table `<table>` that a snapshot or an
+extract has written.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yieldmill.plans import files
 from yieldmill.plans.concurrency import concurrently
-from yieldmill.plans.files import required_folder
-from yieldmill.sources.schemas import conform
+from yieldmill.sinks.table import StoredTable
+from yieldmill.sources.schemas import SchemaError, conform
 
 # The tables of the return job, with the columns that it needs. A source may lack the other declared ones.
 RETURN_INPUTS = {
@@ -23,8 +28,14 @@ RETURN_INPUTS = {
 
 
 def read_table(spark: SparkSession, folder: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """One table. Raises `SchemaError` if a column is missing or mistyped."""
-    return conform(spark.read.parquet(f"{required_folder(folder)}/{table}.parquet"), table, columns)
+    """One table. Raises `SchemaError` if it or a column is missing, or a column is mistyped."""
+    path = f"{files.required_folder(folder)}/{table}"
+    if files.exists(spark, f"{path}.parquet"):
+        return conform(spark.read.parquet(f"{path}.parquet"), table, columns)
+    stored = StoredTable(spark, path)
+    if not stored.exists():
+        raise SchemaError(f"table {table} is missing from {folder}")
+    return conform(stored.read(), table, columns)
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:

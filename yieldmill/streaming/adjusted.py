@@ -29,7 +29,6 @@ class AdjustedHistory:
 
     def process(self, arrivals: DataFrame, _batch_id: int) -> None:
         """Adjust a batch's values, and restate the stored ones dated on or after one of its factors."""
-        arrivals = materialize(arrivals)
         values, factors = (arrivals.select(*columns).dropna() for columns in (VALUE_COLUMNS, FACTOR_COLUMNS))
         self.factors.merge(factors)
         if self.history.exists():

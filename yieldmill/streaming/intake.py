@@ -1,6 +1,6 @@
 """A monitor of the value feed: rows, codes, late rows and unusable rows per provider and day."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,14 +16,11 @@ LATE_AFTER_DAYS = 3
 
 
 class DailyIntake:
-    """Exact distinct counts need the codes themselves, so each batch leaves its tallies per code.
-
-    They are keyed by the batch's id, so a replayed batch replaces its tallies instead of adding to them.
-    """
+    """Exact distinct counts need the codes themselves, so each batch leaves its tallies per code."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.tallies = StoredTable(spark, f"{folder}/tallies", [*GROUP, *CODE, "batch_id"])
+        self.tallies = StoredTable(spark, f"{folder}/tallies")
         self.counts = StoredTable(spark, f"{folder}/counts", GROUP)
 
     def start(self, values: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -31,16 +28,17 @@ class DailyIntake:
         return start_batches(values, self.process, self.folder, interval)
 
     def process(self, values: DataFrame, batch_id: int) -> None:
-        """Tally one batch and recount the days that it spans. File statistics skip all other days."""
-        tallies = values.groupBy(day_of(F.col("update_time")).alias("intake_day"), "provider", *CODE).agg(
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-            F.count("*").alias("n_rows"),
-            F.count_if(F.col("end_date").isNull() | F.col("unit_nv").isNull()).alias("n_unusable"),
-            F.count_if(F.col("update_time") > shift_days(F.col("end_date"), LATE_AFTER_DAYS)).alias("n_late"),
-        )
-        span = Observation()
-        self.tallies.merge(tallies.observe(span, F.min("intake_day").alias("first"), F.max("intake_day").alias("last")))
-        spanned = self.tallies.read(lambda rows: rows.where(F.col("intake_day").between(span.get["first"], span.get["last"])))
+        """Tally a batch, unless it is a replay, and recount its days. File statistics skip all other days."""
+        dated = values.withColumn("intake_day", day_of(F.col("update_time")))
+        if self.tallies.note().get("batch_id") != batch_id:
+            tallies = dated.groupBy(*GROUP, *CODE).agg(
+                F.count("*").alias("n_rows"),
+                F.count_if(F.col("end_date").isNull() | F.col("unit_nv").isNull()).alias("n_unusable"),
+                F.count_if(F.col("update_time") > shift_days(F.col("end_date"), LATE_AFTER_DAYS)).alias("n_late"),
+            )
+            self.tallies.merge(tallies, note={"batch_id": batch_id})
+        first, last = dated.agg(F.min("intake_day"), F.max("intake_day")).first()
+        spanned = self.tallies.read().where(F.col("intake_day").between(first, last))
         self.counts.merge(
             spanned.groupBy(*GROUP).agg(
                 F.sum("n_rows").alias("n_rows"),

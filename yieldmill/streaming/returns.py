@@ -13,6 +13,7 @@ from yieldmill.plans.joins import lookup_join
 from yieldmill.plans.lineage import materialize
 from yieldmill.returns.period import LookBack
 from yieldmill.returns.refresh import PublishedReturns
+from yieldmill.returns.universe import fund_codes
 from yieldmill.sinks.table import StoredTable
 from yieldmill.sources.tables import FundTables
 from yieldmill.streaming.feeds import start_batches
@@ -36,6 +37,7 @@ class LiveReturns:
     def __init__(self, folder: str, tables: FundTables, published: PublishedReturns):
         self.folder = folder
         self.tables = tables
+        self.funds = materialize(fund_codes(tables))
         self.published = published
         self.values = StoredTable(
             published.table.spark, f"{folder}/values", tidy=lambda values: still_needed(values, published.look_back)
@@ -48,7 +50,7 @@ class LiveReturns:
     def process(self, values: DataFrame, _batch_id: int) -> None:
         """Keep a batch's values and redo its codes. A replay repeats rows, which changes no return."""
         self.values.merge(values)
-        self.published.refresh(replace(self.tables, net_value=self.values.read()), values)
+        self.published.refresh(replace(self.tables, net_value=self.values.read()), values, self.funds)
 
     def read(self) -> DataFrame:
         """The returns as they stand."""

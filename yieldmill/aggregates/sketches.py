@@ -23,7 +23,9 @@ HLL_PRECISION = 14
 COVERAGE_LEVELS = ("provider_month", "provider", "month", "all")
 
 
-def return_quantiles(closes: DataFrame, fund_archives: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+def return_quantiles(
+    closes: DataFrame, fund_archives: DataFrame, percentiles: Sequence[int] = PERCENTILES
+) -> DataFrame:
     """Approximate percentiles of the returns in `daily_closes`, per fund type and year."""
     returns = with_fund_type(closes.where(F.col("ret").isNotNull()), fund_archives)
     quantiles = F.percentile_approx("ret", [pct / 100 for pct in percentiles], QUANTILE_ACCURACY)

@@ -78,3 +78,25 @@ SELECT inner_code, month_start, (count(*) OVER w)::INT AS n_returns, avg(ret) OV
 FROM ({MONTHLY_RETURNS})
 WINDOW w AS (PARTITION BY inner_code ORDER BY month_start RANGE INTERVAL 11 MONTH PRECEDING)
 """
+
+RISK_ADJUSTED_RATINGS = f"""
+WITH excesses AS (
+    SELECT inner_code, r.fund_type, ret - coalesce(median_ret, 0) AS excess
+    FROM ({TYPED_RETURNS}) r LEFT JOIN ({BENCHMARKS}) b ON b.fund_type = '1109' AND b.month_start = r.month_start),
+risks AS (
+    SELECT inner_code, fund_type, count(*)::INT AS n_months, avg(excess) AS mean, stddev_samp(excess) AS deviation,
+           sqrt(avg(least(excess, 0) ** 2)) AS shortfall
+    FROM excesses GROUP BY ALL HAVING count(*) >= 12 AND deviation >= 1e-9),
+ratios AS (
+    SELECT inner_code, fund_type, n_months, mean / deviation * sqrt(12) AS sharpe,
+           CASE WHEN shortfall >= 1e-9 THEN mean / shortfall * sqrt(12) END AS sortino
+    FROM risks),
+ranked AS (
+    SELECT *, 1000 * (rank() OVER (PARTITION BY fund_type ORDER BY round(sharpe, 10) DESC) - 1)
+              // count(*) OVER (PARTITION BY fund_type) AS better
+    FROM ratios)
+SELECT * EXCLUDE (better),
+       CASE WHEN better < 100 THEN 5 WHEN better < 325 THEN 4 WHEN better < 675 THEN 3 WHEN better < 900 THEN 2
+            ELSE 1 END AS stars
+FROM ranked
+"""

@@ -67,8 +67,9 @@ def _falls(values: DataFrame, lane: Lane) -> DataFrame:
     labelled = lane.window(points, ["end_date"], last_high, before={"point": highest})
     is_high = F.coalesce(F.col("adjusted") >= F.col("high.adjusted"), F.lit(True))
     # A value at the high ends one stretch and also opens the next.
-    stretches = labelled.select(*CODE, "adjusted", "end_date", F.explode(F.array("high", F.when(is_high, F.col("point")))))
-    level, since = F.col("col.adjusted"), F.col("col.end_date")
+    labels = F.array("high", F.when(is_high, F.col("point")))
+    stretches = labelled.select(*CODE, "adjusted", "end_date", F.explode(labels).alias("label"))
+    level, since = F.col("label.adjusted"), F.col("label.end_date")
     depth = F.when(F.col("adjusted") < level, F.col("adjusted") / level - 1).otherwise(0.0)
     recovers = (F.col("adjusted") >= level) & (F.col("end_date") > since)
     per_stretch = (
@@ -82,4 +83,5 @@ def _falls(values: DataFrame, lane: Lane) -> DataFrame:
     per_level = per_stretch.groupBy(*CODE, "level").agg(
         F.min("since").alias("peak_date"), F.min(F.struct("trough.*", "recovery_date")).alias("fall")
     )
-    return per_level.select(*CODE, "peak_date", F.abs("fall.depth").alias("drawdown"), "fall.trough_date", "fall.recovery_date")
+    drawdown = F.abs("fall.depth").alias("drawdown")
+    return per_level.select(*CODE, "peak_date", drawdown, "fall.trough_date", "fall.recovery_date")

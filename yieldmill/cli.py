@@ -13,8 +13,9 @@ from yieldmill.ingest.incremental import extract_new_values
 from yieldmill.ingest.load import load_values
 from yieldmill.ingest.snapshot import copy_tables, profile_columns
 from yieldmill.plans.files import required_folder
+from yieldmill.plans.lineage import materialize
 from yieldmill.reports import REPORTS
-from yieldmill.returns.period import LookBack, period_return, returns_table
+from yieldmill.returns.period import LookBack, fund_returns, period_return, returns_table
 from yieldmill.returns.publish import DEFAULT_HASH_NAME, ReturnHash, publish_from_database
 from yieldmill.returns.refresh import PublishedReturns
 from yieldmill.returns.requests import LOOKUP_INPUTS
@@ -24,10 +25,8 @@ from yieldmill.sinks.hashes import HashStore
 from yieldmill.sinks.redis_store import RedisStore
 from yieldmill.sinks.table import StoredTable
 from yieldmill.sinks.text import tab_separated, write_lines
-from yieldmill.sources.database import subquery
-from yieldmill.sources.ranges import balanced_scan
 from yieldmill.sources.schemas import SCHEMAS
-from yieldmill.sources.settings import session_database
+from yieldmill.sources.settings import read_sql, session_database
 from yieldmill.sources.tables import FundTables, read_table, read_tables
 from yieldmill.streaming.adjusted import AdjustedHistory
 from yieldmill.streaming.changes import ChangeStates
@@ -74,6 +73,7 @@ OPTIONS = {
         "metavar": "TABLE=SQL",
         "help": "how to select a table that has other names in the database",
     },
+    "--repair": {"action": "store_true", "help": "correct the fields that differ"},
     "--split-by": {"help": "integer column by which to read in parallel"},
     "--pairs": {"type": _pair, "nargs": "+", "metavar": "K,V", "help": "the list of pairs"},
     "--pairs-in": {"metavar": "FOLDER", "help": "folder with the table keyed_pairs, instead of a list"},
@@ -123,6 +123,16 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     published.apply(tables, read_table(spark, args.input, "net_value_change"))
 
 
+@command("reconcile", "--input", *PUBLICATION, "--repair")
+def _reconcile(spark: SparkSession, args: Arguments) -> None:
+    """Count the fields of the published hash that are missing, stale or orphaned, and optionally correct them."""
+    target = ReturnHash(_store(spark, args), args.hash_name)
+    drift = materialize(target.drift(fund_returns(FundTables.from_folder(spark, args.input), _look_back(args))))
+    drift.groupBy("fault").count().orderBy("fault").show()
+    if args.repair:
+        target.repair(drift)
+
+
 @command("report", "report", "--input", "--output")
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Run one of the analyses and replace the output table."""
@@ -132,9 +142,7 @@ def _report(spark: SparkSession, args: Arguments) -> None:
 @command("query", "sql", "--output", "--split-by")
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Let the SQL database evaluate a query and replace the output table with its result."""
-    database = session_database(spark)
-    rows = balanced_scan(database, subquery(args.sql), args.split_by) if args.split_by else database.query(args.sql)
-    StoredTable(spark, args.output).replace(rows)
+    StoredTable(spark, args.output).replace(read_sql(spark, args.sql, args.split_by))
 
 
 @command("snapshot", "--output", "--query")

@@ -1,24 +1,43 @@
 """Open, high, low and close bars, built by merging two bars at a time."""
 
+from collections.abc import Callable
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from yieldmill.functions.dates import first_day
 from yieldmill.history.series import CODE, usable_values
-from yieldmill.operators.reduce import reduce_by_key
+from yieldmill.operators.reduce import combine_by_key
+from yieldmill.sources.schemas import MOMENT, UNIT_VALUE
 from yieldmill.sources.tables import read_table
 
+BAR_MOMENTS = ("opened_at", "closed_at")
 BAR_VALUES = ("open_value", "high_value", "low_value", "close_value")
+BAR = StructType(
+    [
+        *(StructField(name, MOMENT) for name in BAR_MOMENTS),
+        *(StructField(name, UNIT_VALUE) for name in BAR_VALUES),
+        StructField("n_rows", LongType()),
+    ]
+)
+
+
+def single_bars(values: pa.RecordBatch) -> pa.RecordBatch:
+    """The bar of each single value."""
+    moments, prices = dict.fromkeys(BAR_MOMENTS, values["end_date"]), dict.fromkeys(BAR_VALUES, values["unit_nv"])
+    return pa.record_batch({**moments, **prices, "n_rows": pa.repeat(1, len(values))})
 
 
 def merge_bars(left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch:
     """The bar that covers two bars. Where both open or close at the same moment, the greater value counts."""
 
-    def value_at(moment: str, value: str, left_wins) -> pa.Array:
+    def value_at(moment: str, value: str, left_wins: Callable[[pa.Array, pa.Array], pa.Array]) -> pa.Array:
         chosen = pc.if_else(left_wins(left[moment], right[moment]), left[value], right[value])
-        return pc.if_else(pc.equal(left[moment], right[moment]), pc.max_element_wise(left[value], right[value]), chosen)
+        greater = pc.max_element_wise(left[value], right[value])
+        return pc.if_else(pc.equal(left[moment], right[moment]), greater, chosen)
 
     return pa.record_batch(
         {
@@ -36,15 +55,9 @@ def merge_bars(left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch:
 def value_bars(net_value: DataFrame, grain: str = "week") -> DataFrame:
     """One bar per code and week, month, quarter or year. Every row with a date and a value counts."""
     period = f"{grain}_start"
-    single = usable_values(net_value).select(
-        *CODE,
-        first_day(F.col("end_date"), grain).alias(period),
-        F.col("end_date").alias("opened_at"),
-        F.col("end_date").alias("closed_at"),
-        *(F.col("unit_nv").alias(name) for name in BAR_VALUES),
-        F.lit(1).cast("bigint").alias("n_rows"),
-    )
-    return reduce_by_key(single, [*CODE, period], merge_bars).drop("opened_at", "closed_at")
+    start = first_day(F.col("end_date"), grain).alias(period)
+    values = usable_values(net_value).select(*CODE, start, "end_date", "unit_nv")
+    return combine_by_key(values, [*CODE, period], single_bars, merge_bars, BAR).drop(*BAR_MOMENTS)
 
 
 def keyed_reduce_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,12 +41,14 @@ def daily_closes(net_value: DataFrame, adjusting_factor: DataFrame) -> DataFrame
         "ret": growth(F.lag(close).over(by_day), close),
         "cumulative_ret": growth(F.first(close).over(by_day), close),
     }
-    return union_all(
-        _closes(positive_values(net_value, adjusting_factor, [lane]), day_of(F.col("end_date")).alias("value_day"))
-        .drop("close_date")
-        .withColumns(curve)
-        for lane in code_lanes(net_value, adjusting_factor)
-    )
+    day = day_of(F.col("end_date"))
+
+    def closes(lane: Lane) -> DataFrame:
+        # A hot code is valued many times a day, so nearly all its rows can go before they are shuffled.
+        values = _closing_candidates(lane.take(net_value), adjusting_factor, day) if lane.is_hot else net_value
+        return _closes(positive_values(values, adjusting_factor, [lane]), day.alias("value_day")).drop("close_date")
+
+    return union_all(closes(lane).withColumns(curve) for lane in code_lanes(net_value, adjusting_factor))
 
 
 def monthly_closes(net_value: DataFrame, adjusting_factor: DataFrame) -> DataFrame:
@@ -65,13 +67,14 @@ def monthly_returns(net_value: DataFrame, adjusting_factor: DataFrame) -> DataFr
 
 def period_closes(closes: DataFrame) -> DataFrame:
     """From `monthly_closes`, the close and return of each month, quarter and year. Gaps are not bridged."""
-    grains = F.array(*(F.struct(F.lit(name).alias("grain"), F.lit(n).alias("months")) for name, n in MONTHS_PER_GRAIN.items()))
+    grains = (F.struct(F.lit(name).alias("grain"), F.lit(n).alias("months")) for name, n in MONTHS_PER_GRAIN.items())
     periods = (
-        closes.select("*", F.inline(grains))
+        closes.select("*", F.inline(F.array(*grains)))
         .groupBy(*CODE, "grain", "months", F.expr("trunc(month_start, grain)").alias("first_day"))
         .agg(F.max("close_date").alias("close_date"), F.max_by("adj_close", "close_date").alias("adj_close"))
     )
-    return periods.withColumn("ret", _return_since_previous([*CODE, "grain"], "first_day", F.col("months"))).drop("months")
+    ret = _return_since_previous([*CODE, "grain"], "first_day", F.col("months"))
+    return periods.withColumn("ret", ret).drop("months")
 
 
 def read_monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:

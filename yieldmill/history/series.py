@@ -7,9 +7,10 @@ number are ignored, and on equal dates the greatest number wins.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldmill.functions.dates import shift_days
 from yieldmill.functions.numbers import is_finite
 from yieldmill.operators.asof import Series, align
 from yieldmill.plans.lanes import Lane, plan_lanes
@@ -19,12 +20,19 @@ from yieldmill.sources.tables import read_tables
 CODE = ("inner_code",)
 VALUE_KEY = ("inner_code", "end_date")
 
+LATE_AFTER_DAYS = 3
+
 
 def usable_values(net_value: DataFrame) -> DataFrame:
     """The rows that have both a date and a value."""
     return net_value.where("end_date IS NOT NULL AND unit_nv IS NOT NULL")
 
 
+def is_late() -> Column:
+    """Whether a row of `net_value` was written more than `LATE_AFTER_DAYS` after the moment it values."""
+    return F.col("update_time") > shift_days(F.col("end_date"), LATE_AFTER_DAYS)
+
+
 def value_series(net_value: DataFrame) -> Series:
     """The series `end_date`, `unit_nv`."""
     return Series(net_value, "end_date", "unit_nv")

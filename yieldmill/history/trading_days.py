@@ -21,6 +21,10 @@ class TradingCalendar:
         self.eve: date = first - timedelta(days=1) if first else EPOCH.date()
         self.last: date = last or self.eve
 
+    def count_through(self, day: date) -> Column:
+        """The number of open days up to and including one day."""
+        return self.open_days.where(F.col("calendar_date") <= day).agg(F.count("*")).scalar()
+
     def locate(self, rows: DataFrame, day: Column, name: str) -> DataFrame:
         """Add the struct `name`: `n_open`, the open days up to and including `day`, and the `next_open` one."""
         within = rows.withColumn("_day", F.greatest(F.least(day, F.lit(self.last)), F.lit(self.eve)))
@@ -42,6 +46,11 @@ class TradingCalendar:
         return stretches.select(F.explode(days), F.struct("n_open", "stretch.next_open"))
 
 
+def valuation_days(net_value: DataFrame) -> DataFrame:
+    """Each code with every `value_day` on which it has a value. The calendar bounds the rows of a code."""
+    return usable_values(net_value).select(*CODE, day_of(F.col("end_date")).alias("value_day")).distinct()
+
+
 def last_value_of_day(net_value: DataFrame) -> DataFrame:
     """Per code and `value_day`, the latest `end_date` with its `unit_nv`, the greatest on equal timestamps."""
     dated = usable_values(net_value).select(*CODE, day_of(F.col("end_date")).alias("value_day"), "end_date", "unit_nv")

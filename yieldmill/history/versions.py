@@ -36,6 +36,7 @@ def _versions(deliveries: Series, lane: Lane) -> DataFrame:
     starts = compared.where(~F.col("unit_nv").eqNullSafe(F.col("previous"))).withColumn("one", F.lit(1))
 
     def numbered(window: WindowSpec) -> dict[str, Column]:
-        return {"version_no": F.sum("one").over(so_far(window)).cast("int"), "valid_to": F.lead("valid_from").over(window)}
+        version_no = F.sum("one").over(so_far(window)).cast("int")
+        return {"version_no": version_no, "valid_to": F.lead("valid_from").over(window)}
 
     return lane.window(starts, ["valid_from"], numbered, before={"one": total}, after={"valid_from": first_value})

@@ -26,8 +26,9 @@ def valid_changes(changes: DataFrame) -> DataFrame:
 def last_changes(changes: DataFrame) -> DataFrame:
     """The last valid change per code and date: whether it `deleted` the value, or else its `unit_nv`."""
     deleted = F.col("change_kind") == DELETE
+    value = F.when(~deleted, F.col("unit_nv"))
     states = valid_changes(changes).select(
-        *VALUE_KEY, deleted.alias("deleted"), F.when(~deleted, F.col("unit_nv")).alias("unit_nv"), "change_id", "changed_at"
+        *VALUE_KEY, deleted.alias("deleted"), value.alias("unit_nv"), "change_id", "changed_at"
     )
     return latest_per_key(states, VALUE_KEY, CHANGE_ORDER)
 

@@ -18,9 +18,8 @@ def classify_values(net_value: DataFrame) -> DataFrame:
     The kept row has the greatest value, and then the smallest id; it is 'loaded'. The others are 'repeated'
     if they have the same value and 'overruled' if not. Rows that cannot compete are 'no_date' or 'no_value'.
     """
-    rows = net_value.select("row_id", *VALUE_KEY, "unit_nv")
     # Inverting the bits reverses the order of the ids and, unlike negation, cannot overflow.
-    usable = usable_values(rows).withColumn("claim", F.struct("unit_nv", F.bitwise_not("row_id").alias("rank")))
+    usable = usable_values(net_value).withColumn("claim", F.struct("unit_nv", F.bitwise_not("row_id").alias("rank")))
 
     def best_claim(window: WindowSpec) -> dict[str, Column]:
         return {"claim": F.max("claim").over(whole(window))}
@@ -29,7 +28,7 @@ def classify_values(net_value: DataFrame) -> DataFrame:
         lane.window(lane.take(usable), ["row_id"], best_claim, before={"claim": highest}, after={"claim": highest})
         for lane in plan_lanes(usable, VALUE_KEY)
     )
-    unusable = rows.where("end_date IS NULL OR unit_nv IS NULL")
+    unusable = net_value.where("end_date IS NULL OR unit_nv IS NULL")
     kept_row_id = F.bitwise_not("claim.rank")
     status = (
         F.when(F.col("end_date").isNull(), "no_date")
@@ -38,13 +37,13 @@ def classify_values(net_value: DataFrame) -> DataFrame:
         .when(F.col("unit_nv") == F.col("claim.unit_nv"), "repeated")
         .otherwise("overruled")
     )
-    return union_all([judged, unusable]).select(*rows.columns, status.alias("status"), kept_row_id.alias("kept_row_id"))
+    return union_all([judged, unusable]).withColumns({"status": status, "kept_row_id": kept_row_id}).drop("claim")
 
 
 def load_values(net_value: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Replace the tables `clean` and `quarantine` in `folder`, and give them in that order."""
     spark, folder = net_value.sparkSession, required_folder(folder)
-    classified = materialize(classify_values(net_value))
+    classified = materialize(classify_values(net_value.select("row_id", *VALUE_KEY, "unit_nv")))
     is_loaded = F.col("status") == "loaded"
     parts = {"clean": is_loaded, "quarantine": ~is_loaded}
 

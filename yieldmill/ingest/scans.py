@@ -22,7 +22,8 @@ VALUE_RECORD = "row_id bigint, inner_code bigint, end_millis bigint, unit_value
 
 def latest_dates(spark: SparkSession) -> DataFrame:
     """Each code's latest `end_date`, computed by the database that the session's settings name."""
-    return read_sql(spark, "SELECT inner_code, MAX(end_date) AS end_date FROM net_value GROUP BY inner_code")
+    sql = "SELECT inner_code, MAX(end_date) AS end_date FROM net_value GROUP BY inner_code"
+    return read_sql(spark, sql, split_by="inner_code")
 
 
 def requests_by_start_year(database: Database, years: Sequence[int] = (2022, 2023, 2024)) -> DataFrame:
@@ -54,9 +55,8 @@ def values_by_provider(database: DbApiDatabase) -> DataFrame:
         for part in KeyRange(low, high).split(math.ceil(n_rows / part_rows))
     ]
     sql, schema = _select("net_value", "row_id", "provider", "inner_code", "end_date", "unit_nv")
-    rows = database.bound_scan(
-        f"{sql} WHERE provider = ? AND row_id >= ? AND row_id <= ?", slices, by_position("provider", "low", "high"), schema
-    )
+    of_provider = f"{sql} WHERE provider = ? AND row_id >= ? AND row_id <= ?"
+    rows = database.bound_scan(of_provider, slices, by_position("provider", "low", "high"), schema)
     return rows.select("row_id", SLICE_INDEX, *schema.names[1:])
 
 

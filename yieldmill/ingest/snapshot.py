@@ -19,7 +19,10 @@ class IncompleteCopyError(RuntimeError):
 
 
 def copy_tables(
-    database: Database, folder: str, tables: Iterable[str] = tuple(RETURN_INPUTS), queries: Mapping[str, str] | None = None
+    database: Database,
+    folder: str,
+    tables: Iterable[str] = tuple(RETURN_INPUTS),
+    queries: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
     """Copy each table that has no finished copy in `folder` yet, and give all the copies.
 

@@ -36,22 +36,25 @@ def expected_closes(closes: DataFrame) -> DataFrame:
     """
     code = Window.partitionBy(*CODE)
     by_day = code.orderBy("value_day")
-    is_ordinary = F.abs("move") <= MAX_DAILY_MOVE * F.sqrt("days")
-    together, alone = (F.sum(F.when(is_ordinary, F.col("peer_move") * F.col(name))).over(code) for name in ("move", "peer_move"))
-    fitted = with_peer_moves(closes, "peer_group").withColumn("beta", F.coalesce(F.try_divide(together, alone), F.lit(0.0)))
-
-    own_move = F.abs(F.col("move") - F.col("beta") * F.col("peer_move")) / F.sqrt("days")
-    levelled = fitted.withColumns(
-        {
-            "daily_deviation": F.greatest(F.median(own_move).over(code) / MEDIAN_TO_DEVIATION, F.lit(MIN_DAILY_DEVIATION)),
-            "own_level": F.log("adj_close") - F.col("beta") * F.col("peer_level"),
-        }
+    move, peer_move, peer_level = F.col("move"), F.col("peer_move"), F.col("peer_level")
+    is_ordinary = F.abs(move) <= MAX_DAILY_MOVE * F.sqrt("days")
+    together = F.sum(F.when(is_ordinary, peer_move * move)).over(code)
+    alone = F.sum(F.when(is_ordinary, peer_move * peer_move)).over(code)
+    beta = F.coalesce(F.try_divide(together, alone), F.lit(0.0))
+    fitted = with_peer_moves(closes, "peer_group").withColumn("beta", beta)
+
+    own_move = F.abs(move - F.col("beta") * peer_move) / F.sqrt("days")
+    deviation = F.greatest(F.median(own_move).over(code) / MEDIAN_TO_DEVIATION, F.lit(MIN_DAILY_DEVIATION))
+    own_level = F.log("adj_close") - F.col("beta") * peer_level
+    levelled = fitted.withColumns({"daily_deviation": deviation, "own_level": own_level})
+
+    levels = F.array(*(F.lag("own_level", step).over(by_day) for step in NEIGHBOURS))
+    distances = (F.abs(F.datediff(F.lag("value_day", step).over(by_day), "value_day")) for step in NEIGHBOURS)
+    surrounded = levelled.withColumns(
+        {"levels": F.sort_array(F.array_compact(levels)), "distance": F.greatest(*distances)}
     )
-    levels = F.sort_array(F.array_compact(F.array(*(F.lag("own_level", step).over(by_day) for step in NEIGHBOURS))))
-    distance = F.greatest(*(F.abs(F.datediff(F.lag("value_day", step).over(by_day), "value_day")) for step in NEIGHBOURS))
-    surrounded = levelled.withColumns({"levels": levels, "distance": distance})
     expected = F.struct(
-        (_middle(F.col("levels")) + F.col("beta") * F.col("peer_level")).alias("log_close"),
+        (_middle(F.col("levels")) + F.col("beta") * peer_level).alias("log_close"),
         (F.col("daily_deviation") * F.sqrt("distance")).alias("deviation"),
     )
     return surrounded.select(*CODE, "value_day", expected.alias("expected"))

@@ -9,7 +9,7 @@ from yieldmill.analytics.benchmarks import with_fund_type
 from yieldmill.functions.dates import first_day
 from yieldmill.functions.numbers import clip
 from yieldmill.history.closes import daily_closes
-from yieldmill.history.series import CODE
+from yieldmill.history.series import CODE, usable_values
 from yieldmill.models.moves import MAX_DAILY_MOVE, with_peer_moves
 from yieldmill.plans.joins import lookup_join
 from yieldmill.plans.lineage import materialize, materialize_counting
@@ -61,7 +61,8 @@ def predict_labels(examples: DataFrame, label: str, is_training: Column) -> Data
 
 def classify_codes(net_value: DataFrame, adjusting_factor: DataFrame, fund_archives: DataFrame) -> DataFrame:
     """The `predicted_type` of every code with enough history. Labels of `held_out` codes are never used."""
-    months = net_value.where(F.col("unit_nv") > 0).select(*CODE, first_day(F.col("end_date"), "month")).dropna().distinct()
+    positive = usable_values(net_value).where(F.col("unit_nv") > 0)
+    months = positive.select(*CODE, first_day(F.col("end_date"), "month")).distinct()
     codes = months.groupBy(*CODE).count().where(F.col("count") >= MIN_VALUED_MONTHS).select(*CODE)
     closes = materialize(daily_closes(net_value, adjusting_factor).select(*CODE, "value_day", "prev_day", "ret"))
     examples = with_fund_type(codes.join(behaviour_features(closes), list(CODE), "left"), fund_archives, "left")

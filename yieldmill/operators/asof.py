@@ -10,6 +10,8 @@ forms cover the shapes of the problem, and none pairs every lookup with every ob
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -41,35 +43,44 @@ def asof_few(
     keys: Sequence[str],
     moments: Mapping[str, str],
     series: Sequence[Series],
+    *,
+    landmarks: str | None = None,
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Look up every series at the moments in `targets`, a table of one row per key.
 
     `moments` maps the name of each new column to the column that holds its moment. A new column is a struct
-    of the date and the value of each series, null where nothing is early enough. Keys without any
-    observation are left out. `sized_by` bounds the number of targets, as in `lookup_join`.
+    of the date and the value of each series, null where nothing is early enough. Keys for which nothing is
+    early enough at any moment are left out. `sized_by` bounds the number of targets, as in `lookup_join`.
+
+    `landmarks` may name an array column of `targets` with some of the dates of the first series. No answer
+    lies before the last landmark that is early enough, so most of a long history never reaches the aggregate.
     """
-    picks = {
-        f"_{name}_{one.value}": F.max(
-            F.when(F.col(one.value).isNotNull() & (F.col(_MOMENT) <= F.col(at)), F.struct(_MOMENT, one.value))
-        )
-        for name, at in moments.items()
-        for one in series
-    }
-    carried = {name: F.first(name) for name in targets.columns if name not in keys}
+    kept = [name for name in targets.columns if name != landmarks]
+    floors = {f"_floor_{name}": _last_landmark(landmarks, at) for name, at in moments.items()}
+
+    def candidate(name: str, one: Series) -> Column:
+        in_reach = F.col(one.value).isNotNull() & (F.col(_MOMENT) <= F.col(moments[name]))
+        if one is series[0]:
+            floor = F.col(f"_floor_{name}")
+            in_reach &= floor.isNull() | (F.col(_MOMENT) >= floor)
+        return in_reach
 
     def found(name: str) -> Column:
         fields = []
         for one in series:
-            pick = F.col(f"_{name}_{one.value}")
+            pick = F.max(F.when(candidates[name, one.value], F.struct(_MOMENT, one.value)))
             fields += [pick[_MOMENT].alias(one.date), pick[one.value].alias(one.value)]
         return F.struct(*fields).alias(name)
 
+    candidates = {(name, one.value): candidate(name, one) for name in moments for one in series}
+    bounded = targets.withColumns(floors).select(*kept, *floors)
     return (
-        lookup_join(_observations(keys, series), targets, keys, sized_by=sized_by)
+        lookup_join(_observations(keys, series), bounded, keys, sized_by=sized_by)
+        .where(reduce(or_, candidates.values()))
         .groupBy(*keys)
-        .agg(*(rule.alias(name) for name, rule in {**carried, **picks}.items()))
-        .select(*targets.columns, *map(found, moments))
+        .agg(*(F.first(name).alias(name) for name in kept if name not in keys), *map(found, moments))
+        .select(*kept, *moments)
     )
 
 
@@ -127,6 +138,10 @@ def align(
     )
 
 
+def _last_landmark(landmarks: str | None, at: str) -> Column:
+    return F.lit(None) if landmarks is None else F.array_max(F.filter(landmarks, lambda date: date <= F.col(at)))
+
+
 def _names(series: Sequence[Series]) -> list[str]:
     return [name for one in series for name in (one.date, one.value)]
 

@@ -87,7 +87,13 @@ def _numbered(lane: Lane, asked: DataFrame, observed: DataFrame) -> DataFrame:
 
 
 def _descend(
-    lookups: DataFrame, parts: DataFrame, keys: Sequence[str], height: int, bits: int, sized_by: DataFrame, level: int = 0
+    lookups: DataFrame,
+    parts: DataFrame,
+    keys: Sequence[str],
+    height: int,
+    bits: int,
+    sized_by: DataFrame,
+    level: int = 0,
 ) -> DataFrame:
     """The lookups, each with the `_part`s of this level that may hold its answer; null if there is none."""
     blocks = parts.groupBy(*keys, F.shiftright("_place", bits).alias("_block")).agg(

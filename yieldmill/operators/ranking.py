@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yieldmill.functions.numbers import whole_quotient
 from yieldmill.plans.joins import lookup_join
-from yieldmill.plans.lanes import HotLane, Lane, plan_lanes, so_far, total, whole
+from yieldmill.plans.lanes import Lane, plan_lanes, so_far, total, whole
 from yieldmill.plans.lineage import materialize, union_all
 
 
@@ -40,7 +40,7 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     valued = rows.withColumn("_value", value).where(F.col("_value").isNotNull())
 
     def ranked(lane: Lane) -> DataFrame:
-        if isinstance(lane, HotLane):
+        if lane.is_hot:
             n_greater = F.col("n_total") - F.col("n_before") - F.col("n")
             ranks = _runs(lane, valued, "_value").select(*keys, "_value", n_greater.alias("n_greater"), "n_total")
             return lookup_join(lane.take(valued), materialize(ranks), [*keys, "_value"], null_safe=True)

@@ -1,7 +1,7 @@
 """Keyed aggregation by rules that the caller supplies.
 
-`aggregate_slices` takes Spark aggregates and stays in the JVM. `reduce_by_key` and `fold_slices` take Python
-functions. They stream through sorted partitions, so a key never has to fit into memory.
+`aggregate_slices` takes Spark aggregates and stays in the JVM. `reduce_by_key`, `combine_by_key` and
+`fold_slices` take Python functions. They stream through their partitions, so no key has to fit into memory.
 """
 
 import copy
@@ -15,10 +15,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Merges row i of one batch with row i of another, for all i at once. Both hold the non-key columns.
 MergeRule = Callable[[pa.RecordBatch, pa.RecordBatch], pa.RecordBatch]
 
+# Makes one record of each row of a batch, which holds the non-key columns.
+CreateRule = Callable[[pa.RecordBatch], pa.RecordBatch]
+
+# Rows are merged before the shuffle in chunks of about this size.
+CHUNK_BYTES = 16 << 20
+
+_HASH = "_hash"
+
 
 def aggregate_slices(
     rows: DataFrame,
@@ -38,19 +47,31 @@ def aggregate_slices(
 
 
 def reduce_by_key(rows: DataFrame, keys: Sequence[str], merge: MergeRule) -> DataFrame:
-    """Merge the records of each key into one, by an associative and commutative rule.
+    """Merge the rows of each key into one, by an associative and commutative rule."""
+    return combine_by_key(rows, keys, lambda batch: batch, merge, rows.drop(*keys).schema)
+
+
+def combine_by_key(
+    rows: DataFrame, keys: Sequence[str], create: CreateRule, merge: MergeRule, record: StructType
+) -> DataFrame:
+    """`reduce_by_key` for records that differ from the rows: `create` makes a `record` of each row first.
 
-    Every input partition is reduced first, so it sends one record per key to the shuffle.
+    Every chunk of the input is reduced where it is read, so it sends one record per key to the shuffle.
     """
     keys = list(keys)
-    records = rows.select(*keys, *(name for name in rows.columns if name not in keys))
+    schema = StructType([*rows.select(*keys).schema, *record]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
 
-    def reduce_partitions(unsorted: DataFrame) -> DataFrame:
-        ordered = unsorted.sortWithinPartitions(*keys) if keys else unsorted
-        return ordered.mapInArrow(lambda batches: _reduce_sorted(batches, keys, merge), records.schema)
+    def reduce_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches):
+            # Sorting by hash brings equal keys of any type together. A collision only leaves more to shuffle.
+            chunk = chunk.take(np.argsort(chunk[_HASH].to_numpy())).drop_columns(_HASH)
+            columns = [*chunk.select(keys).columns, *create(chunk.drop_columns(keys)).select(record.names).columns]
+            yield _reduce_runs(pa.record_batch(columns, names=schema.names).cast(arrow_schema), keys, merge)
 
-    partial = reduce_partitions(records)
-    return reduce_partitions(partial.repartition(*keys) if keys else partial.repartition(1))
+    partial = rows.withColumn(_HASH, F.xxhash64(F.lit(0), *keys)).mapInArrow(reduce_chunks, schema)
+    ordered = partial.repartition(*keys).sortWithinPartitions(*keys) if keys else partial.repartition(1)
+    return ordered.mapInArrow(lambda batches: _reduce_sorted(batches, keys, merge), schema)
 
 
 def record_rule(merge: Callable[[dict, dict], dict]) -> MergeRule:
@@ -92,6 +113,18 @@ def fold_slices(
     return reduce_by_key(per_slice.drop("_slice"), keys, rule)
 
 
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, size = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= CHUNK_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _reduce_sorted(batches: Iterable[pa.RecordBatch], keys: list[str], merge: MergeRule) -> Iterator[pa.RecordBatch]:
     """Reduce runs of equal keys. The last run of a batch is held back, since the next may continue it."""
     held = []
@@ -114,7 +147,7 @@ def _reduce_runs(batch: pa.RecordBatch, keys: list[str], merge: MergeRule) -> pa
         source[right - 1] = len(records) + np.arange(len(right))
         records = pa.concat_batches([records, merged.select(records.schema.names).cast(records.schema)])
         records, place = records.take(source[kept]), place[kept] >> 1
-    return pa.RecordBatch.from_arrays([*batch.take(starts).select(keys).columns, *records.columns], schema=batch.schema)
+    return pa.record_batch([*batch.take(starts).select(keys).columns, *records.columns], schema=batch.schema)
 
 
 def _fold_sorted(

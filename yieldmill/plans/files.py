@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach (HDFS, object stores, mounts)."""
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -60,10 +61,16 @@ def create_text(spark: SparkSession, path: str, text: str, draft: str) -> None:
         raise FileExistsError(f"{path} was created by another writer")
 
 
-def create_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
+def create_temporary_folder(spark: SparkSession, folder: str) -> Callable[[], None]:
+    """Create a new folder that is removed when the application ends, or earlier by the function returned."""
     file_system, hadoop_path = _resolve(spark, folder)
     if file_system.exists(hadoop_path):
         raise FileExistsError(f"{folder} exists already")
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
+
+    def remove() -> None:
+        file_system.delete(hadoop_path, True)
+        file_system.cancelDeleteOnExit(hadoop_path)
+
+    return remove

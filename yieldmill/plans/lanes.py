@@ -13,6 +13,7 @@ Without hot keys there is one lane, and the plan is that of a plain window.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -67,6 +68,8 @@ def whole(window: WindowSpec) -> WindowSpec:
 class Lane:
     """The keys that fit into one task each."""
 
+    is_hot: ClassVar[bool] = False
+
     keys: tuple[str, ...]
     member: Column
 
@@ -108,6 +111,8 @@ class Lane:
 class HotLane(Lane):
     """The keys that must be spread over many tasks: at most `MAX_HOT_KEYS`, or a table without keys."""
 
+    is_hot = True
+
     def join(self, rows: DataFrame, per_key: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(self.take(per_key)), list(self.keys))
 

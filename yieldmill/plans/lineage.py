@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +14,8 @@ from yieldmill.plans import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -26,12 +30,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder inside the shared folder that lasts until the application ends."""
+    """A new, empty folder inside the shared folder that lasts until the `scratch_scope` or the application ends."""
     folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-    files.create_temporary_folder(spark, folder)
+    remove = files.create_temporary_folder(spark, folder)
+    if (scope := _SCOPE.get()) is not None:
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block, so a long-lived job fills no disk."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from a written table.
 

@@ -3,21 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yieldmill.functions.dates import day_of
-from yieldmill.history.series import CODE, usable_values
-from yieldmill.history.trading_days import TradingCalendar
+from yieldmill.history.series import CODE
+from yieldmill.history.trading_days import TradingCalendar, valuation_days
 from yieldmill.sources.tables import read_tables
 
 
 def missed_stretches(net_value: DataFrame, calendar: TradingCalendar, min_days: int = 5) -> DataFrame:
     """Successive valuation days of a code with at least `min_days` open days strictly between them."""
-    days = usable_values(net_value).select(*CODE, day_of(F.col("end_date")).alias("from_day")).distinct()
+    days = valuation_days(net_value).withColumnRenamed("value_day", "from_day")
     pairs = days.withColumn("to_day", F.lead("from_day").over(Window.partitionBy(*CODE).orderBy("from_day")))
     long_enough = pairs.where(F.datediff("to_day", "from_day") > min_days)
     located = calendar.locate(calendar.locate(long_enough, F.col("from_day"), "first"), F.date_sub("to_day", 1), "last")
-    missed = F.col("last.n_open") - F.col("first.n_open")
+    missed = (F.col("last.n_open") - F.col("first.n_open")).cast("int")
     return located.where(missed >= min_days).select(
-        *CODE, "from_day", "to_day", F.col("first.next_open").alias("first_missed"), missed.cast("int").alias("missed_days")
+        *CODE, "from_day", "to_day", F.col("first.next_open").alias("first_missed"), missed.alias("missed_days")
     )
 
 

@@ -1,6 +1,7 @@
 """What this package computes, stated in plain SQL (DuckDB dialect). The tests compare the two."""
 
 from yieldmill.history.plain_sql import UNIT_VALUES
+from yieldmill.ingest.plain_sql import CLASSIFIED_VALUES
 from yieldmill.quality.audit import DATED_TABLES, LINK_TABLES
 from yieldmill.returns.plain_sql import CODE_SUBSTITUTION, PERIOD_RETURN
 
@@ -67,3 +68,43 @@ WHERE prev_nv > 0 AND 5 * abs(unit_nv::DECIMAL(30, 6) - prev_nv) > prev_nv AND N
     SELECT 1 FROM adjusting_factor f WHERE f.inner_code = s.inner_code AND growth_rate_factor IS NOT NULL
       AND ex_divi_date > prev_date AND ex_divi_date <= end_date)
 """
+
+REPORTING_CADENCE = f"""
+WITH days AS (
+    SELECT DISTINCT inner_code, end_date::DATE AS value_day FROM ({UNIT_VALUES}) WHERE end_date < DATE '2024-06-01'),
+counted AS (
+    SELECT *, (SELECT count(*) FROM trading_calendar
+               WHERE is_open AND calendar_date > value_day AND calendar_date <= DATE '2024-05-31') AS n_after
+    FROM days),
+codes AS (
+    SELECT inner_code, median(gap) AS usual_gap, max(value_day) AS last_day, min(n_after)::INT AS silent_days
+    FROM (SELECT *, lag(n_after) OVER (PARTITION BY inner_code ORDER BY value_day) - n_after AS gap FROM counted)
+    GROUP BY ALL)
+SELECT inner_code,
+       CASE WHEN usual_gap <= 2 THEN 'daily' WHEN usual_gap <= 7 THEN 'weekly' WHEN usual_gap <= 25 THEN 'monthly'
+            WHEN usual_gap > 25 THEN 'rare' END AS cadence,
+       usual_gap, last_day, silent_days, silent_days > 3 * usual_gap AS overdue
+FROM codes
+"""
+
+FROZEN_VALUES = f"""
+WITH closes AS (
+    SELECT inner_code, end_date::DATE AS value_day, arg_max(unit_nv, end_date) AS unit_nv
+    FROM ({UNIT_VALUES}) GROUP BY ALL),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY inner_code ORDER BY value_day DESC)
+              - row_number() OVER (PARTITION BY inner_code, unit_nv ORDER BY value_day DESC) AS n_others_later
+    FROM closes)
+SELECT inner_code, min(value_day) AS from_day, max(value_day) AS to_day, count(*) AS n_days, unit_nv,
+       n_others_later = 0 AS ongoing
+FROM numbered GROUP BY inner_code, unit_nv, n_others_later HAVING count(*) >= 10
+"""
+
+PROVIDER_SCORECARD = f"""
+SELECT provider, date_trunc('quarter', update_time)::DATE AS quarter_start, count(*) AS n_rows,
+       count(*) FILTER (status IN ('no_date', 'no_value')) AS n_unusable,
+       count(*) FILTER (status = 'repeated') AS n_repeated, count(*) FILTER (status = 'overruled') AS n_overruled,
+       count(*) FILTER (update_time > v.end_date + INTERVAL 72 HOUR) AS n_late,
+       (n_unusable + n_overruled) / n_rows AS fault_share
+FROM net_value v JOIN ({CLASSIFIED_VALUES}) USING (row_id) GROUP BY 1, 2
+"""

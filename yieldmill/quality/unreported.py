@@ -17,8 +17,9 @@ def missing_funds(tables: FundTables) -> DataFrame:
     with_par = tables.issue_listing.select(*CODE, F.col("par_value").isNotNull().alias("has_par"))
     valued = usable_values(tables.net_value).select(*CODE, F.lit(True).alias("has_value")).distinct()
     suppliers = valued.join(with_par, list(CODE), "left").withColumnRenamed("inner_code", "code")
+    classed = classed_codes(tables.fund_attach).withColumn("classed", F.lit(True))
     archived = (
-        tables.fund_archives.join(classed_codes(tables.fund_attach).withColumn("classed", F.lit(True)), list(CODE), "left")
+        tables.fund_archives.join(classed, list(CODE), "left")
         .join(substitutes(tables.fund_archives, tables.code_relationship), list(CODE), "left")
         .withColumn("code", F.coalesce("substitute", "inner_code"))
     )

@@ -24,14 +24,15 @@ def chain_ends(fund_archives: DataFrame, code_relationship: DataFrame) -> DataFr
         F.when(unlinked, F.col("inner_code")).otherwise(F.col("end")).alias("final_code"),
         F.when(unlinked, 0).otherwise(F.col("hops")).cast("int").alias("hops"),
     )
-    ends = fund_archives.select(F.col("inner_code").alias("final_code"), F.col("establishment_date").isNotNull().alias("dated"))
+    ends = fund_archives.selectExpr("inner_code AS final_code", "establishment_date IS NOT NULL AS dated")
     outcome = (
         F.when(F.col("final_code").isNull(), "loop")
         .when(F.col("dated").isNull(), "no_archive")
         .when(F.col("dated"), "dated")
         .otherwise("dead_end")
     )
-    return lookup_join(chains, ends, ["final_code"], "left").select(*CODE, "final_code", "hops", outcome.alias("outcome"))
+    ended = lookup_join(chains, ends, ["final_code"], "left")
+    return ended.select(*CODE, "final_code", "hops", outcome.alias("outcome"))
 
 
 def substitution_chains(spark: SparkSession, data_dir: str) -> DataFrame:

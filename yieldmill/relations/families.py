@@ -19,8 +19,8 @@ def families(fund_archives: DataFrame, code_relationship: DataFrame, secu_map: D
     linked = code_relationship.select("inner_code", "related_inner_code").toDF("a", "b")
     roots = connected_components(linked.union(shared)).toDF("code", "root")
 
-    mentions = [fund_archives.select("inner_code"), secu_map.select("related_code"), linked.select("a"), linked.select("b")]
-    codes = union_all(one.toDF("code") for one in mentions).dropna().distinct()
+    mentions = [(fund_archives, "inner_code"), (secu_map, "related_code"), (linked, "a"), (linked, "b")]
+    codes = union_all(table.select(F.col(name).alias("code")) for table, name in mentions).dropna().distinct()
     members = codes.join(roots, "code", "left").select("code", F.coalesce("root", "code").alias("family_code"))
     sizes = roots.groupBy(F.col("root").alias("family_code")).agg((F.count("*") + 1).alias("family_size"))
     sized = lookup_join(members, sizes, ["family_code"], "left", sized_by=roots)

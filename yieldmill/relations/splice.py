@@ -40,7 +40,7 @@ def splice(closes: DataFrame, fund_archives: DataFrame, code_relationship: DataF
     history = (
         lookup_join(spans, sources, ["source_code"])
         .where((day >= F.col("from_day")) & F.coalesce(day < F.col("until_day"), F.lit(True)))
-        .select(*CODE, "value_day", (F.col("adj_close") * F.col("scale")).alias("spliced_value"), "source_code", "generation")
+        .selectExpr(*CODE, "value_day", "adj_close * scale AS spliced_value", "source_code", "generation")
     )
     first_value = F.first("spliced_value").over(Window.partitionBy(*CODE).orderBy("value_day"))
     return history.withColumn("cumulative_ret", growth(first_value, F.col("spliced_value")))
@@ -79,8 +79,9 @@ def _spans(closes: DataFrame, openings: DataFrame, links: DataFrame) -> DataFram
     scaled = asof_join(handovers, CODE, F.col("opening_day"), [handed_over]).select(
         "node", F.col("inner_code").alias("next"), (F.col("opening_close") / F.col("adj_close")).alias("weight")
     )
-    inherited = with_opening(with_opening(ancestors(scaled), "ancestor", "from_day"), "via", "until_day").selectExpr(
-        "node AS inner_code", "ancestor AS source_code", "hops AS generation", "weight AS scale", "from_day", "until_day"
+    paths = with_opening(with_opening(ancestors(scaled), "ancestor", "from_day"), "via", "until_day")
+    inherited = paths.drop("via").withColumnsRenamed(
+        {"node": "inner_code", "ancestor": "source_code", "hops": "generation", "weight": "scale"}
     )
     own = openings.selectExpr(
         "node AS inner_code", "node AS source_code", "0 AS generation", "1D AS scale", "opening_day AS from_day"

@@ -5,13 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldmill.aggregates import sketches, staged
-from yieldmill.analytics import benchmarks, peers, risk, savings, style
+from yieldmill.analytics import benchmarks, peers, ratings, risk, savings, style
 from yieldmill.history import bars, closes, lookups, payouts, series, trading_days, versions
 from yieldmill.ingest import changes, slicing
 from yieldmill.models import anomalies, classifier, clusters, estimate, similar
-from yieldmill.quality import audit, gaps, jumps, unreported
+from yieldmill.quality import audit, cadence, frozen, gaps, jumps, providers, unreported
 from yieldmill.relations import chains, families, splice
-from yieldmill.returns import backfill, horizons, period, requests, trace, universe
+from yieldmill.returns import attribution, backfill, horizons, period, refresh, requests, restatements, trace, universe
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -26,6 +26,9 @@ REPORTS: dict[str, Report] = {
         trace.period_return_trace,
         requests.request_returns,
         backfill.period_return_backfill,
+        attribution.return_attribution,
+        restatements.return_restatements,
+        refresh.published_return_drift,
         series.adjusted_values,
         lookups.latest_net_value,
         lookups.value_as_of,
@@ -42,6 +45,9 @@ REPORTS: dict[str, Report] = {
         unreported.unreported_funds,
         gaps.valuation_gaps,
         jumps.unexplained_jumps,
+        cadence.reporting_cadence,
+        frozen.frozen_values,
+        providers.provider_scorecard,
         peers.peer_ranks,
         peers.return_summary,
         peers.monthly_leaders,
@@ -50,6 +56,7 @@ REPORTS: dict[str, Report] = {
         benchmarks.peer_beta,
         risk.max_drawdown,
         risk.rolling_volatility,
+        ratings.risk_adjusted_ratings,
         savings.savings_plan_yield,
         style.style_weights,
         chains.substitution_chains,

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldmill.functions.dates import no_earlier_than, shift_days, shift_months
+from yieldmill.functions.dates import first_day, no_earlier_than, shift_days, shift_months
 from yieldmill.functions.numbers import growth
 from yieldmill.history.series import CODE, factor_series, usable_values, value_series
 from yieldmill.operators.asof import asof_few
@@ -67,17 +67,15 @@ def code_returns(tables: FundTables, starts: Mapping[str | int, Column]) -> Data
 
     A start may use the columns `period_end`, `first_value_date` and `establishment_date`. Beside the
     `RETURN_FIGURES`, `clamped` tells whether the establishment set the start, and the structs `at_start`
-    and `at_end` hold the dated value and factor used.
+    and `at_end` hold the dated value and factor used, with `par_value` to stand in.
     """
-    spans = (
-        usable_values(tables.net_value)
-        .groupBy(*CODE)
-        .agg(F.min("end_date").alias("first_value_date"), F.max("end_date").alias("period_end"))
-    )
-    periods = spans.join(code_terms(tables.fund_archives, tables.issue_listing), list(CODE)).select(
+    terms = code_terms(tables.fund_archives, tables.issue_listing)
+    periods = _valued_spans(tables.net_value).join(terms, list(CODE))
+    periods = periods.select(
         *CODE,
         "par_value",
         "period_end",
+        "month_ends",
         *(established_start(start).alias(f"start_{label}") for label, start in starts.items()),
         *((established_start(start) != start).alias(f"clamped_{label}") for label, start in starts.items()),
     )
@@ -86,6 +84,7 @@ def code_returns(tables: FundTables, starts: Mapping[str | int, Column]) -> Data
         CODE,
         {"at_end": "period_end", **{f"at_start_{label}": f"start_{label}" for label in starts}},
         [value_series(tables.net_value), factor_series(tables.adjusting_factor)],
+        landmarks="month_ends",
         sized_by=tables.issue_listing,
     )
 
@@ -97,11 +96,8 @@ def code_returns(tables: FundTables, starts: Mapping[str | int, Column]) -> Data
         f"adj_{side}": adjusted_or_par(F.col(f"at_{side}.unit_nv"), F.col(f"at_{side}.factor"))
         for side in ("start", "end")
     }
-    return (
-        found.select(*CODE, "par_value", "period_end", "at_end", F.inline(F.array(*map(period, starts))))
-        .withColumns({**ends, "ret": growth(ends["adj_start"], ends["adj_end"])})
-        .drop("par_value")
-    )
+    listed = found.select(*CODE, "par_value", "period_end", "at_end", F.inline(F.array(*map(period, starts))))
+    return listed.withColumns({**ends, "ret": growth(ends["adj_start"], ends["adj_end"])})
 
 
 def look_back_returns(tables: FundTables, look_back: LookBack = ONE_MONTH) -> DataFrame:
@@ -153,3 +149,17 @@ def period_bounds(spark: SparkSession, data_dir: str, months: int = 12, day_offs
     """Each code's look-back period; by default one year, starting the day before."""
     net_value, fund_archives = read_tables(spark, data_dir, "net_value", "fund_archives")
     return look_back_periods(net_value, fund_archives, LookBack(months, day_offset))
+
+
+def _valued_spans(net_value: DataFrame) -> DataFrame:
+    """Per code, the dates of its first and its latest value, and of the last one in each calendar month."""
+    months = (
+        usable_values(net_value)
+        .groupBy(*CODE, first_day(F.col("end_date"), "month"))
+        .agg(F.min("end_date").alias("first_date"), F.max("end_date").alias("last_date"))
+    )
+    return months.groupBy(*CODE).agg(
+        F.min("first_date").alias("first_value_date"),
+        F.max("last_date").alias("period_end"),
+        F.collect_list("last_date").alias("month_ends"),
+    )

@@ -21,10 +21,10 @@ SELECT *, code <> related_code AS substituted FROM supplied
 """
 
 
-def _valued(periods: str, values: str = UNIT_VALUES) -> str:
+def _valued(periods: str, values: str = UNIT_VALUES, factors: str = FACTORS) -> str:
     """`periods(inner_code, nominal_start, period_end, ...)` with the start, the lookups and the return."""
     return f"""
-    WITH v AS ({values}), f AS ({FACTORS}),
+    WITH v AS ({values}), f AS ({factors}),
     bounded AS (
         SELECT p.*, par_value, greatest(nominal_start, a.establishment_date) AS period_start
         FROM ({periods}) p JOIN issue_listing USING (inner_code) LEFT JOIN fund_archives a USING (inner_code)
@@ -32,8 +32,9 @@ def _valued(periods: str, values: str = UNIT_VALUES) -> str:
     looked_up AS (
         SELECT p.*, vs.end_date AS start_value_date, ve.end_date AS end_value_date,
                fs.ex_divi_date AS start_factor_date, fe.ex_divi_date AS end_factor_date,
-               coalesce(vs.unit_nv::DOUBLE, par_value::DOUBLE) * coalesce(fs.factor, 1) AS adj_start,
-               coalesce(ve.unit_nv::DOUBLE, par_value::DOUBLE) * coalesce(fe.factor, 1) AS adj_end
+               coalesce(vs.unit_nv::DOUBLE, par_value::DOUBLE) AS nv_start,
+               coalesce(ve.unit_nv::DOUBLE, par_value::DOUBLE) AS nv_end,
+               nv_start * coalesce(fs.factor, 1) AS adj_start, nv_end * coalesce(fe.factor, 1) AS adj_end
         FROM bounded p
         ASOF LEFT JOIN v vs ON p.inner_code = vs.inner_code AND period_start >= vs.end_date
         ASOF LEFT JOIN v ve ON p.inner_code = ve.inner_code AND period_end >= ve.end_date
@@ -43,7 +44,7 @@ def _valued(periods: str, values: str = UNIT_VALUES) -> str:
     """
 
 
-def _per_fund(labels: str, start: str, values: str = UNIT_VALUES) -> str:
+def _per_fund(labels: str, start: str, values: str = UNIT_VALUES, factors: str = FACTORS) -> str:
     """Every fund's return for each `label` in a list, from `start` up to its code's latest value."""
     periods = f"""
     SELECT inner_code, label, period_end, {start} AS nominal_start
@@ -53,7 +54,7 @@ def _per_fund(labels: str, start: str, values: str = UNIT_VALUES) -> str:
     """
     return f"""
     SELECT * FROM (SELECT DISTINCT fund_code, code FROM ({CODE_SUBSTITUTION}))
-    JOIN ({_valued(periods, values)}) ON inner_code = code
+    JOIN ({_valued(periods, values, factors)}) ON inner_code = code
     """
 
 
@@ -114,7 +115,9 @@ FROM (SELECT DISTINCT * FROM return_request) r LEFT JOIN ({_valued(_REQUESTED_PE
 
 _EVERY_MOMENT = "SELECT inner_code, end_date - INTERVAL 1 MONTH AS nominal_start, end_date AS period_end FROM v"
 
-ROLLING_RETURNS = f"SELECT inner_code, period_end, period_start, adj_start, adj_end, ret FROM ({_valued(_EVERY_MOMENT)})"
+ROLLING_RETURNS = f"""
+SELECT inner_code, period_end, period_start, adj_start, adj_end, ret FROM ({_valued(_EVERY_MOMENT)})
+"""
 
 REFRESHED_RETURNS = f"""
 SELECT fund_code, code,
@@ -123,3 +126,41 @@ SELECT fund_code, code,
        b.ret AS old_ret, a.period_end, a.ret
 FROM ({PERIOD_RETURN}) b FULL JOIN ({_per_fund("[1]", _MONTHS_BACK, MERGED_VALUES)}) a USING (fund_code, code)
 """
+
+PUBLICATION_DRIFT = f"""
+WITH due AS (
+    SELECT fund_code::VARCHAR AS field, first(ret ORDER BY code) AS ret
+    FROM ({_per_fund("[1]", _MONTHS_BACK, MERGED_VALUES)}) GROUP BY ALL)
+SELECT coalesce(p.field, due.field) AS field,
+       CASE WHEN p.field IS NULL THEN 'missing' WHEN due.field IS NULL THEN 'orphaned' ELSE 'stale' END AS fault,
+       p.ret AS published_ret, due.ret AS due_ret
+FROM ({PUBLISHED_RETURNS}) p FULL JOIN due ON p.field = due.field
+WHERE p.field IS NULL OR due.field IS NULL OR p.ret IS DISTINCT FROM due.ret
+"""
+
+RETURN_ATTRIBUTION = f"""
+SELECT fund_code, code, period_start, period_end, ret, nv_end / nullif(nv_start, 0) - 1 AS price_ret,
+       ret - price_ret AS payout_ret
+FROM ({_per_fund("[12]", _MONTHS_BACK)})
+"""
+
+
+def _at_turn_of_year(condition: str) -> str:
+    """The one-month returns up to the start of 2024, from the values and factors that meet a condition."""
+    values = f"""
+    SELECT inner_code, end_date, max(unit_nv) AS unit_nv FROM net_value
+    WHERE end_date <= DATE '2024-01-01' AND unit_nv IS NOT NULL AND {condition} GROUP BY ALL
+    """
+    factors = f"""
+    SELECT inner_code, ex_divi_date, max(growth_rate_factor) AS factor FROM adjusting_factor
+    WHERE ex_divi_date IS NOT NULL AND isfinite(growth_rate_factor) AND {condition} GROUP BY ALL
+    """
+    return _per_fund("[1]", _MONTHS_BACK, values, factors)
+
+
+RESTATED_RETURNS = f"""
+SELECT fund_code, code, k.period_end AS known_end, k.ret AS known_ret, f.period_end AS final_end, f.ret AS final_ret,
+       k.ret IS DISTINCT FROM f.ret AS restated
+FROM ({_at_turn_of_year("true")}) f
+LEFT JOIN ({_at_turn_of_year("update_time <= DATE '2024-01-01'")}) k USING (fund_code, code)
+"""

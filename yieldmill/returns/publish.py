@@ -24,16 +24,32 @@ class ReturnHash:
 
     def write(self, returns: DataFrame, funds: DataFrame | None = None) -> None:
         """Publish each fund's return, that of its smallest code. Those of `funds` without one are removed."""
-        value = F.coalesce(F.min_by("ret", "code").cast("string"), F.lit(""))
-        fields = returns.groupBy("fund_code").agg(value.alias("value"))
+        values = _published_values(returns)
         if funds is not None:
-            fields = fields.join(funds, "fund_code", "full")
-        publish(fields.select(F.lit(self.name).alias("hash_name"), F.col("fund_code").alias("field"), "value"), self.store)
+            values = values.join(funds, "fund_code", "full")
+        self._set(values.withColumnRenamed("fund_code", "field"))
 
     def read(self) -> DataFrame:
         """The fields of the hash, with each value read back as the number `ret`."""
-        fields = self.store.read().where(F.col("hash_name") == self.name)
-        return fields.withColumn("ret", F.nullif("value", F.lit("")).cast("double"))
+        return self.store.read(self.name).withColumn("ret", F.nullif("value", F.lit("")).cast("double"))
+
+    def drift(self, returns: DataFrame) -> DataFrame:
+        """The fields whose `published` text is not the one that is `due` for these returns.
+
+        The `fault` is 'missing' if the hash lacks the field, 'orphaned' if no fund has it, else 'stale'.
+        """
+        due = _published_values(returns).selectExpr("CAST(fund_code AS string) AS field", "value AS due")
+        published = self.store.read(self.name).selectExpr("field", "value AS published")
+        fault = F.when(F.col("published").isNull(), "missing").when(F.col("due").isNull(), "orphaned")
+        differing = due.join(published, "field", "full").where("published IS DISTINCT FROM due")
+        return differing.select("field", fault.otherwise("stale").alias("fault"), "published", "due")
+
+    def repair(self, drift: DataFrame) -> None:
+        """Correct the fields in a stored `drift`, and only those. Orphaned ones are removed."""
+        self._set(drift.withColumnRenamed("due", "value"))
+
+    def _set(self, fields: DataFrame) -> None:
+        publish(fields.withColumn("hash_name", F.lit(self.name)), self.store)
 
 
 def publish_from_database(
@@ -44,3 +60,8 @@ def publish_from_database(
 ) -> None:
     """Read the eight tables once each, compute the returns and publish them. See `scan_table` on `queries`."""
     target.write(fund_returns(extract_return_inputs(database, queries), look_back))
+
+
+def _published_values(returns: DataFrame) -> DataFrame:
+    value = F.coalesce(F.min_by("ret", "code").cast("string"), F.lit(""))
+    return returns.groupBy("fund_code").agg(value.alias("value"))

@@ -17,14 +17,14 @@ def trace_returns(
 ) -> DataFrame:
     """The dates of the values and factors behind each return, and the open days since, up to `run_day`."""
     located = calendar.locate(look_back_returns(tables, look_back), day_of(F.col("period_end")), "end_day")
-    open_by_run_day = calendar.open_days.where(F.col("calendar_date") <= run_day).agg(F.count("*")).scalar()
+    stale_days = F.greatest(calendar.count_through(run_day) - F.col("end_day.n_open"), F.lit(0))
     traced = located.select(
         *CODE,
         F.col("at_start.end_date").alias("start_value_date"),
         F.col("at_end.end_date").alias("end_value_date"),
         F.col("at_start.factor_date").alias("start_factor_date"),
         F.col("at_end.factor_date").alias("end_factor_date"),
-        F.greatest(open_by_run_day - F.col("end_day.n_open"), F.lit(0)).cast("int").alias("stale_days"),
+        stale_days.cast("int").alias("stale_days"),
     )
     return for_funds(tables, traced)
 

@@ -25,11 +25,18 @@ class FolderStore:
         folder = f"{self.folder}/publication={self._last_publication() + 1:010d}"
         return partial(_file_client, files.qualified(self.spark, folder))
 
-    def read(self) -> DataFrame:
-        if not self._last_publication():
+    def read(self, hash_name: str | None = None) -> DataFrame:
+        last = self._last_publication()
+        if not last:
             return self.spark.createDataFrame([], FIELD_SCHEMA)
         writes = self.spark.read.schema(f"{FIELD_SCHEMA}, publication bigint").parquet(self.folder)
-        fields = writes.groupBy("hash_name", "field").agg(F.max_by("value", "publication").alias("value"))
+        if hash_name is not None:
+            writes = writes.where(F.col("hash_name") == hash_name)
+        if last == 1:
+            # Within a publication only a retried task repeats a field, and it repeats the value too.
+            fields = writes.drop("publication").distinct()
+        else:
+            fields = writes.groupBy("hash_name", "field").agg(F.max_by("value", "publication").alias("value"))
         return fields.where(F.col("value").isNotNull())
 
     def _last_publication(self) -> int:

@@ -21,8 +21,8 @@ class HashStore(Protocol):
     def connector(self) -> Connector:
         """Called once per `publish`. The result is sent to the executors, where each task opens a client."""
 
-    def read(self) -> DataFrame:
-        """Everything in the store, as `hash_name`, `field` and `value`."""
+    def read(self, hash_name: str | None = None) -> DataFrame:
+        """One hash, or else everything in the store, as `hash_name`, `field` and `value`."""
 
 
 def publish(fields: DataFrame, store: HashStore) -> None:

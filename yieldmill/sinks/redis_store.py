@@ -9,6 +9,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yieldmill.sinks.hashes import FIELD_ARROW_SCHEMA, FIELD_SCHEMA, Connector, HashClient
 from yieldmill.sources.settings import required_settings
@@ -39,14 +40,15 @@ class RedisStore:
     def connector(self) -> Connector:
         return partial(_pipelined_client, self.connect)
 
-    def read(self, hash_names: DataFrame | None = None) -> DataFrame:
-        """The hashes named in a one-column table, read in parallel; by default all that the server lists."""
-        connect = self.connect
-        if hash_names is None:
-            listing = self.spark.range(1, numPartitions=1)
-            hash_names = listing.mapInArrow(lambda _: _list_hashes(connect), "hash_name string")
-        spread = hash_names.toDF("hash_name").repartition(self.spark.sparkContext.defaultParallelism, "hash_name")
-        fields = spread.distinct().mapInArrow(lambda names: _read_hashes(connect, names), FIELD_SCHEMA)
+    def read(self, hash_name: str | None = None) -> DataFrame:
+        """Redis lists names and fields through one cursor each, so the hashes are what is read in parallel."""
+        connect, one_task = self.connect, self.spark.range(1, numPartitions=1)
+        if hash_name is None:
+            listed = one_task.mapInArrow(lambda _: _list_hashes(connect), "hash_name string")
+            names = listed.repartition(self.spark.sparkContext.defaultParallelism, "hash_name").distinct()
+        else:
+            names = one_task.select(F.lit(hash_name).alias("hash_name"))
+        fields = names.mapInArrow(lambda batches: _read_hashes(connect, batches), FIELD_SCHEMA)
         # A Redis scan may return an element more than once.
         return fields.dropDuplicates(["hash_name", "field"])
 

@@ -37,7 +37,9 @@ SCHEMAS = {
     "secu_map": _table(inner_code=ID, related_code=ID),
     "fund_archives": _table(inner_code=ID, fund_type=TEXT, establishment_date=MOMENT, manager_id=ID, objective=TEXT),
     "fund_attach": _table(inner_code=ID, type_code=TEXT, remark=TEXT),
-    "net_value": _table(row_id=ID, inner_code=ID, end_date=MOMENT, unit_nv=UNIT_VALUE, provider=TEXT, update_time=MOMENT),
+    "net_value": _table(
+        row_id=ID, inner_code=ID, end_date=MOMENT, unit_nv=UNIT_VALUE, provider=TEXT, update_time=MOMENT
+    ),
     "adjusting_factor": _table(inner_code=ID, growth_rate_factor=DoubleType(), ex_divi_date=MOMENT, update_time=MOMENT),
     "code_relationship": _table(inner_code=ID, related_inner_code=ID),
     "issue_listing": _table(inner_code=ID, par_value=DecimalType(18, 4)),

@@ -14,9 +14,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldmill.sources.database import Database
+from yieldmill.sources.database import Database, subquery
 from yieldmill.sources.dbapi import DbApiDatabase
 from yieldmill.sources.jdbc import JdbcDatabase
+from yieldmill.sources.ranges import balanced_scan
 
 # The session settings that hold the address, the database name, the user and the password.
 ADDRESS = "spark.jdbc.driver"
@@ -50,9 +51,14 @@ def session_database(spark: SparkSession) -> Database:
     raise SettingError(f"{ADDRESS} must look like 'jdbc:...' or 'dbapi:<module>:<host>'")
 
 
-def read_sql(spark: SparkSession, sql: str) -> DataFrame:
-    """The result of any query text, evaluated by the session's database."""
-    return session_database(spark).query(sql)
+def read_sql(spark: SparkSession, sql: str, split_by: str | None = None) -> DataFrame:
+    """The result of any query text, evaluated by the session's database.
+
+    It comes through one task, unless `split_by` names an integer column of the result. Then the database is
+    asked for its size first, and a large result is fetched by many tasks, one range of that column each.
+    """
+    database = session_database(spark)
+    return balanced_scan(database, subquery(sql), split_by) if split_by else database.query(sql)
 
 
 def _connect(module_name: str, host: str, name: str, user: str, password: str) -> Any:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from yieldmill.plans.files import required_folder
+from yieldmill.plans.lineage import scratch_scope
 from yieldmill.sources.schemas import SCHEMAS
 
 
@@ -22,6 +23,11 @@ def start_batches(
 
     With an `interval` such as '1 minute' the query runs until stopped; without, until it has caught up.
     """
+
+    def process_and_tidy(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            process(rows, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(process_and_tidy).trigger(**trigger)
     return writer.option("checkpointLocation", f"{required_folder(folder)}/progress").start()

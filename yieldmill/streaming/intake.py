@@ -4,16 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yieldmill.functions.dates import day_of, shift_days
-from yieldmill.history.series import CODE
+from yieldmill.functions.dates import day_of
+from yieldmill.history.series import CODE, is_late
 from yieldmill.sinks.table import StoredTable
 from yieldmill.streaming.feeds import start_batches
 
 GROUP = ("intake_day", "provider")
 
-# A row is late if it is written more than this long after the moment it values.
-LATE_AFTER_DAYS = 3
-
 
 class DailyIntake:
     """Exact distinct counts need the codes themselves, so each batch leaves its tallies per code."""
@@ -34,7 +31,7 @@ class DailyIntake:
             tallies = dated.groupBy(*GROUP, *CODE).agg(
                 F.count("*").alias("n_rows"),
                 F.count_if(F.col("end_date").isNull() | F.col("unit_nv").isNull()).alias("n_unusable"),
-                F.count_if(F.col("update_time") > shift_days(F.col("end_date"), LATE_AFTER_DAYS)).alias("n_late"),
+                F.count_if(is_late()).alias("n_late"),
             )
             self.tallies.merge(tallies, note={"batch_id": batch_id})
         first, last = dated.agg(F.min("intake_day"), F.max("intake_day")).first()

@@ -25,20 +25,20 @@ class LatestValues:
 
     def start(self, values: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of `net_value` rows."""
-        latest = latest_per_key(usable_values(values).select(*CODE, "end_date", "unit_nv"), CODE, ["end_date", "unit_nv"])
+        dated = usable_values(values).select(*CODE, "end_date", "unit_nv")
+        latest = latest_per_key(dated, CODE, ["end_date", "unit_nv"])
         return start_batches(latest, self.process, self.folder, interval)
 
     def process(self, latest: DataFrame, _batch_id: int) -> None:
         """Publish the newest values of the codes that a batch touched."""
         value = F.concat_ws(SEPARATOR, F.col("end_date").cast("string"), F.col("unit_nv").cast("string"))
-        fields = latest.select(F.lit(self.hash_name).alias("hash_name"), F.col("inner_code").alias("field"), value.alias("value"))
-        publish(fields, self.store)
+        fields = latest.select(F.col("inner_code").alias("field"), value.alias("value"))
+        publish(fields.withColumn("hash_name", F.lit(self.hash_name)), self.store)
 
     def read(self) -> DataFrame:
         """The hash, decoded."""
         end_date, unit_nv = (F.split_part("value", F.lit(SEPARATOR), F.lit(part)) for part in (1, 2))
-        fields = self.store.read().where(F.col("hash_name") == self.hash_name)
-        return fields.select(
+        return self.store.read(self.hash_name).select(
             F.col("field").cast("bigint").alias("inner_code"),
             end_date.cast(MOMENT).alias("end_date"),
             unit_nv.cast(UNIT_VALUE).alias("unit_nv"),

@@ -18,6 +18,11 @@ def required_folder(folder: str) -> str:
     return str(folder).rstrip("/")
 
 
+def literal(path: str) -> str:
+    """A path in the form for Spark's readers, which would take brackets and stars in it for a pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -32,8 +37,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The path of the last name in a folder, in sort order, that matches a glob pattern."""
-    literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    file_system, hadoop_path = _resolve(spark, f"{literal_folder}/{pattern}")
+    file_system, hadoop_path = _resolve(spark, f"{literal(folder)}/{pattern}")
     matches = file_system.globStatus(hadoop_path)
     return f"{folder}/{matches[len(matches) - 1].getPath().getName()}" if matches else None
 

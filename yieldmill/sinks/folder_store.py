@@ -29,7 +29,7 @@ class FolderStore:
         last = self._last_publication()
         if not last:
             return self.spark.createDataFrame([], FIELD_SCHEMA)
-        writes = self.spark.read.schema(f"{FIELD_SCHEMA}, publication bigint").parquet(self.folder)
+        writes = self.spark.read.schema(f"{FIELD_SCHEMA}, publication bigint").parquet(files.literal(self.folder))
         if hash_name is not None:
             writes = writes.where(F.col("hash_name") == hash_name)
         if last == 1:

@@ -118,7 +118,7 @@ class StoredTable:
         return current.select(*schema.names)
 
     def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/data/{name}" for name in names))
+        return self.spark.read.schema(schema).parquet(*(files.literal(f"{self.folder}/data/{name}") for name in names))
 
     def _new_base(self, rows: DataFrame, number: int) -> dict:
         return {

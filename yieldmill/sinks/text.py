@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmill.functions.text import as_text, escaped
-from yieldmill.plans.files import required_folder
+from yieldmill.plans.files import literal, required_folder
 
 
 def tab_separated(rows: DataFrame) -> DataFrame:
@@ -25,4 +25,4 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The `line`s of all files in a folder."""
-    return spark.read.text(required_folder(folder), lineSep="\n").toDF("line")
+    return spark.read.text(literal(required_folder(folder)), lineSep="\n").toDF("line")

@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, folder: str, table: str, columns: Sequence[s
     """One table. Raises `SchemaError` if it or a column is missing, or a column is mistyped."""
     path = f"{files.required_folder(folder)}/{table}"
     if files.exists(spark, f"{path}.parquet"):
-        return conform(spark.read.parquet(f"{path}.parquet"), table, columns)
+        return conform(spark.read.parquet(files.literal(f"{path}.parquet")), table, columns)
     stored = StoredTable(spark, path)
     if not stored.exists():
         raise SchemaError(f"table {table} is missing from {folder}")

@@ -63,7 +63,7 @@ def _falls(values: DataFrame, lane: Lane) -> DataFrame:
     def last_high(window: WindowSpec) -> dict[str, Column]:
         return {"high": F.max("point").over(earlier(window))}
 
-    points = values.withColumn("point", F.struct("adjusted", "end_date"))
+    points = lane.keep(values).withColumn("point", F.struct("adjusted", "end_date"))
     labelled = lane.window(points, ["end_date"], last_high, before={"point": highest})
     is_high = F.coalesce(F.col("adjusted") >= F.col("high.adjusted"), F.lit(True))
     # A value at the high ends one stretch and also opens the next.

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from yieldmill.functions.dates import day_of, first_day
 from yieldmill.functions.numbers import growth
-from yieldmill.history.series import CODE, adjust, code_lanes, factor_series, usable_values
-from yieldmill.operators.latest import latest_per_key
+from yieldmill.history.series import CODE, adjust, code_lanes, factor_series, in_date_order, usable_values
+from yieldmill.operators.latest import last_per_period, latest_per_key
 from yieldmill.plans.joins import lookup_join
-from yieldmill.plans.lanes import Lane
+from yieldmill.plans.lanes import Lane, so_far
 from yieldmill.plans.lineage import materialize, union_all
+from yieldmill.sources.schemas import MOMENT
 from yieldmill.sources.tables import read_tables
 
 MONTHS_PER_GRAIN = {"month": 1, "quarter": 3, "year": 12}
@@ -34,28 +35,30 @@ def positive_values(
 
 def daily_closes(net_value: DataFrame, adjusting_factor: DataFrame) -> DataFrame:
     """Each code's `adj_close` per `value_day`, with the return since `prev_day` and since its first close."""
-    by_day = Window.partitionBy(*CODE).orderBy("value_day")
-    close = F.col("adj_close")
-    curve = {
-        "prev_day": F.lag("value_day").over(by_day),
-        "ret": growth(F.lag(close).over(by_day), close),
-        "cumulative_ret": growth(F.first(close).over(by_day), close),
-    }
     day = day_of(F.col("end_date"))
-
-    def closes(lane: Lane) -> DataFrame:
-        # A hot code is valued many times a day, so nearly all its rows can go before they are shuffled.
-        values = _closing_candidates(lane.take(net_value), adjusting_factor, day) if lane.is_hot else net_value
-        return _closes(positive_values(values, adjusting_factor, [lane]), day.alias("value_day")).drop("close_date")
-
-    return union_all(closes(lane).withColumns(curve) for lane in code_lanes(net_value, adjusting_factor))
+    lanes = code_lanes(net_value, adjusting_factor)
+    if lanes[-1].is_hot:
+        # A hot code is valued many times a day. Without the rows that cannot close one, it is rarely still hot.
+        ordinary, hot = lanes
+        candidates = materialize(_closing_candidates(hot.take(net_value), adjusting_factor, day))
+        net_value, lanes = union_all([ordinary.take(net_value), candidates]), code_lanes(candidates, adjusting_factor)
+    close, by_day = F.col("adjusted"), in_date_order()
+    return _closes(net_value, adjusting_factor, day, lanes).select(
+        *CODE,
+        F.col("period").alias("value_day"),
+        close.alias("adj_close"),
+        F.lag("period").over(by_day).alias("prev_day"),
+        growth(F.lag(close).over(by_day), close).alias("ret"),
+        growth(F.first(close).over(so_far(by_day)), close).alias("cumulative_ret"),
+    )
 
 
 def monthly_closes(net_value: DataFrame, adjusting_factor: DataFrame) -> DataFrame:
     """Each code's `close_date` and `adj_close` per `month_start`."""
     month = first_day(F.col("end_date"), "month")
     candidates = materialize(_closing_candidates(net_value, adjusting_factor, month))
-    return _closes(positive_values(candidates, adjusting_factor), month.alias("month_start"))
+    closes = _closes(candidates, adjusting_factor, month, code_lanes(candidates, adjusting_factor))
+    return closes.selectExpr(*CODE, "period AS month_start", "end_date AS close_date", "adjusted AS adj_close")
 
 
 def monthly_returns(net_value: DataFrame, adjusting_factor: DataFrame) -> DataFrame:
@@ -93,7 +96,7 @@ def calendar_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _closing_candidates(net_value: DataFrame, adjusting_factor: DataFrame, period: Column) -> DataFrame:
-    """The few values that can close a period, chosen on the map side before any factor is looked up.
+    """The few values that can close a day or month, chosen on the map side before any factor is looked up.
 
     While factors are positive, that is the period's last positive value. A code with any other factor keeps
     all its dates, because then the factor decides which of them count.
@@ -101,18 +104,30 @@ def _closing_candidates(net_value: DataFrame, adjusting_factor: DataFrame, perio
     unusual = factor_series(adjusting_factor).rows.where(F.col("factor") < LEAST_POSITIVE_FACTOR)
     exempt = unusual.select(*CODE, F.lit(True).alias("exempt")).distinct()
     marked = lookup_join(usable_values(net_value), exempt, CODE, "left").where("exempt OR unit_nv > 0")
-    slot = F.when(F.col("exempt"), F.col("end_date")).otherwise(period.cast("timestamp_ntz"))
-    slotted = marked.select(*CODE, slot.alias("slot"), "end_date", "unit_nv")
-    return latest_per_key(slotted, [*CODE, "slot"], ["end_date", "unit_nv"]).drop("slot")
+    slotted = marked.withColumn("slot", F.when(F.col("exempt"), F.col("end_date")).otherwise(period.cast(MOMENT)))
+    # Ordering by a struct of date and value would sort the whole table. Among values with equal whole units, the
+    # microseconds into a month and the six decimals fit into one integer instead, which a hash aggregate can hold.
+    whole_units = "bigint(unit_nv)"
+    micros = "(end_date - slot) div INTERVAL '0.000001' SECOND"
+    recency = F.expr(f"({micros}) * 1000000 + bigint((unit_nv - {whole_units}) * 1000000)")
+    return (
+        slotted.groupBy(*CODE, "slot", F.expr(whole_units).alias("whole_units"))
+        .agg(F.max("end_date").alias("end_date"), F.max_by("unit_nv", recency).alias("unit_nv"))
+        .select(*CODE, "end_date", "unit_nv")
+    )
 
 
-def _closes(adjusted: DataFrame, period: Column) -> DataFrame:
-    return adjusted.groupBy(*CODE, period).agg(
-        F.max("end_date").alias("close_date"), F.max_by("adjusted", "end_date").alias("adj_close")
-    )
+def _closes(net_value: DataFrame, adjusting_factor: DataFrame, period: Column, lanes: Sequence[Lane]) -> DataFrame:
+    """The last of the `positive_values` of each code and `period`."""
+
+    def bounded(lane: Lane) -> DataFrame:
+        values = positive_values(net_value, adjusting_factor, [lane]).withColumn("period", period)
+        return latest_per_key(values, [*CODE, "period"], ["end_date"]) if lane.is_hot else values
+
+    return last_per_period(union_all(map(bounded, lanes)), CODE, "period", ["end_date"])
 
 
 def _return_since_previous(keys: Sequence[str], period: str, months: Column) -> Column:
-    window = Window.partitionBy(*keys).orderBy(period)
+    window = Window.partitionBy(*keys).orderBy("close_date")
     adjoins = F.add_months(F.lag(period).over(window), months) == F.col(period)
     return F.when(adjoins, growth(F.lag("adj_close").over(window), F.col("adj_close")))

@@ -21,17 +21,17 @@ def factor_steps(net_value: DataFrame, adjusting_factor: DataFrame) -> DataFrame
         previous = F.coalesce(F.lag("factor").over(window), F.lit(1.0))
         return {"valid_to": F.lead("factor_date").over(window), "step": F.try_divide("factor", previous)}
 
-    lanes = code_lanes(net_value, adjusting_factor)
     events = union_all(
         lane.window(
-            align(factor_series(adjusting_factor), CODE, lanes=[lane]),
+            lane.keep(align(factor_series(adjusting_factor), CODE, lanes=[lane])),
             ["factor_date"],
             neighbours,
             before={"factor": last_value},
             after={"factor_date": first_value},
         )
-        for lane in lanes
+        for lane in code_lanes(adjusting_factor)
     )
+    lanes = code_lanes(net_value, adjusting_factor)
     valued = asof_join(events, CODE, just_before(F.col("factor_date")), [value_series(net_value)], lanes)
     payout = F.col("unit_nv").cast("double") * (1 - F.try_divide(F.lit(1.0), "step"))
     return valued.select(

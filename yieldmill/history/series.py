@@ -7,7 +7,7 @@ number are ignored, and on equal dates the greatest number wins.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from yieldmill.functions.dates import shift_days
@@ -33,6 +33,11 @@ def is_late() -> Column:
     return F.col("update_time") > shift_days(F.col("end_date"), LATE_AFTER_DAYS)
 
 
+def in_date_order() -> WindowSpec:
+    """Each code's rows by `end_date`. Only for tables in which the calendar bounds the rows of a code."""
+    return Window.partitionBy(*CODE).orderBy("end_date")
+
+
 def value_series(net_value: DataFrame) -> Series:
     """The series `end_date`, `unit_nv`."""
     return Series(net_value, "end_date", "unit_nv")

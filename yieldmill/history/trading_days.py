@@ -2,13 +2,14 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmill.functions.dates import EPOCH, day_of
-from yieldmill.history.series import CODE, usable_values
-from yieldmill.operators.latest import latest_per_key
+from yieldmill.history.series import CODE, code_lanes, in_date_order, usable_values
+from yieldmill.operators.latest import last_per_period, latest_per_key
 from yieldmill.plans.joins import lookup_join
+from yieldmill.plans.lineage import union_all
 from yieldmill.sources.tables import read_tables
 
 
@@ -46,20 +47,23 @@ class TradingCalendar:
         return stretches.select(F.explode(days), F.struct("n_open", "stretch.next_open"))
 
 
-def valuation_days(net_value: DataFrame) -> DataFrame:
-    """Each code with every `value_day` on which it has a value. The calendar bounds the rows of a code."""
-    return usable_values(net_value).select(*CODE, day_of(F.col("end_date")).alias("value_day")).distinct()
-
-
 def last_value_of_day(net_value: DataFrame) -> DataFrame:
-    """Per code and `value_day`, the latest `end_date` with its `unit_nv`, the greatest on equal timestamps."""
+    """Per code and `value_day`, the latest `end_date` with its `unit_nv`, the greatest on equal timestamps.
+
+    Hot codes are reduced before the one shuffle by code, which later windows `in_date_order` reuse.
+    """
     dated = usable_values(net_value).select(*CODE, day_of(F.col("end_date")).alias("value_day"), "end_date", "unit_nv")
-    return latest_per_key(dated, [*CODE, "value_day"], ["end_date", "unit_nv"])
+    order = ["end_date", "unit_nv"]
+    bounded = union_all(
+        latest_per_key(lane.take(dated), [*CODE, "value_day"], order) if lane.is_hot else lane.take(dated)
+        for lane in code_lanes(net_value)
+    )
+    return last_per_period(bounded, CODE, "value_day", order)
 
 
 def fill_open_days(net_value: DataFrame, calendar: TradingCalendar) -> DataFrame:
     """Each code's last value on every open day from its first value to its latest, with its age in days."""
-    next_day = F.lead("value_day").over(Window.partitionBy(*CODE).orderBy("value_day"))
+    next_day = F.lead("value_day").over(in_date_order())
     spans = last_value_of_day(net_value).withColumn("last_day", F.coalesce(F.date_sub(next_day, 1), "value_day"))
     return calendar.spread(spans, F.col("value_day"), F.col("last_day")).select(
         *CODE,

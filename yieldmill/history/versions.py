@@ -28,12 +28,12 @@ def value_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _versions(deliveries: Series, lane: Lane) -> DataFrame:
     compared = lane.window(
-        align(deliveries, VALUE_KEY, lanes=[lane]),
+        lane.keep(align(deliveries, VALUE_KEY, lanes=[lane])),
         ["valid_from"],
         lambda window: {"previous": F.lag("unit_nv").over(window)},
         before={"unit_nv": last_value},
     )
-    starts = compared.where(~F.col("unit_nv").eqNullSafe(F.col("previous"))).withColumn("one", F.lit(1))
+    starts = lane.keep(compared.where("unit_nv IS DISTINCT FROM previous").withColumn("one", F.lit(1)))
 
     def numbered(window: WindowSpec) -> dict[str, Column]:
         version_no = F.sum("one").over(so_far(window)).cast("int")

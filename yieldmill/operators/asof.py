@@ -97,16 +97,17 @@ def asof_join(
     are costly to sample and a cheaper table has the same hot keys.
     """
     asked = lookups.withColumns({_MOMENT: at, _IS_LOOKUP: F.lit(True)})
-    observed = _observations(keys, series)
+    observed = _timeline(keys, series)
     if lanes is None:
         lanes = plan_lanes(union_all([asked.select(*keys), observed.select(*keys)]), keys)
     answered = union_all(
         lane.window(
-            union_all([lane.take(asked), _timeline(lane, observed, series)]),
+            lane.take(observed),
             [_MOMENT, _IS_LOOKUP, *(one.value for one in series)],
             lambda window: _carried_forward(series, window),
             before=dict.fromkeys(_names(series), last_value),
-            movable=F.col(_IS_LOOKUP),
+            guests=lane.take(asked),
+            merged=_greatest(series),
         )
         for lane in lanes
     )
@@ -118,7 +119,7 @@ def align(
 ) -> DataFrame:
     """One row per key and date of the `leading` series, with its value and the `others` as of that date."""
     series = [leading, *others]
-    observed = _observations(keys, series)
+    observed = _timeline(keys, series)
 
     def columns(window: WindowSpec) -> dict[str, Column]:
         is_last = ~F.lead(_MOMENT).over(window).eqNullSafe(F.col(_MOMENT))
@@ -126,10 +127,11 @@ def align(
 
     aligned = union_all(
         lane.window(
-            _timeline(lane, observed, series),
+            lane.take(observed),
             [_MOMENT, *(one.value for one in series)],
             columns,
             before=dict.fromkeys(_names(others), last_value),
+            merged=_greatest(series),
         )
         for lane in (plan_lanes(observed, keys) if lanes is None else lanes)
     )
@@ -156,9 +158,14 @@ def _observations(keys: Sequence[str], series: Sequence[Series]) -> DataFrame:
     )
 
 
-def _timeline(lane: Lane, observed: DataFrame, series: Sequence[Series]) -> DataFrame:
-    thinned = lane.thin(lane.take(observed), [_MOMENT], {one.value: F.max(one.value) for one in series})
-    return thinned.withColumns({one.date: F.when(F.col(one.value).isNotNull(), F.col(_MOMENT)) for one in series})
+def _timeline(keys: Sequence[str], series: Sequence[Series]) -> DataFrame:
+    """The `_observations`, each series with a date column of its own too."""
+    dates = {one.date: F.when(F.col(one.value).isNotNull(), F.col(_MOMENT)) for one in series}
+    return _observations(keys, series).withColumns(dates)
+
+
+def _greatest(series: Sequence[Series]) -> dict[str, Column]:
+    return {name: F.max(name) for name in _names(series)}
 
 
 def _carried_forward(series: Sequence[Series], window: WindowSpec) -> dict[str, Column]:

@@ -1,9 +1,9 @@
 """As-of lookup on two time axes: the latest observation for a moment among those written by another moment.
 
 No single sort answers this, because rows are not written in the order of their dates. So each key's
-observations are numbered in date order and packed into blocks, and blocks into larger blocks, each part
-with the earliest time at which anything in it was written. A lookup walks down from the top and visits at
-most one block more on each level than on the one above, however long the history is.
+observations are numbered in date order and grouped into blocks, and blocks into larger blocks, each with
+the earliest time at which anything in it was written. A lookup walks down from the top and visits at most two
+blocks on each level, however long the history is.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from yieldmill.operators.asof import Series
-from yieldmill.plans.joins import lookup_join
+from yieldmill.plans.joins import fits_broadcast, lookup_join
 from yieldmill.plans.lanes import Lane, last_value, plan_lanes, so_far, total
 from yieldmill.plans.lineage import materialize, union_all
 
@@ -50,25 +50,19 @@ def asof_as_known(
     observation = F.struct(F.col("_date").alias(series.date), F.col("_value").alias(series.value))
     answers = numbered.where("_is_lookup").withColumn("final", F.when(F.col("_place") >= 0, observation))
     is_settled = F.col("final").isNull() | F.coalesce(F.col("_since") <= F.col("_known_at"), F.lit(False))
-    settled = answers.where(is_settled).select(lookup_id, "final", F.col("final").alias("known"))
 
-    parts = numbered.where(~F.col("_is_lookup")).select(*keys, "_place", "_since", observation.alias("_found"))
-    n_places = parts.agg(F.max("_place")).first()[0] or 1
-    height = -(-n_places.bit_length() // block_bits)
-    pending = answers.where(~is_settled).select(*keys, lookup_id, "final", "_place", "_known_at")
-    reached = _descend(pending, parts, keys, height, block_bits, sized_by=parts)
-    searched = reached.groupBy(lookup_id).agg(F.first("final").alias("final"), F.max("_part._found").alias("known"))
-    return settled.unionByName(searched)
+    observations = numbered.where(~F.col("_is_lookup")).select(*keys, "_place", "_since", "_date", "_value")
+    pending = answers.where(~is_settled).select(*keys, lookup_id, "_known_at", F.col("_place").alias("_limit"))
+    found = _search(pending, observations, keys, block_bits).groupBy(lookup_id)
+    known = found.agg(*(F.max_by(name, "_place").alias(name) for name in ("_date", "_value")))
+    return answers.join(known.select(lookup_id, observation.alias("_found")), lookup_id, "left").select(
+        lookup_id, "final", F.when(is_settled, F.col("final")).otherwise(F.col("_found")).alias("known")
+    )
 
 
 def _numbered(lane: Lane, asked: DataFrame, observed: DataFrame) -> DataFrame:
     """Observations with their `_place` in the key's order, and lookups with the last observation before them."""
-    observations = lane.thin(lane.take(observed), ["_moment", "_value"], {"_since": F.min("_since")})
-    marks = {
-        "_is_lookup": F.lit(False),
-        "_n": F.lit(1),
-        "_last": F.struct(F.col("_moment").alias("_date"), "_value", "_since"),
-    }
+    marks = {"_n": F.lit(1), "_last": F.struct(F.col("_moment").alias("_date"), "_value", "_since")}
 
     def columns(window: WindowSpec) -> dict[str, Column]:
         return {
@@ -77,42 +71,33 @@ def _numbered(lane: Lane, asked: DataFrame, observed: DataFrame) -> DataFrame:
         }
 
     numbered = lane.window(
-        union_all([observations.withColumns(marks), lane.take(asked).withColumn("_is_lookup", F.lit(True))]),
+        lane.take(observed).withColumns({**marks, "_is_lookup": F.lit(False)}),
         ["_moment", "_is_lookup", "_value"],
         columns,
-        before={"_n": total, "_last": lambda last, _position: last_value(last, last)},
-        movable=F.col("_is_lookup"),
+        before={"_n": total, "_last": last_value},
+        guests=lane.take(asked).withColumn("_is_lookup", F.lit(True)),
+        merged={"_last": F.min("_last"), "_since": F.min("_since")},
     )
     return numbered.select(*asked.drop("_moment").columns, "_is_lookup", "_place", "_last.*")
 
 
-def _descend(
-    lookups: DataFrame,
-    parts: DataFrame,
-    keys: Sequence[str],
-    height: int,
-    bits: int,
-    sized_by: DataFrame,
-    level: int = 0,
-) -> DataFrame:
-    """The lookups, each with the `_part`s of this level that may hold its answer; null if there is none."""
-    blocks = parts.groupBy(*keys, F.shiftright("_place", bits).alias("_block")).agg(
-        F.min("_since").alias("_since"),
-        F.sort_array(F.collect_list(F.struct(*parts.drop(*keys).columns)), asc=False).alias("_parts"),
-    )
-    if level + 1 == height:
-        visits = lookups.withColumn("_block", F.lit(0).cast("bigint"))
-    else:
-        larger = blocks.select(*keys, F.col("_block").alias("_place"), "_since")
-        above = _descend(lookups, larger, keys, height, bits, sized_by, level + 1)
-        visits = above.withColumn("_block", F.col("_part._place")).drop("_part")
-
-    # The part with the lookup's own place may be known only beyond that place, so the one before is kept too.
-    own = F.shiftright("_place", bits * level)
-    candidates = F.filter("_parts", lambda part: (part["_place"] <= own) & (part["_since"] <= F.col("_known_at")))
-    n_kept = F.when(F.get("_parts", 0)["_place"] == own, 2).otherwise(1)
-    return (
-        lookup_join(visits, blocks.drop("_since"), [*keys, "_block"], "left", sized_by=sized_by)
-        .withColumn("_parts", candidates)
-        .select(*lookups.columns, F.explode_outer(F.slice("_parts", 1, n_kept)).alias("_part"))
-    )
+def _search(lookups: DataFrame, observations: DataFrame, keys: Sequence[str], bits: int) -> DataFrame:
+    """Pair each lookup with some of the observations known to it up to its `_limit`, among them the last."""
+    last_place = observations.agg(F.max("_place")).first()[0] or 1
+    visits = materialize(lookups.withColumn("_block", F.lit(0).cast("bigint")))
+    for shift in reversed(range(bits, last_place.bit_length(), bits)):
+        blocks = observations.groupBy(*keys, F.shiftright("_place", shift).alias("_place"))
+        known = _known_parts(visits, blocks.agg(F.min("_since").alias("_since")), keys, bits, shift)
+        # The block that holds the limit may be known only beyond it, so the last one before is visited too.
+        place, own = F.col("_place"), F.shiftright("_limit", shift)
+        onward = F.array(F.max(F.when(place == own, place)), F.max(F.when(place < own, place)))
+        chosen = known.groupBy(*lookups.columns).agg(onward.alias("_block"))
+        visits = materialize(chosen.withColumn("_block", F.explode(F.array_compact("_block"))))
+    return _known_parts(visits, observations, keys, bits, 0)
+
+
+def _known_parts(visits: DataFrame, parts: DataFrame, keys: Sequence[str], bits: int, shift: int) -> DataFrame:
+    """Each visit to a block with those of its parts that it knows of and that do not begin beyond its limit."""
+    parts, block = parts.withColumn("_block", F.shiftright("_place", bits)), [*keys, "_block"]
+    paired = parts.join(F.broadcast(visits), block) if fits_broadcast(visits) else lookup_join(visits, parts, block)
+    return paired.where(f"_place <= shiftright(_limit, {shift}) AND _since <= _known_at")

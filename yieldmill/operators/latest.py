@@ -1,4 +1,4 @@
-"""The first rows of each key in some order. Both forms shrink their input before the shuffle."""
+"""The last or the first rows of each key in some order."""
 
 from collections.abc import Sequence
 
@@ -10,12 +10,22 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """The row of each key that is greatest in the `order` columns, with null as the least value.
 
     Remaining ties are settled by the other columns, so the result never depends on the order of the input.
+    Rows are reduced before the shuffle, so a key may be of any size.
     """
     others = [name for name in rows.columns if name not in keys and name not in order]
     latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_latest"))
     return latest.select(*keys, "_latest.*").select(*rows.columns)
 
 
+def last_per_period(rows: DataFrame, keys: Sequence[str], period: str, order: Sequence[str]) -> DataFrame:
+    """`latest_per_key` for each value of a `period` that rises with the `order`, for keys that fit into a task.
+
+    The rows stay partitioned by key and sorted, so windows before and after this share its shuffle and its sort.
+    """
+    following = F.lead(period).over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_is_last", ~following.eqNullSafe(F.col(period))).where("_is_last").drop("_is_last")
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
     """The first `n` rows of each key, with their `place` from 1.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yieldmill.functions.numbers import whole_quotient
 from yieldmill.plans.joins import lookup_join
-from yieldmill.plans.lanes import Lane, plan_lanes, so_far, total, whole
+from yieldmill.plans.lanes import Lane, plan_lanes, so_far, total, whole, whole_table_lane
 from yieldmill.plans.lineage import materialize, union_all
 
 
@@ -63,22 +63,17 @@ def with_slice(rows: DataFrame, order: str, n_slices: int) -> DataFrame:
     """
     if n_slices < 1:
         raise ValueError(f"the number of slices must be at least 1, not {n_slices}")
-    [lane] = plan_lanes(rows, [])
-    placed = _placed(lane, rows.withColumn("_n", F.lit(1)), order)
-    number = whole_quotient((F.col("n_before") + 1) * n_slices - 1, F.col("n_total"))
-    return placed.select(*rows.columns, number.cast("int").alias("slice"))
+    lane = whole_table_lane(rows)
 
+    def number(window: WindowSpec) -> dict[str, Column]:
+        return {"slice": whole_quotient(F.sum("_n").over(so_far(window)) * n_slices - 1, lane.n_rows).cast("int")}
 
-def _runs(lane: Lane, rows: DataFrame, value: str) -> DataFrame:
-    ones = lane.take(rows).where(F.col(value).isNotNull()).withColumn("_n", F.lit(1).cast("bigint"))
-    return _placed(lane, lane.thin(ones, [value], {"_n": F.sum("_n")}), value).withColumnRenamed("_n", "n")
+    return lane.window(rows.withColumn("_n", F.lit(1)), [order], number, before={"_n": total}).drop("_n")
 
 
-def _placed(lane: Lane, weighted: DataFrame, order: str) -> DataFrame:
+def _runs(lane: Lane, rows: DataFrame, value: str) -> DataFrame:
     def counts(window: WindowSpec) -> dict[str, Column]:
-        return {
-            "n_before": F.sum("_n").over(so_far(window)) - F.col("_n"),
-            "n_total": F.sum("_n").over(whole(window)),
-        }
+        return {"n_before": F.sum("n").over(so_far(window)) - F.col("n"), "n_total": F.sum("n").over(whole(window))}
 
-    return lane.window(weighted, [order], counts, before={"_n": total}, after={"_n": total})
+    ones = lane.take(rows).where(F.col(value).isNotNull()).select(*lane.keys, value, F.lit(1).cast("bigint").alias("n"))
+    return lane.window(lane.thin(ones, {"n": F.sum("n")}), [value], counts, before={"n": total}, after={"n": total})

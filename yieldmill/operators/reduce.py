@@ -136,18 +136,38 @@ def _reduce_sorted(batches: Iterable[pa.RecordBatch], keys: list[str], merge: Me
 
 
 def _reduce_runs(batch: pa.RecordBatch, keys: list[str], merge: MergeRule) -> pa.RecordBatch:
-    """Halve all runs at once by merging neighbours, until each is one record."""
+    """Halve all runs at once by merging neighbours. A run is set aside as soon as it is down to one record."""
     starts = _run_starts(batch, keys)
-    place = np.arange(len(batch)) - np.repeat(starts, np.diff(starts, append=len(batch)))
+    runs, lengths = np.arange(len(starts)), np.diff(starts, append=len(batch))
     records = batch.drop_columns(keys)
-    while len(records) > len(starts):
-        right, kept = np.flatnonzero(place & 1), np.flatnonzero(~place & 1)
-        merged = merge(records.take(right - 1), records.take(right))
-        source = np.arange(len(records))
-        source[right - 1] = len(records) + np.arange(len(right))
-        records = pa.concat_batches([records, merged.select(records.schema.names).cast(records.schema)])
-        records, place = records.take(source[kept]), place[kept] >> 1
-    return pa.record_batch([*batch.take(starts).select(keys).columns, *records.columns], schema=batch.schema)
+    # The records of the open runs, run by run, as indexes into `records`.
+    queue = np.arange(len(records))
+    finished_runs, finished = [], []
+    while True:
+        is_open = lengths > 1
+        in_open_run = np.repeat(is_open, lengths)
+        finished_runs.append(runs[~is_open])
+        finished.append(records.take(queue[~in_open_run]))
+        runs, lengths, queue = runs[is_open], lengths[is_open], queue[in_open_run]
+        if not len(runs):
+            break
+        records, queue = _merge_neighbours(records, queue, lengths, merge)
+        lengths = (lengths + 1) // 2
+    reduced = pa.concat_batches(finished).take(np.argsort(np.concatenate(finished_runs), kind="stable"))
+    return pa.record_batch([*batch.select(keys).take(starts).columns, *reduced.columns], schema=batch.schema)
+
+
+def _merge_neighbours(
+    records: pa.RecordBatch, queue: np.ndarray, lengths: np.ndarray, merge: MergeRule
+) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Merge the queued records of each run two by two; the last of an odd run stays. Gives records and queue."""
+    is_odd = lengths % 2 == 1
+    unpaired = np.cumsum(lengths)[is_odd] - 1
+    paired = np.delete(queue, unpaired)
+    merged = merge(records.take(paired[0::2]), records.take(paired[1::2]))
+    merged = merged.select(records.schema.names).cast(records.schema)
+    shorter = np.insert(np.arange(len(merged)), np.cumsum(lengths // 2)[is_odd], len(merged) + np.arange(len(unpaired)))
+    return pa.concat_batches([merged, records.take(queue[unpaired])]), shorter
 
 
 def _fold_sorted(

@@ -18,10 +18,9 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from yieldmill.plans.lineage import materialize_counting, union_all
-from yieldmill.plans.skew import Cuts, HotKeys
+from yieldmill.plans.lineage import materialize, union_all
+from yieldmill.plans.skew import Cuts, HotKeys, shuffle_partitions
 
-_LOT = "_lot"
 _SEGMENT = "_segment"
 _SIDE = "_side"
 
@@ -30,8 +29,8 @@ Summary = Callable[[Column, Column], Column]
 
 
 def last_value(value: Column, position: Column) -> Column:
-    """The summary behind `lag` and `last`."""
-    return F.max_by(value, F.when(value.isNotNull(), position))
+    """The summary behind `lag` and `last`. Of several values at the last position it is the greatest."""
+    return F.max_by(value, F.when(value.isNotNull(), F.struct(position, value)))
 
 
 def first_value(value: Column, position: Column) -> Column:
@@ -81,13 +80,13 @@ class Lane:
         """An inner join with a table of one row per key."""
         return rows.join(per_key, list(self.keys))
 
-    def thin(self, rows: DataFrame, position: Sequence[str], merged: Mapping[str, Column]) -> DataFrame:
-        """Prepare for a window in which many rows may share a position, such as copies.
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Prepare rows that are costly to compute for a `window`. The hot lane reads them several times."""
+        return rows
 
-        Only the hot lane needs to merge them, by the aggregates in `merged`; the window that follows must
-        be right either way.
-        """
-        return rows.select(*self.keys, *position, *merged)
+    def thin(self, rows: DataFrame, merged: Mapping[str, Column]) -> DataFrame:
+        """Let the hot lane merge the rows that agree in all but the `merged` columns, by those aggregates."""
+        return rows
 
     def window(
         self,
@@ -97,27 +96,37 @@ class Lane:
         *,
         before: Mapping[str, Summary] | None = None,
         after: Mapping[str, Summary] | None = None,
-        movable: Column | None = None,
+        guests: DataFrame | None = None,
+        merged: Mapping[str, Column] | None = None,
     ) -> DataFrame:
         """Add the `columns` computed over each key's rows in ascending `order`.
 
         `before` and `after` name the input columns that are read from earlier and from later rows, with
-        their summaries. Rows that are equal in `order[0]` stay together, except that `movable` ones, which
-        must sort last among them, may be spread over several segments.
+        their summaries. Rows that are equal in `order[0]` stay together; if there can be very many of them,
+        `merged` says how to `thin` them. `guests` are further rows that only read. They must sort last among
+        those equal in `order[0]`, and any number of them may share a place.
         """
-        return rows.withColumns(dict(columns(Window.partitionBy(*self.keys).orderBy(*order))))
+        everyone = rows if guests is None else union_all([rows, guests])
+        return everyone.withColumns(dict(columns(Window.partitionBy(*self.keys).orderBy(*order))))
 
 
+@dataclass(frozen=True, eq=False)
 class HotLane(Lane):
-    """The keys that must be spread over many tasks: at most `MAX_HOT_KEYS`, or a table without keys."""
+    """The few keys, of about `n_rows` together, that must be spread over many tasks; or a table without keys."""
 
     is_hot = True
 
+    n_rows: int
+
     def join(self, rows: DataFrame, per_key: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(self.take(per_key)), list(self.keys))
 
-    def thin(self, rows: DataFrame, position: Sequence[str], merged: Mapping[str, Column]) -> DataFrame:
-        return rows.groupBy(*self.keys, *position).agg(*(rule.alias(name) for name, rule in merged.items()))
+    def keep(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows)
+
+    def thin(self, rows: DataFrame, merged: Mapping[str, Column]) -> DataFrame:
+        alike = rows.groupBy(*(name for name in rows.columns if name not in merged))
+        return self.keep(alike.agg(*(rule.alias(name) for name, rule in merged.items())))
 
     def window(
         self,
@@ -127,50 +136,47 @@ class HotLane(Lane):
         *,
         before: Mapping[str, Summary] | None = None,
         after: Mapping[str, Summary] | None = None,
-        movable: Column | None = None,
-    ) -> DataFrame:
-        # The lots are drawn before the rows are stored, so that every later read sees the same ones.
-        lot = F.lit(0) if movable is None else F.when(movable, F.monotonically_increasing_id()).otherwise(0)
-        rows, n_rows = materialize_counting(rows.withColumn(_LOT, lot))
-        position = F.col(order[0])
-        segment = _segment(Cuts.measure(rows, order[0], n_rows), position, F.col(_LOT))
-        body = rows.withColumns({_SEGMENT: segment, _SIDE: F.lit(0)}).drop(_LOT)
-        stand_ins = [
-            self._stand_ins(body, position, summaries, side)
-            for side, summaries in ((-1, before), (1, after))
-            if summaries
-        ]
-        window = Window.partitionBy(*self.keys, _SEGMENT).orderBy(_SIDE, *order)
-        computed = union_all([body, *stand_ins]).withColumns(dict(columns(window)))
-        return computed.where(F.col(_SIDE) == 0).drop(_SEGMENT, _SIDE)
-
-    def _stand_ins(
-        self, body: DataFrame, position: Column, summaries: Mapping[str, Summary], side: int
+        guests: DataFrame | None = None,
+        merged: Mapping[str, Column] | None = None,
     ) -> DataFrame:
-        """One row per key and segment that sums up the segments before it (side -1) or after it (1)."""
-        segment = F.col(_SEGMENT)
-        own = body.groupBy(*self.keys, _SEGMENT).agg(
-            *(summary(F.col(name), position).alias(name) for name, summary in summaries.items())
+        readers = [] if guests is None else [self.keep(guests)]
+        cuts = Cuts.measure(union_all(part.select(order[0]) for part in (rows, *readers)), order[0], self.n_rows)
+        body = cuts.with_piece(self.thin(rows, merged) if merged and cuts.is_crowded() else rows, _SEGMENT)
+        everyone = union_all([body, *(cuts.with_piece(part, _SEGMENT, scatter=True) for part in readers)])
+        stand_ins = [self._stand_ins(body, cuts, rules, side) for side, rules in ((-1, before), (1, after)) if rules]
+        segments = union_all([everyone.withColumn(_SIDE, F.lit(0)), *stand_ins]).repartition(
+            shuffle_partitions(rows.sparkSession), _SEGMENT, *self.keys
         )
-        others = earlier(Window.partitionBy(*self.keys).orderBy(segment if side < 0 else segment.desc()))
-        carried = {name: summary(F.col(name), segment).over(others) for name, summary in summaries.items()}
-        return own.withColumns({**carried, _SIDE: F.lit(side)})
+        computed = segments.withColumns(dict(columns(Window.partitionBy(_SEGMENT, *self.keys).orderBy(_SIDE, *order))))
+        return computed.where(F.col(_SIDE) == 0).drop(_SEGMENT, _SIDE)
 
+    def _stand_ins(self, body: DataFrame, cuts: Cuts, summaries: Mapping[str, Summary], side: int) -> DataFrame:
+        """One row per key and segment that sums up the segments before it (side -1) or after it (1).
 
-def _segment(cuts: Cuts, position: Column, lot: Column) -> Column:
-    """A frequent position occupies several cuts, and lots choose among its segments. Nulls come first."""
-    first, last = cuts.count_below(position), cuts.count_below(position, or_equal=True)
-    return (
-        F.when(lot == 0, first)
-        .when(position.isNull(), -F.pmod(lot, F.lit(cuts.pieces)))
-        .otherwise(first + F.pmod(lot, last - first + 1))
-    )
+        Each segment with something to sum up hands its running summary on, as far as the next such segment.
+        """
+        segment, ahead = F.col(_SEGMENT), -side
+        own = (
+            body.where(" OR ".join(f"`{name}` IS NOT NULL" for name in summaries))
+            .groupBy(_SEGMENT, *self.keys)
+            .agg(*(summary(F.col(name), F.col(cuts.column)).alias(name) for name, summary in summaries.items()))
+        )
+        onward = Window.partitionBy(*self.keys).orderBy(segment * ahead)
+        carried = (rule(F.col(name), segment).over(so_far(onward)).alias(name) for name, rule in summaries.items())
+        reach = F.lead(segment, default=len(cuts.values) + 1 if ahead > 0 else -1).over(onward)
+        handed_on = own.select(*self.keys, *carried, F.sequence(segment + ahead, reach).alias(_SEGMENT))
+        return handed_on.withColumns({_SEGMENT: F.explode(segment), _SIDE: F.lit(side)})
 
 
 def plan_lanes(rows: DataFrame, keys: Sequence[str]) -> list[Lane]:
-    """The lanes for windows on `keys` over tables skewed like `rows`. Every key is in exactly one."""
+    """The lanes for windows on `keys` over tables skewed like `rows`, the hot one last. Every key is in one."""
     if not keys:
-        return [HotLane((), F.lit(True))]
+        return [whole_table_lane(rows)]
     hot = HotKeys.find(rows, keys)
     ordinary = Lane(hot.keys, ~hot.holds())
-    return [ordinary, HotLane(hot.keys, hot.holds())] if hot else [ordinary]
+    return [ordinary, HotLane(hot.keys, hot.holds(), hot.n_rows)] if hot else [ordinary]
+
+
+def whole_table_lane(rows: DataFrame) -> HotLane:
+    """The lane for a window without keys. Its `n_rows` is exact."""
+    return HotLane((), F.lit(True), rows.count())

@@ -5,6 +5,7 @@ Both are estimated from samples. An estimate only decides how work is spread, ne
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,13 @@ DEFAULT_HOT_ROWS = 20_000
 # Every key beyond the largest 1,024 holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1024
 MAX_PIECES = 16_384
+PIECES_PER_PARTITION = 8
 SAMPLE_ROWS_PER_PIECE = 200
 SAMPLE_SEED = 17
 
+# Its multiples, taken modulo 1, cover the unit interval evenly however few of them there are.
+GOLDEN_RATIO = (1 + 5**0.5) / 2
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
@@ -27,15 +32,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def piece_count(spark: SparkSession) -> int:
     """Into how many pieces hot keys are cut: several per partition, so that hashing spreads them evenly."""
-    return min(8 * shuffle_partitions(spark), MAX_PIECES)
+    return min(PIECES_PER_PARTITION * shuffle_partitions(spark), MAX_PIECES)
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of at most `MAX_HOT_KEYS` values of the key columns. False if there are none."""
+    """The hashes of at most `MAX_HOT_KEYS` keys, which hold about `n_rows` together. False if there are none."""
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
+    hashes: tuple[int, ...]
+    n_rows: int
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
@@ -47,7 +53,8 @@ class HotKeys:
         largest = sample.rollup("hash").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
         counts = dict(largest.collect())
         limit = max(min_rows * fraction, counts.pop(None, 0) / shuffle_partitions(spark))
-        return cls(tuple(keys), tuple(sorted(key for key, count in counts.items() if count > limit)))
+        hot = {key: count for key, count in counts.items() if count > limit}
+        return cls(tuple(keys), tuple(sorted(hot)), round(sum(hot.values()) / fraction))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -59,31 +66,49 @@ class HotKeys:
 
 @dataclass(frozen=True)
 class Cuts:
-    """Ascending values that divide a column into pieces of similar size. Frequent values repeat."""
+    """Ascending `values` of a column, as text, that divide it into pieces of similar size. Frequent ones repeat."""
 
-    values: Column
-    pieces: int
+    column: str
+    data_type: str
+    values: tuple[str, ...]
 
     @classmethod
     def measure(cls, rows: DataFrame, column: str, n_rows: int) -> "Cuts":
-        """Approximate quantiles of a numeric, date or timestamp column of `n_rows` rows."""
+        """Approximate quantiles of a numeric, date or timestamp column of about `n_rows` rows."""
         pieces = piece_count(rows.sparkSession)
         sample = rows.select(column).sample(min(1.0, pieces * SAMPLE_ROWS_PER_PIECE / max(n_rows, 1)), SAMPLE_SEED)
         shares = _array_literal([repr(piece / pieces) for piece in range(1, pieces)], "double")
-        quantiles = F.percentile_approx(column, shares, 10 * pieces).cast("array<string>")
-        texts = sample.agg(quantiles).first()[0] or []
-        values = F.sort_array(_array_literal(texts, rows.schema[column].dataType.simpleString()))
-        return cls(values, pieces)
-
-    def count_below(self, value: Column, or_equal: bool = False) -> Column:
-        """The number of cuts below a value, by binary search; 0 for null."""
-
-        def advance(found: Column, step: Column) -> Column:
-            cut = F.try_element_at(self.values, found + step)
-            return F.when((cut <= value) if or_equal else (cut < value), found + step).otherwise(found)
-
-        steps = [str(2**power) for power in reversed(range((self.pieces - 1).bit_length()))]
-        return F.aggregate(_array_literal(steps, "int"), F.lit(0), advance)
+        [values] = sample.agg(F.percentile_approx(column, shares, 10 * pieces).cast("array<string>")).first()
+        return cls(column, rows.schema[column].dataType.simpleString(), tuple(values or ()))
+
+    def is_crowded(self) -> bool:
+        """Whether a single value fills half a partition or more."""
+        return max(self._repeats(), default=0) >= PIECES_PER_PARTITION / 2
+
+    def with_piece(self, rows: DataFrame, name: str, scatter: bool = False) -> DataFrame:
+        """Add the number of cuts below each row's value, which is 0 for null.
+
+        With `scatter`, the rows of a frequent value draw lots for the pieces that it spans, and nulls draw lots
+        for pieces below 0. A lot follows from the input partition, so a task that is rerun draws the same.
+        """
+        odds = [repr((place + 1) / (n + 1)) for n in self._repeats() for place in range(n)]
+        helpers = {
+            "_cuts": F.sort_array(_array_literal(self.values, self.data_type)),
+            "_odds": _array_literal(odds, "double"),
+            "_lot": F.spark_partition_id() * GOLDEN_RATIO % 1 if scatter else F.lit(0.0),
+        }
+        value = f"`{self.column}`"
+        first = F.expr(f"if({value} IS NULL, -int(_lot * {piece_count(rows.sparkSession)}), 0)")
+        placed = rows.withColumns(helpers).withColumn(name, first)
+        # A binary search with one projection per step stays in generated code, unlike a higher-order function.
+        for step in (2**power for power in reversed(range(len(self.values).bit_length()))):
+            cut, chance = (f"get({array}, {name} + {step - 1})" for array in ("_cuts", "_odds"))
+            is_below = f"{cut} < {value} OR ({cut} = {value} AND {chance} < _lot)"
+            placed = placed.withColumn(name, F.expr(f"if({is_below}, {name} + {step}, {name})"))
+        return placed.drop(*helpers)
+
+    def _repeats(self) -> list[int]:
+        return [len(list(equal)) for _, equal in groupby(self.values)]
 
 
 def _array_literal(texts: Sequence[str], element_type: str) -> Column:

@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldmill.history.series import CODE
-from yieldmill.history.trading_days import TradingCalendar, valuation_days
+from yieldmill.history.series import CODE, in_date_order
+from yieldmill.history.trading_days import TradingCalendar, last_value_of_day
 from yieldmill.sources.tables import read_tables
 
 # Each cadence with the longest usual gap, in open days, that it covers. Longer gaps are 'rare'.
@@ -21,9 +21,9 @@ def cadences(net_value: DataFrame, calendar: TradingCalendar, run_day: date) ->
 
     A code with a single valuation day has no gap, so its cadence and whether it is overdue are null.
     """
-    days = valuation_days(net_value).where(F.col("value_day") <= run_day)
+    days = last_value_of_day(net_value).where(F.col("value_day") <= run_day)
     n_open = F.col("place.n_open")
-    gap = n_open - F.lag(n_open).over(Window.partitionBy(*CODE).orderBy("value_day"))
+    gap = n_open - F.lag(n_open).over(in_date_order())
     per_code = (
         calendar.locate(days, F.col("value_day"), "place")
         .withColumn("gap", gap)

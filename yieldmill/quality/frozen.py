@@ -1,11 +1,11 @@
 """Feeds that go on delivering but no longer move, which makes a return look like zero."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldmill.history.series import CODE
+from yieldmill.history.series import CODE, in_date_order
 from yieldmill.history.trading_days import last_value_of_day
-from yieldmill.plans.lanes import whole
+from yieldmill.plans.lanes import so_far
 from yieldmill.sources.tables import read_table
 
 
@@ -14,18 +14,23 @@ def unchanged_runs(net_value: DataFrame, min_days: int = 10) -> DataFrame:
 
     A run is `ongoing` if it includes the code's latest value.
     """
-    by_day = Window.partitionBy(*CODE).orderBy("value_day")
-    moved = ~F.col("unit_nv").eqNullSafe(F.lag("unit_nv").over(by_day))
-    runs = (
-        last_value_of_day(net_value)
-        .withColumns({"moved": moved, "last_day": F.max("value_day").over(whole(by_day))})
-        .withColumn("run_no", F.count_if("moved").over(by_day))
-        .groupBy(*CODE, "run_no", "unit_nv", "last_day")
-        .agg(F.min("value_day").alias("from_day"), F.max("value_day").alias("to_day"), F.count("*").alias("n_days"))
-    )
-    return runs.where(F.col("n_days") >= min_days).selectExpr(
-        *CODE, "from_day", "to_day", "n_days", "unit_nv", "to_day = last_day AS ongoing"
+    by_day = in_date_order()
+    neighbours = {
+        "day_no": F.row_number().over(by_day).cast("bigint"),
+        "opens": ~F.col("unit_nv").eqNullSafe(F.lag("unit_nv").over(by_day)),
+        "next_nv": F.lead("unit_nv").over(by_day),
+    }
+    opening = F.last(F.when(F.col("opens"), F.struct("value_day", "day_no")), ignorenulls=True).over(so_far(by_day))
+    last_days = last_value_of_day(net_value).withColumns(neighbours).withColumn("opening", opening)
+    runs = last_days.where("next_nv IS DISTINCT FROM unit_nv").selectExpr(
+        *CODE,
+        "opening.value_day AS from_day",
+        "value_day AS to_day",
+        "day_no - opening.day_no + 1 AS n_days",
+        "unit_nv",
+        "next_nv IS NULL AS ongoing",
     )
+    return runs.where(F.col("n_days") >= min_days)
 
 
 def frozen_values(spark: SparkSession, data_dir: str, min_days: int = 10) -> DataFrame:

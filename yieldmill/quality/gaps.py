@@ -1,17 +1,17 @@
 """Stretches without a valuation, during which a backward search finds only an old value."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldmill.history.series import CODE
-from yieldmill.history.trading_days import TradingCalendar, valuation_days
+from yieldmill.history.series import CODE, in_date_order
+from yieldmill.history.trading_days import TradingCalendar, last_value_of_day
 from yieldmill.sources.tables import read_tables
 
 
 def missed_stretches(net_value: DataFrame, calendar: TradingCalendar, min_days: int = 5) -> DataFrame:
     """Successive valuation days of a code with at least `min_days` open days strictly between them."""
-    days = valuation_days(net_value).withColumnRenamed("value_day", "from_day")
-    pairs = days.withColumn("to_day", F.lead("from_day").over(Window.partitionBy(*CODE).orderBy("from_day")))
+    days = last_value_of_day(net_value).withColumnRenamed("value_day", "from_day")
+    pairs = days.withColumn("to_day", F.lead("from_day").over(in_date_order()))
     long_enough = pairs.where(F.datediff("to_day", "from_day") > min_days)
     located = calendar.locate(calendar.locate(long_enough, F.col("from_day"), "first"), F.date_sub("to_day", 1), "last")
     missed = (F.col("last.n_open") - F.col("first.n_open")).cast("int")

@@ -25,7 +25,7 @@ def large_moves(net_value: DataFrame, adjusting_factor: DataFrame, threshold: fl
 
     steps = union_all(
         lane.window(
-            align(value_series(net_value), CODE, [factors], [lane]),
+            lane.keep(align(value_series(net_value), CODE, [factors], [lane]).drop("growth_rate_factor")),
             ["end_date"],
             previous,
             before={"end_date": last_value, "unit_nv": last_value},

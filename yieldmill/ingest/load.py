@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from yieldmill.history.series import VALUE_KEY, usable_values
-from yieldmill.plans.concurrency import concurrently
 from yieldmill.plans.files import required_folder
 from yieldmill.plans.lanes import highest, plan_lanes, whole
-from yieldmill.plans.lineage import materialize, scratch_folder, union_all
+from yieldmill.plans.lineage import scratch_folder, union_all
 from yieldmill.sinks.table import StoredTable
 from yieldmill.sources.tables import read_table
 
@@ -41,19 +40,20 @@ def classify_values(net_value: DataFrame) -> DataFrame:
 
 
 def load_values(net_value: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Replace the tables `clean` and `quarantine` in `folder`, and give them in that order."""
+    """Replace the tables `clean` and `quarantine` in `folder`, and give them in that order.
+
+    The quarantine is small, and the clean table is all the rest, so the bulk of the rows is written only once.
+    """
     spark, folder = net_value.sparkSession, required_folder(folder)
-    classified = materialize(classify_values(net_value.select("row_id", *VALUE_KEY, "unit_nv")))
-    is_loaded = F.col("status") == "loaded"
-    parts = {"clean": is_loaded, "quarantine": ~is_loaded}
+    clean, quarantine = (StoredTable(spark, f"{folder}/{name}", keys=["row_id"]) for name in ("clean", "quarantine"))
+    rows = net_value.select("row_id", *VALUE_KEY, "unit_nv")
 
-    def store(name: str) -> DataFrame:
-        table = StoredTable(spark, f"{folder}/{name}", keys=["row_id"])
-        table.replace(classified.where(parts[name]))
-        return table.read()
+    def store_the_rest(rejected: DataFrame) -> None:
+        loaded = rows.join(rejected, "row_id", "anti")
+        clean.replace(loaded.withColumns({"status": F.lit("loaded"), "kept_row_id": F.col("row_id")}))
 
-    clean, quarantine = concurrently(spark, store, parts)
-    return clean, quarantine
+    quarantine.replace(classify_values(rows).where(F.col("status") != "loaded"), before_commit=store_the_rest)
+    return clean.read(), quarantine.read()
 
 
 def net_value_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

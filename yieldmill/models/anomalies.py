@@ -48,13 +48,11 @@ def expected_closes(closes: DataFrame) -> DataFrame:
     own_level = F.log("adj_close") - F.col("beta") * peer_level
     levelled = fitted.withColumns({"daily_deviation": deviation, "own_level": own_level})
 
-    levels = F.array(*(F.lag("own_level", step).over(by_day) for step in NEIGHBOURS))
+    levels = {f"level_{place}": F.lag("own_level", step).over(by_day) for place, step in enumerate(NEIGHBOURS)}
     distances = (F.abs(F.datediff(F.lag("value_day", step).over(by_day), "value_day")) for step in NEIGHBOURS)
-    surrounded = levelled.withColumns(
-        {"levels": F.sort_array(F.array_compact(levels)), "distance": F.greatest(*distances)}
-    )
+    surrounded = levelled.withColumns({**levels, "distance": F.greatest(*distances)})
     expected = F.struct(
-        (_middle(F.col("levels")) + F.col("beta") * peer_level).alias("log_close"),
+        (_middle(*levels) + F.col("beta") * peer_level).alias("log_close"),
         (F.col("daily_deviation") * F.sqrt("distance")).alias("deviation"),
     )
     return surrounded.select(*CODE, "value_day", expected.alias("expected"))
@@ -97,6 +95,8 @@ def value_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_values(*read_tables(spark, data_dir, "net_value", "adjusting_factor", "fund_archives"))
 
 
-def _middle(ascending: Column) -> Column:
-    size = F.size(ascending)
-    return (F.get(ascending, F.shiftright(size - 1, 1)) + F.get(ascending, F.shiftright(size, 1))) / 2
+def _middle(*names: str) -> Column:
+    """The median of up to four columns without their nulls: their mean, less the extremes if that leaves any."""
+    n = sum(F.col(name).isNotNull().cast("int") for name in names)
+    total = sum(F.coalesce(name, F.lit(0.0)) for name in names)
+    return F.when(n > 2, (total - F.least(*names) - F.greatest(*names)) / (n - 2)).otherwise(F.try_divide(total, n))

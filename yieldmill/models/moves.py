@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldmill.functions.numbers import clip
-from yieldmill.history.series import CODE
 from yieldmill.plans.joins import lookup_join
 from yieldmill.plans.lineage import materialize
 
@@ -29,5 +28,6 @@ def with_peer_moves(closes: DataFrame, group: str) -> DataFrame:
     steps = moved.groupBy(group, "value_day").agg(mean_move.alias("step"))
     level = F.sum("step").over(Window.partitionBy(group).orderBy("value_day"))
     index = materialize(steps.select(group, "value_day", level.alias("peer_level")))
-    previous = F.lag("peer_level").over(Window.partitionBy(*CODE).orderBy("value_day"))
-    return lookup_join(moved, index, [group, "value_day"]).withColumn("peer_move", F.col("peer_level") - previous)
+    levelled = lookup_join(moved, index, [group, "value_day"])
+    paired = lookup_join(levelled, index.toDF(group, "prev_day", "prev_level"), [group, "prev_day"], "left")
+    return paired.withColumn("peer_move", F.col("peer_level") - F.col("prev_level")).drop("prev_level")

@@ -11,7 +11,7 @@ from yieldmill.ingest import changes, slicing
 from yieldmill.models import anomalies, classifier, clusters, estimate, similar
 from yieldmill.quality import audit, cadence, frozen, gaps, jumps, providers, unreported
 from yieldmill.relations import chains, families, splice
-from yieldmill.returns import attribution, backfill, horizons, period, refresh, requests, restatements, trace, universe
+from yieldmill.returns import attribution, backfill, horizons, period, requests, restatements, trace, universe
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -28,7 +28,6 @@ REPORTS: dict[str, Report] = {
         backfill.period_return_backfill,
         attribution.return_attribution,
         restatements.return_restatements,
-        refresh.published_return_drift,
         series.adjusted_values,
         lookups.latest_net_value,
         lookups.value_as_of,

@@ -119,23 +119,14 @@ ROLLING_RETURNS = f"""
 SELECT inner_code, period_end, period_start, adj_start, adj_end, ret FROM ({_valued(_EVERY_MOMENT)})
 """
 
+RETURNS_AFTER_CHANGES = _per_fund("[1]", _MONTHS_BACK, MERGED_VALUES)
+
 REFRESHED_RETURNS = f"""
 SELECT fund_code, code,
        CASE WHEN b.period_end IS NULL THEN 'added' WHEN a.period_end IS NULL THEN 'removed'
             WHEN code IN (SELECT inner_code FROM ({LAST_CHANGES})) THEN 'refreshed' ELSE 'kept' END AS action,
        b.ret AS old_ret, a.period_end, a.ret
-FROM ({PERIOD_RETURN}) b FULL JOIN ({_per_fund("[1]", _MONTHS_BACK, MERGED_VALUES)}) a USING (fund_code, code)
-"""
-
-PUBLICATION_DRIFT = f"""
-WITH due AS (
-    SELECT fund_code::VARCHAR AS field, first(ret ORDER BY code) AS ret
-    FROM ({_per_fund("[1]", _MONTHS_BACK, MERGED_VALUES)}) GROUP BY ALL)
-SELECT coalesce(p.field, due.field) AS field,
-       CASE WHEN p.field IS NULL THEN 'missing' WHEN due.field IS NULL THEN 'orphaned' ELSE 'stale' END AS fault,
-       p.ret AS published_ret, due.ret AS due_ret
-FROM ({PUBLISHED_RETURNS}) p FULL JOIN due ON p.field = due.field
-WHERE p.field IS NULL OR due.field IS NULL OR p.ret IS DISTINCT FROM due.ret
+FROM ({PERIOD_RETURN}) b FULL JOIN ({RETURNS_AFTER_CHANGES}) a USING (fund_code, code)
 """
 
 RETURN_ATTRIBUTION = f"""

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmill.ingest.extract import extract_return_inputs
@@ -31,7 +31,7 @@ class ReturnHash:
 
     def read(self) -> DataFrame:
         """The fields of the hash, with each value read back as the number `ret`."""
-        return self.store.read(self.name).withColumn("ret", F.nullif("value", F.lit("")).cast("double"))
+        return self.store.read(self.name).withColumn("ret", _as_number("value"))
 
     def drift(self, returns: DataFrame) -> DataFrame:
         """The fields whose `published` text is not the one that is `due` for these returns.
@@ -62,6 +62,15 @@ def publish_from_database(
     target.write(fund_returns(extract_return_inputs(database, queries), look_back))
 
 
+def drift_figures(drift: DataFrame) -> DataFrame:
+    """A `ReturnHash.drift` for readers, with the numbers `published_ret` and `due_ret` in place of the texts."""
+    return drift.select("field", "fault", *(_as_number(name).alias(f"{name}_ret") for name in ("published", "due")))
+
+
+def _as_number(text: str) -> Column:
+    return F.nullif(text, F.lit("")).cast("double")
+
+
 def _published_values(returns: DataFrame) -> DataFrame:
     value = F.coalesce(F.min_by("ret", "code").cast("string"), F.lit(""))
     return returns.groupBy("fund_code").agg(value.alias("value"))

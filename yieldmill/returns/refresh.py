@@ -75,18 +75,6 @@ def compare_returns(before: DataFrame, after: DataFrame, changed: DataFrame) ->
     return both.select(*RETURN_KEY, action.alias("action"), "old_ret", "period_end", "ret")
 
 
-def published_return_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published returns that the change log has put out of date, with the figures that are due instead."""
-    target = ReturnHash(FolderStore(spark, scratch_folder(spark, "hashes")))
-    tables = FundTables.from_folder(spark, data_dir)
-    funds = materialize(fund_codes(tables))
-    target.write(fund_returns(tables, funds=funds))
-    changed = apply_changes(tables.net_value, read_table(spark, data_dir, "net_value_change"))
-    drift = target.drift(fund_returns(replace(tables, net_value=changed), funds=funds))
-    figures = {f"{name}_ret": F.nullif(name, F.lit("")).cast("double") for name in ("published", "due")}
-    return drift.withColumns(figures).drop("published", "due")
-
-
 def period_return_refresh(spark: SparkSession, data_dir: str, target: PublishedReturns | None = None) -> DataFrame:
     """Publish all returns, bring them up to date with the change log, and report what that did to each."""
     target = target or PublishedReturns.in_folder(spark, scratch_folder(spark, "refresh"))

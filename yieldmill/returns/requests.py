@@ -7,26 +7,27 @@ from yieldmill.functions.numbers import growth
 from yieldmill.history.series import CODE, code_lanes, factor_series, usable_values, value_series
 from yieldmill.operators.asof import asof_join
 from yieldmill.plans.joins import lookup_join
+from yieldmill.plans.lineage import materialize
 from yieldmill.returns.period import adjusted_or_par, code_terms, established_start
 from yieldmill.sources.tables import read_tables
 
 LOOKUP_INPUTS = ("net_value", "adjusting_factor", "fund_archives", "issue_listing")
 
 
+def valued_codes(net_value: DataFrame, fund_archives: DataFrame, issue_listing: DataFrame) -> DataFrame:
+    """A stored table of the codes that have a value, each with its `code_terms` if there are any."""
+    valued = usable_values(net_value).select(*CODE, F.lit(True).alias("has_value")).distinct()
+    return materialize(valued.join(code_terms(fund_archives, issue_listing), list(CODE), "left"))
+
+
 def answer_requests(
-    requests: DataFrame,
-    net_value: DataFrame,
-    adjusting_factor: DataFrame,
-    fund_archives: DataFrame,
-    issue_listing: DataFrame,
+    requests: DataFrame, net_value: DataFrame, adjusting_factor: DataFrame, codes: DataFrame
 ) -> DataFrame:
-    """One answer per request id. Figures are given if `status` is 'ok'; the other statuses say why not.
+    """One answer per request id, given the `valued_codes`. It has figures if its `status` is 'ok'.
 
     'bad_request': no code, a missing date, or a start after the end. 'no_value': the code has no value at
     any date. 'no_par': it has no par value.
     """
-    valued = usable_values(net_value).select(*CODE, F.lit(True).alias("has_value")).distinct()
-    codes = valued.join(code_terms(fund_archives, issue_listing), list(CODE), "left")
     distinct = requests.select("request_id", *CODE, "start_date", "end_date").distinct()
     is_well_formed = F.col("inner_code").isNotNull() & (F.col("start_date") <= F.col("end_date"))
     status = (
@@ -36,7 +37,7 @@ def answer_requests(
         .otherwise("ok")
     )
     moments = F.array(established_start(F.col("start_date")), "end_date")
-    lookups = lookup_join(distinct, codes, CODE, "left", sized_by=valued, skewed_like=requests).select(
+    lookups = lookup_join(distinct, codes, CODE, "left", skewed_like=requests).select(
         "request_id", *CODE, status.alias("status"), "par_value", F.posexplode(moments).alias("side", "moment")
     )
     found = asof_join(
@@ -55,4 +56,5 @@ def answer_requests(
 
 def request_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every return request."""
-    return answer_requests(*read_tables(spark, data_dir, "return_request", *LOOKUP_INPUTS))
+    requests, net_value, factors, archives, listing = read_tables(spark, data_dir, "return_request", *LOOKUP_INPUTS)
+    return answer_requests(requests, net_value, factors, valued_codes(net_value, archives, listing))

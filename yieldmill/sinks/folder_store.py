@@ -1,5 +1,6 @@
 """Hashes kept in a shared folder, for batch consumers and for running without a key-value server."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,6 +8,7 @@ from functools import partial
 
 import pyarrow.fs
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,12 +34,9 @@ class FolderStore:
         writes = self.spark.read.schema(f"{FIELD_SCHEMA}, publication bigint").parquet(files.literal(self.folder))
         if hash_name is not None:
             writes = writes.where(F.col("hash_name") == hash_name)
-        if last == 1:
-            # Within a publication only a retried task repeats a field, and it repeats the value too.
-            fields = writes.drop("publication").distinct()
-        else:
-            fields = writes.groupBy("hash_name", "field").agg(F.max_by("value", "publication").alias("value"))
-        return fields.where(F.col("value").isNotNull())
+        if last > 1:
+            writes = writes.groupBy("hash_name", "field").agg(F.max_by("value", "publication").alias("value"))
+        return writes.where(F.col("value").isNotNull()).select(*FIELD_ARROW_SCHEMA.names)
 
     def _last_publication(self) -> int:
         last = files.last_match(self.spark, self.folder, "publication=*")
@@ -46,10 +45,14 @@ class FolderStore:
 
 @contextmanager
 def _file_client(folder_uri: str) -> Iterator[HashClient]:
-    """Spark skips files whose names begin with an underscore, so those of failed tasks are never read."""
-    file_system, folder = pyarrow.fs.FileSystem.from_uri(folder_uri)
+    """A task writes a draft, which Spark's readers skip, and renames it after its partition.
+
+    So a failed attempt is never read, and a repeated one replaces the file of the first.
+    """
+    # Hadoop and Arrow have different names for S3.
+    file_system, folder = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
     file_system.create_dir(folder)
-    name = f"{uuid.uuid4().hex}.parquet"
-    with pq.ParquetWriter(f"{folder}/_{name}", FIELD_ARROW_SCHEMA, filesystem=file_system) as writer:
+    draft = f"{folder}/_{uuid.uuid4().hex}"
+    with pq.ParquetWriter(draft, FIELD_ARROW_SCHEMA, filesystem=file_system) as writer:
         yield writer.write_batch
-    file_system.move(f"{folder}/_{name}", f"{folder}/{name}")
+    file_system.move(draft, f"{folder}/part-{TaskContext.get().partitionId():06d}.parquet")

@@ -13,35 +13,37 @@ GROUP = ("intake_day", "provider")
 
 
 class DailyIntake:
-    """Exact distinct counts need the codes themselves, so each batch leaves its tallies per code."""
+    """Exact distinct counts need the codes themselves, so each row leaves a narrow record of its arrival."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.tallies = StoredTable(spark, f"{folder}/tallies")
+        self.arrivals = StoredTable(spark, f"{folder}/arrivals")
         self.counts = StoredTable(spark, f"{folder}/counts", GROUP)
 
     def start(self, values: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of `net_value` rows."""
-        return start_batches(values, self.process, self.folder, interval)
-
-    def process(self, values: DataFrame, batch_id: int) -> None:
-        """Tally a batch, unless it is a replay, and recount its days. File statistics skip all other days."""
-        dated = values.withColumn("intake_day", day_of(F.col("update_time")))
-        if self.tallies.note().get("batch_id") != batch_id:
-            tallies = dated.groupBy(*GROUP, *CODE).agg(
-                F.count("*").alias("n_rows"),
-                F.count_if(F.col("end_date").isNull() | F.col("unit_nv").isNull()).alias("n_unusable"),
-                F.count_if(is_late()).alias("n_late"),
-            )
-            self.tallies.merge(tallies, note={"batch_id": batch_id})
-        first, last = dated.agg(F.min("intake_day"), F.max("intake_day")).first()
-        spanned = self.tallies.read().where(F.col("intake_day").between(first, last))
+        arrivals = values.select(
+            day_of(F.col("update_time")).alias("intake_day"),
+            "provider",
+            *CODE,
+            (F.col("end_date").isNull() | F.col("unit_nv").isNull()).alias("unusable"),
+            is_late().alias("late"),
+        )
+        return start_batches(arrivals, self.process, self.folder, interval)
+
+    def process(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Record a batch, unless it is a replay, and recount its days. File statistics skip the other days."""
+        if self.arrivals.note().get("batch_id") != batch_id:
+            self.arrivals.merge(arrivals, note={"batch_id": batch_id})
+        # The calendar bounds this list, and only a literal filter reaches the files.
+        days = [f"DATE '{day}'" for (day,) in arrivals.select("intake_day").distinct().collect()]
+        touched = self.arrivals.read().where(f"intake_day IN ({', '.join(days) or 'NULL'})")
         self.counts.merge(
-            spanned.groupBy(*GROUP).agg(
-                F.sum("n_rows").alias("n_rows"),
+            touched.groupBy(*GROUP).agg(
+                F.count("*").alias("n_rows"),
                 F.count_distinct(*CODE).alias("n_codes"),
-                F.sum("n_unusable").alias("n_unusable"),
-                F.sum("n_late").alias("n_late"),
+                F.count_if("unusable").alias("n_unusable"),
+                F.count_if("late").alias("n_late"),
             )
         )
 

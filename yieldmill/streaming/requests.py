@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from yieldmill.history.series import CODE
 from yieldmill.plans.joins import lookup_join
 from yieldmill.plans.lineage import materialize
-from yieldmill.returns.requests import answer_requests
+from yieldmill.returns.requests import answer_requests, valued_codes
 from yieldmill.sinks.table import StoredTable
 from yieldmill.streaming.feeds import start_batches
 
@@ -26,7 +26,7 @@ class RequestAnswers:
         self.folder = folder
         self.answers = StoredTable(net_value.sparkSession, f"{folder}/answers")
         self.series = (net_value, adjusting_factor)
-        self.master_data = (fund_archives, issue_listing)
+        self.codes = valued_codes(net_value, fund_archives, issue_listing)
 
     def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of `return_request` rows."""
@@ -39,9 +39,9 @@ class RequestAnswers:
             answered = self.answers.read().where(F.col("request_id").between(first, last))
             requests = requests.distinct().join(answered, "request_id", "anti")
         fresh = materialize(requests)
-        codes = fresh.select(*CODE).distinct()
-        series = (lookup_join(rows, codes, CODE, "semi") for rows in self.series)
-        self.answers.merge(answer_requests(fresh, *series, *self.master_data))
+        asked_for = fresh.select(*CODE).distinct()
+        series = (lookup_join(rows, asked_for, CODE, "semi") for rows in self.series)
+        self.answers.merge(answer_requests(fresh, *series, self.codes))
 
     def read(self) -> DataFrame:
         """All answers so far."""

@@ -18,6 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
         "spark.checkpoint.dir": str(scratch / "shared"),

@@ -5,13 +5,13 @@ import pytest
 from tests.compare import assert_matches_sql
 from yieldmill.aggregates import plain_sql as aggregates_sql
 from yieldmill.aggregates import sketches, staged
-from yieldmill.analytics import benchmarks, peers, ratings, risk
+from yieldmill.analytics import benchmarks, holding, peers, ratings, risk
 from yieldmill.analytics import plain_sql as analytics_sql
 from yieldmill.history import bars, closes, exports, lookups, payouts, series, trading_days, versions
 from yieldmill.history import plain_sql as history_sql
 from yieldmill.ingest import changes, load, slicing
 from yieldmill.ingest import plain_sql as ingest_sql
-from yieldmill.quality import audit, cadence, frozen, gaps, jumps, providers, unreported
+from yieldmill.quality import audit, cadence, diagnoses, frozen, gaps, jumps, providers, unreported
 from yieldmill.quality import plain_sql as quality_sql
 from yieldmill.relations import chains, families
 from yieldmill.relations import plain_sql as relations_sql
@@ -29,7 +29,6 @@ STATEMENTS = {
     requests.request_returns: returns_sql.REQUEST_RETURNS,
     backfill.period_return_backfill: returns_sql.ROLLING_RETURNS,
     refresh.period_return_refresh: returns_sql.REFRESHED_RETURNS,
-    refresh.published_return_drift: returns_sql.PUBLICATION_DRIFT,
     attribution.return_attribution: returns_sql.RETURN_ATTRIBUTION,
     restatements.return_restatements: returns_sql.RESTATED_RETURNS,
     slicing.balanced_scan_ranges: ingest_sql.EQUAL_ROW_CUTS,
@@ -56,6 +55,7 @@ STATEMENTS = {
     audit.source_audit: quality_sql.SOURCE_AUDIT,
     gaps.valuation_gaps: quality_sql.VALUATION_GAPS,
     jumps.unexplained_jumps: quality_sql.UNEXPLAINED_JUMPS,
+    diagnoses.jump_diagnoses: quality_sql.JUMP_DIAGNOSES,
     cadence.reporting_cadence: quality_sql.REPORTING_CADENCE,
     frozen.frozen_values: quality_sql.FROZEN_VALUES,
     providers.provider_scorecard: quality_sql.PROVIDER_SCORECARD,
@@ -68,6 +68,7 @@ STATEMENTS = {
     risk.max_drawdown: analytics_sql.MAX_DRAWDOWN,
     risk.rolling_volatility: analytics_sql.ROLLING_VOLATILITY,
     ratings.risk_adjusted_ratings: analytics_sql.RISK_ADJUSTED_RATINGS,
+    holding.holding_period_outcomes: analytics_sql.HOLDING_OUTCOMES,
     chains.substitution_chains: relations_sql.SUBSTITUTION_CHAINS,
     families.code_families: relations_sql.CODE_FAMILIES,
 }

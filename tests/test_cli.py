@@ -1,6 +1,7 @@
 """The command line, run in this process on the tests' session."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +16,7 @@ from yieldmill.sinks.table import StoredTable
 from yieldmill.sinks.text import read_lines
 
 PAIRS = ["1,3", "1,200", "1,100", "2,3", "2,4", "2,5"]
+LISTED_CODES = "SELECT inner_code FROM issue_listing"
 
 
 @pytest.fixture
@@ -73,7 +75,34 @@ def test_reconciling_repairs_what_another_period_published(spark, database, odd_
 
 
 @pytest.mark.parametrize(
-    ("arguments", "sql"), [(["report", "fund_universe"], FUND_UNIVERSE), (["merge"], MERGED_VALUES)], ids=["report", "merge"]
+    "arguments",
+    [
+        ["scan-where", LISTED_CODES, "--where", "inner_code = 1", "--where", "inner_code = 2"],
+        ["scan-range", LISTED_CODES, "--key", "inner_code", "--bounds", "1", "2", "--slices", "2"],
+        ["scan-bound", f"{LISTED_CODES} WHERE inner_code = ?", '--slice={"c": 1}', '--slice={"c": 2}', "--bind", "c"],
+    ],
+    ids=lambda arguments: arguments[0],
+)
+def test_a_scan_is_sliced_as_asked(spark, database, output, arguments):
+    main([*arguments, "--output", output])
+    assert rows_of(StoredTable(spark, output).read().select("slice_index", "inner_code")) == [(0, 1), (1, 2)]
+
+
+def test_a_stored_table_shows_its_rows_and_what_it_no_longer_needs(spark, output, capsys):
+    table = StoredTable(spark, output)
+    table.replace(spark.range(1))
+    [first] = Path(output, "data").iterdir()
+    table.replace(spark.range(4711, 4712))
+    main(["superseded", output])
+    assert capsys.readouterr().out == f"{first}\n"
+    main(["show", output])
+    assert "4711" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("arguments", "sql"),
+    [(["report", "fund_universe"], FUND_UNIVERSE), (["merge"], MERGED_VALUES)],
+    ids=["report", "merge"],
 )
 def test_the_result_is_stored(spark, odd_dir, output, arguments, sql):
     main([*arguments, "--input", odd_dir, "--output", output])

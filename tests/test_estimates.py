@@ -87,7 +87,9 @@ def test_no_mix_on_a_fine_grid_beats_the_style_weights(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "job", [approx_return_quantiles, approx_reporting_codes, savings_plan_yield, style_weights], ids=lambda f: f.__name__
+    "job",
+    [approx_return_quantiles, approx_reporting_codes, savings_plan_yield, style_weights],
+    ids=lambda job: job.__name__,
 )
 def test_empty_tables(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []

@@ -1,10 +1,11 @@
 """The jobs that read the fund database, on a database file that holds the odd tables."""
 
+import duckdb
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.databases import copy_to_duckdb, duckdb_settings, open_duckdb
-from yieldmill.ingest import plain_sql, scans
+from yieldmill.ingest import plain_sql, repair, scans
 from yieldmill.ingest.changes import merge_changes, net_value_merge, values_table
 from yieldmill.ingest.extract import scan_table
 from yieldmill.ingest.incremental import extract_new_values
@@ -107,6 +108,26 @@ def test_an_extract_fetches_each_row_once_despite_a_stop(spark, database, odd_di
     assert_matches_sql(extract_new_values(database, folder), odd_dir, expected)
 
 
+@pytest.mark.parametrize("n_blocks", [2, repair.N_BLOCKS])
+def test_a_repair_mends_what_an_extract_cannot_see(spark, odd_dir, tmp_path, monkeypatch, caplog, n_blocks):
+    monkeypatch.setattr(ranges, "MIN_SLICE_ROWS", 20)
+    monkeypatch.setattr(repair, "N_BLOCKS", n_blocks)
+    file, folder = copy_to_duckdb(tmp_path / "edited.duckdb", odd_dir, ["net_value"]), str(tmp_path / "copy")
+    database = open_duckdb(spark, file)
+    extract_new_values(database, folder)
+    with duckdb.connect(str(file)) as connection:
+        connection.execute("DELETE FROM net_value WHERE row_id IN (-50, 999950)")
+        connection.execute("UPDATE net_value SET unit_nv = coalesce(unit_nv, 0) + 0.000001 WHERE row_id = 50")
+        connection.execute("INSERT INTO net_value SELECT * REPLACE (51 AS row_id) FROM net_value WHERE row_id = 50")
+
+    faults = repair.repair_extract(database, folder).select("row_id", "fault")
+    assert rows_of(faults) == [(-50, "deleted"), (50, "altered"), (51, "missing"), (999950, "deleted")]
+    assert_same_rows(extract_new_values(database, folder).drop("run_no"), scan_table(database, "net_value"))
+    with caplog.at_level("INFO", repair.__name__):
+        assert repair.repair_extract(database, folder).isEmpty()
+    assert "fetching 0 blocks of ids again" in caplog.messages
+
+
 def test_a_second_load_replaces_both_tables(spark, odd_dir, tmp_path):
     net_value = read_table(spark, odd_dir, "net_value")
     load_values(net_value, str(tmp_path))

@@ -21,7 +21,14 @@ from yieldmill.models.similar import manager_overlaps, similar_codes
 from yieldmill.plans.lineage import materialize
 from yieldmill.sources.tables import read_tables
 
-JOBS = [fund_type_classifier, risk_clusters, peer_return_estimate, similar_codes, manager_overlaps, value_anomaly_scores]
+JOBS = [
+    fund_type_classifier,
+    risk_clusters,
+    peer_return_estimate,
+    similar_codes,
+    manager_overlaps,
+    value_anomaly_scores,
+]
 
 
 def correlations(data_dir):

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
+from yieldmill.history.closes import daily_returns
+from yieldmill.operators.asof import Series, asof_join
 from yieldmill.plans.joins import lookup_join
 from yieldmill.plans.lanes import plan_lanes, so_far, total
 from yieldmill.plans.lineage import materialize, scratch_folder, scratch_scope, shared_folder, union_all
@@ -51,6 +53,19 @@ def test_a_window_spreads_a_hot_key_and_stays_exact(skewed):
     assert largest_task_share(counted) < 0.25
 
 
+@pytest.mark.parametrize("moment", ["id", "4001L", "CAST(NULL AS bigint)"])
+def test_lookups_of_a_hot_key_are_spread_even_if_they_share_a_moment(skewed, moment):
+    sparse = Series(skewed.where("id % 1000 = 0").selectExpr("k", "id AS d", "-id AS v"), "d", "v")
+    found = asof_join(skewed.withColumn("at", F.expr(moment)), ["k"], F.col("at"), [sparse])
+    assert found.where("d IS DISTINCT FROM if(k = 0, at - at % 1000, NULL)").isEmpty()
+    assert largest_task_share(found) < 0.25
+
+
+def test_daily_returns_need_one_shuffle_and_one_sort(spark, small_dir, capsys):
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(daily_returns(spark, small_dir), capsys), re.MULTILINE)
+    assert (steps.count("Exchange"), steps.count("Sort")) == (1, 1)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_spreads_a_hot_key_and_stays_exact(spark, skewed, how):
     lookup = spark.range(100).selectExpr("id AS k", "id * 2 AS twice")

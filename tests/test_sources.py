@@ -3,6 +3,7 @@
 import sqlite3
 from collections import Counter
 from contextlib import closing
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -15,17 +16,22 @@ from pyspark.sql.types import StructType
 
 from tests.compare import in_order, rows_of
 from tests.databases import LoggedConnection
-from tests.samples import at
+from tests.samples import FIRST_DAY, ODD_MOMENTS, at
 from yieldmill.sources import settings
 from yieldmill.sources.dbapi import DbApiDatabase, Slice, by_position
 from yieldmill.sources.jdbc import MYSQL_STREAMING, JdbcDatabase
 from yieldmill.sources.mapping import map_rows, map_rows_in_python
-from yieldmill.sources.ranges import KeyRange, balanced_conditions, key_bounds, range_scan
+from yieldmill.sources.ranges import KeyRange, balanced_conditions, conditions_between, key_bounds, range_scan
 
 # The last title is made up to look like an injection.
 TITLES = ["plain", "", "100%?", "x'; DROP TABLE books; --"]
 IDS = [*range(1, 21), *range(10**6, 10**6 + 180), 2**62, None]
 BOOKS = [(book_id, TITLES[place % 4]) for place, book_id in enumerate(IDS)]
+LOANS = [
+    *((book_id, FIRST_DAY) for book_id in IDS[:50]),
+    *((7, FIRST_DAY + timedelta(milliseconds=7 * n**3)) for n in range(300)),
+    *((7, moment) for moment in [None, *ODD_MOMENTS[:2], ODD_MOMENTS[-1]]),
+]
 DERBY = "jdbc:derby:memory:books"
 
 
@@ -35,6 +41,8 @@ def sqlite(spark, tmp_path):
     with closing(sqlite3.connect(file)) as connection, connection:
         connection.execute("CREATE TABLE books (id INTEGER, title TEXT)")
         connection.executemany("INSERT INTO books VALUES (?, ?)", BOOKS)
+        connection.execute("CREATE TABLE loans (id INTEGER, lent_at TEXT)")
+        connection.executemany("INSERT INTO loans VALUES (?, ?)", [(n, moment and str(moment)) for n, moment in LOANS])
     return DbApiDatabase(spark, partial(sqlite3.connect, file, factory=LoggedConnection))
 
 
@@ -47,6 +55,7 @@ def events(sqlite, tmp_path):
 def derby(spark):
     books = spark.createDataFrame(BOOKS, "ID long, TITLE string").coalesce(1)
     books.write.option("createTableColumnTypes", "TITLE varchar(50)").jdbc(f"{DERBY};create=true", "books")
+    spark.createDataFrame(LOANS, "ID long, LENT_AT timestamp_ntz").coalesce(1).write.jdbc(DERBY, "loans")
     return JdbcDatabase(spark, DERBY)
 
 
@@ -77,6 +86,17 @@ def test_balanced_slices_hold_every_row_once_however_keys_clump(database):
     assert max(Counter(index for index, *_ in rows).values()) <= 60
 
 
+def test_the_rows_of_a_dominant_key_are_divided_by_date(database):
+    rows = rows_of(database.scan("loans", balanced_conditions(database, "loans", "id", slice_rows=40, date="lent_at")))
+    assert in_order(row[1:] for row in rows) == rows_of(database.query("SELECT * FROM loans"))
+    assert len(rows) == len(LOANS) and max(Counter(index for index, *_ in rows).values()) <= 60
+
+
+def test_given_cuts_end_their_slices(sqlite):
+    rows = sqlite.scan("books", conditions_between("id", [20, 5, 5]))
+    assert rows_of(rows.groupBy("slice_index").count()) == [(0, 6), (1, 15), (2, 181)]
+
+
 @given(st.integers(-(2**63), 2**63 - 1), st.integers(0, 2**64), st.integers(1, 50))
 def test_split_ranges_adjoin_and_are_equally_wide(low, width, n):
     parts = KeyRange(low, low + width - 1).split(n)

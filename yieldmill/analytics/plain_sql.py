@@ -1,6 +1,6 @@
 """What this package computes, stated in plain SQL (DuckDB dialect). The tests compare the two."""
 
-from yieldmill.history.plain_sql import MONTHLY_RETURNS, POSITIVE_VALUES
+from yieldmill.history.plain_sql import DAILY_RETURNS, MONTHLY_RETURNS, POSITIVE_VALUES
 from yieldmill.returns.plain_sql import PERIOD_RETURN
 
 TYPED_RETURNS = f"""
@@ -100,3 +100,14 @@ SELECT * EXCLUDE (better),
             ELSE 1 END AS stars
 FROM ranked
 """
+
+HOLDING_OUTCOMES = f"""
+WITH closes AS ({DAILY_RETURNS}),
+sales AS (SELECT *, unnest([30, 91, 365, 730]) AS holding_days FROM closes),
+holdings AS (
+    SELECT s.inner_code, holding_days, s.adj_close / b.adj_close - 1 AS ret
+    FROM sales s ASOF JOIN closes b ON s.inner_code = b.inner_code AND s.value_day - holding_days >= b.value_day)
+SELECT inner_code, holding_days, count(*) AS n_holdings, avg((ret > 1e-9)::INT) AS gain_share,
+       avg(ret) AS mean_ret, min(ret) AS worst_ret, max(ret) AS best_ret
+FROM holdings GROUP BY ALL
+"""

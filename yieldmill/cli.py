@@ -1,9 +1,12 @@
 """The command line. Database and Redis settings are session settings: pass them with `--conf`."""
 
 import argparse
+import json
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yieldmill.aggregates.staged import pairs_from_list, sum_count_mean, sum_of_slice_maxima
@@ -11,12 +14,13 @@ from yieldmill.history.exports import publish_history
 from yieldmill.ingest.changes import merge_changes, store_values, values_table
 from yieldmill.ingest.incremental import extract_new_values
 from yieldmill.ingest.load import load_values
+from yieldmill.ingest.repair import repair_extract
 from yieldmill.ingest.snapshot import copy_tables, profile_columns
 from yieldmill.plans.files import required_folder
 from yieldmill.plans.lineage import materialize
 from yieldmill.reports import REPORTS
 from yieldmill.returns.period import LookBack, fund_returns, period_return, returns_table
-from yieldmill.returns.publish import DEFAULT_HASH_NAME, ReturnHash, publish_from_database
+from yieldmill.returns.publish import DEFAULT_HASH_NAME, ReturnHash, drift_figures, publish_from_database
 from yieldmill.returns.refresh import PublishedReturns
 from yieldmill.returns.requests import LOOKUP_INPUTS
 from yieldmill.session import build_session
@@ -25,6 +29,9 @@ from yieldmill.sinks.hashes import HashStore
 from yieldmill.sinks.redis_store import RedisStore
 from yieldmill.sinks.table import StoredTable
 from yieldmill.sinks.text import tab_separated, write_lines
+from yieldmill.sources.database import subquery
+from yieldmill.sources.dbapi import DbApiDatabase, Slice, by_position
+from yieldmill.sources.ranges import KeyRange, key_bounds, range_scan
 from yieldmill.sources.schemas import SCHEMAS
 from yieldmill.sources.settings import read_sql, session_database
 from yieldmill.sources.tables import FundTables, read_table, read_tables
@@ -61,6 +68,7 @@ OPTIONS = {
     "report": {"choices": REPORTS, "metavar": "REPORT", "help": f"one of: {', '.join(REPORTS)}"},
     "table": {"choices": SCHEMAS, "metavar": "TABLE", "help": f"one of: {', '.join(SCHEMAS)}"},
     "sql": {"help": "the query text"},
+    "folder": {"type": _folder, "help": "the output folder of another command"},
     "--input": {"type": _folder, "required": True, "help": "folder with the input tables"},
     "--output": {"type": _folder, "required": True, "help": "folder for the result"},
     "--store": {"required": True, "help": "'redis' for the session's server, or a folder to keep hashes in"},
@@ -75,6 +83,18 @@ OPTIONS = {
     },
     "--repair": {"action": "store_true", "help": "correct the fields that differ"},
     "--split-by": {"help": "integer column by which to read in parallel"},
+    "--where": {"required": True, "action": "append", "metavar": "CONDITION", "help": "one slice; repeat for more"},
+    "--key": {"required": True, "help": "the integer column to cut into ranges"},
+    "--bounds": {"type": int, "nargs": 2, "metavar": ("LOW", "HIGH"), "help": "keys to read, inclusive (default all)"},
+    "--slice": {
+        "type": json.loads,
+        "required": True,
+        "action": "append",
+        "metavar": "JSON",
+        "help": "one slice as an object of named parameters; repeat for more",
+    },
+    "--bind": {"nargs": "+", "metavar": "NAME", "help": "the parameters for positional placeholders, in order"},
+    "--rows": {"type": int, "default": 20, "help": "number of rows to print (default 20)"},
     "--pairs": {"type": _pair, "nargs": "+", "metavar": "K,V", "help": "the list of pairs"},
     "--pairs-in": {"metavar": "FOLDER", "help": "folder with the table keyed_pairs, instead of a list"},
     "--slices": {"type": int, "default": 100, "help": "number of slices (default 100)"},
@@ -128,7 +148,7 @@ def _reconcile(spark: SparkSession, args: Arguments) -> None:
     """Count the fields of the published hash that are missing, stale or orphaned, and optionally correct them."""
     target = ReturnHash(_store(spark, args), args.hash_name)
     drift = materialize(target.drift(fund_returns(FundTables.from_folder(spark, args.input), _look_back(args))))
-    drift.groupBy("fault").count().orderBy("fault").show()
+    _show_faults(drift_figures(drift))
     if args.repair:
         target.repair(drift)
 
@@ -145,6 +165,31 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     StoredTable(spark, args.output).replace(read_sql(spark, args.sql, args.split_by))
 
 
+@command("scan-where", "sql", "--where", "--output")
+def _scan_where(spark: SparkSession, args: Arguments) -> None:
+    """Fetch the result of a query in parallel, one slice per condition, and replace the output table."""
+    StoredTable(spark, args.output).replace(session_database(spark).scan(subquery(args.sql), args.where))
+
+
+@command("scan-range", "sql", "--key", "--bounds", "--slices", "--output")
+def _scan_range(spark: SparkSession, args: Arguments) -> None:
+    """Fetch the result of a query in parallel, by key ranges of equal width, and replace the output table."""
+    database, source = session_database(spark), subquery(args.sql)
+    bounds = KeyRange(*args.bounds) if args.bounds else key_bounds(database, source, args.key)
+    StoredTable(spark, args.output).replace(range_scan(database, source, args.key, bounds, args.slices))
+
+
+@command("scan-bound", "sql", "--slice", "--bind", "--output")
+def _scan_bound(spark: SparkSession, args: Arguments) -> None:
+    """Run a query with placeholders once per slice of parameters, and replace the output table."""
+    database = session_database(spark)
+    if not isinstance(database, DbApiDatabase):
+        raise ValueError("binding parameters needs an address like 'dbapi:<module>:<host>'")
+    slices = [Slice(index, parameters) for index, parameters in enumerate(args.slice)]
+    rows = database.bound_scan(args.sql, slices, by_position(*args.bind) if args.bind else dict)
+    StoredTable(spark, args.output).replace(rows)
+
+
 @command("snapshot", "--output", "--query")
 def _snapshot(spark: SparkSession, args: Arguments) -> None:
     """Copy the return job's tables from the SQL database, resuming an unfinished copy, and profile them."""
@@ -158,6 +203,12 @@ def _extract(spark: SparkSession, args: Arguments) -> None:
     extract_new_values(session_database(spark), args.output, dict(args.query or ()))
 
 
+@command("repair-extract", "--output", "--query")
+def _repair_extract(spark: SparkSession, args: Arguments) -> None:
+    """Mend the rows of an extract that were deleted or edited in the database without a new update time."""
+    _show_faults(repair_extract(session_database(spark), args.output, dict(args.query or ())))
+
+
 @command("load", "--input", "--output")
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Divide the raw unit values into the tables clean and quarantine."""
@@ -238,6 +289,25 @@ def _stream_adjusted(spark: SparkSession, args: Arguments) -> StreamingQuery:
     return AdjustedHistory(spark, args.output).start(*feeds, args.interval)
 
 
+@command("show", "folder", "--rows")
+def _show(spark: SparkSession, args: Arguments) -> None:
+    """Print the first rows of a stored table."""
+    StoredTable(spark, args.folder).read().show(args.rows, truncate=False)
+
+
+@command("superseded", "folder")
+def _superseded(spark: SparkSession, args: Arguments) -> None:
+    """List the folders of a stored table that its newest version does not need."""
+    for folder in StoredTable(spark, args.folder).superseded():
+        print(folder)
+
+
+def _show_faults(faults: DataFrame) -> None:
+    example = F.min(F.struct(*faults.drop("fault").columns))
+    counts = faults.groupBy("fault").agg(F.count("*").alias("count"), F.to_json(example).alias("example"))
+    counts.orderBy("fault").show(truncate=False)
+
+
 def _look_back(args: Arguments) -> LookBack:
     return LookBack(args.months, args.day_offset)
 
@@ -271,9 +341,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         for option in (*options, "--conf"):
             subparser.add_argument(option, **OPTIONS[option])
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("yieldmill").setLevel(logging.INFO)
     try:
         stream = args.run(build_session(settings=dict(args.conf or ())), args)
-    except ValueError as error:
+    except (ValueError, FileNotFoundError) as error:
         parser.exit(1, f"yieldmill: {error}\n")
     if stream:
         stream.awaitTermination()

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
+MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def moment(value: datetime) -> Column:
@@ -44,7 +45,7 @@ def first_day(timestamp: Column, grain: str) -> Column:
 
 def just_before(timestamp: Column) -> Column:
     """The last microsecond before a timestamp, or before a day begins."""
-    return timestamp.cast("timestamp_ntz") - F.expr("INTERVAL '0.000001' SECOND")
+    return timestamp.cast("timestamp_ntz") - F.expr(MICROSECOND)
 
 
 def month_number(day: Column) -> Column:

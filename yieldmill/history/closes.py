@@ -9,14 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yieldmill.functions.dates import day_of, first_day
+from yieldmill.functions.dates import MICROSECOND, day_of, first_day
 from yieldmill.functions.numbers import growth
 from yieldmill.history.series import CODE, adjust, code_lanes, factor_series, in_date_order, usable_values
 from yieldmill.operators.latest import last_per_period, latest_per_key
 from yieldmill.plans.joins import lookup_join
 from yieldmill.plans.lanes import Lane, so_far
 from yieldmill.plans.lineage import materialize, union_all
-from yieldmill.sources.schemas import MOMENT
+from yieldmill.sources.schemas import MOMENT, UNIT_VALUE
 from yieldmill.sources.tables import read_tables
 
 MONTHS_PER_GRAIN = {"month": 1, "quarter": 3, "year": 12}
@@ -107,13 +107,12 @@ def _closing_candidates(net_value: DataFrame, adjusting_factor: DataFrame, perio
     slotted = marked.withColumn("slot", F.when(F.col("exempt"), F.col("end_date")).otherwise(period.cast(MOMENT)))
     # Ordering by a struct of date and value would sort the whole table. Among values with equal whole units, the
     # microseconds into a month and the six decimals fit into one integer instead, which a hash aggregate can hold.
-    whole_units = "bigint(unit_nv)"
-    micros = "(end_date - slot) div INTERVAL '0.000001' SECOND"
-    recency = F.expr(f"({micros}) * 1000000 + bigint((unit_nv - {whole_units}) * 1000000)")
-    return (
-        slotted.groupBy(*CODE, "slot", F.expr(whole_units).alias("whole_units"))
-        .agg(F.max("end_date").alias("end_date"), F.max_by("unit_nv", recency).alias("unit_nv"))
-        .select(*CODE, "end_date", "unit_nv")
+    packed = f"((end_date - slot) div {MICROSECOND}) * 1000000 + bigint((unit_nv - bigint(unit_nv)) * 1000000)"
+    latest = slotted.groupBy(*CODE, "slot", F.expr("bigint(unit_nv) AS whole")).agg(F.expr(f"max({packed}) AS packed"))
+    return latest.select(
+        *CODE,
+        F.expr(f"slot + {MICROSECOND} * (packed div 1000000)").alias("end_date"),
+        F.expr("whole + packed % 1000000 * 0.000001").cast(UNIT_VALUE).alias("unit_nv"),
     )
 
 

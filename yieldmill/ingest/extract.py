@@ -14,6 +14,9 @@ from yieldmill.sources.tables import FundTables
 # The columns to split a scan by, best first. A unique one also divides the rows of the busiest code.
 SPLIT_KEYS = ("row_id", "change_id", "request_id", "pair_id", "inner_code")
 
+# Without a unique one, the busiest code is divided by date.
+SPLIT_DATES = ("end_date", "ex_divi_date")
+
 
 def table_source(table: str, queries: Mapping[str, str] | None = None) -> str:
     """What to select from for a table: the query given for it, or else its name."""
@@ -33,7 +36,8 @@ def scan_table(
     key = next(name for name in SPLIT_KEYS if name in stored and name in SCHEMAS[table].names)
     schema = StructType([field for field in SCHEMAS[table] if columns is None or field.name in (key, *columns)])
     selected = subquery(f"SELECT {', '.join(schema.names)} FROM {source}")
-    return conform(balanced_scan(database, selected, key, schema), table, columns)
+    date = next((name for name in SPLIT_DATES if name in schema.names), None)
+    return conform(balanced_scan(database, selected, key, schema, date), table, columns)
 
 
 def extract_return_inputs(database: Database, queries: Mapping[str, str] | None = None) -> FundTables:

@@ -1,15 +1,23 @@
 """A file copy of the value table that is kept current by fetching only what was written since."""
 
+import logging
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmill.ingest.extract import scan_table, table_source
 from yieldmill.sinks.table import StoredTable
 from yieldmill.sources.database import ALL_ROWS, NO_ROWS, Database
 
+logger = logging.getLogger(__name__)
+
+
+def extract_table(spark: SparkSession, folder: str) -> StoredTable:
+    """The copy: the rows of `net_value` by `row_id`. Its note holds `run_no` and `fetched_until`."""
+    return StoredTable(spark, folder, keys=["row_id"])
+
 
 def extract_new_values(database: Database, folder: str, queries: Mapping[str, str] | None = None) -> DataFrame:
     """Insert or replace, by `row_id`, the rows written after the last run; gives the table afterwards.
@@ -18,7 +26,7 @@ def extract_new_values(database: Database, folder: str, queries: Mapping[str, st
     their retries agree on it, and stores that limit in the same step as the rows. A run that stops partway
     therefore leaves no trace.
     """
-    target = StoredTable(database.spark, folder, keys=["row_id"])
+    target = extract_table(database.spark, folder)
     progress = target.note()
     run_no, fetched_until = progress.get("run_no", 0) + 1, progress.get("fetched_until")
     source = table_source("net_value", queries)
@@ -32,6 +40,7 @@ def extract_new_values(database: Database, folder: str, queries: Mapping[str, st
         fetched_until = str(newest)
     wanted = NO_ROWS if newest is None else f"{unseen} AND {written('<=', fetched_until)}"
 
+    logger.info("run %d fetches the values where %s", run_no, wanted)
     rows = scan_table(database, "net_value", queries={"net_value": f"SELECT * FROM {source} WHERE {wanted}"})
     target.merge(rows.withColumn("run_no", F.lit(run_no)), note={"run_no": run_no, "fetched_until": fetched_until})
     return target.read()

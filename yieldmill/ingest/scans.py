@@ -55,7 +55,7 @@ def values_by_provider(database: DbApiDatabase) -> DataFrame:
         for part in KeyRange(low, high).split(math.ceil(n_rows / part_rows))
     ]
     sql, schema = _select("net_value", "row_id", "provider", "inner_code", "end_date", "unit_nv")
-    of_provider = f"{sql} WHERE provider = ? AND row_id >= ? AND row_id <= ?"
+    of_provider = f"{sql} WHERE provider = ? AND row_id >= ? AND row_id <= ?".replace("?", database.placeholder)
     rows = database.bound_scan(of_provider, slices, by_position("provider", "low", "high"), schema)
     return rows.select("row_id", SLICE_INDEX, *schema.names[1:])
 

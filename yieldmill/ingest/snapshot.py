@@ -1,5 +1,6 @@
 """A complete file copy of the return job's tables that can be resumed after a stop."""
 
+import logging
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from yieldmill.sinks.table import StoredTable
 from yieldmill.sources.database import Database
 from yieldmill.sources.tables import RETURN_INPUTS
 
+logger = logging.getLogger(__name__)
+
 
 class IncompleteCopyError(RuntimeError):
     """A copy has another number of rows than the database reports."""
@@ -36,7 +39,9 @@ def copy_tables(
                 raise IncompleteCopyError(f"copied {copied} rows of {table}, but the database has {expected}")
 
         target = StoredTable(database.spark, f"{required_folder(folder)}/{table}")
-        if not target.exists():
+        if target.exists():
+            logger.info("%s has been copied already", table)
+        else:
             target.replace(scan_table(database, table, queries=queries), before_commit=compare_counts)
         return target.read()
 

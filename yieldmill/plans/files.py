@@ -35,6 +35,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toString()
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, in sort order."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+
+
 def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The path of the last name in a folder, in sort order, that matches a glob pattern."""
     file_system, hadoop_path = _resolve(spark, f"{literal(folder)}/{pattern}")

@@ -3,6 +3,7 @@
 Both are estimated from samples. An estimate only decides how work is spread, never what is computed.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -10,6 +11,8 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 HOT_ROWS_SETTING = "spark.yieldmill.hotKeyRows"
 DEFAULT_HOT_ROWS = 20_000
 
@@ -54,7 +57,10 @@ class HotKeys:
         counts = dict(largest.collect())
         limit = max(min_rows * fraction, counts.pop(None, 0) / shuffle_partitions(spark))
         hot = {key: count for key, count in counts.items() if count > limit}
-        return cls(tuple(keys), tuple(sorted(hot)), round(sum(hot.values()) / fraction))
+        n_rows = round(sum(hot.values()) / fraction)
+        if hot:
+            logger.info("spreading %d hot keys of %s, with about %d rows", len(hot), ", ".join(keys), n_rows)
+        return cls(tuple(keys), tuple(sorted(hot)), n_rows)
 
     def __bool__(self) -> bool:
         return bool(self.hashes)

@@ -5,11 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldmill.aggregates import sketches, staged
-from yieldmill.analytics import benchmarks, peers, ratings, risk, savings, style
+from yieldmill.analytics import benchmarks, holding, peers, ratings, risk, savings, style
 from yieldmill.history import bars, closes, lookups, payouts, series, trading_days, versions
 from yieldmill.ingest import changes, slicing
 from yieldmill.models import anomalies, classifier, clusters, estimate, similar
-from yieldmill.quality import audit, cadence, frozen, gaps, jumps, providers, unreported
+from yieldmill.quality import audit, cadence, diagnoses, frozen, gaps, jumps, providers, unreported
 from yieldmill.relations import chains, families, splice
 from yieldmill.returns import attribution, backfill, horizons, period, requests, restatements, trace, universe
 
@@ -44,6 +44,7 @@ REPORTS: dict[str, Report] = {
         unreported.unreported_funds,
         gaps.valuation_gaps,
         jumps.unexplained_jumps,
+        diagnoses.jump_diagnoses,
         cadence.reporting_cadence,
         frozen.frozen_values,
         providers.provider_scorecard,
@@ -56,6 +57,7 @@ REPORTS: dict[str, Report] = {
         risk.max_drawdown,
         risk.rolling_volatility,
         ratings.risk_adjusted_ratings,
+        holding.holding_period_outcomes,
         savings.savings_plan_yield,
         style.style_weights,
         chains.substitution_chains,

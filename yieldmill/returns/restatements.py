@@ -33,5 +33,5 @@ def restate_returns(tables: FundTables, run_time: datetime, look_back: LookBack
 def return_restatements(spark: SparkSession, data_dir: str, run_time: datetime = datetime(2024, 1, 1)) -> DataFrame:
     """Which of the returns published at the turn of the year have since been changed by late deliveries."""
     net_value, factors = read_tables(spark, data_dir, "net_value", "adjusting_factor")
-    tables = replace(FundTables.from_folder(spark, data_dir), net_value=net_value, adjusting_factor=factors)
+    tables = FundTables.from_folder(spark, data_dir, net_value=net_value, adjusting_factor=factors)
     return restate_returns(tables, run_time)

@@ -1,5 +1,6 @@
 """Publishing to key-value hashes. Executors write straight to the store, through a replaceable client."""
 
+import logging
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
 from typing import Protocol
@@ -7,6 +8,8 @@ from typing import Protocol
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+logger = logging.getLogger(__name__)
+
 FIELD_SCHEMA = "hash_name string, field string, value string"
 FIELD_ARROW_SCHEMA = pa.schema([(name, pa.string()) for name in ("hash_name", "field", "value")])
 
@@ -33,10 +36,13 @@ def publish(fields: DataFrame, store: HashStore) -> None:
     connect = store.connector()
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_fields = 0
         with connect() as write:
             for batch in batches:
                 write(batch.cast(FIELD_ARROW_SCHEMA))
-        yield from ()
+                n_fields += len(batch)
+        yield pa.record_batch({"n_fields": [n_fields]})
 
     texts = fields.selectExpr(*(f"CAST({name} AS string) AS {name}" for name in FIELD_ARROW_SCHEMA.names))
-    texts.mapInArrow(send, FIELD_SCHEMA).write.format("noop").mode("append").save()
+    per_task = texts.mapInArrow(send, "n_fields bigint").collect()
+    logger.info("published %d fields", sum(n_fields for (n_fields,) in per_task))

@@ -3,10 +3,11 @@
 Every write goes to a new folder under `data/` and counts only once a small file under `versions/` names it.
 A job that stops partway therefore leaves the previous table. A version lists a base and the changes made
 since, so a write costs as much as the change, not as the table. There must be one writer at a time. Folders
-that the newest version does not list are no longer read; removing them is left to the operator.
+that the newest version does not list are `superseded`; removing them is left to the operator.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
@@ -20,6 +21,8 @@ from yieldmill.plans import files
 from yieldmill.plans.joins import null_safe_join
 from yieldmill.plans.lineage import union_all
 
+logger = logging.getLogger(__name__)
+
 # After this many changes, the next one is folded with them into a new base.
 MAX_CHANGES = 32
 
@@ -71,6 +74,19 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been written to {self.folder}")
         return self._resolve(newest, restrict)
 
+    def superseded(self) -> list[str]:
+        """The data folders of earlier versions and stopped writes. Only a reader that began earlier needs them."""
+        newest = self._newest()
+        if newest is None:
+            return []
+        in_use = {newest["base"], *newest["changes"]}
+        # A folder with a higher number may belong to a write that is under way.
+        return [
+            f"{self.folder}/data/{name}"
+            for name in files.list_names(self.spark, f"{self.folder}/data")
+            if name not in in_use and int(name.partition("-")[0]) <= newest["number"]
+        ]
+
     def replace(self, rows: DataFrame, before_commit: Callable[[DataFrame], None] | None = None) -> None:
         """Make these rows the whole table. `before_commit` gets them as written, and can veto by raising."""
         newest = self._newest()
@@ -140,6 +156,7 @@ class StoredTable:
         versions = f"{self.folder}/versions"
         draft = f"{versions}/{uuid.uuid4().hex}.draft"
         files.create_text(self.spark, f"{versions}/{version['number']:010d}.json", text, draft)
+        logger.info("%s is now at version %d", self.folder, version["number"])
 
     def _newest(self) -> dict | None:
         path = files.last_match(self.spark, f"{self.folder}/versions", "*.json")

@@ -38,11 +38,15 @@ def by_position(*names: str) -> Binding:
 
 
 class DbApiDatabase(Database):
-    """`connect` opens a new connection. It is sent to the executors and must be picklable."""
+    """`connect` opens a new connection. It is sent to the executors and must be picklable.
 
-    def __init__(self, spark: SparkSession, connect: Callable[[], Any]):
+    `placeholder` is how the module marks a positional parameter in a query text.
+    """
+
+    def __init__(self, spark: SparkSession, connect: Callable[[], Any], placeholder: str = "?"):
         super().__init__(spark)
         self.connect = connect
+        self.placeholder = placeholder
 
     def scan(self, source: str, conditions: Sequence[str], schema: StructType | None = None) -> DataFrame:
         everything = f"SELECT * FROM {source}"

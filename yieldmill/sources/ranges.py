@@ -1,14 +1,17 @@
-"""Parallel scans by ranges of an integer key."""
+"""Parallel scans by ranges of an integer key, either of equal width or of about equal row count."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from yieldmill.sources.database import ALL_ROWS, SLICE_INDEX, Database
+from yieldmill.functions.dates import EPOCH
+from yieldmill.sources.database import ALL_ROWS, SLICE_INDEX, Database, subquery
 
 MIN_SLICE_ROWS = 50_000
 MAX_SLICE_ROWS = 5_000_000
@@ -62,50 +65,102 @@ def slice_size(database: Database, n_rows: int) -> int:
     return min(max(per_core, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
 
 
-def balanced_conditions(database: Database, source: str, key: str, slice_rows: int | None = None) -> list[str]:
+def balanced_conditions(
+    database: Database, source: str, key: str, slice_rows: int | None = None, date: str | None = None
+) -> list[str]:
     """Conditions that divide a table into slices of at most about `slice_rows`, however its keys clump.
 
     The database counts the rows of ever narrower ranges where they are dense, and neighbouring ranges are
-    then packed together. Every row meets exactly one condition, also one written after the count. Rows of
-    one key cannot be divided, so a unique key is best.
+    then packed together. A single key with too many rows is divided in the same way by the timestamp column
+    `date`, if there is one. Every row meets exactly one condition, also one written after the count.
     """
-    [(n_rows, low, high)] = database.fetch(f"SELECT {_profile(key)} FROM {source}")
-    slice_rows = slice_rows or slice_size(database, n_rows)
-    cuts, filled = [], 0
-    for count, first_key in _histogram(database, source, key, (n_rows, low, high), slice_rows):
-        if filled and filled + count / 2 > slice_rows:
-            cuts.append(first_key)
-            filled = 0
-        filled += count
-    return conditions_between(key, [cut - 1 for cut in cuts])
+    axes = [_Axis(key), _Axis.in_seconds(database, date)] if date else [_Axis(key)]
+    return list(_divide(database, source, axes, slice_rows))
 
 
 def conditions_between(key: str, upper_keys: Sequence[int]) -> list[str]:
     """Conditions for the slices that end at the given keys, and for the rest. Null keys are in the first."""
-    cuts = sorted(set(upper_keys))
-    if not cuts:
-        return [ALL_ROWS]
-    inner = [KeyRange(low + 1, high).condition(key) for low, high in zip(cuts, cuts[1:])]
-    return [f"{key} <= {cuts[0]} OR {key} IS NULL", *inner, f"{key} > {cuts[-1]}"]
+    return _Axis(key).conditions(sorted({upper + 1 for upper in upper_keys}))
 
 
-def balanced_scan(database: Database, source: str, key: str, schema: StructType | None = None) -> DataFrame:
+def balanced_scan(
+    database: Database, source: str, key: str, schema: StructType | None = None, date: str | None = None
+) -> DataFrame:
     """All rows of a table or subquery, read in parallel by `balanced_conditions`."""
-    return database.scan(source, balanced_conditions(database, source, key), schema).drop(SLICE_INDEX)
+    return database.scan(source, balanced_conditions(database, source, key, date=date), schema).drop(SLICE_INDEX)
 
 
-def _profile(key: str) -> str:
-    return f"COUNT({key}) AS n_rows, MIN({key}) AS low_key, MAX({key}) AS high_key"
+class _Bar(NamedTuple):
+    """`n_rows` rows, with the least and the greatest number among them."""
 
+    low: int
+    high: int
+    n_rows: int
 
-def _histogram(database: Database, source: str, key: str, profile: tuple, limit: int) -> list[tuple[int, int]]:
-    """The row count and first key of ascending ranges that each hold one key or at most `limit` rows."""
-    n_rows, low, high = profile
-    if n_rows <= limit or low == high:
-        return [(n_rows, low)]
-    bounds = KeyRange(int(low), int(high))
-    cases = " ".join(f"WHEN {key} <= {part.high} THEN {i}" for i, part in enumerate(bounds.split(HISTOGRAM_PARTS)))
-    numbered = f"SELECT {key}, CASE {cases} END AS part_no FROM {source} WHERE {bounds.condition(key)}"
-    parts = database.fetch(f"SELECT {_profile(key)} FROM ({numbered}) numbered GROUP BY part_no")
-    ascending = sorted(parts, key=lambda part: part[1])
-    return [bar for part in ascending for bar in _histogram(database, source, key, part, limit)]
+
+@dataclass(frozen=True)
+class _Axis:
+    """A column to cut along, with the way from its values to whole numbers and from those to SQL literals."""
+
+    column: str
+    number: Callable[[Any], int] = int
+    literal: Callable[[int], str] = str
+
+    @classmethod
+    def in_seconds(cls, database: Database, column: str) -> "_Axis":
+        second = timedelta(seconds=1)
+        return cls(
+            column,
+            lambda value: (datetime.fromisoformat(str(value)).replace(tzinfo=None) - EPOCH) // second,
+            lambda number: database.timestamp(EPOCH + number * second),
+        )
+
+    def between(self, start: int, until: int | None) -> str:
+        since = f"{self.column} >= {self.literal(start)}"
+        return since if until is None else f"{since} AND {self.column} < {self.literal(until)}"
+
+    def conditions(self, starts: Sequence[int]) -> list[str]:
+        """One for all that lies before the first start or is null, and one from each start to the next."""
+        if not starts:
+            return [ALL_ROWS]
+        first = f"{self.column} < {self.literal(starts[0])} OR {self.column} IS NULL"
+        return [first, *map(self.between, starts, [*starts[1:], None])]
+
+    def bars(self, database: Database, groups: str) -> list[_Bar]:
+        """The groups that have rows, in ascending order. `groups` is the text of their query after FROM."""
+        figures = f"MIN({self.column}) AS low_key, MAX({self.column}) AS high_key, COUNT({self.column}) AS n_rows"
+        found = database.fetch(f"SELECT {figures} FROM {groups}")
+        return sorted(_Bar(self.number(low), self.number(high), n_rows) for low, high, n_rows in found if n_rows)
+
+
+def _divide(database: Database, source: str, axes: Sequence[_Axis], slice_rows: int | None) -> Iterator[str]:
+    axis, *finer = axes
+    [everything] = axis.bars(database, source) or [_Bar(0, 0, 0)]
+    slice_rows = slice_rows or slice_size(database, everything.n_rows)
+    starts, sizes = [], [0]
+    for bar in _histogram(database, source, axis, everything, slice_rows):
+        if sizes[-1] and sizes[-1] + bar.n_rows / 2 > slice_rows:
+            starts.append(bar.low)
+            sizes.append(0)
+        sizes[-1] += bar.n_rows
+    for condition, size in zip(axis.conditions(starts), sizes):
+        if finer and size > 2 * slice_rows:
+            crowded = subquery(f"SELECT * FROM {source} WHERE {condition}")
+            yield from (f"({condition}) AND ({part})" for part in _divide(database, crowded, finer, slice_rows))
+        else:
+            yield condition
+
+
+def _histogram(
+    database: Database, source: str, axis: _Axis, bar: _Bar, limit: int, until: int | None = None
+) -> Iterator[_Bar]:
+    """A bar in ascending parts that each hold one number or at most `limit` rows. The next bar starts at `until`."""
+    if bar.n_rows <= limit or bar.low == bar.high:
+        yield bar
+        return
+    ranges = reversed(KeyRange(bar.low, bar.high).split(HISTOGRAM_PARTS))
+    cases = " ".join(f"WHEN {axis.between(one.low, None)} THEN {place}" for place, one in enumerate(ranges))
+    numbered = f"SELECT {axis.column}, CASE {cases} END AS part_no FROM {source} WHERE {axis.between(bar.low, until)}"
+    parts = axis.bars(database, f"({numbered}) numbered GROUP BY part_no")
+    for part, following in zip(parts, [*(part.low for part in parts[1:]), until]):
+        yield from _histogram(database, source, axis, part, limit, following)

@@ -47,7 +47,8 @@ def session_database(spark: SparkSession) -> Database:
         return JdbcDatabase(spark, f"{address};{name}" if name else address, {"user": user, "password": password})
     module, _, host = rest.partition(":")
     if scheme == "dbapi" and module and host:
-        return DbApiDatabase(spark, partial(_connect, module, host, name, user, password))
+        placeholder = "%s" if importlib.import_module(module).paramstyle in ("format", "pyformat") else "?"
+        return DbApiDatabase(spark, partial(_connect, module, host, name, user, password), placeholder)
     raise SettingError(f"{ADDRESS} must look like 'jdbc:...' or 'dbapi:<module>:<host>'")
 
 

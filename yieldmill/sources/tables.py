@@ -63,6 +63,10 @@ class FundTables:
         return cls(**dict(zip(RETURN_INPUTS, loaded)))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "FundTables":
-        """The tables of a Parquet folder."""
-        return cls.load(spark, lambda table, columns: read_table(spark, folder, table, columns))
+    def from_folder(cls, spark: SparkSession, folder: str, **given: DataFrame) -> "FundTables":
+        """The tables of a Parquet folder, which need not hold those that are `given` by name."""
+
+        def read(table: str, columns: Sequence[str]) -> DataFrame:
+            return given[table] if table in given else read_table(spark, folder, table, columns)
+
+        return cls.load(spark, read)

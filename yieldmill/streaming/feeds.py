@@ -1,5 +1,6 @@
 """Reading folders into which Parquet files are delivered, and running a job on each batch."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from yieldmill.plans.files import required_folder
 from yieldmill.plans.lineage import scratch_scope
 from yieldmill.sources.schemas import SCHEMAS
 
+logger = logging.getLogger(__name__)
+
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The files in a folder, present and future, as a stream with the declared schema of `table`."""
@@ -27,6 +30,7 @@ def start_batches(
     def process_and_tidy(rows: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             process(rows, batch_id)
+        logger.info("%s has taken in batch %d", folder, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(process_and_tidy).trigger(**trigger)

@@ -5,6 +5,7 @@ import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.databases import copy_to_duckdb, duckdb_settings, open_duckdb
+from tests.samples import FIRST_DAY, value_rows, write_tables
 from yieldmill.ingest import plain_sql, repair, scans
 from yieldmill.ingest.changes import merge_changes, net_value_merge, values_table
 from yieldmill.ingest.extract import scan_table
@@ -128,6 +129,18 @@ def test_a_repair_mends_what_an_extract_cannot_see(spark, odd_dir, tmp_path, mon
     assert "fetching 0 blocks of ids again" in caplog.messages
 
 
+def test_a_repair_notices_two_values_that_changed_places(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(repair, "N_BLOCKS", 1)
+
+    def database_with(name, values):
+        data_dir = write_tables(tmp_path / name, {"net_value": value_rows([(1, FIRST_DAY, nv) for nv in values])})
+        return open_duckdb(spark, copy_to_duckdb(tmp_path / f"{name}.duckdb", data_dir, ["net_value"]))
+
+    extract_new_values(database_with("before", [1.5, 2.5]), str(tmp_path / "copy"))
+    faults = repair.repair_extract(database_with("after", [2.5, 1.5]), str(tmp_path / "copy"))
+    assert rows_of(faults) == [(0, "altered", 1.5, 2.5), (1, "altered", 2.5, 1.5)]
+
+
 def test_a_second_load_replaces_both_tables(spark, odd_dir, tmp_path):
     net_value = read_table(spark, odd_dir, "net_value")
     load_values(net_value, str(tmp_path))

@@ -25,16 +25,18 @@ N_BLOCKS = 16_384
 RANGES_PER_QUERY = 200
 
 # The sums, in SQL that Spark and the usual databases evaluate alike. They notice missing rows and changes of
-# value or code, but not every change of a date or provider.
+# value or code, but not every change of a date or provider. Weighting by id keeps two edits from cancelling out.
+_PRIME = 1_000_003
+_WEIGHT = f"CAST(ABS(row_id % {_PRIME - 1}) + 1 AS BIGINT)"
+_MILLIONTHS = "CAST(ROUND(CAST(unit_nv AS DECIMAL(28, 6)) * 1000000, 0) AS BIGINT)"
 SUMS = {
     "n_rows": "COUNT(*)",
     "low_id": "MIN(row_id)",
     "high_id": "MAX(row_id)",
-    "id_sum": "SUM(row_id % 1000003)",
-    "code_sum": "SUM(inner_code % 1000003)",
-    "n_dates": "COUNT(end_date)",
-    "n_values": "COUNT(unit_nv)",
-    "value_sum": "SUM(CAST(ROUND(CAST(unit_nv AS DECIMAL(28, 6)) * 1000000, 0) AS BIGINT) % 1000003)",
+    "dated_sum": f"SUM(CASE WHEN end_date IS NOT NULL THEN {_WEIGHT} END)",
+    "valued_sum": f"SUM(CASE WHEN unit_nv IS NOT NULL THEN {_WEIGHT} END)",
+    "code_sum": f"SUM(inner_code % {_PRIME} * {_WEIGHT} % {_PRIME})",
+    "value_sum": f"SUM({_MILLIONTHS} % {_PRIME} * {_WEIGHT} % {_PRIME})",
 }
 
 

@@ -11,16 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmill.analytics.benchmarks import MIN_DEVIATION
-from yieldmill.history.closes import read_monthly_returns
+from yieldmill.functions.dates import shift_months
+from yieldmill.history.closes import monthly_returns
 from yieldmill.history.series import CODE
 from yieldmill.operators.neighbours import nearest_neighbours
 from yieldmill.plans.lineage import materialize
-from yieldmill.sources.tables import read_table
+from yieldmill.sources.tables import read_table, read_tables
 
 LAST_MONTH = date(2024, 5, 1)
+N_MONTHS = 12
 
 
-def return_vectors(returns: DataFrame, last_month: date, n_months: int = 12) -> DataFrame:
+def return_vectors(returns: DataFrame, last_month: date, n_months: int = N_MONTHS) -> DataFrame:
     """A unit `vector` for each code whose returns vary and cover all `n_months` up to `last_month`."""
     last = F.trunc(F.lit(last_month), "month")
     recent = returns.where(F.col("month_start").between(F.add_months(last, 1 - n_months), last))
@@ -34,6 +36,14 @@ def return_vectors(returns: DataFrame, last_month: date, n_months: int = 12) ->
     return complete.select(*CODE, F.transform("rets", lambda ret: (ret - F.col("mean")) / length).alias("vector"))
 
 
+def read_return_vectors(spark: SparkSession, data_dir: str, last_month: date) -> DataFrame:
+    """`return_vectors` of the tables in a folder. Only the values of the months in question are read."""
+    net_value, factors = read_tables(spark, data_dir, "net_value", "adjusting_factor")
+    last, dated = F.lit(last_month.replace(day=1)).cast("timestamp_ntz"), F.col("end_date")
+    recent = net_value.where((dated >= shift_months(last, -N_MONTHS)) & (dated < shift_months(last, 1)))
+    return return_vectors(monthly_returns(recent, factors), last_month)
+
+
 def best_correlated(vectors: DataFrame, k: int, within: Sequence[str] = ()) -> DataFrame:
     """For stored `return_vectors`, about the `k` best-correlated other codes, with exact correlations."""
     found = nearest_neighbours(vectors.withColumnRenamed("inner_code", "id"), k, within)
@@ -42,12 +52,12 @@ def best_correlated(vectors: DataFrame, k: int, within: Sequence[str] = ()) -> D
 
 def similar_codes(spark: SparkSession, data_dir: str, last_month: date = LAST_MONTH, k: int = 5) -> DataFrame:
     """Alternatives to each code: the five in the whole market whose last twelve months correlate best."""
-    return best_correlated(materialize(return_vectors(read_monthly_returns(spark, data_dir), last_month)), k)
+    return best_correlated(materialize(read_return_vectors(spark, data_dir, last_month)), k)
 
 
 def manager_overlaps(spark: SparkSession, data_dir: str, last_month: date = LAST_MONTH, k: int = 3) -> DataFrame:
     """Overlapping products: for each code, the three of the same manager that correlate best with it."""
     managers = read_table(spark, data_dir, "fund_archives").select(*CODE, "manager_id").dropna()
-    vectors = return_vectors(read_monthly_returns(spark, data_dir), last_month).join(managers, list(CODE))
+    vectors = read_return_vectors(spark, data_dir, last_month).join(managers, list(CODE))
     overlaps = best_correlated(materialize(vectors), k, ["manager_id"])
     return overlaps.join(managers, list(CODE)).select("manager_id", *overlaps.columns)

@@ -57,7 +57,7 @@ def lookup_join(
     if not hot:
         return join(facts, lookup, keys)
     # The input partition is a salt that tells copies of a row apart and is the same when a task is rerun.
-    n_salts = F.when(hot.holds(), piece_count(facts.sparkSession)).otherwise(1)
+    n_salts = F.when(hot.holds(), piece_count(facts.sparkSession, hot.n_rows)).otherwise(1)
     salted = facts.withColumn(_SALT, F.pmod(F.spark_partition_id(), n_salts))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return join(salted, repeated, [*keys, _SALT]).drop(_SALT)

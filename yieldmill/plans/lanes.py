@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from yieldmill.plans.lineage import materialize, union_all
-from yieldmill.plans.skew import Cuts, HotKeys, shuffle_partitions
+from yieldmill.plans.skew import Cuts, HotKeys, task_count
 
 _SEGMENT = "_segment"
 _SIDE = "_side"
@@ -145,7 +145,7 @@ class HotLane(Lane):
         everyone = union_all([body, *(cuts.with_piece(part, _SEGMENT, scatter=True) for part in readers)])
         stand_ins = [self._stand_ins(body, cuts, rules, side) for side, rules in ((-1, before), (1, after)) if rules]
         segments = union_all([everyone.withColumn(_SIDE, F.lit(0)), *stand_ins]).repartition(
-            shuffle_partitions(rows.sparkSession), _SEGMENT, *self.keys
+            task_count(rows.sparkSession, self.n_rows), _SEGMENT, *self.keys
         )
         computed = segments.withColumns(dict(columns(Window.partitionBy(_SEGMENT, *self.keys).orderBy(_SIDE, *order))))
         return computed.where(F.col(_SIDE) == 0).drop(_SEGMENT, _SIDE)

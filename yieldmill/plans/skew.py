@@ -4,6 +4,7 @@ Both are estimated from samples. An estimate only decides how work is spread, ne
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -19,7 +20,7 @@ DEFAULT_HOT_ROWS = 20_000
 # Every key beyond the largest 1,024 holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1024
 MAX_PIECES = 16_384
-PIECES_PER_PARTITION = 8
+PIECES_PER_TASK = 8
 SAMPLE_ROWS_PER_PIECE = 200
 SAMPLE_SEED = 17
 
@@ -33,9 +34,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def piece_count(spark: SparkSession) -> int:
-    """Into how many pieces hot keys are cut: several per partition, so that hashing spreads them evenly."""
-    return min(PIECES_PER_PARTITION * shuffle_partitions(spark), MAX_PIECES)
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows below which a key is not worth splitting."""
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """Over how many tasks to spread the rows of hot keys: all those of a shuffle, unless the rows are few."""
+    return max(1, min(shuffle_partitions(spark), math.ceil(2 * n_rows / hot_key_rows(spark))))
+
+
+def piece_count(spark: SparkSession, n_rows: int) -> int:
+    """Into how many pieces hot keys are cut: several per task, so that hashing spreads them evenly."""
+    return min(PIECES_PER_TASK * task_count(spark, n_rows), MAX_PIECES)
 
 
 @dataclass(frozen=True)
@@ -50,7 +61,7 @@ class HotKeys:
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """The keys that would each overfill an average shuffle partition, unless they are small anyway."""
         spark = rows.sparkSession
-        min_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        min_rows = hot_key_rows(spark)
         fraction = min(1.0, SAMPLE_ROWS_PER_PIECE / min_rows)
         sample = rows.select(*keys).sample(fraction, SAMPLE_SEED).select(F.xxhash64(*keys).alias("hash"))
         largest = sample.rollup("hash").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
@@ -72,24 +83,25 @@ class HotKeys:
 
 @dataclass(frozen=True)
 class Cuts:
-    """Ascending `values` of a column, as text, that divide it into pieces of similar size. Frequent ones repeat."""
+    """Ascending `values` of a column, as text, that divide it into `pieces` of similar size. Frequent ones repeat."""
 
     column: str
     data_type: str
     values: tuple[str, ...]
+    pieces: int
 
     @classmethod
     def measure(cls, rows: DataFrame, column: str, n_rows: int) -> "Cuts":
         """Approximate quantiles of a numeric, date or timestamp column of about `n_rows` rows."""
-        pieces = piece_count(rows.sparkSession)
+        pieces = piece_count(rows.sparkSession, n_rows)
         sample = rows.select(column).sample(min(1.0, pieces * SAMPLE_ROWS_PER_PIECE / max(n_rows, 1)), SAMPLE_SEED)
         shares = _array_literal([repr(piece / pieces) for piece in range(1, pieces)], "double")
         [values] = sample.agg(F.percentile_approx(column, shares, 10 * pieces).cast("array<string>")).first()
-        return cls(column, rows.schema[column].dataType.simpleString(), tuple(values or ()))
+        return cls(column, rows.schema[column].dataType.simpleString(), tuple(values or ()), pieces)
 
     def is_crowded(self) -> bool:
-        """Whether a single value fills half a partition or more."""
-        return max(self._repeats(), default=0) >= PIECES_PER_PARTITION / 2
+        """Whether a single value fills half a task or more."""
+        return max(self._repeats(), default=0) >= PIECES_PER_TASK / 2
 
     def with_piece(self, rows: DataFrame, name: str, scatter: bool = False) -> DataFrame:
         """Add the number of cuts below each row's value, which is 0 for null.
@@ -104,7 +116,7 @@ class Cuts:
             "_lot": F.spark_partition_id() * GOLDEN_RATIO % 1 if scatter else F.lit(0.0),
         }
         value = f"`{self.column}`"
-        first = F.expr(f"if({value} IS NULL, -int(_lot * {piece_count(rows.sparkSession)}), 0)")
+        first = F.expr(f"if({value} IS NULL, -int(_lot * {self.pieces}), 0)")
         placed = rows.withColumns(helpers).withColumn(name, first)
         # A binary search with one projection per step stays in generated code, unlike a higher-order function.
         for step in (2**power for power in reversed(range(len(self.values).bit_length()))):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import in_order, rows_of
-from yieldmill.operators.asof import Series, align, asof_few, asof_join
+from yieldmill.operators.asof import AsOfIndex, Series, align, asof_few, asof_join
 from yieldmill.operators.graph import ancestors, connected_components, follow_links
 from yieldmill.operators.known_asof import asof_as_known
 from yieldmill.operators.latest import latest_per_key
@@ -58,6 +58,11 @@ def test_asof_join(series, lookups, at_either_size):
     assert rows_of(found) == [(n, *(latest(key, moment) or (None, None))) for n, key, moment, _ in LOOKUPS]
 
 
+def test_asof_index(series, lookups, at_either_size):
+    found = AsOfIndex(["k"], [series]).join(lookups, F.col("moment")).select("id", "d", "v")
+    assert rows_of(found) == [(n, *(latest(key, moment) or (None, None))) for n, key, moment, _ in LOOKUPS]
+
+
 @pytest.mark.parametrize("landmarks", [None, "some_dates"])
 def test_asof_few(spark, series, landmarks, at_either_size):
     def some_dates(key):

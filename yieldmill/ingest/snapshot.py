@@ -50,15 +50,16 @@ def copy_tables(
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column, the exact numbers of rows, nulls and different values."""
-
-    def profile(table: str, rows: DataFrame) -> DataFrame:
-        figures = (
-            f"struct('{name}' AS column_name, count(*) AS n_rows, count(*) - count({name}) AS n_null,"
-            f" count(DISTINCT {name}) AS n_distinct)"
-            for name in rows.columns
+    """Per table and column, the exact numbers of rows, nulls and different values. Each column is read by itself."""
+
+    def profile(table: str, column: str) -> DataFrame:
+        counts = tables[table].groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+        return counts.select(
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.expr("coalesce(sum(n), 0) AS n_rows"),
+            F.expr("coalesce(sum(n) FILTER (WHERE value IS NULL), 0) AS n_null"),
+            F.expr("count(value) AS n_distinct"),
         )
-        counted = rows.selectExpr(f"array({', '.join(figures)}) AS figures")
-        return counted.select(F.lit(table).alias("table_name"), F.inline("figures"))
 
-    return union_all(profile(table, rows) for table, rows in tables.items())
+    return union_all(profile(table, column) for table, rows in tables.items() for column in rows.columns)

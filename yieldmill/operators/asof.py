@@ -1,11 +1,12 @@
 """As-of joins: the observation at a moment, or else the latest one before it.
 
-Observations with a null key, date or value are ignored, and on equal dates the greatest value wins. Three
+Observations with a null key, date or value are ignored, and on equal dates the greatest value wins. Four
 forms cover the shapes of the problem, and none pairs every lookup with every observation:
 
 - `asof_few`: a few moments per key. One aggregate, combined on the map side.
 - `asof_join`: any number of moments per key. Lookups and observations are sorted into one timeline.
 - `align`: the moments are those of a series itself.
+- `AsOfIndex`: batch after batch of lookups in the same series, which are sorted only once.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,13 +17,20 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from yieldmill.plans.joins import lookup_join
-from yieldmill.plans.lanes import Lane, last_value, plan_lanes, so_far
-from yieldmill.plans.lineage import union_all
+from yieldmill.plans.joins import lookup_join, probe_join
+from yieldmill.plans.lanes import Lane, first_value, last_value, plan_lanes, so_far
+from yieldmill.plans.lineage import materialize, union_all
+
+# About one in this many moments of an index is a landmark.
+LANDMARK_ONE_IN = 32
 
 _MOMENT = "_moment"
 _IS_LOOKUP = "_is_lookup"
 _IS_LAST = "_is_last"
+_ASKED = "_asked"
+_SINCE = "_since"
+_UNTIL = "_until"
+_LANDMARK = "_landmark"
 
 
 @dataclass(frozen=True)
@@ -104,7 +112,7 @@ def asof_join(
         lane.window(
             lane.take(observed),
             [_MOMENT, _IS_LOOKUP, *(one.value for one in series)],
-            lambda window: _carried_forward(series, window),
+            lambda window: _carried_forward(_names(series), window),
             before=dict.fromkeys(_names(series), last_value),
             guests=lane.take(asked),
             merged=_greatest(series),
@@ -123,7 +131,7 @@ def align(
 
     def columns(window: WindowSpec) -> dict[str, Column]:
         is_last = ~F.lead(_MOMENT).over(window).eqNullSafe(F.col(_MOMENT))
-        return {**_carried_forward(others, window), _IS_LAST: is_last}
+        return {**_carried_forward(_names(others), window), _IS_LAST: is_last}
 
     aligned = union_all(
         lane.window(
@@ -140,6 +148,45 @@ def align(
     )
 
 
+class AsOfIndex:
+    """A stored table of the state of all series from each of their moments until the next.
+
+    Every state names the last landmark before it. So a lookup needs an as-of join with the landmarks only, and
+    then finds its state among the few that share its landmark, however long the history of its key is.
+    """
+
+    def __init__(self, keys: Sequence[str], series: Sequence[Series]):
+        self.keys, self.names = list(keys), _names(series)
+        moment, carried = F.col(_MOMENT), [*self.names, _LANDMARK]
+        landmark = F.when(F.xxhash64(*keys, moment) % LANDMARK_ONE_IN == 0, moment)
+        observed = _timeline(keys, series).withColumns({_LANDMARK: landmark, _UNTIL: moment})
+        states = union_all(
+            lane.window(
+                lane.take(observed),
+                [_MOMENT, *(one.value for one in series)],
+                lambda window: {**_carried_forward(carried, window), _UNTIL: F.lead(_UNTIL).over(window)},
+                before=dict.fromkeys(carried, last_value),
+                after={_UNTIL: first_value},
+                merged=_greatest(series),
+            )
+            for lane in plan_lanes(observed, keys)
+        )
+        self.states = materialize(states.where(~moment.eqNullSafe(F.col(_UNTIL))).withColumnRenamed(_MOMENT, _SINCE))
+        landmarks = self.states.where(F.col(_SINCE) == F.col(_LANDMARK)).select(*keys, _SINCE, _LANDMARK)
+        self.landmarks = Series(materialize(landmarks), _SINCE, _LANDMARK)
+
+    def join(self, lookups: DataFrame, at: Column) -> DataFrame:
+        """What `asof_join` gives for these series. `lookups` is read twice and should be cheap to compute."""
+        asked, moment = lookups.withColumn(_ASKED, at), F.col(_ASKED)
+        moments = asked.select(*self.keys, _ASKED).dropna().distinct()
+        located = materialize(asof_join(moments, self.keys, moment, [self.landmarks]).drop(_SINCE))
+        in_force = (F.col(_SINCE) <= moment) & F.coalesce(moment < F.col(_UNTIL), F.lit(True))
+        states = probe_join(located, self.states, [*self.keys, _LANDMARK]).where(in_force)
+        found = states.select(*moments.columns, *self.names)
+        joined = lookup_join(asked, found, moments.columns, "left", sized_by=located)
+        return joined.select(*lookups.columns, *self.names)
+
+
 def _last_landmark(landmarks: str | None, at: str) -> Column:
     return F.lit(None) if landmarks is None else F.array_max(F.filter(landmarks, lambda date: date <= F.col(at)))
 
@@ -168,5 +215,5 @@ def _greatest(series: Sequence[Series]) -> dict[str, Column]:
     return {name: F.max(name) for name in _names(series)}
 
 
-def _carried_forward(series: Sequence[Series], window: WindowSpec) -> dict[str, Column]:
-    return {name: F.last(name, ignorenulls=True).over(so_far(window)) for name in _names(series)}
+def _carried_forward(names: Sequence[str], window: WindowSpec) -> dict[str, Column]:
+    return {name: F.last(name, ignorenulls=True).over(so_far(window)) for name in names}

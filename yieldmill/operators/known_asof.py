@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from yieldmill.operators.asof import Series
-from yieldmill.plans.joins import fits_broadcast, lookup_join
+from yieldmill.plans.joins import probe_join
 from yieldmill.plans.lanes import Lane, last_value, plan_lanes, so_far, total
 from yieldmill.plans.lineage import materialize, union_all
 
@@ -98,6 +98,5 @@ def _search(lookups: DataFrame, observations: DataFrame, keys: Sequence[str], bi
 
 def _known_parts(visits: DataFrame, parts: DataFrame, keys: Sequence[str], bits: int, shift: int) -> DataFrame:
     """Each visit to a block with those of its parts that it knows of and that do not begin beyond its limit."""
-    parts, block = parts.withColumn("_block", F.shiftright("_place", bits)), [*keys, "_block"]
-    paired = parts.join(F.broadcast(visits), block) if fits_broadcast(visits) else lookup_join(visits, parts, block)
+    paired = probe_join(visits, parts.withColumn("_block", F.shiftright("_place", bits)), [*keys, "_block"])
     return paired.where(f"_place <= shiftright(_limit, {shift}) AND _since <= _known_at")

@@ -61,3 +61,13 @@ def lookup_join(
     salted = facts.withColumn(_SALT, F.pmod(F.spark_partition_id(), n_salts))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return join(salted, repeated, [*keys, _SALT]).drop(_SALT)
+
+
+def probe_join(probes: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join, null matching null, of possibly skewed `probes` with a large table of few rows per key.
+
+    Probes that pass `fits_broadcast` are sent to the table, which is then read but not shuffled.
+    """
+    if fits_broadcast(probes):
+        return null_safe_join(stored, F.broadcast(probes), keys)
+    return lookup_join(probes, stored, keys, null_safe=True)

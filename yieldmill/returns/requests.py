@@ -1,6 +1,8 @@
 """The main job's return rule for periods that users choose. Codes are taken as given."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmill.functions.numbers import growth
@@ -13,6 +15,9 @@ from yieldmill.sources.tables import read_tables
 
 LOOKUP_INPUTS = ("net_value", "adjusting_factor", "fund_archives", "issue_listing")
 
+# Adds to each row the `unit_nv` and the `factor` of its code as of a moment.
+LookUp = Callable[[DataFrame, Column], DataFrame]
+
 
 def valued_codes(net_value: DataFrame, fund_archives: DataFrame, issue_listing: DataFrame) -> DataFrame:
     """A stored table of the codes that have a value, each with its `code_terms` if there are any."""
@@ -20,9 +25,7 @@ def valued_codes(net_value: DataFrame, fund_archives: DataFrame, issue_listing:
     return materialize(valued.join(code_terms(fund_archives, issue_listing), list(CODE), "left"))
 
 
-def answer_requests(
-    requests: DataFrame, net_value: DataFrame, adjusting_factor: DataFrame, codes: DataFrame
-) -> DataFrame:
+def answer_requests(requests: DataFrame, codes: DataFrame, look_up: LookUp) -> DataFrame:
     """One answer per request id, given the `valued_codes`. It has figures if its `status` is 'ok'.
 
     'bad_request': no code, a missing date, or a start after the end. 'no_value': the code has no value at
@@ -40,13 +43,7 @@ def answer_requests(
     lookups = lookup_join(distinct, codes, CODE, "left", skewed_like=requests).select(
         "request_id", *CODE, status.alias("status"), "par_value", F.posexplode(moments).alias("side", "moment")
     )
-    found = asof_join(
-        lookups,
-        CODE,
-        F.col("moment"),
-        [value_series(net_value), factor_series(adjusting_factor)],
-        code_lanes(requests, net_value, adjusting_factor),
-    )
+    found = look_up(lookups, F.col("moment"))
     adjusted = F.when(F.col("status") == "ok", adjusted_or_par(F.col("unit_nv"), F.col("factor")))
     answers = found.groupBy("request_id", "status").agg(
         F.min_by(adjusted, "side").alias("adj_start"), F.max_by(adjusted, "side").alias("adj_end")
@@ -57,4 +54,9 @@ def answer_requests(
 def request_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every return request."""
     requests, net_value, factors, archives, listing = read_tables(spark, data_dir, "return_request", *LOOKUP_INPUTS)
-    return answer_requests(requests, net_value, factors, valued_codes(net_value, archives, listing))
+    series = [value_series(net_value), factor_series(factors)]
+
+    def look_up(lookups: DataFrame, at: Column) -> DataFrame:
+        return asof_join(lookups, CODE, at, series, code_lanes(requests, net_value, factors))
+
+    return answer_requests(requests, valued_codes(net_value, archives, listing), look_up)

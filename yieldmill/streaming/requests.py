@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yieldmill.history.series import CODE
-from yieldmill.plans.joins import lookup_join
+from yieldmill.history.series import CODE, factor_series, value_series
+from yieldmill.operators.asof import AsOfIndex
 from yieldmill.plans.lineage import materialize
 from yieldmill.returns.requests import answer_requests, valued_codes
 from yieldmill.sinks.table import StoredTable
@@ -13,7 +13,10 @@ from yieldmill.streaming.feeds import start_batches
 
 
 class RequestAnswers:
-    """The stored answers are also the record of which requests have been seen, however long ago."""
+    """The stored answers are also the record of which requests have been seen, however long ago.
+
+    The static tables are indexed once, when the job is created, so no batch sorts or shuffles the history.
+    """
 
     def __init__(
         self,
@@ -25,7 +28,7 @@ class RequestAnswers:
     ):
         self.folder = folder
         self.answers = StoredTable(net_value.sparkSession, f"{folder}/answers")
-        self.series = (net_value, adjusting_factor)
+        self.history = AsOfIndex(CODE, [value_series(net_value), factor_series(adjusting_factor)])
         self.codes = valued_codes(net_value, fund_archives, issue_listing)
 
     def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -33,15 +36,12 @@ class RequestAnswers:
         return start_batches(requests, self.process, self.folder, interval)
 
     def process(self, requests: DataFrame, _batch_id: int) -> None:
-        """Append answers to the requests of a batch that have none yet, from their codes' histories only."""
+        """Append answers to the requests of a batch that have none yet."""
         if self.answers.exists():
             first, last = requests.agg(F.min("request_id"), F.max("request_id")).first()
             answered = self.answers.read().where(F.col("request_id").between(first, last))
             requests = requests.distinct().join(answered, "request_id", "anti")
-        fresh = materialize(requests)
-        asked_for = fresh.select(*CODE).distinct()
-        series = (lookup_join(rows, asked_for, CODE, "semi") for rows in self.series)
-        self.answers.merge(answer_requests(fresh, *series, self.codes))
+        self.answers.merge(answer_requests(materialize(requests), self.codes, self.history.join))
 
     def read(self) -> DataFrame:
         """All answers so far."""

@@ -252,9 +252,9 @@ def _slice_max_sum(spark: SparkSession, args: Arguments) -> None:
 @command("stream-returns", *STREAM, "--input", *PUBLICATION)
 def _stream_returns(spark: SparkSession, args: Arguments) -> StreamingQuery:
     """Keep fund returns and their hash current as unit values arrive."""
-    published = _published(spark, args, f"{args.output}/returns")
-    job = LiveReturns(args.output, FundTables.from_folder(spark, args.input), published)
-    return job.start(_feed(spark, args, "net_value"), args.interval)
+    published, values = _published(spark, args, f"{args.output}/returns"), _feed(spark, args, "net_value")
+    job = LiveReturns(args.output, FundTables.from_folder(spark, args.input, net_value=values), published)
+    return job.start(values, args.interval)
 
 
 @command("stream-latest", *STREAM, "--store")

@@ -8,8 +8,12 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every column expression triples the time it takes to build a plan.
+    # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Room for the generated code of all stages of a job, so that a stream does not compile it anew in each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stream runs in a copy of the session. With one class loader for both, they share that code too.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

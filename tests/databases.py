@@ -1,14 +1,15 @@
 """Embedded SQL databases for tests. None of them is a server."""
 
 import sqlite3
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from yieldmill.sources import settings
 from yieldmill.sources.dbapi import DbApiDatabase
+from yieldmill.sources.jdbc import JdbcDatabase
 from yieldmill.sources.schemas import SCHEMAS
 
 
@@ -26,6 +27,14 @@ def open_duckdb(spark: SparkSession, file: Path) -> DbApiDatabase:
     return DbApiDatabase(spark, lambda: duckdb.connect(str(file), read_only=True))
 
 
+def copy_to_derby(spark: SparkSession, name: str, tables: Mapping[str, DataFrame]) -> JdbcDatabase:
+    """Create an in-memory database inside Spark's JVM. Derby takes unquoted names for upper case."""
+    url = f"jdbc:derby:memory:{name}"
+    for table, rows in tables.items():
+        rows.toDF(*map(str.upper, rows.columns)).coalesce(1).write.jdbc(f"{url};create=true", table)
+    return JdbcDatabase(spark, url)
+
+
 def duckdb_settings(file: Path) -> dict[str, str]:
     """The session settings for a database file. User and password are made up; a file has no accounts."""
     return {

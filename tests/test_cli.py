@@ -113,3 +113,11 @@ def test_a_stream_stops_when_it_has_caught_up(spark, odd_dir, tmp_path, output):
     shutil.copytree(f"{odd_dir}/net_value_change.parquet", tmp_path / "feeds" / "net_value_change")
     main(["stream-changes", "--feeds", str(tmp_path / "feeds"), "--output", output])
     assert_matches_sql(StoredTable(spark, f"{output}/states").read(), odd_dir, LAST_CHANGES)
+
+
+def test_streamed_returns_need_no_stored_values(spark, odd_dir, tmp_path, output):
+    static, feeds, store = (str(tmp_path / name) for name in ("static", "feeds", "hashes"))
+    shutil.copytree(odd_dir, static, ignore=shutil.ignore_patterns("net_value.parquet"))
+    shutil.copytree(f"{odd_dir}/net_value.parquet", f"{feeds}/net_value")
+    main(["stream-returns", "--input", static, "--feeds", feeds, "--store", store, "--output", output])
+    assert_matches_sql(StoredTable(spark, f"{output}/returns").read(), odd_dir, PERIOD_RETURN)

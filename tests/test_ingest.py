@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.databases import copy_to_duckdb, duckdb_settings, open_duckdb
+from tests.databases import copy_to_derby, copy_to_duckdb, duckdb_settings, open_duckdb
 from tests.samples import FIRST_DAY, value_rows, write_tables
 from yieldmill.ingest import plain_sql, repair, scans
 from yieldmill.ingest.changes import merge_changes, net_value_merge, values_table
@@ -18,7 +18,7 @@ from yieldmill.sinks.folder_store import FolderStore
 from yieldmill.sinks.table import StoredTable
 from yieldmill.sources import ranges
 from yieldmill.sources.schemas import SchemaError
-from yieldmill.sources.tables import read_table
+from yieldmill.sources.tables import RETURN_INPUTS, read_table
 
 SCANS = {
     scans.requests_by_start_year: plain_sql.REQUESTS_BY_START_YEAR,
@@ -78,6 +78,19 @@ def test_returns_go_from_the_database_to_the_hash(spark, database, odd_dir, tmp_
     ]
 
 
+def test_returns_and_extracts_also_come_through_jdbc(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranges, "MIN_SLICE_ROWS", 3000)
+    columns = {**RETURN_INPUTS, "net_value": None}
+    derby = copy_to_derby(spark, "funds", {name: read_table(spark, small_dir, name, columns[name]) for name in columns})
+    target = ReturnHash(FolderStore(spark, str(tmp_path / "hashes")))
+    publish_from_database(derby, target)
+    assert_matches_sql(target.read().select("field", "ret"), small_dir, PUBLISHED_RETURNS)
+
+    extract_new_values(derby, str(tmp_path / "copy"))
+    again = extract_new_values(derby, str(tmp_path / "copy"))
+    assert_matches_sql(again, small_dir, "SELECT *, 1 AS run_no FROM net_value")
+
+
 def test_a_snapshot_stops_on_a_short_copy_and_then_resumes(spark, database, odd_dir, tmp_path, monkeypatch):
     fetch = database.fetch
     with monkeypatch.context() as patch:

@@ -31,15 +31,18 @@ class AdjustedHistory:
         """Adjust a batch's values, and restate the stored ones dated on or after one of its factors."""
         values, factors = (arrivals.select(*columns).dropna() for columns in (VALUE_COLUMNS, FACTOR_COLUMNS))
         self.factors.merge(factors)
-        if self.history.exists():
-            earliest = materialize(factors.groupBy(*CODE).agg(F.min("ex_divi_date").alias("earliest")))
-
-            def covered(rows: DataFrame) -> DataFrame:
-                return lookup_join(rows, earliest, CODE).where("end_date >= earliest").select(*rows.columns)
-
-            values = values.unionByName(self.history.read(covered).select(*VALUE_COLUMNS))
+        if self.history.exists() and not factors.isEmpty():
+            values = values.unionByName(self._covered_by(factors))
         self.history.merge(adjust(values, self.factors.read()).drop("factor_date"))
 
     def read(self) -> DataFrame:
         """Every value with the factor in force at its date, and their product."""
         return self.history.read()
+
+    def _covered_by(self, factors: DataFrame) -> DataFrame:
+        earliest = materialize(factors.groupBy(*CODE).agg(F.min("ex_divi_date").alias("earliest")))
+
+        def covered(rows: DataFrame) -> DataFrame:
+            return lookup_join(rows, earliest, CODE).where("end_date >= earliest").select(*rows.columns)
+
+        return self.history.read(covered).select(*VALUE_COLUMNS)

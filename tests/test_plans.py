@@ -56,7 +56,7 @@ def test_a_window_spreads_a_hot_key_and_stays_exact(skewed):
 @pytest.mark.parametrize("moment", ["id", "4001L", "CAST(NULL AS bigint)"])
 def test_lookups_of_a_hot_key_are_spread_even_if_they_share_a_moment(skewed, moment):
     sparse = Series(skewed.where("id % 1000 = 0").selectExpr("k", "id AS d", "-id AS v"), "d", "v")
-    found = asof_join(skewed.withColumn("at", F.expr(moment)), ["k"], F.col("at"), [sparse])
+    found = asof_join(skewed.coalesce(1).withColumn("at", F.expr(moment)), ["k"], F.col("at"), [sparse])
     assert found.where("d IS DISTINCT FROM if(k = 0, at - at % 1000, NULL)").isEmpty()
     assert largest_task_share(found) < 0.25
 

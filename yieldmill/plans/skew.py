@@ -24,9 +24,6 @@ PIECES_PER_TASK = 8
 SAMPLE_ROWS_PER_PIECE = 200
 SAMPLE_SEED = 17
 
-# Its multiples, taken modulo 1, cover the unit interval evenly however few of them there are.
-GOLDEN_RATIO = (1 + 5**0.5) / 2
-
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
@@ -107,13 +104,13 @@ class Cuts:
         """Add the number of cuts below each row's value, which is 0 for null.
 
         With `scatter`, the rows of a frequent value draw lots for the pieces that it spans, and nulls draw lots
-        for pieces below 0. A lot follows from the input partition, so a task that is rerun draws the same.
+        for pieces below 0. The rows must then be a stored table, so that a task that is rerun draws the same lots.
         """
         odds = [repr((place + 1) / (n + 1)) for n in self._repeats() for place in range(n)]
         helpers = {
             "_cuts": F.sort_array(_array_literal(self.values, self.data_type)),
             "_odds": _array_literal(odds, "double"),
-            "_lot": F.spark_partition_id() * GOLDEN_RATIO % 1 if scatter else F.lit(0.0),
+            "_lot": F.rand(SAMPLE_SEED) if scatter else F.lit(0.0),
         }
         value = f"`{self.column}`"
         first = F.expr(f"if({value} IS NULL, -int(_lot * {self.pieces}), 0)")

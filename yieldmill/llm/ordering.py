@@ -1,0 +1,33 @@
+"""Running totals over a whole table, without a window that sends every row to one task."""
+
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from yieldmill.llm.corpus import unused_name
+from yieldmill.plans.lanes import so_far
+from yieldmill.plans.lineage import materialize
+
+
+def with_totals_before(
+    rows: DataFrame, order: Sequence[Column | str], weights: Mapping[str, Column]
+) -> tuple[DataFrame, dict[str, int]]:
+    """Add, for each named weight, its sum over all earlier rows; and give the sums over the whole table.
+
+    Weights are whole numbers and never null. The table is cut into ranges of the order, which may have any columns
+    and types, and only one row of sums per range reaches the driver.
+    """
+    part = unused_name(rows, "range")
+    ranges = materialize(rows.repartitionByRange(*order).withColumn(part, F.spark_partition_id()))
+    per_range = ranges.groupBy(part).agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
+    sums = {row[part]: row for row in per_range.collect()}
+    within = so_far(Window.partitionBy(part).orderBy(*order))
+    columns, totals = {}, {}
+    for name, weight in weights.items():
+        own = (sums[index][name] if index in sums else 0 for index in range(max(sums, default=0) + 1))
+        *starts, totals[name] = accumulate(own, initial=0)
+        columns[name] = F.lit(np.array(starts, np.int64))[F.col(part)] + F.sum(weight).over(within) - weight
+    return ranges.withColumns(columns).drop(part), totals

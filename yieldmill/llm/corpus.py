@@ -23,6 +23,11 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def valid_text(text: Column | str = "text") -> Column:
+    """The text, empty where it is null, with U+FFFD for bytes that are no valid UTF-8."""
+    return whole_text(F.make_valid_utf8(text))
+
+
 def document_key() -> Column:
     """What tells documents apart and orders them: by id, null ids last, and equal ids by a hash of the text."""
     doc_id = F.col("doc_id").cast("bigint")

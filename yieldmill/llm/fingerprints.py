@@ -68,8 +68,11 @@ def containment(part: Column, whole: Column, k: int = SKETCH_SIZE) -> Column:
 
     Only hashes up to the largest of a full sketch of `whole` can be looked up. If `part` has none, this is null.
     """
-    comparable = let(F.get(whole, k - 1), lambda limit: F.filter(part, lambda value: limit.isNull() | (value <= limit)))
-    return _share_within(comparable, whole)
+
+    def comparable(given: Column) -> Column:
+        return F.filter(given["part"], lambda value: given["limit"].isNull() | (value <= given["limit"]))
+
+    return _share_within(let(F.struct(part.alias("part"), F.get(whole, k - 1).alias("limit")), comparable), whole)
 
 
 def distinct_shingles(hashes: Column, k: int = SKETCH_SIZE) -> Column:
@@ -90,4 +93,4 @@ def from_hex(fingerprint: Column) -> Column:
 
 
 def _share_within(sample: Column, others: Column) -> Column:
-    return let(sample, lambda values: F.try_divide(F.size(F.array_intersect(values, others)), F.size(values)))
+    return F.try_divide(F.size(F.array_intersect(sample, others)), F.size(sample))

@@ -1,19 +1,23 @@
 """What keeps the jobs sound at scale: hot keys are spread, broadcasts are checked, and scans are narrow."""
 
 import re
+from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from yieldmill.history.closes import daily_returns
 from yieldmill.operators.asof import Series, asof_join
-from yieldmill.plans.joins import lookup_join
+from yieldmill.plans.bloom import might_be_in
+from yieldmill.plans.joins import fits_broadcast, lookup_join
 from yieldmill.plans.lanes import plan_lanes, so_far, total
 from yieldmill.plans.lineage import materialize, scratch_folder, scratch_scope, shared_folder, union_all
 from yieldmill.plans.skew import HotKeys
-from yieldmill.returns.period import fund_returns
+from yieldmill.returns.period import LookBack, code_returns, fund_returns
+from yieldmill.returns.refresh import period_return_refresh
 from yieldmill.sources.tables import FundTables
 
 N_ROWS = 6000
@@ -36,6 +40,22 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
+def exchange_metrics(rows, metric):
+    """A metric of every shuffle in the final plan of rows that have been collected."""
+
+    def walk(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply(metric).value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from walk(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from walk(node.plan())
+        for place in range(node.children().size()):
+            yield from walk(node.children().apply(place))
+
+    return list(walk(rows._jdf.queryExecution().executedPlan()))
+
+
 def test_only_the_dominant_key_is_hot(skewed):
     assert rows_of(skewed.where(HotKeys.find(skewed, ["k"]).holds()).select("k").distinct()) == [(0,)]
     assert not HotKeys.find(skewed, ["id"])
@@ -74,6 +94,43 @@ def test_a_salted_join_spreads_a_hot_key_and_stays_exact(spark, skewed, how):
     assert largest_task_share(joined) < 0.35
 
 
+def test_a_hot_key_that_arrives_in_one_partition_is_spread(spark, skewed):
+    assert largest_task_share(lookup_join(skewed.coalesce(1), spark.range(200).toDF("k"), ["k"])) < 0.3
+
+
+def test_a_bloom_filter_keeps_every_match_and_few_others(spark):
+    keys = spark.range(5000).selectExpr("nullif(id * 20, 0) AS k")
+    passed = spark.range(100_000).selectExpr("nullif(id, 0) AS k").where(might_be_in(keys, 5000, "k"))
+    assert set(rows_of(keys)) <= set(rows_of(passed)) and passed.count() < 6000
+    assert spark.range(100).where(might_be_in(keys.limit(0), 0, "id")).isEmpty()
+
+
+@pytest.mark.parametrize("n_periods", [6, 36])
+def test_the_size_of_a_broadcast_is_judged_within_a_factor_of_two(spark, medium_dir, configure, n_periods):
+    tables = FundTables.from_folder(spark, medium_dir)
+    per_code = code_returns(tables, {months: LookBack(months).start() for months in range(n_periods)})
+    figures = materialize(per_code.select("inner_code", "period", "period_start", "period_end", "clamped", "ret"))
+    shuffled = figures.repartition(2)
+    shuffled.collect()
+    [true_bytes] = exchange_metrics(shuffled, "dataSize")
+    for limit, fits in ((true_bytes // 2, False), (true_bytes * 2, True)):
+        configure({"spark.sql.autoBroadcastJoinThreshold": str(limit)})
+        assert fits_broadcast(figures, tables.issue_listing, n_periods) == fits
+
+
+def test_hot_keys_are_sought_only_in_stored_tables_and_once_in_each(spark, small_dir, as_if_large, monkeypatch):
+    sample, samples = HotKeys._sample, Counter()
+
+    def recording(rows, keys):
+        assert not re.search("Join|Aggregate", rows._jdf.queryExecution().optimizedPlan().toString())
+        samples[*rows.inputFiles(), *keys] += 1
+        return sample(rows, keys)
+
+    monkeypatch.setattr(HotKeys, "_sample", recording)
+    period_return_refresh(spark, small_dir)
+    assert set(samples.values()) == {1}
+
+
 def test_null_keys_match_only_on_request(spark):
     rows = spark.createDataFrame([(None,), (1,)], "k int")
     assert rows_of(lookup_join(rows, rows, ["k"])) == [(1,)]
@@ -86,7 +143,22 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, capsys):
     assert "BroadcastExchange" not in plan_of(lookup_join(facts, spark.range(10**9), ["id"], "left"), capsys)
 
 
-def test_the_main_job_reads_three_columns_of_the_values_and_never_sorts_them(spark, small_dir, capsys):
+def test_without_broadcasts_the_main_job_shuffles_only_the_months_in_which_periods_start(spark, small_dir, configure):
+    tables, n_days = FundTables.from_folder(spark, small_dir), 1200
+    days = F.explode(F.expr(f"sequence(DATE '2021-01-01', DATE '2021-01-01' + {n_days - 1})"))
+    daily = tables.issue_listing.select("inner_code", days.alias("day")).selectExpr(
+        "inner_code", "CAST(day AS timestamp_ntz) AS end_date", "CAST(unix_date(day) AS decimal(18, 6)) AS unit_nv"
+    )
+    tables = replace(tables, net_value=materialize(daily))
+    with_broadcasts = fund_returns(tables).toArrow()
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    returns = fund_returns(tables)
+    returns.collect()
+    assert 0.02 < sum(exchange_metrics(returns, "shuffleRecordsWritten")) / tables.net_value.count() < 0.05
+    assert_same_rows(returns, with_broadcasts)
+
+
+def test_the_main_job_reads_three_columns_of_the_values_twice(spark, small_dir, capsys):
     plan = plan_of(fund_returns(FundTables.from_folder(spark, small_dir)), capsys)
     scans = re.findall(r"net_value\.parquet\]\nPushedFilters: (.*)\nReadSchema: (.*)", plan)
     assert [schema for _, schema in scans] == [

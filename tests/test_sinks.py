@@ -146,8 +146,8 @@ def test_a_repeated_refresh_ends_like_a_full_run(spark, odd_dir, tmp_path):
     assert published.hash.drift(full_run).isEmpty()
 
 
-def test_a_table_merges_and_folds_its_changes(spark, pairs, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_CHANGES", 2)
+def test_a_table_merges_and_folds_its_changes(spark, pairs, tmp_path, monkeypatch, at_either_size):
+    monkeypatch.setattr(table_module, "MAX_SEGMENTS", 3)
     table = StoredTable(spark, str(tmp_path / "odd [name]"), ["k"])
     table.merge(pairs((1, 1), (2, 2), (None, 3)))
     table.merge(pairs((None, 4), (5, 5)), delete=pairs((1, 0), (5, 0)))
@@ -159,6 +159,19 @@ def test_a_table_merges_and_folds_its_changes(spark, pairs, tmp_path, monkeypatc
     assert len(table.read().inputFiles()) <= 3
 
 
+def test_a_deletion_survives_a_fold_that_leaves_the_oldest_segment_alone(spark, pairs, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_SEGMENTS", 2)
+    table = StoredTable(spark, str(tmp_path), ["k"], partition_by="k % 2")
+    for key in (0, 2, 4, 1):
+        table.merge(pairs((key, key)))
+    settled = set(table.read().inputFiles())
+    table.merge(pairs(), delete=pairs((2, 0)))
+    table.merge(pairs((6, 6)))
+    assert rows_of(table.read()) == [(0, 0), (1, 1), (4, 4), (6, 6)]
+    assert rows_of(table.read(partitions={1})) == [(1, 1)] and rows_of(table.read(partitions=())) == []
+    assert settled < set(table.read().inputFiles()) and len(table.read().inputFiles()) == 3
+
+
 def test_precedence_beats_the_order_of_writes(spark, pairs, tmp_path):
     table = StoredTable(spark, str(tmp_path), ["k"], precedence=["v"])
     table.merge(pairs((1, 5), (2, 5)))

@@ -36,7 +36,8 @@ def last_changes(changes: DataFrame) -> DataFrame:
 def apply_changes(net_value: DataFrame, changes: DataFrame) -> DataFrame:
     """Code, date and value after the changes. Rows that no change touches stay as they are."""
     last = last_changes(changes)
-    untouched = lookup_join(usable_values(net_value), last.select(*VALUE_KEY), VALUE_KEY, "anti")
+    changed_keys = last.select(*VALUE_KEY)
+    untouched = lookup_join(usable_values(net_value), changed_keys, VALUE_KEY, "anti", skewed_like=net_value)
     columns = [*VALUE_KEY, "unit_nv"]
     return untouched.select(*columns).unionByName(last.where(~F.col("deleted")).select(*columns))
 

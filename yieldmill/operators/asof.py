@@ -9,7 +9,7 @@ forms cover the shapes of the problem, and none pairs every lookup with every ob
 - `AsOfIndex`: batch after batch of lookups in the same series, which are sorted only once.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -17,17 +17,20 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from yieldmill.plans.joins import lookup_join, probe_join
+from yieldmill.plans.bloom import might_be_in
+from yieldmill.plans.joins import fits_broadcast, lookup_join, probe_join
 from yieldmill.plans.lanes import Lane, first_value, last_value, plan_lanes, so_far
-from yieldmill.plans.lineage import materialize, union_all
+from yieldmill.plans.lineage import materialize, materialize_counting, scratch_folder, union_all
+from yieldmill.sinks.table import StoredTable
 
 # About one in this many moments of an index is a landmark.
 LANDMARK_ONE_IN = 32
+INDEX_PARTITION_ROWS = 500_000
+MAX_INDEX_PARTITIONS = 4096
 
 _MOMENT = "_moment"
 _IS_LOOKUP = "_is_lookup"
 _IS_LAST = "_is_last"
-_ASKED = "_asked"
 _SINCE = "_since"
 _UNTIL = "_until"
 _LANDMARK = "_landmark"
@@ -46,25 +49,37 @@ class Series:
         return Series(self.rows.withColumnsRenamed({self.date: date, self.value: value}), date, value)
 
 
+@dataclass(frozen=True)
+class Landmarks:
+    """An array `column` with a series' last date in every stretch of time that has one, such as each month.
+
+    `stretch_of` gives the first moment of the stretch that a moment lies in.
+    """
+
+    column: str
+    stretch_of: Callable[[Column], Column]
+
+
 def asof_few(
     targets: DataFrame,
     keys: Sequence[str],
     moments: Mapping[str, str],
     series: Sequence[Series],
     *,
-    landmarks: str | None = None,
+    landmarks: Landmarks | None = None,
     sized_by: DataFrame | None = None,
+    skewed_like: Sequence[DataFrame] | None = None,
 ) -> DataFrame:
     """Look up every series at the moments in `targets`, a table of one row per key.
 
     `moments` maps the name of each new column to the column that holds its moment. A new column is a struct
     of the date and the value of each series, null where nothing is early enough. Keys for which nothing is
-    early enough at any moment are left out. `sized_by` bounds the number of targets, as in `lookup_join`.
+    early enough at any moment are left out. `sized_by` and `skewed_like` are those of `lookup_join`.
 
-    `landmarks` may name an array column of `targets` with some of the dates of the first series. No answer
-    lies before the last landmark that is early enough, so most of a long history never reaches the aggregate.
+    `targets` may hold `landmarks` of the first series. An answer is then either the last landmark that is early
+    enough or lies in the moment's own stretch, so the rest of a long history reaches no shuffle.
     """
-    kept = [name for name in targets.columns if name != landmarks]
+    kept = targets.drop(landmarks.column).columns if landmarks else targets.columns
     floors = {f"_floor_{name}": _last_landmark(landmarks, at) for name, at in moments.items()}
 
     def candidate(name: str, one: Series) -> Column:
@@ -83,8 +98,12 @@ def asof_few(
 
     candidates = {(name, one.value): candidate(name, one) for name in moments for one in series}
     bounded = targets.withColumns(floors).select(*kept, *floors)
+    needed = series
+    if landmarks and not fits_broadcast(bounded, sized_by):
+        bounded, n_targets = materialize_counting(bounded)
+        needed = [_near_moments(series[0], keys, bounded, n_targets, moments, landmarks.stretch_of), *series[1:]]
     return (
-        lookup_join(_observations(keys, series), bounded, keys, sized_by=sized_by)
+        lookup_join(_observations(keys, needed), bounded, keys, sized_by=sized_by, skewed_like=skewed_like)
         .where(reduce(or_, candidates.values()))
         .groupBy(*keys)
         .agg(*(F.first(name).alias(name) for name in kept if name not in keys), *map(found, moments))
@@ -152,11 +171,48 @@ class AsOfIndex:
     """A stored table of the state of all series from each of their moments until the next.
 
     Every state names the last landmark before it. So a lookup needs an as-of join with the landmarks only, and
-    then finds its state among the few that share its landmark, however long the history of its key is.
+    then finds its state among the few that share its landmark, however long the history of its key is. Both tables
+    are partitioned, and a batch of lookups reads only the partitions that it falls into.
+
+    An index in a `folder` is used again as long as a checksum shows that the series have not changed.
     """
 
-    def __init__(self, keys: Sequence[str], series: Sequence[Series]):
+    def __init__(self, keys: Sequence[str], series: Sequence[Series], folder: str | None = None):
         self.keys, self.names = list(keys), _names(series)
+        observations = _observations(keys, series)
+        spark, self.asked_schema = observations.sparkSession, observations.select(*keys, _MOMENT).schema
+        folder = folder or scratch_folder(spark, "index")
+        n_rows, checksum = observations.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(20)"))).first()
+        n_partitions, hashed = min(n_rows // INDEX_PARTITION_ROWS + 1, MAX_INDEX_PARTITIONS), ", ".join(keys)
+        self.states = StoredTable(
+            spark, f"{folder}/states", partition_by=f"pmod(hash({hashed}, {_LANDMARK}), {n_partitions})"
+        )
+        self.landmarks = StoredTable(spark, f"{folder}/landmarks", partition_by=f"pmod(hash({hashed}), {n_partitions})")
+        note = {"checksum": str(checksum), "columns": self.names, "n_partitions": n_partitions}
+        if self.states.note() != note:
+            self.states.replace(self._states(series), note=note)
+        if self.landmarks.note() != note:
+            landmarks = self.states.read().where(F.col(_SINCE) == F.col(_LANDMARK))
+            self.landmarks.replace(landmarks.select(*keys, _SINCE, _LANDMARK), note=note)
+
+    def join(self, lookups: DataFrame, at: Column) -> DataFrame:
+        """What `asof_join` gives for these series. `lookups` is read twice and should be cheap to compute."""
+        asked, moment, keys = lookups.withColumn(_MOMENT, at), F.col(_MOMENT), self.keys
+        moments, n_moments = materialize_counting(asked.to(self.asked_schema.toNullable()).dropna().distinct())
+        landmarks = self.landmarks.read(partitions=self.landmarks.partitions_of(moments))
+        landmarks = Series(landmarks.where(might_be_in(moments.select(*keys), n_moments, *keys)), _SINCE, _LANDMARK)
+        located = materialize(asof_join(moments, keys, moment, [landmarks]).drop(_SINCE))
+
+        states = self.states.read(partitions=self.states.partitions_of(located))
+        if not fits_broadcast(located):
+            states = states.where(might_be_in(located.select(*keys, _LANDMARK), n_moments, *keys, _LANDMARK))
+        in_force = (F.col(_SINCE) <= moment) & F.coalesce(moment < F.col(_UNTIL), F.lit(True))
+        found = probe_join(located, states, [*keys, _LANDMARK]).where(in_force).select(*moments.columns, *self.names)
+        joined = lookup_join(asked, found, moments.columns, "left", sized_by=located)
+        return joined.select(*lookups.columns, *self.names)
+
+    def _states(self, series: Sequence[Series]) -> DataFrame:
+        keys = self.keys
         moment, carried = F.col(_MOMENT), [*self.names, _LANDMARK]
         landmark = F.when(F.xxhash64(*keys, moment) % LANDMARK_ONE_IN == 0, moment)
         observed = _timeline(keys, series).withColumns({_LANDMARK: landmark, _UNTIL: moment})
@@ -171,24 +227,31 @@ class AsOfIndex:
             )
             for lane in plan_lanes(observed, keys)
         )
-        self.states = materialize(states.where(~moment.eqNullSafe(F.col(_UNTIL))).withColumnRenamed(_MOMENT, _SINCE))
-        landmarks = self.states.where(F.col(_SINCE) == F.col(_LANDMARK)).select(*keys, _SINCE, _LANDMARK)
-        self.landmarks = Series(materialize(landmarks), _SINCE, _LANDMARK)
+        return states.where(~moment.eqNullSafe(F.col(_UNTIL))).withColumnRenamed(_MOMENT, _SINCE)
 
-    def join(self, lookups: DataFrame, at: Column) -> DataFrame:
-        """What `asof_join` gives for these series. `lookups` is read twice and should be cheap to compute."""
-        asked, moment = lookups.withColumn(_ASKED, at), F.col(_ASKED)
-        moments = asked.select(*self.keys, _ASKED).dropna().distinct()
-        located = materialize(asof_join(moments, self.keys, moment, [self.landmarks]).drop(_SINCE))
-        in_force = (F.col(_SINCE) <= moment) & F.coalesce(moment < F.col(_UNTIL), F.lit(True))
-        states = probe_join(located, self.states, [*self.keys, _LANDMARK]).where(in_force)
-        found = states.select(*moments.columns, *self.names)
-        joined = lookup_join(asked, found, moments.columns, "left", sized_by=located)
-        return joined.select(*lookups.columns, *self.names)
+
+def _last_landmark(landmarks: Landmarks | None, at: str) -> Column:
+    return F.array_max(F.filter(landmarks.column, lambda date: date <= F.col(at))) if landmarks else F.lit(None)
 
 
-def _last_landmark(landmarks: str | None, at: str) -> Column:
-    return F.lit(None) if landmarks is None else F.array_max(F.filter(landmarks, lambda date: date <= F.col(at)))
+def _near_moments(
+    series: Series,
+    keys: Sequence[str],
+    targets: DataFrame,
+    n_targets: int,
+    moments: Mapping[str, str],
+    stretch_of: Callable[[Column], Column],
+) -> Series:
+    """The series without nearly all of the rows that are neither a target's floor nor in a stretch that it searches."""
+    places = []
+    for name, at in moments.items():
+        floor = F.col(f"_floor_{name}")
+        searched = F.when(~floor.eqNullSafe(F.col(at)), stretch_of(F.col(at)))
+        places += [F.xxhash64(*keys, floor), F.xxhash64(*keys, searched, F.lit(True))]
+    wanted, n_wanted, date = targets.select(F.explode(F.array(*places))), n_targets * len(places), F.col(series.date)
+    is_floor = might_be_in(wanted, n_wanted, F.xxhash64(*keys, date))
+    is_searched = might_be_in(wanted, n_wanted, F.xxhash64(*keys, stretch_of(date), F.lit(True)))
+    return Series(series.rows.where(is_floor | is_searched), series.date, series.value)
 
 
 def _names(series: Sequence[Series]) -> list[str]:

@@ -1,25 +1,51 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, DecimalType, MapType, StringType, StructType
 
 from yieldmill.plans.skew import HotKeys, piece_count
 
+# What a text, such as a label or a fund type, is taken to need in a broadcast.
+TEXT_BYTES = 32
+
 _SALT = "_salt"
+_ROW_COUNTS: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
+
+def planned_bytes(rows: DataFrame) -> int:
+    """Catalyst's estimate of the size. It knows that of files, but wildly overestimates joins and aggregates."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def bytes_in_memory(data_type: DataType) -> float:
+    """What a value needs in one of Spark's uncompressed rows. A list or map has no bound."""
+    if isinstance(data_type, StructType):
+        return 16 + sum(bytes_in_memory(field.dataType) for field in data_type)
+    if isinstance(data_type, (ArrayType, MapType)):
+        return math.inf
+    is_wide = isinstance(data_type, DecimalType) and data_type.precision > 18
+    return 8 + TEXT_BYTES * (is_wide or isinstance(data_type, (StringType, BinaryType)))
 
 
-def fits_broadcast(rows: DataFrame, sized_by: DataFrame | None = None) -> bool:
+def fits_broadcast(rows: DataFrame, sized_by: DataFrame | None = None, times: int = 1) -> bool:
     """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`.
 
-    Catalyst knows the size of files but wildly overestimates joins and aggregates. `sized_by` names a
-    table known to have at least as many rows; its size, scaled to the width of `rows`, is then the bound.
+    `sized_by` names a table that bounds their number: there are at most `times` as many. The size is then its row
+    count times the uncompressed width of `rows`. Without it, Catalyst's estimate counts.
     """
-    source = (rows if sized_by is None else sized_by)._jdf
-    source_bytes = int(source.queryExecution().optimizedPlan().stats().sizeInBytes())
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return source_bytes * rows._jdf.schema().defaultSize() <= threshold * source.schema().defaultSize()
+    if planned_bytes(rows if sized_by is None else sized_by) > threshold:
+        return False
+    if sized_by is None:
+        return True
+    if sized_by not in _ROW_COUNTS:
+        _ROW_COUNTS[sized_by] = sized_by.count()
+    return max(_ROW_COUNTS[sized_by] * times, 1) * bytes_in_memory(rows.schema) <= threshold
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,7 +62,9 @@ def lookup_join(
     how: str = "inner",
     *,
     sized_by: DataFrame | None = None,
-    skewed_like: DataFrame | None = None,
+    times: int = 1,
+    skewed_like: DataFrame | Sequence[DataFrame] | None = None,
+    skewed_by: Sequence[str] | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join of possibly skewed `facts` with few `lookup` rows per key.
@@ -45,20 +73,26 @@ def lookup_join(
     of hot keys salted and only those keys' lookup rows repeated. Spark's own skew handling cannot be relied
     on here: it skips joins that share their partitioning with a neighbouring aggregate.
 
-    `skewed_like` is a table with the same key distribution as the facts that is cheaper to sample.
+    Sampling facts that are not stored would compute them twice. `skewed_like` names the stored table or tables that
+    have the same hot keys, and `skewed_by` the key columns there if they have other names.
     """
 
     def join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
         return null_safe_join(left, right, on, how) if null_safe else left.join(right, list(on), how)
 
-    if fits_broadcast(lookup, sized_by):
+    if fits_broadcast(lookup, sized_by, times):
         return join(facts, F.broadcast(lookup), keys)
-    hot = HotKeys.find(facts if skewed_like is None else skewed_like, keys)
+    sampled = [skewed_like] if isinstance(skewed_like, DataFrame) else skewed_like or [facts]
+    found = [HotKeys.find(table, skewed_by or keys) for table in sampled]
+    hot = HotKeys(tuple(keys), sum((own.hashes for own in found), ()), sum(own.n_rows for own in found))
     if not hot:
         return join(facts, lookup, keys)
-    # The input partition is a salt that tells copies of a row apart and is the same when a task is rerun.
+    # Both parts of the salt are the same when a task is rerun. The numbers and dates of a row spread a key that
+    # is stored in one place, and the input partition tells copies of a row apart.
+    bulky = StringType, BinaryType, ArrayType, MapType
+    narrow = (facts[place] for place, field in enumerate(facts.schema) if not isinstance(field.dataType, bulky))
     n_salts = F.when(hot.holds(), piece_count(facts.sparkSession, hot.n_rows)).otherwise(1)
-    salted = facts.withColumn(_SALT, F.pmod(F.spark_partition_id(), n_salts))
+    salted = facts.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *narrow), n_salts))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return join(salted, repeated, [*keys, _SALT]).drop(_SALT)
 

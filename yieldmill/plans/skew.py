@@ -8,6 +8,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ PIECES_PER_TASK = 8
 SAMPLE_ROWS_PER_PIECE = 200
 SAMPLE_SEED = 17
 
+# What has been found in each DataFrame that is still in use, by keys and settings.
+_FOUND: WeakKeyDictionary[DataFrame, dict[tuple, "HotKeys"]] = WeakKeyDictionary()
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
@@ -56,7 +60,18 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """The keys that would each overfill an average shuffle partition, unless they are small anyway."""
+        """The keys that would each overfill an average shuffle partition, unless they are small anyway.
+
+        A DataFrame is sampled only once for the same keys, however many joins and windows ask.
+        """
+        found, spark = _FOUND.setdefault(rows, {}), rows.sparkSession
+        question = *keys, hot_key_rows(spark), shuffle_partitions(spark)
+        if question not in found:
+            found[question] = cls._sample(rows, keys)
+        return found[question]
+
+    @classmethod
+    def _sample(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         spark = rows.sparkSession
         min_rows = hot_key_rows(spark)
         fraction = min(1.0, SAMPLE_ROWS_PER_PIECE / min_rows)

@@ -47,7 +47,5 @@ def to_date_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _per_period(tables: FundTables, starts: Mapping[str | int, Column], label: str, *figures: str) -> DataFrame:
-    # Packing the periods keeps the joined side at one row per code, which is what its size check assumes.
-    periods = F.collect_list(F.struct(F.col("period").alias(label), *figures))
-    per_code = code_returns(tables, starts).groupBy(*CODE).agg(periods.alias("periods"))
-    return for_funds(tables, per_code).select("fund_code", "code", F.inline("periods"))
+    per_code = code_returns(tables, starts).select(*CODE, F.col("period").alias(label), *figures)
+    return for_funds(tables, per_code, n_periods=len(starts))

@@ -4,7 +4,8 @@ A period ends at the code's latest value and starts no earlier than its establis
 value as of that moment (par if there is none yet) is multiplied by the factor as of that moment (1 if none).
 
 Periods depend on the code alone, so returns are computed per code and handed to the funds last. The value
-history is only ever aggregated: once for the period ends, and once for all lookups together.
+history is read twice and never shuffled whole. The first pass aggregates it to each month's last date. The second
+takes only the values at the few of those dates that a lookup needs, and those of the months in which periods start.
 """
 
 from collections.abc import Mapping
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 from yieldmill.functions.dates import first_day, no_earlier_than, shift_days, shift_months
 from yieldmill.functions.numbers import growth
 from yieldmill.history.series import CODE, factor_series, usable_values, value_series
-from yieldmill.operators.asof import asof_few
-from yieldmill.plans.joins import lookup_join
-from yieldmill.plans.lineage import scratch_folder
+from yieldmill.operators.asof import Landmarks, asof_few
+from yieldmill.plans.joins import fits_broadcast, lookup_join
+from yieldmill.plans.lineage import materialize, scratch_folder
 from yieldmill.returns.universe import fund_codes
 from yieldmill.sinks.table import StoredTable
+from yieldmill.sources.schemas import MOMENT
 from yieldmill.sources.tables import FundTables, read_tables
 
 RETURN_KEY = ("fund_code", "code")
@@ -84,8 +86,9 @@ def code_returns(tables: FundTables, starts: Mapping[str | int, Column]) -> Data
         CODE,
         {"at_end": "period_end", **{f"at_start_{label}": f"start_{label}" for label in starts}},
         [value_series(tables.net_value), factor_series(tables.adjusting_factor)],
-        landmarks="month_ends",
+        landmarks=Landmarks("month_ends", lambda moment: first_day(moment, "month").cast(MOMENT)),
         sized_by=tables.issue_listing,
+        skewed_like=[tables.stored.net_value, tables.stored.adjusting_factor],
     )
 
     def period(label: str | int) -> Column:
@@ -105,11 +108,14 @@ def look_back_returns(tables: FundTables, look_back: LookBack = ONE_MONTH) -> Da
     return code_returns(tables, {look_back.months: look_back.start()})
 
 
-def for_funds(tables: FundTables, per_code: DataFrame, funds: DataFrame | None = None) -> DataFrame:
-    """Hand each code's rows to its `funds`, by default all eligible ones, as `fund_code` and `code`."""
+def for_funds(tables: FundTables, per_code: DataFrame, funds: DataFrame | None = None, n_periods: int = 1) -> DataFrame:
+    """Hand each code's rows, one per period, to its `funds` (by default all eligible) as `fund_code` and `code`."""
     funds = fund_codes(tables) if funds is None else funds
     figures = per_code.withColumnRenamed("inner_code", "code")
-    joined = lookup_join(funds, figures, ["code"], sized_by=tables.issue_listing)
+    if not fits_broadcast(figures, tables.issue_listing, n_periods):
+        # Substitution can make a code hot that is not so in any input, so the funds are stored and sampled themselves.
+        funds = materialize(funds)
+    joined = lookup_join(funds, figures, ["code"], sized_by=tables.issue_listing, times=n_periods)
     return joined.select(*RETURN_KEY, *figures.drop("code").columns)
 
 

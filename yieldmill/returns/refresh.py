@@ -1,6 +1,6 @@
 """Keeping stored and published returns current by redoing only the codes whose values changed."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ class PublishedReturns:
 
     def apply(self, tables: FundTables, changes: DataFrame) -> None:
         """`refresh` for a change log that the unit values of `tables` do not hold yet."""
-        changed = replace(tables, net_value=apply_changes(tables.net_value, changes))
+        changed = tables.derived(net_value=apply_changes(tables.net_value, changes))
         self.refresh(changed, valid_changes(changes))
 
     def refresh(self, tables: FundTables, changed: DataFrame, funds: DataFrame | None = None) -> None:
@@ -47,13 +47,15 @@ class PublishedReturns:
         often can pass the stored `fund_codes` as `funds`.
         """
         codes = changed.select(F.col("inner_code").alias("code")).distinct()
-        funds = fund_codes(tables) if funds is None else funds
+        funds = materialize(fund_codes(tables)) if funds is None else funds
         affected = materialize(lookup_join(funds, codes, ["code"], "semi"))
         needed = affected.select(F.col("code").alias("inner_code")).distinct()
-        narrowed = replace(
-            tables,
-            net_value=lookup_join(tables.net_value, needed, CODE, "semi"),
-            adjusting_factor=lookup_join(tables.adjusting_factor, needed, CODE, "semi"),
+        stored = tables.stored
+        narrowed = tables.derived(
+            net_value=lookup_join(tables.net_value, needed, CODE, "semi", skewed_like=stored.net_value),
+            adjusting_factor=lookup_join(
+                tables.adjusting_factor, needed, CODE, "semi", skewed_like=stored.adjusting_factor
+            ),
         )
         self.table.merge(fund_returns(narrowed, self.look_back, affected), delete=affected)
 

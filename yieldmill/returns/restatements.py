@@ -1,6 +1,5 @@
 """The main job as it would have run on an earlier day, beside what is known about that day now."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +17,9 @@ def restate_returns(tables: FundTables, run_time: datetime, look_back: LookBack
     Values and factors need their `update_time`. The known figures are null for a code that had no value yet.
     """
     is_written = F.col("update_time") <= moment(run_time)
-    final = replace(tables, net_value=tables.net_value.where(F.col("end_date") <= moment(run_time)))
-    known = replace(
-        final, net_value=final.net_value.where(is_written), adjusting_factor=final.adjusting_factor.where(is_written)
+    final = tables.derived(net_value=tables.net_value.where(F.col("end_date") <= moment(run_time)))
+    known = final.derived(
+        net_value=final.net_value.where(is_written), adjusting_factor=final.adjusting_factor.where(is_written)
     )
 
     def figures(state: FundTables, name: str) -> DataFrame:

@@ -41,8 +41,9 @@ def eligible_funds(
     """The pairs of a listed `fund_code` and a `related_code` whose type and classes qualify."""
     typed = fund_archives.where(has_eligible_type()).select(*CODE)
     codes = typed.join(classed_codes(fund_attach), list(CODE), "semi").toDF("related_code")
-    funds = lookup_join(fund_links(secu_map), listed_funds(fund_basic_info), ["fund_code"], "semi")
-    return lookup_join(funds, codes, ["related_code"], "semi").select("fund_code", "related_code")
+    listed = listed_funds(fund_basic_info)
+    funds = lookup_join(fund_links(secu_map), listed, ["fund_code"], "semi", skewed_like=secu_map, skewed_by=CODE)
+    return lookup_join(funds, codes, ["related_code"], "semi", skewed_like=secu_map).select("fund_code", "related_code")
 
 
 def substitutes(fund_archives: DataFrame, code_relationship: DataFrame) -> DataFrame:
@@ -52,17 +53,20 @@ def substitutes(fund_archives: DataFrame, code_relationship: DataFrame) -> DataF
     return smallest.where(F.col("substitute").isNotNull()).join(undated, list(CODE), "semi")
 
 
-def with_supplying_code(funds: DataFrame, fund_archives: DataFrame, code_relationship: DataFrame) -> DataFrame:
+def with_supplying_code(
+    funds: DataFrame, fund_archives: DataFrame, code_relationship: DataFrame, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Add the `code` that supplies the values: the substitute of `related_code`, or else that code itself."""
     links = substitutes(fund_archives, code_relationship).withColumnRenamed("inner_code", "related_code")
-    linked = lookup_join(funds, links, ["related_code"], "left")
+    linked = lookup_join(funds, links, ["related_code"], "left", skewed_like=skewed_like)
     return linked.select(*funds.columns, F.coalesce("substitute", "related_code").alias("code"))
 
 
 def fund_codes(tables: FundTables) -> DataFrame:
     """The distinct pairs of an eligible `fund_code` and a `code` that supplies its values."""
     funds = eligible_funds(tables.fund_basic_info, tables.secu_map, tables.fund_archives, tables.fund_attach)
-    return with_supplying_code(funds, tables.fund_archives, tables.code_relationship).drop("related_code").distinct()
+    supplied = with_supplying_code(funds, tables.fund_archives, tables.code_relationship, tables.secu_map)
+    return supplied.drop("related_code").distinct()
 
 
 def fund_universe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,5 +77,5 @@ def fund_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 def code_substitution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which code supplies each eligible fund's values, and whether it stands in for another."""
     basic_info, secu_map, archives, attach, links = read_tables(spark, data_dir, *UNIVERSE_INPUTS, "code_relationship")
-    funds = with_supplying_code(eligible_funds(basic_info, secu_map, archives, attach), archives, links)
+    funds = with_supplying_code(eligible_funds(basic_info, secu_map, archives, attach), archives, links, secu_map)
     return funds.withColumn("substituted", F.col("code") != F.col("related_code"))

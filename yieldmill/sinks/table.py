@@ -1,15 +1,15 @@
 """Parquet tables that change in single steps, for clusters without a transactional table format.
 
 Every write goes to a new folder under `data/` and counts only once a small file under `versions/` names it.
-A job that stops partway therefore leaves the previous table. A version lists a base and the changes made
-since, so a write costs as much as the change, not as the table. There must be one writer at a time. Folders
-that the newest version does not list are `superseded`; removing them is left to the operator.
+A job that stops partway therefore leaves the previous table. A version lists, for each partition, the segments
+written to it, so a write costs as much as the change, not as the table. There must be one writer at a time.
+Folders that the newest version does not list are `superseded`; removing them is left to the operator.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +18,26 @@ from pyspark.sql.types import StructType
 
 from yieldmill.operators.latest import latest_per_key
 from yieldmill.plans import files
-from yieldmill.plans.joins import null_safe_join
+from yieldmill.plans.bloom import might_be_in
+from yieldmill.plans.joins import fits_broadcast, null_safe_join, planned_bytes
 from yieldmill.plans.lineage import union_all
 
 logger = logging.getLogger(__name__)
 
-# After this many changes, the next one is folded with them into a new base.
-MAX_CHANGES = 32
+# A partition with more segments has its newest ones folded into one. That changes the layout only, never a row.
+MAX_SEGMENTS = 16
 
 _VERSION = "_version"
 _IS_LIVE = "_is_live"
+_PARTITION = "_partition"
+_BYTES_PER_STORED_KEY = 8
 
 Restriction = Callable[[DataFrame], DataFrame]
 
+# Per subfolder of a partition ('' without partitions) its segments, oldest first: the folder under `data/`, and how
+# many writes have been folded into it.
+Layout = dict[str, list[tuple[str, int]]]
+
 
 def _everything(rows: DataFrame) -> DataFrame:
     return rows
@@ -40,8 +47,8 @@ class StoredTable:
     """A table in `folder` with one row per value of `keys`; without keys, a table that only grows.
 
     Of two rows for a key, the one that is greater in the `precedence` columns stays, and otherwise the one
-    written later. Both are stored with the table, so a reader needs only the folder. `tidy` is applied to
-    the whole table whenever changes are folded into a new base.
+    written later. `partition_by` is a SQL expression, over the keys if there are any, that gives a whole number
+    from a small range. All three are stored with the table, so a reader needs only the folder.
     """
 
     def __init__(
@@ -50,13 +57,13 @@ class StoredTable:
         folder: str,
         keys: Sequence[str] = (),
         precedence: Sequence[str] = (),
-        tidy: Restriction = _everything,
+        partition_by: str | None = None,
     ):
         self.spark = spark
         self.folder = files.required_folder(folder)
         self.keys = list(keys)
         self.precedence = list(precedence)
-        self.tidy = tidy
+        self.partition_by = partition_by
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -67,19 +74,26 @@ class StoredTable:
         newest = self._newest()
         return newest["note"] if newest else {}
 
-    def read(self, restrict: Restriction = _everything) -> DataFrame:
-        """The current rows. `restrict` may select by key, and does so before changes are resolved."""
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that these rows would be written to."""
+        return {number for (number,) in rows.selectExpr(self.partition_by).distinct().collect()}
+
+    def read(self, restrict: Restriction = _everything, partitions: Container[int] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions. `restrict` may select by key before changes are resolved."""
         newest = self._newest()
         if newest is None:
             raise FileNotFoundError(f"no table has been written to {self.folder}")
-        return self._resolve(newest, restrict)
+        layout = newest["layout"]
+        if partitions is not None:
+            layout = {name: own for name, own in layout.items() if int(name.partition("=")[2]) in partitions}
+        return _live(self._resolve(newest, layout, restrict))
 
     def superseded(self) -> list[str]:
         """The data folders of earlier versions and stopped writes. Only a reader that began earlier needs them."""
         newest = self._newest()
         if newest is None:
             return []
-        in_use = {newest["base"], *newest["changes"]}
+        in_use = {name for segments in newest["layout"].values() for name, _ in segments}
         # A folder with a higher number may belong to a write that is under way.
         return [
             f"{self.folder}/data/{name}"
@@ -87,72 +101,93 @@ class StoredTable:
             if name not in in_use and int(name.partition("-")[0]) <= newest["number"]
         ]
 
-    def replace(self, rows: DataFrame, before_commit: Callable[[DataFrame], None] | None = None) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        before_commit: Callable[[DataFrame], None] | None = None,
+        note: Mapping[str, Any] | None = None,
+    ) -> None:
         """Make these rows the whole table. `before_commit` gets them as written, and can veto by raising."""
         newest = self._newest()
-        version = self._new_base(rows, newest["number"] + 1 if newest else 1)
+        number = newest["number"] + 1 if newest else 1
+        name, partitions = self._write(rows, number)
+        layout = {partition: [(name, 1)] for partition in partitions}
+        version = {"number": number, "schema": rows.schema.toNullable().jsonValue(), **self._rules(), "layout": layout}
         if before_commit:
-            before_commit(self._resolve(version, _everything))
-        self._commit(version, None)
+            before_commit(_live(self._resolve(version, layout)))
+        self._commit(version, note)
 
     def merge(self, rows: DataFrame, delete: DataFrame | None = None, note: Mapping[str, Any] | None = None) -> None:
         """In one step, remove the keys in `delete` and then insert or replace `rows`, one per key."""
         if delete is not None and (self.precedence or not self.keys):
             raise ValueError("only a table with keys and without precedence can delete")
-        newest = self._newest()
-        if newest is None:
-            self._commit(self._new_base(rows, 1), note)
+        version = self._newest()
+        if version is None:
+            self.replace(rows, note=note)
             return
-        if (newest["keys"], newest["precedence"]) != (self.keys, self.precedence):
-            raise ValueError(f"the table in {self.folder} has the keys {newest['keys']}, not {self.keys}")
-        change = rows.to(StructType.fromJson(newest["schema"])).withColumn(_IS_LIVE, F.lit(True))
+        if (stored := {rule: version[rule] for rule in self._rules()}) != self._rules():
+            raise ValueError(f"the table in {self.folder} has the keys and rules {stored}, not {self._rules()}")
+        change = rows.to(StructType.fromJson(version["schema"])).withColumn(_IS_LIVE, F.lit(True))
         if delete is not None:
             change = union_all([change, delete.select(*self.keys, F.lit(False).alias(_IS_LIVE))])
-        number = newest["number"] + 1
-        written = self._write(change.withColumn(_VERSION, F.lit(number)), number)
-        version = {**newest, "number": number, "changes": [*newest["changes"], written]}
-        if len(version["changes"]) > MAX_CHANGES:
-            version = self._new_base(self.tidy(self._resolve(version, _everything)), number)
+        version["number"] += 1
+        name, partitions = self._write(change.withColumn(_VERSION, F.lit(version["number"])), version["number"])
+        for partition in partitions:
+            version["layout"].setdefault(partition, []).append((name, 1))
+        self._fold(version)
         self._commit(version, note)
 
-    def _resolve(self, version: dict, restrict: Restriction) -> DataFrame:
-        schema = StructType.fromJson(version["schema"])
-        base = restrict(self._scan([version["base"]], schema))
-        if not version["changes"]:
-            return base
-        marked = StructType(list(schema)).add(_VERSION, "integer").add(_IS_LIVE, "boolean")
-        changes = restrict(self._scan(version["changes"], marked))
+    def _fold(self, version: dict) -> None:
+        """Merge the newest segments of crowded partitions, but none that holds more writes than all after it.
+
+        Segments thus double before they are rewritten, and a row is written about log(writes) times in all.
+        """
+        tails: Layout = {}
+        for partition, segments in version["layout"].items():
+            if len(segments) > MAX_SEGMENTS:
+                writes = [n_writes for _, n_writes in segments]
+                start = next((place for place, own in enumerate(writes) if own <= sum(writes[place + 1 :])), -2)
+                tails[partition], segments[start:] = segments[start:], []
+        if tails:
+            name, partitions = self._write(self._resolve(version, tails), version["number"])
+            for partition in partitions:
+                version["layout"][partition].append((name, sum(n_writes for _, n_writes in tails[partition])))
+
+    def _resolve(self, version: dict, layout: Layout, restrict: Restriction = _everything) -> DataFrame:
+        """One row per key of these segments, which may be the mark of a deletion. The oldest are not shuffled."""
         keys, precedence = version["keys"], version["precedence"]
-        if not keys:
-            current = union_all([base, changes])
-        elif precedence:
-            current = latest_per_key(union_all([base, changes]), keys, [*precedence, _VERSION])
+        if not keys or all(len(segments) == 1 for segments in layout.values()):
+            return restrict(self._scan(version, layout, slice(None)))
+        newer = self._scan(version, layout, slice(1, None))
+        base, changes = restrict(self._scan(version, layout, slice(1))), restrict(newer)
+        if precedence or not fits_broadcast(newer.select(*keys)):
+            is_changed = might_be_in(newer.select(*keys), planned_bytes(newer) // _BYTES_PER_STORED_KEY, *keys)
+            untouched, changes = base.where(~is_changed), changes.unionByName(base.where(is_changed))
         else:
-            untouched = null_safe_join(base, changes.select(*keys), keys, "anti")
-            changed = latest_per_key(changes, keys, [_VERSION, _IS_LIVE])
-            current = union_all([untouched, changed.where(_IS_LIVE)])
-        return current.select(*schema.names)
-
-    def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(files.literal(f"{self.folder}/data/{name}") for name in names))
-
-    def _new_base(self, rows: DataFrame, number: int) -> dict:
-        return {
-            "number": number,
-            "schema": rows.schema.toNullable().jsonValue(),
-            "keys": self.keys,
-            "precedence": self.precedence,
-            "base": self._write(rows, number),
-            "changes": [],
-        }
-
-    def _write(self, rows: DataFrame, number: int) -> str:
+            untouched = null_safe_join(base, F.broadcast(newer.select(*keys)), keys, "anti")
+        return untouched.unionByName(latest_per_key(changes, keys, [*precedence, _VERSION, _IS_LIVE]))
+
+    def _scan(self, version: dict, layout: Layout, which: slice) -> DataFrame:
+        schema = StructType.fromJson(version["schema"]).add(_VERSION, "integer").add(_IS_LIVE, "boolean")
+        paths = (f"{self.folder}/data/{name}/{partition}" for partition in layout for name, _ in layout[partition][which])
+        return self.spark.read.schema(schema).parquet(*map(files.literal, paths))
+
+    def _write(self, rows: DataFrame, number: int) -> tuple[str, list[str]]:
+        """The name of the new folder, and the partitions in it."""
         name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.folder}/data/{name}")
-        return name
+        path = f"{self.folder}/data/{name}"
+        if self.partition_by is None:
+            rows.write.parquet(path)
+            return name, [""]
+        gathered = rows.withColumn(_PARTITION, F.expr(self.partition_by)).hint("rebalance", _PARTITION)
+        gathered.write.partitionBy(_PARTITION).parquet(path)
+        return name, [own for own in files.list_names(self.spark, path) if own.startswith(_PARTITION)]
+
+    def _rules(self) -> dict[str, Any]:
+        return {"keys": self.keys, "precedence": self.precedence, "partition_by": self.partition_by}
 
     def _commit(self, version: dict, note: Mapping[str, Any] | None) -> None:
-        text = json.dumps({**version, "note": dict(note or {})}, indent=1)
+        text = json.dumps({**version, "note": dict(note or {})})
         versions = f"{self.folder}/versions"
         draft = f"{versions}/{uuid.uuid4().hex}.draft"
         files.create_text(self.spark, f"{versions}/{version['number']:010d}.json", text, draft)
@@ -161,3 +196,7 @@ class StoredTable:
     def _newest(self) -> dict | None:
         path = files.last_match(self.spark, f"{self.folder}/versions", "*.json")
         return json.loads(files.read_text(self.spark, path)) if path else None
+
+
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(f"{_IS_LIVE} IS NOT FALSE").drop(_VERSION, _IS_LIVE)

@@ -5,7 +5,7 @@ extract has written.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,7 +45,7 @@ def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFram
 
 @dataclass(frozen=True)
 class FundTables:
-    """The eight inputs of the return job."""
+    """The eight inputs of the return job. If some are computed, `origin` has the stored tables behind them."""
 
     fund_basic_info: DataFrame
     secu_map: DataFrame
@@ -55,6 +55,16 @@ class FundTables:
     adjusting_factor: DataFrame
     code_relationship: DataFrame
     issue_listing: DataFrame
+    origin: "FundTables | None" = None
+
+    @property
+    def stored(self) -> "FundTables":
+        """The tables in which to look for hot keys."""
+        return self.origin or self
+
+    def derived(self, **tables: DataFrame) -> "FundTables":
+        """These tables, with some replaced by filtered or corrected versions of themselves."""
+        return replace(self, origin=self.stored, **tables)
 
     @classmethod
     def load(cls, spark: SparkSession, read: Callable[[str, Sequence[str]], DataFrame]) -> "FundTables":

@@ -1,21 +1,25 @@
 """Each stream ends at its batch result, although rows come out of order, a batch fails and the job restarts."""
 
 import shutil
+from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_matches_sql, rows_of
-from tests.samples import at, frame, value_rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.samples import FIRST_DAY, frame, value_rows
 from yieldmill.ingest.plain_sql import LAST_CHANGES
-from yieldmill.returns.period import LookBack
+from yieldmill.operators import asof
+from yieldmill.returns.period import LookBack, fund_returns
 from yieldmill.returns.plain_sql import PERIOD_RETURN, PUBLISHED_RETURNS, REQUEST_RETURNS
 from yieldmill.returns.refresh import PublishedReturns
 from yieldmill.returns.requests import LOOKUP_INPUTS
 from yieldmill.sinks import table as table_module
 from yieldmill.sinks.folder_store import FolderStore
-from yieldmill.sources.tables import FundTables, read_tables
+from yieldmill.sources.tables import FundTables, read_table, read_tables
 from yieldmill.streaming.adjusted import AdjustedHistory
 from yieldmill.streaming.changes import ChangeStates
 from yieldmill.streaming.feeds import read_feed
@@ -23,7 +27,7 @@ from yieldmill.streaming.intake import DailyIntake
 from yieldmill.streaming.latest import LatestValues
 from yieldmill.streaming.plain_sql import ADJUSTED_HISTORY, DAILY_INTAKE, LATEST_VALUES
 from yieldmill.streaming.requests import RequestAnswers
-from yieldmill.streaming.returns import LiveReturns, still_needed
+from yieldmill.streaming.returns import LiveReturns
 
 
 @pytest.fixture
@@ -34,7 +38,7 @@ def folder(tmp_path):
 @pytest.fixture
 def run_with_a_crash(spark, odd_dir, tmp_path, monkeypatch):
     """Deliver each table's three files one by one. The job dies after the writes of its second batch."""
-    monkeypatch.setattr(table_module, "MAX_CHANGES", 2)
+    monkeypatch.setattr(table_module, "MAX_SEGMENTS", 2)
 
     def run(new_job, *tables):
         def deliver(*parts):
@@ -95,8 +99,70 @@ def test_live_returns(spark, odd_dir, folder, run_with_a_crash):
     assert_matches_sql(published.hash.read().select("field", "ret"), odd_dir, PUBLISHED_RETURNS)
 
 
-def test_values_that_no_period_can_use_again_are_forgotten(spark):
-    days = ["2024-01-05", "2024-02-20", "2024-02-29 09:00", "2024-03-15", "2024-03-30 15:00"]
-    values = frame(spark, "net_value", value_rows([(1, at(day), 1.0) for day in days]))
-    kept = still_needed(values.select("inner_code", "end_date", "unit_nv"), LookBack(1))
-    assert rows_of(kept.select("end_date")) == [(at(day),) for day in days[1:]]
+@pytest.fixture
+def partitions_read(monkeypatch):
+    """Per name of a stored table, the partitions that have been read since this was last cleared."""
+    seen, scan = {}, table_module.StoredTable._scan
+
+    def recording(table, version, layout, which):
+        seen.setdefault(Path(table.folder).name, set()).update(layout)
+        return scan(table, version, layout, which)
+
+    monkeypatch.setattr(table_module.StoredTable, "_scan", recording)
+    return seen
+
+
+def test_a_restart_with_a_longer_look_back_after_a_fold(spark, odd_dir, folder, tmp_path, monkeypatch, partitions_read):
+    monkeypatch.setattr(table_module, "MAX_SEGMENTS", 1)
+    tables, published = FundTables.from_folder(spark, odd_dir), PublishedReturns.in_folder(spark, folder)
+    job, one_value = LiveReturns(folder, tables, published), tables.net_value.dropna().where("inner_code = 1").limit(1)
+    job.process(tables.net_value.dropna(), 0)
+    partitions_read.clear()
+    job.process(one_value, 1)
+    assert len(partitions_read["closes"]) == 1 and len(partitions_read["values"]) <= 2
+
+    yearly = LiveReturns(folder, tables, replace(published, look_back=LookBack(12)))
+    (tmp_path / "feed").mkdir()
+    yearly.start(read_feed(spark, str(tmp_path / "feed"), "net_value")).awaitTermination()
+    assert_same_rows(yearly.read(), fund_returns(tables, LookBack(12)))
+
+
+def test_a_batch_reads_its_own_factors_and_no_earlier_history(spark, folder, partitions_read):
+    values = frame(spark, "net_value", value_rows([(code, FIRST_DAY + timedelta(31 * code), 2.0) for code in range(6)]))
+    factors = frame(spark, "adjusting_factor", [(code, 1.5, FIRST_DAY, FIRST_DAY) for code in range(6)])
+    job = AdjustedHistory(spark, folder)
+    job.process(values.unionByName(factors, allowMissingColumns=True), 0)
+    partitions_read.clear()
+    late = frame(spark, "adjusting_factor", [(4, 3.0, FIRST_DAY + timedelta(31 * 4), FIRST_DAY)])
+    job.process(values.limit(0).unionByName(late, allowMissingColumns=True), 1)
+    assert {table: len(read) for table, read in partitions_read.items()} == {"factors": 1, "history": 2}
+    assert rows_of(job.read().select("inner_code", "adjusted")) == [(code, 3.0 + 3 * (code == 4)) for code in range(6)]
+
+
+def test_the_request_index_survives_a_restart_but_not_a_change(spark, odd_dir, folder, monkeypatch, partitions_read):
+    monkeypatch.setattr(asof, "INDEX_PARTITION_ROWS", 300)
+    net_value, *others = read_tables(spark, odd_dir, *LOOKUP_INPUTS)
+    built = set(RequestAnswers(folder, net_value, *others).history.states.read().inputFiles())
+    restarted = RequestAnswers(folder, net_value, *others)
+    assert set(restarted.history.states.read().inputFiles()) == built and len(built) > 4
+    partitions_read.clear()
+    restarted.process(read_table(spark, odd_dir, "return_request").dropna().limit(1), 0)
+    assert len(partitions_read["landmarks"]) <= 1 and len(partitions_read["states"]) <= 2
+    changed = RequestAnswers(folder, net_value.where("inner_code != 1"), *others)
+    assert built.isdisjoint(changed.history.states.read().inputFiles())
+
+
+def test_many_small_batches_leave_other_months_alone_and_rewrite_little(spark, folder, partitions_read):
+    def arrivals(day, codes):
+        columns = f"DATE '{day}' AS intake_day", "'bank' AS provider", "id AS inner_code", "false AS unusable"
+        return spark.range(*codes, numPartitions=1).selectExpr(*columns, "true AS late")
+
+    job, n_batches = DailyIntake(spark, folder), 34
+    job.process(arrivals("2024-01-31", (0, 1000)), 0)
+    partitions_read.clear()
+    for batch_id in range(1, n_batches + 1):
+        job.process(arrivals("2024-02-01", (batch_id // 2, batch_id // 2 + 1)), batch_id)
+    assert len(partitions_read["arrivals"]) == 1
+    n_written = sum(pq.read_metadata(file).num_rows for file in Path(folder).glob("arrivals/data/*/*/*.parquet"))
+    assert n_written <= 1000 + 3 * n_batches
+    assert rows_of(job.read().select("n_rows", "n_codes", "n_late")) == [(34, 18, 34), (1000, 1000, 1000)]

@@ -1,5 +1,7 @@
 """The adjusted history, from a stream of values and a stream of factors that need not keep pace."""
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,18 +11,22 @@ from yieldmill.plans.joins import lookup_join
 from yieldmill.plans.lineage import materialize, union_all
 from yieldmill.sinks.table import StoredTable
 from yieldmill.streaming.feeds import start_batches
+from yieldmill.streaming.partitions import BY_CODE, by_month, read_codes
 
 VALUE_COLUMNS = (*VALUE_KEY, "unit_nv")
 FACTOR_COLUMNS = (*CODE, "ex_divi_date", "growth_rate_factor")
 
 
 class AdjustedHistory:
-    """The table prefers the greater unit value and then the later write, so a restatement always lands."""
+    """The table prefers the greater unit value and then the later write, so a restatement always lands.
+
+    A batch reads the factors of its own codes. Only a new factor makes it read history, from that factor's month on.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.factors = StoredTable(spark, f"{folder}/factors", tidy=lambda factors: factors.distinct())
-        self.history = StoredTable(spark, f"{folder}/history", VALUE_KEY, precedence=["unit_nv"])
+        self.factors = StoredTable(spark, f"{folder}/factors", partition_by=BY_CODE)
+        self.history = StoredTable(spark, f"{folder}/history", VALUE_KEY, ["unit_nv"], by_month("end_date"))
 
     def start(self, values: DataFrame, factors: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of `net_value` rows and one of `adjusting_factor` rows."""
@@ -30,10 +36,10 @@ class AdjustedHistory:
     def process(self, arrivals: DataFrame, _batch_id: int) -> None:
         """Adjust a batch's values, and restate the stored ones dated on or after one of its factors."""
         values, factors = (arrivals.select(*columns).dropna() for columns in (VALUE_COLUMNS, FACTOR_COLUMNS))
-        self.factors.merge(factors)
+        self.factors.merge(factors.distinct())
         if self.history.exists() and not factors.isEmpty():
-            values = values.unionByName(self._covered_by(factors))
-        self.history.merge(adjust(values, self.factors.read()).drop("factor_date"))
+            values = values.unionByName(materialize(self._covered_by(factors)))
+        self.history.merge(adjust(values, read_codes(self.factors, values)).drop("factor_date"))
 
     def read(self) -> DataFrame:
         """Every value with the factor in force at its date, and their product."""
@@ -45,4 +51,5 @@ class AdjustedHistory:
         def covered(rows: DataFrame) -> DataFrame:
             return lookup_join(rows, earliest, CODE).where("end_date >= earliest").select(*rows.columns)
 
-        return self.history.read(covered).select(*VALUE_COLUMNS)
+        first_month = min(self.history.partitions_of(earliest.selectExpr("earliest AS end_date")))
+        return self.history.read(covered, range(first_month, sys.maxsize)).select(*VALUE_COLUMNS)

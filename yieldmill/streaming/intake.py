@@ -8,16 +8,17 @@ from yieldmill.functions.dates import day_of
 from yieldmill.history.series import CODE, is_late
 from yieldmill.sinks.table import StoredTable
 from yieldmill.streaming.feeds import start_batches
+from yieldmill.streaming.partitions import by_month
 
 GROUP = ("intake_day", "provider")
 
 
 class DailyIntake:
-    """Exact distinct counts need the codes themselves, so each row leaves a narrow record of its arrival."""
+    """Exact distinct counts need the codes, so each batch leaves its counts per day, provider and code."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.arrivals = StoredTable(spark, f"{folder}/arrivals")
+        self.arrivals = StoredTable(spark, f"{folder}/arrivals", partition_by=by_month("intake_day"))
         self.counts = StoredTable(spark, f"{folder}/counts", GROUP)
 
     def start(self, values: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -32,18 +33,24 @@ class DailyIntake:
         return start_batches(arrivals, self.process, self.folder, interval)
 
     def process(self, arrivals: DataFrame, batch_id: int) -> None:
-        """Record a batch, unless it is a replay, and recount its days. File statistics skip the other days."""
+        """Record a batch, unless it is a replay, and recount its days. Only their months are read."""
         if self.arrivals.note().get("batch_id") != batch_id:
-            self.arrivals.merge(arrivals, note={"batch_id": batch_id})
+            per_code = arrivals.groupBy(*GROUP, *CODE).agg(
+                F.count("*").alias("n_rows"),
+                F.count_if("unusable").alias("n_unusable"),
+                F.count_if("late").alias("n_late"),
+            )
+            self.arrivals.merge(per_code, note={"batch_id": batch_id})
         # The calendar bounds this list, and only a literal filter reaches the files.
-        days = [f"DATE '{day}'" for (day,) in arrivals.select("intake_day").distinct().collect()]
-        touched = self.arrivals.read().where(f"intake_day IN ({', '.join(days) or 'NULL'})")
+        months = dict(arrivals.selectExpr("intake_day", self.arrivals.partition_by).distinct().collect())
+        days = ", ".join(f"DATE '{day}'" for day in months) or "NULL"
+        touched = self.arrivals.read(partitions=set(months.values())).where(f"intake_day IN ({days})")
         self.counts.merge(
             touched.groupBy(*GROUP).agg(
-                F.count("*").alias("n_rows"),
+                F.sum("n_rows").alias("n_rows"),
                 F.count_distinct(*CODE).alias("n_codes"),
-                F.count_if("unusable").alias("n_unusable"),
-                F.count_if("late").alias("n_late"),
+                F.sum("n_unusable").alias("n_unusable"),
+                F.sum("n_late").alias("n_late"),
             )
         )
 

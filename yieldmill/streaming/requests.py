@@ -15,7 +15,8 @@ from yieldmill.streaming.feeds import start_batches
 class RequestAnswers:
     """The stored answers are also the record of which requests have been seen, however long ago.
 
-    The static tables are indexed once, when the job is created, so no batch sorts or shuffles the history.
+    The static tables are indexed in the job's folder, and again only if a restart finds them changed. A batch reads
+    the partitions of the index that its requests fall into, and shuffles only the states near them.
     """
 
     def __init__(
@@ -28,7 +29,7 @@ class RequestAnswers:
     ):
         self.folder = folder
         self.answers = StoredTable(net_value.sparkSession, f"{folder}/answers")
-        self.history = AsOfIndex(CODE, [value_series(net_value), factor_series(adjusting_factor)])
+        self.history = AsOfIndex(CODE, [value_series(net_value), factor_series(adjusting_factor)], f"{folder}/index")
         self.codes = valued_codes(net_value, fund_archives, issue_listing)
 
     def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -6,51 +6,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yieldmill.functions.dates import day_of
 from yieldmill.history.series import CODE, VALUE_KEY, usable_values
 from yieldmill.operators.latest import latest_per_key
-from yieldmill.plans.joins import lookup_join
 from yieldmill.plans.lineage import materialize
-from yieldmill.returns.period import LookBack
+from yieldmill.returns.period import look_back_periods
 from yieldmill.returns.refresh import PublishedReturns
 from yieldmill.returns.universe import fund_codes
 from yieldmill.sinks.table import StoredTable
 from yieldmill.sources.tables import FundTables
 from yieldmill.streaming.feeds import start_batches
+from yieldmill.streaming.partitions import BY_CODE, by_month, read_codes
 
 
-def still_needed(values: DataFrame, look_back: LookBack) -> DataFrame:
-    """The values that a present or future period can use: those since its first day, and the last before.
+class LiveReturns:
+    """Keeps `published` current. The unit values of `tables` are not used; its other seven are static.
 
-    A period's end only moves forward, and its first day with it.
+    All values are kept, by month, and beside them each code's last value of every month. Those closes give the end
+    of a period and everything before its first month, so a batch reads only the months in which its periods start.
     """
-    ends = values.groupBy(*CODE).agg(F.max("end_date").alias("period_end"))
-    horizons = materialize(ends.select(*CODE, day_of(look_back.start()).alias("horizon")))
-    slot = F.when(day_of(F.col("end_date")) >= F.col("horizon"), F.col("end_date"))
-    slotted = lookup_join(values, horizons, CODE).select(*values.columns, slot.alias("slot"))
-    return latest_per_key(slotted, [*CODE, "slot"], ["end_date", "unit_nv"]).drop("slot")
-
-
-class LiveReturns:
-    """Keeps `published` current. The unit values of `tables` are not used; its other seven are static."""
 
     def __init__(self, folder: str, tables: FundTables, published: PublishedReturns):
+        spark = published.table.spark
         self.folder = folder
         self.tables = tables
         self.funds = materialize(fund_codes(tables))
         self.published = published
-        self.values = StoredTable(
-            published.table.spark, f"{folder}/values", tidy=lambda values: still_needed(values, published.look_back)
-        )
+        self.values = StoredTable(spark, f"{folder}/values", partition_by=by_month("end_date"))
+        self.closes = StoredTable(spark, f"{folder}/closes", [*CODE, "month"], ["end_date", "unit_nv"], BY_CODE)
 
     def start(self, values: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream of `net_value` rows."""
+        """Follow a stream of `net_value` rows. If the last run had another look-back, all returns are redone first."""
+        if self.closes.exists() and self.closes.note() != vars(self.published.look_back):
+            closes = self.closes.read()
+            # Until the redoing is complete, the note vouches for no look-back at all.
+            self.closes.merge(closes.limit(0))
+            self.published.refresh(replace(self.tables, net_value=self.values.read()), closes, self.funds)
+            self.closes.merge(closes.limit(0), note=vars(self.published.look_back))
         return start_batches(usable_values(values).select(*VALUE_KEY, "unit_nv"), self.process, self.folder, interval)
 
     def process(self, values: DataFrame, _batch_id: int) -> None:
         """Keep a batch's values and redo its codes. A replay repeats rows, which changes no return."""
+        look_back = self.published.look_back
         self.values.merge(values)
-        self.published.refresh(replace(self.tables, net_value=self.values.read()), values, self.funds)
+        monthly = values.withColumn("month", F.expr(self.values.partition_by))
+        self.closes.merge(latest_per_key(monthly, self.closes.keys, self.closes.precedence), note=vars(look_back))
+
+        closes = materialize(read_codes(self.closes, values).drop("month"))
+        starts = look_back_periods(closes, self.tables.fund_archives, look_back).selectExpr("period_start AS end_date")
+        needed = closes.unionByName(self.values.read(partitions=self.values.partitions_of(starts)))
+        self.published.refresh(replace(self.tables, net_value=needed), values, self.funds)
 
     def read(self) -> DataFrame:
         """The returns as they stand."""

@@ -27,6 +27,14 @@ SCANS = {
     scans.value_records: plain_sql.VALUE_RECORDS,
     scans.archive_cells: plain_sql.ARCHIVE_CELLS,
 }
+SILENT_EDITS = [
+    "end_date = end_date + INTERVAL 40 DAY",
+    "end_date = end_date + INTERVAL 1 MICROSECOND",
+    "update_time = update_time - INTERVAL 1 SECOND",
+    "provider = provider || ' '",
+    "provider = NULL",
+    "unit_nv = unit_nv + 1.000003",
+]
 
 
 @pytest.fixture(scope="module")
@@ -94,7 +102,7 @@ def test_returns_and_extracts_also_come_through_jdbc(spark, small_dir, tmp_path,
 def test_a_snapshot_stops_on_a_short_copy_and_then_resumes(spark, database, odd_dir, tmp_path, monkeypatch):
     fetch = database.fetch
     with monkeypatch.context() as patch:
-        patch.setattr(database, "fetch", lambda sql: [(-1,)] if sql.endswith("n_rows FROM secu_map") else fetch(sql))
+        patch.setattr(database, "fetch", lambda sql: [(-1,)] if "(*) AS n_rows FROM secu_map" in sql else fetch(sql))
         with pytest.raises(IncompleteCopyError, match="secu_map"):
             copy_tables(database, str(tmp_path))
     assert not StoredTable(spark, str(tmp_path / "secu_map")).exists()
@@ -106,6 +114,13 @@ def test_a_snapshot_stops_on_a_short_copy_and_then_resumes(spark, database, odd_
     assert_matches_sql(read_table(spark, str(tmp_path), "net_value"), odd_dir, "SELECT * FROM net_value")
 
 
+def test_a_snapshot_keeps_undeclared_columns_and_the_types_of_the_source(database, tmp_path):
+    query = "SELECT 7::INT AS inner_code, 1.25::DECIMAL(10, 2) AS par_value, 'yen' AS currency"
+    [copy] = copy_tables(database, str(tmp_path), ["issue_listing"], {"issue_listing": query}).values()
+    assert copy.dtypes == [("inner_code", "int"), ("par_value", "decimal(10,2)"), ("currency", "string")]
+    assert rows_of(read_table(database.spark, str(tmp_path), "issue_listing")) == [(7, 1.25)]
+
+
 def test_an_extract_fetches_each_row_once_despite_a_stop(spark, database, odd_dir, tmp_path, monkeypatch):
     is_early, folder = "update_time < DATE '2024-01-01'", str(tmp_path / "copy")
     earlier = open_duckdb(spark, copy_to_duckdb(tmp_path / "earlier.duckdb", odd_dir, ["net_value"], is_early))
@@ -133,9 +148,14 @@ def test_a_repair_mends_what_an_extract_cannot_see(spark, odd_dir, tmp_path, mon
         connection.execute("DELETE FROM net_value WHERE row_id IN (-50, 999950)")
         connection.execute("UPDATE net_value SET unit_nv = coalesce(unit_nv, 0) + 0.000001 WHERE row_id = 50")
         connection.execute("INSERT INTO net_value SELECT * REPLACE (51 AS row_id) FROM net_value WHERE row_id = 50")
+        complete = "SELECT row_id FROM net_value WHERE row_id > 51 AND COLUMNS(*) IS NOT NULL ORDER BY 1"
+        edited = dict(zip([row_id for (row_id,) in connection.execute(complete).fetchall()], SILENT_EDITS))
+        for row_id, edit in edited.items():
+            connection.execute(f"UPDATE net_value SET {edit} WHERE row_id = {row_id}")
 
     faults = repair.repair_extract(database, folder).select("row_id", "fault")
-    assert rows_of(faults) == [(-50, "deleted"), (50, "altered"), (51, "missing"), (999950, "deleted")]
+    altered = [(row_id, "altered") for row_id in (50, *edited)]
+    assert rows_of(faults) == sorted([(-50, "deleted"), (51, "missing"), (999950, "deleted"), *altered])
     assert_same_rows(extract_new_values(database, folder).drop("run_no"), scan_table(database, "net_value"))
     with caplog.at_level("INFO", repair.__name__):
         assert repair.repair_extract(database, folder).isEmpty()

@@ -1,11 +1,15 @@
 """Scans of SQL databases: through the DB-API on SQLite, and through JDBC on the Derby that ships with Spark."""
 
 import sqlite3
+import sys
 from collections import Counter
 from contextlib import closing
 from datetime import timedelta
+from decimal import Decimal
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given
@@ -22,6 +26,7 @@ from yieldmill.sources.dbapi import DbApiDatabase, Slice, by_position
 from yieldmill.sources.jdbc import MYSQL_STREAMING, JdbcDatabase
 from yieldmill.sources.mapping import map_rows, map_rows_in_python
 from yieldmill.sources.ranges import KeyRange, balanced_conditions, conditions_between, key_bounds, range_scan
+from yieldmill.sources.schemas import SchemaError
 
 # The last title is made up to look like an injection.
 TITLES = ["plain", "", "100%?", "x'; DROP TABLE books; --"]
@@ -34,6 +39,11 @@ LOANS = [
 ]
 DERBY = "jdbc:derby:memory:books"
 
+# SQLite reports no column types, so its scans need these.
+BOOK = StructType().add("id", "long").add("title", "string")
+LOAN = StructType().add("id", "long").add("lent_at", "timestamp_ntz")
+NUMBERS = StructType().add("n", "long").add("other", "long")
+
 
 @pytest.fixture
 def sqlite(spark, tmp_path):
@@ -65,35 +75,43 @@ def database(request):
 
 
 def test_a_query_is_evaluated_by_the_database(database):
-    assert rows_of(database.query("SELECT COUNT(*) AS n, MAX(id) AS top FROM books;")) == [(len(BOOKS), 2**62)]
+    rows = database.query("SELECT COUNT(*) AS n, MAX(id) AS top FROM books;", NUMBERS)
+    assert rows_of(rows) == [(len(BOOKS), 2**62)]
 
 
 def test_each_condition_is_a_slice_and_may_be_empty_or_overlap(database):
-    rows = database.scan("books", ["id <= 2", "id < 0", "id = 2 OR id IS NULL"])
+    rows = database.scan("books", ["id <= 2", "id < 0", "id = 2 OR id IS NULL"], BOOK, labelled=True)
     assert rows_of(rows.drop(rows.columns[-1])) == [(0, 1), (0, 2), (2, None), (2, 2)]
 
 
 def test_a_range_scan_reads_only_within_its_bounds(database):
-    rows = range_scan(database, "books", "id", KeyRange(1, 20), 2)
+    rows = range_scan(database, "books", "id", KeyRange(1, 20), 2, BOOK)
     expected = [(0, 1, 10, n) if n <= 10 else (1, 11, 20, n) for n in range(1, 21)]
     assert rows_of(rows.drop(rows.columns[-1])) == expected
     assert key_bounds(database, "books", "id") == KeyRange(1, 2**62)
 
 
 def test_balanced_slices_hold_every_row_once_however_keys_clump(database):
-    rows = rows_of(database.scan("books", balanced_conditions(database, "books", "id", slice_rows=40)))
+    conditions = balanced_conditions(database, "books", "id", slice_rows=40)
+    rows = rows_of(database.scan("books", conditions, BOOK, labelled=True))
     assert in_order(row[1:] for row in rows) == in_order(BOOKS)
     assert max(Counter(index for index, *_ in rows).values()) <= 60
 
 
 def test_the_rows_of_a_dominant_key_are_divided_by_date(database):
-    rows = rows_of(database.scan("loans", balanced_conditions(database, "loans", "id", slice_rows=40, date="lent_at")))
-    assert in_order(row[1:] for row in rows) == rows_of(database.query("SELECT * FROM loans"))
+    conditions = balanced_conditions(database, "loans", "id", slice_rows=40, date="lent_at")
+    rows = rows_of(database.scan("loans", conditions, LOAN, labelled=True))
+    assert in_order(row[1:] for row in rows) == rows_of(database.query("SELECT * FROM loans", LOAN))
     assert len(rows) == len(LOANS) and max(Counter(index for index, *_ in rows).values()) <= 60
 
 
+def test_slices_are_balanced_with_one_query_per_level(sqlite, events):
+    assert len(balanced_conditions(sqlite, "(SELECT * FROM books WHERE id < 2e6) t", "id", slice_rows=1)) == 200
+    assert sum("GROUP BY" in event for event in events()) == 3
+
+
 def test_given_cuts_end_their_slices(sqlite):
-    rows = sqlite.scan("books", conditions_between("id", [20, 5, 5]))
+    rows = sqlite.scan("books", conditions_between("id", [20, 5, 5]), BOOK, labelled=True)
     assert rows_of(rows.groupBy("slice_index").count()) == [(0, 6), (1, 15), (2, 181)]
 
 
@@ -107,12 +125,12 @@ def test_split_ranges_adjoin_and_are_equally_wide(low, width, n):
 @pytest.mark.parametrize(("placeholder", "bind"), [("?", by_position("title")), (":title", dict)])
 def test_parameters_are_bound_as_values(sqlite, placeholder, bind):
     slices = [Slice(index, {"title": title}) for index, title in enumerate(TITLES)]
-    rows = sqlite.bound_scan(f"SELECT id, title FROM books WHERE title = {placeholder}", slices, bind)
+    rows = sqlite.bound_scan(f"SELECT id, title FROM books WHERE title = {placeholder}", slices, bind, BOOK)
     assert rows_of(rows) == in_order((TITLES.index(title), book_id, title) for book_id, title in BOOKS)
 
 
 def test_the_database_gets_one_query_per_slice(sqlite, events):
-    sqlite.scan("books", ["id = 1", "id = 2"], StructType.fromDDL("id long, title string")).collect()
+    sqlite.scan("books", ["id = 1", "id = 2"], BOOK).collect()
     expected = ["SELECT * FROM books WHERE id = 1", "SELECT * FROM books WHERE id = 2", *["close", "open"] * 3]
     assert sorted(events()) == sorted(expected)
 
@@ -121,16 +139,81 @@ def test_connections_are_released_after_a_failure(sqlite, events):
     with pytest.raises(sqlite3.OperationalError):
         sqlite.fetch("SELECT nothing FROM books")
     with pytest.raises(PySparkException, match="no such column"):
-        sqlite.scan("books", ["missing = 1"]).collect()
+        sqlite.scan("books", ["missing = 1"], BOOK).collect()
     assert events().count("open") == events().count("close") > 1
 
 
 def test_a_slice_larger_than_a_batch_is_streamed(sqlite):
     counting = "WITH RECURSIVE r(n) AS (SELECT 1 UNION ALL SELECT n + 1 FROM r WHERE n < 50000) SELECT n, n FROM r"
-    rows = sqlite.query(counting).toDF("n", "again")
+    rows = sqlite.query(counting, NUMBERS).toDF("n", "again")
     assert rows_of(rows.agg(F.count("*"), F.sum("again"))) == [(50_000, 50_000 * 50_001 // 2)]
 
 
+def test_a_column_that_starts_with_nulls_never_becomes_text(sqlite):
+    counting = "WITH RECURSIVE r(n) AS (SELECT 1 UNION ALL SELECT n + 1 FROM r WHERE n < 30000)"
+    late_numbers = f"{counting} SELECT n, CASE WHEN n > 29998 THEN n END AS other FROM r"
+    with pytest.raises(SchemaError, match="no type for n, other; declare a schema"):
+        sqlite.query(late_numbers)
+    assert rows_of(sqlite.query(late_numbers, NUMBERS).select("other").dropna()) == [(29_999,), (30_000,)]
+
+
+def test_described_types_and_rows_come_from_the_given_kind_of_cursor(spark):
+    def open_cursor(_connection):
+        pages = iter([[(None, Decimal("1.5"))], [(7, Decimal("0.0001"))], []])
+        description = [("id", int, None, 8, 19, 0, True), ("price", Decimal, None, 9, 12, 4, True)]
+        return SimpleNamespace(description=description, execute=str, fetchmany=lambda _: next(pages), close=str)
+
+    rows = DbApiDatabase(spark, lambda: SimpleNamespace(close=str), open_cursor=open_cursor).query("any text")
+    assert rows.dtypes == [("id", "bigint"), ("price", "decimal(12,4)")]
+    assert rows_of(rows) == [(None, Decimal("1.5")), (7, Decimal("0.0001"))]
+
+
+def test_settings_pass_on_driver_options_and_ask_for_a_streaming_cursor(spark, configure, monkeypatch):
+    # A stand-in for the module; host and credentials are made up.
+    module = Mock(paramstyle="pyformat")
+    monkeypatch.setitem(sys.modules, "pymysql", module)
+    monkeypatch.setitem(sys.modules, "pymysql.cursors", module.cursors)
+    options = {"port": 3307, "ssl_verify_cert": True, "charset": "utf8mb4"}
+    configure({settings.OPTION_PREFIX + name: str(value).lower() for name, value in options.items()})
+    configure({settings.DATABASE_NAME: "funds", settings.USER: "reader", settings.PASSWORD: "1234"})
+    configure({settings.ADDRESS: "dbapi:pymysql:db"})
+    database = settings.session_database(spark)
+    database.open_cursor(database.connect())
+    module.connect.assert_called_once_with(host="db", database="funds", user="reader", password="1234", **options)
+    module.connect().cursor.assert_called_once_with(module.cursors.SSCursor)
+    configure({settings.ADDRESS: "jdbc:mysql://db:3307"})
+    assert settings.session_database(spark).options["charset"] == "utf8mb4"
+
+
+def test_a_filter_reaches_the_jdbc_database(derby, capsys):
+    rows = derby.scan("books", ["id < 10", "id >= 10"]).where("ID = 7")
+    rows.explain("formatted")
+    assert "*EqualTo(ID,7)" in capsys.readouterr().out and rows_of(rows) == [BOOKS[6]]
+
+
+def test_a_with_clause_goes_ahead_of_the_select_that_spark_adds(derby, sqlite):
+    clause = "/* select ( */ with a(n) AS (SELECT id FROM books WHERE title <> ') SELECT'), [select] AS (SELECT 1)\n"
+    prepared, source = derby.prepare(f"{clause}SELECT n FROM a WHERE n < 3 UNION SELECT 9;")
+    assert prepared.options["prepareQuery"] == clause
+    assert sqlite.fetch(f"{clause} SELECT * FROM {source}") == [(1,), (2,), (9,)]
+    # Derby has no WITH, but its complaint shows where the clause arrives.
+    with pytest.raises(Exception, match='Encountered "WITH" at line 1, column 1\\.'):
+        derby.query("WITH a AS (SELECT id FROM books) SELECT * FROM a")
+
+
+@pytest.mark.parametrize(
+    ("sql", "needs_offset"),
+    [
+        ("SELECT id FROM books ORDER BY id", True),
+        ("SELECT TOP 3 id FROM books ORDER BY id", False),
+        ("SELECT RANK() OVER (ORDER BY id) AS place FROM books", False),
+    ],
+)
+def test_sql_server_gets_an_offset_after_a_bare_order_by(spark, sql, needs_offset):
+    _, source = JdbcDatabase(spark, "jdbc:sqlserver://host").prepare(sql)
+    assert ("OFFSET 0 ROWS" in source) == needs_offset
+
+
 def test_jdbc_timestamps_do_not_depend_on_the_time_zone(derby, as_if_large):
     moment = at("2023-07-12 02:30:00.000123")
     assert derby.fetch(f"SELECT {derby.timestamp(moment)} AS moment FROM books WHERE id = 1") == [(moment,)]

@@ -8,13 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from yieldmill.aggregates.staged import pairs_from_list, sum_count_mean, sum_of_slice_maxima
 from yieldmill.history.exports import publish_history
 from yieldmill.ingest.changes import merge_changes, store_values, values_table
 from yieldmill.ingest.incremental import extract_new_values
 from yieldmill.ingest.load import load_values
-from yieldmill.ingest.repair import repair_extract
+from yieldmill.ingest.repair import MD5_NUMBER, repair_extract
 from yieldmill.ingest.snapshot import copy_tables, profile_columns
 from yieldmill.plans.files import required_folder
 from yieldmill.plans.lineage import materialize
@@ -29,7 +30,6 @@ from yieldmill.sinks.hashes import HashStore
 from yieldmill.sinks.redis_store import RedisStore
 from yieldmill.sinks.table import StoredTable
 from yieldmill.sinks.text import tab_separated, write_lines
-from yieldmill.sources.database import subquery
 from yieldmill.sources.dbapi import DbApiDatabase, Slice, by_position
 from yieldmill.sources.ranges import KeyRange, key_bounds, range_scan
 from yieldmill.sources.schemas import SCHEMAS
@@ -82,6 +82,8 @@ OPTIONS = {
         "help": "how to select a table that has other names in the database",
     },
     "--repair": {"action": "store_true", "help": "correct the fields that differ"},
+    "--md5-number": {"default": MD5_NUMBER, "metavar": "SQL", "help": "the first 15 digits of MD5({}) as a number"},
+    "--schema": {"metavar": "DDL", "help": "the result's columns, e.g. 'id bigint', if the database reports no types"},
     "--split-by": {"help": "integer column by which to read in parallel"},
     "--where": {"required": True, "action": "append", "metavar": "CONDITION", "help": "one slice; repeat for more"},
     "--key": {"required": True, "help": "the integer column to cut into ranges"},
@@ -159,34 +161,35 @@ def _report(spark: SparkSession, args: Arguments) -> None:
     StoredTable(spark, args.output).replace(REPORTS[args.report](spark, args.input))
 
 
-@command("query", "sql", "--output", "--split-by")
+@command("query", "sql", "--output", "--split-by", "--schema")
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Let the SQL database evaluate a query and replace the output table with its result."""
-    StoredTable(spark, args.output).replace(read_sql(spark, args.sql, args.split_by))
+    StoredTable(spark, args.output).replace(read_sql(spark, args.sql, args.split_by, _schema(args)))
 
 
-@command("scan-where", "sql", "--where", "--output")
+@command("scan-where", "sql", "--where", "--output", "--schema")
 def _scan_where(spark: SparkSession, args: Arguments) -> None:
     """Fetch the result of a query in parallel, one slice per condition, and replace the output table."""
-    StoredTable(spark, args.output).replace(session_database(spark).scan(subquery(args.sql), args.where))
+    database, source = session_database(spark).prepare(args.sql)
+    StoredTable(spark, args.output).replace(database.scan(source, args.where, _schema(args), labelled=True))
 
 
-@command("scan-range", "sql", "--key", "--bounds", "--slices", "--output")
+@command("scan-range", "sql", "--key", "--bounds", "--slices", "--output", "--schema")
 def _scan_range(spark: SparkSession, args: Arguments) -> None:
     """Fetch the result of a query in parallel, by key ranges of equal width, and replace the output table."""
-    database, source = session_database(spark), subquery(args.sql)
+    database, source = session_database(spark).prepare(args.sql)
     bounds = KeyRange(*args.bounds) if args.bounds else key_bounds(database, source, args.key)
-    StoredTable(spark, args.output).replace(range_scan(database, source, args.key, bounds, args.slices))
+    StoredTable(spark, args.output).replace(range_scan(database, source, args.key, bounds, args.slices, _schema(args)))
 
 
-@command("scan-bound", "sql", "--slice", "--bind", "--output")
+@command("scan-bound", "sql", "--slice", "--bind", "--output", "--schema")
 def _scan_bound(spark: SparkSession, args: Arguments) -> None:
     """Run a query with placeholders once per slice of parameters, and replace the output table."""
     database = session_database(spark)
     if not isinstance(database, DbApiDatabase):
         raise ValueError("binding parameters needs an address like 'dbapi:<module>:<host>'")
     slices = [Slice(index, parameters) for index, parameters in enumerate(args.slice)]
-    rows = database.bound_scan(args.sql, slices, by_position(*args.bind) if args.bind else dict)
+    rows = database.bound_scan(args.sql, slices, by_position(*args.bind) if args.bind else dict, _schema(args))
     StoredTable(spark, args.output).replace(rows)
 
 
@@ -203,10 +206,10 @@ def _extract(spark: SparkSession, args: Arguments) -> None:
     extract_new_values(session_database(spark), args.output, dict(args.query or ()))
 
 
-@command("repair-extract", "--output", "--query")
+@command("repair-extract", "--output", "--query", "--md5-number")
 def _repair_extract(spark: SparkSession, args: Arguments) -> None:
     """Mend the rows of an extract that were deleted or edited in the database without a new update time."""
-    _show_faults(repair_extract(session_database(spark), args.output, dict(args.query or ())))
+    _show_faults(repair_extract(session_database(spark), args.output, dict(args.query or ()), args.md5_number))
 
 
 @command("load", "--input", "--output")
@@ -308,6 +311,10 @@ def _show_faults(faults: DataFrame) -> None:
     counts.orderBy("fault").show(truncate=False)
 
 
+def _schema(args: Arguments) -> StructType | None:
+    return StructType.fromDDL(args.schema) if args.schema else None
+
+
 def _look_back(args: Arguments) -> LookBack:
     return LookBack(args.months, args.day_offset)
 

@@ -33,11 +33,22 @@ def scan_table(
     source = table_source(table, queries)
     stored = [name.lower() for name in database.column_names(source)]
     require_columns(table, stored, columns)
-    key = next(name for name in SPLIT_KEYS if name in stored and name in SCHEMAS[table].names)
+    key = _split_key(table, stored)
     schema = StructType([field for field in SCHEMAS[table] if columns is None or field.name in (key, *columns)])
     selected = subquery(f"SELECT {', '.join(schema.names)} FROM {source}")
-    date = next((name for name in SPLIT_DATES if name in schema.names), None)
-    return conform(balanced_scan(database, selected, key, schema, date), table, columns)
+    return conform(balanced_scan(database, selected, key, schema, _split_date(schema.names)), table, columns)
+
+
+def scan_as_stored(database: Database, table: str, queries: Mapping[str, str] | None = None) -> DataFrame:
+    """All columns of a table, declared or not, with the names and types that the database has for them.
+
+    A database that reports no types gets the declared ones, provided the table has just the declared columns.
+    """
+    source = table_source(table, queries)
+    stored = [name.lower() for name in database.column_names(source)]
+    require_columns(table, stored, ["inner_code"])
+    declared = StructType([SCHEMAS[table][name] for name in stored]) if set(stored) <= {*SCHEMAS[table].names} else None
+    return balanced_scan(database, source, _split_key(table, stored), declared, _split_date(stored))
 
 
 def extract_return_inputs(database: Database, queries: Mapping[str, str] | None = None) -> FundTables:
@@ -45,3 +56,11 @@ def extract_return_inputs(database: Database, queries: Mapping[str, str] | None
     return FundTables.load(
         database.spark, lambda table, columns: materialize(scan_table(database, table, columns, queries))
     )
+
+
+def _split_key(table: str, columns: Sequence[str]) -> str:
+    return next(name for name in SPLIT_KEYS if name in columns and name in SCHEMAS[table].names)
+
+
+def _split_date(columns: Sequence[str]) -> str | None:
+    return next((name for name in SPLIT_DATES if name in columns), None)

@@ -1,6 +1,6 @@
 """Finding and mending what an incremental extract cannot see: deleted rows, and edits that kept `update_time`.
 
-The database and Spark each boil their rows down to a few sums per block of ids. Only the blocks whose sums
+The database and Spark each add up a hash of every whole row, per block of ids. Only the blocks whose sums
 differ are fetched again, so checking a sound copy moves no rows out of the database.
 """
 
@@ -10,13 +10,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from yieldmill.ingest.extract import table_source
 from yieldmill.ingest.incremental import extract_table
 from yieldmill.plans.lineage import materialize
 from yieldmill.sources.database import ALL_ROWS, Database, subquery
 from yieldmill.sources.ranges import KeyRange, balanced_conditions, key_bounds, slice_size
-from yieldmill.sources.schemas import SCHEMAS, conform
+from yieldmill.sources.schemas import ID, SCHEMAS, conform
 
 logger = logging.getLogger(__name__)
 
@@ -24,27 +25,25 @@ logger = logging.getLogger(__name__)
 N_BLOCKS = 16_384
 RANGES_PER_QUERY = 200
 
-# The sums, in SQL that Spark and the usual databases evaluate alike. They notice missing rows and changes of
-# value or code, but not every change of a date or provider. Weighting by id keeps two edits from cancelling out.
-_PRIME = 1_000_003
-_WEIGHT = f"CAST(ABS(row_id % {_PRIME - 1}) + 1 AS BIGINT)"
-_MILLIONTHS = "CAST(ROUND(CAST(unit_nv AS DECIMAL(28, 6)) * 1000000, 0) AS BIGINT)"
-SUMS = {
-    "n_rows": "COUNT(*)",
-    "low_id": "MIN(row_id)",
-    "high_id": "MAX(row_id)",
-    "dated_sum": f"SUM(CASE WHEN end_date IS NOT NULL THEN {_WEIGHT} END)",
-    "valued_sum": f"SUM(CASE WHEN unit_nv IS NOT NULL THEN {_WEIGHT} END)",
-    "code_sum": f"SUM(inner_code % {_PRIME} * {_WEIGHT} % {_PRIME})",
-    "value_sum": f"SUM({_MILLIONTHS} % {_PRIME} * {_WEIGHT} % {_PRIME})",
-}
-
-
-def repair_extract(database: Database, folder: str, queries: Mapping[str, str] | None = None) -> DataFrame:
+# How the database and Spark read the first 15 digits of an MD5 as a number. The first is in DuckDB's dialect.
+MD5_NUMBER = "CAST('0x' || SUBSTR(MD5({}), 1, 15) AS BIGINT)"
+_SPARK_MD5_NUMBER = "CONV(SUBSTR(MD5({}), 1, 15), 16, 10)"
+
+_SUMS_SCHEMA = StructType([StructField(name, ID) for name in ("block_id", "n_rows", "low_id", "high_id")]).add(
+    "checksum", DecimalType(38)
+)
+
+
+def repair_extract(
+    database: Database, folder: str, queries: Mapping[str, str] | None = None, md5_number: str = MD5_NUMBER
+) -> DataFrame:
     """Bring the extract in `folder` into line with the database, as far as it has been fetched, in one step.
 
     Gives each mended `row_id` with its `fault`, which is 'deleted' from the database, 'missing' from the copy
-    or 'altered', and with its `copied_nv` and its `true_nv`.
+    or 'altered', and with its `copied_nv` and its `true_nv`. A change in any column counts.
+
+    `md5_number` is the database's way of hashing the text that stands in for `{}`. One that writes numbers or
+    timestamps otherwise than Spark has all its blocks fetched again, which is slow but still right.
     """
     target, schema = extract_table(database.spark, folder), SCHEMAS["net_value"]
     copy, progress = target.read().select(*schema.names), target.note()
@@ -53,7 +52,7 @@ def repair_extract(database: Database, folder: str, queries: Mapping[str, str] |
     source = subquery(f"SELECT {', '.join(schema.names)} FROM {table_source('net_value', queries)} WHERE {seen}")
 
     block = _block_of_row(database, source, copy)
-    differing = materialize(_differing_blocks(database, source, copy, block))
+    differing = materialize(_differing_blocks(database, source, copy, block, md5_number))
     wanted = differing.where(F.col("n_rows").isNotNull()).orderBy("low_id").collect()
     logger.info("fetching %d blocks of ids again", len(wanted))
     fetched = conform(database.scan(source, list(_conditions(database, source, wanted)), schema), "net_value")
@@ -80,15 +79,24 @@ def _block_of_row(database: Database, source: str, copy: DataFrame) -> str:
     return f"row_id - row_id % {(max(ids) - min(ids)) // N_BLOCKS + 1}"
 
 
-def _differing_blocks(database: Database, source: str, copy: DataFrame, block: str) -> DataFrame:
+def _differing_blocks(database: Database, source: str, copy: DataFrame, block: str, md5_number: str) -> DataFrame:
     """Each `block_id` whose sums differ, with the database's; those are null if it has no rows there."""
-    sums = [f"{figure} AS {name}" for name, figure in SUMS.items()]
-    theirs = database.query(f"SELECT {block} AS block_id, {', '.join(sums)} FROM {source} GROUP BY {block}")
-    ours = copy.groupBy(F.expr(block).alias("block_id")).agg(F.struct(*map(F.expr, sums)).alias("ours"))
-    differs = " OR ".join(f"{name} IS DISTINCT FROM ours.{name}" for name in SUMS)
+    their_sums = ", ".join(_sums(md5_number, "VARCHAR"))
+    theirs = database.query(f"SELECT {block} AS block_id, {their_sums} FROM {source} GROUP BY {block}", _SUMS_SCHEMA)
+    our_sums = F.struct(*map(F.expr, _sums(_SPARK_MD5_NUMBER, "STRING")))
+    ours = copy.groupBy(F.expr(block).alias("block_id")).agg(our_sums.alias("ours"))
+    differs = "n_rows IS DISTINCT FROM ours.n_rows OR checksum IS DISTINCT FROM ours.checksum"
     return theirs.join(ours, "block_id", "full").where(differs).select("block_id", "low_id", "high_id", "n_rows")
 
 
+def _sums(md5_number: str, text_type: str) -> list[str]:
+    """The figures of a block in SQL. A row is hashed as its cells in text form, each marked as null or not."""
+    columns = ("CAST(unit_nv AS DECIMAL(18, 6))" if name == "unit_nv" else name for name in SCHEMAS["net_value"].names)
+    row = " || ".join(f"COALESCE('|=' || CAST({column} AS {text_type}), '|')" for column in columns)
+    checksum = f"SUM(CAST({md5_number.format(row)} AS DECIMAL(28, 0))) AS checksum"
+    return ["COUNT(*) AS n_rows", "MIN(row_id) AS low_id", "MAX(row_id) AS high_id", checksum]
+
+
 def _conditions(database: Database, source: str, blocks: Sequence[Row]) -> Iterator[str]:
     """Small blocks are fetched together, and a large one in several slices."""
     slice_rows = slice_size(database, sum(block.n_rows for block in blocks))

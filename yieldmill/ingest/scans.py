@@ -35,7 +35,7 @@ def requests_by_start_year(database: Database, years: Sequence[int] = (2022, 202
         f"start_date >= {cuts[-1]}",
         "start_date IS NULL",
     ]
-    return database.scan("return_request", conditions, SCHEMAS["return_request"])
+    return database.scan("return_request", conditions, SCHEMAS["return_request"], labelled=True)
 
 
 def values_by_provider(database: DbApiDatabase) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldmill.ingest.extract import scan_table, table_source
+from yieldmill.ingest.extract import scan_as_stored, table_source
 from yieldmill.plans.concurrency import concurrently
 from yieldmill.plans.files import required_folder
 from yieldmill.plans.lineage import union_all
@@ -29,7 +29,8 @@ def copy_tables(
 ) -> dict[str, DataFrame]:
     """Copy each table that has no finished copy in `folder` yet, and give all the copies.
 
-    A copy is finished only after its row count has been found equal to that of the database.
+    A copy has all columns of the source, with their names and types. It is finished only after its row count has been
+    found equal to that of the database.
     """
 
     def copy(table: str) -> DataFrame:
@@ -42,7 +43,7 @@ def copy_tables(
         if target.exists():
             logger.info("%s has been copied already", table)
         else:
-            target.replace(scan_table(database, table, queries=queries), before_commit=compare_counts)
+            target.replace(scan_as_stored(database, table, queries), before_commit=compare_counts)
         return target.read()
 
     tables = list(tables)
@@ -53,10 +54,10 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column, the exact numbers of rows, nulls and different values. Each column is read by itself."""
 
     def profile(table: str, column: str) -> DataFrame:
-        counts = tables[table].groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+        counts = tables[table].groupBy(F.col(f"`{column}`").alias("value")).agg(F.count("*").alias("n"))
         return counts.select(
             F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
+            F.lit(column.lower()).alias("column_name"),
             F.expr("coalesce(sum(n), 0) AS n_rows"),
             F.expr("coalesce(sum(n) FILTER (WHERE value IS NULL), 0) AS n_null"),
             F.expr("count(value) AS n_distinct"),

@@ -24,11 +24,14 @@ class Database(ABC):
         self.spark = spark
 
     @abstractmethod
-    def scan(self, source: str, conditions: Sequence[str], schema: StructType | None = None) -> DataFrame:
+    def scan(
+        self, source: str, conditions: Sequence[str], schema: StructType | None = None, labelled: bool = False
+    ) -> DataFrame:
         """Read a table or `subquery` with one task and one database query per SQL condition.
 
-        The first column, `slice_index`, is the place of the condition that read the row. A row that meets
-        several conditions comes once for each. `schema` serves databases that report no column types.
+        A row that meets several conditions comes once for each. `schema` serves databases that report no column
+        types. If `labelled`, a first column `slice_index` is the place of the condition that read the row; later
+        filters are then no longer pushed down to the database.
         """
 
     @abstractmethod
@@ -41,7 +44,12 @@ class Database(ABC):
 
     def query(self, sql: str, schema: StructType | None = None) -> DataFrame:
         """The result of any query text, evaluated by the database and streamed through one task."""
-        return self.scan(subquery(sql), [ALL_ROWS], schema).drop(SLICE_INDEX)
+        database, source = self.prepare(sql)
+        return database.scan(source, [ALL_ROWS], schema)
+
+    def prepare(self, sql: str) -> tuple["Database", str]:
+        """Any query text as a source that can be scanned in slices, and the database to scan it with."""
+        return self, subquery(sql)
 
     def timestamp(self, value: datetime) -> str:
         """A timestamp as a SQL literal."""

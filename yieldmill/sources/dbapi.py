@@ -8,6 +8,8 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from datetime import date, datetime
+from decimal import Decimal
 from typing import Any
 
 import pyarrow as pa
@@ -17,9 +19,25 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from yieldmill.sources.database import NO_ROWS, SLICE_INDEX, Database, subquery
+from yieldmill.sources.schemas import SchemaError
 
 BATCH_ROWS = 20_000
 
+# The column types of modules that describe a result by Python classes, as ODBC modules do.
+_DESCRIBED_TYPES = {
+    bool: pa.bool_(),
+    int: pa.int64(),
+    float: pa.float64(),
+    str: pa.string(),
+    bytes: pa.binary(),
+    bytearray: pa.binary(),
+    date: pa.date32(),
+    datetime: pa.timestamp("us"),
+}
+
+# Opens a cursor on a connection.
+CursorFactory = Callable[[Any], Any]
+
 # Turns a slice's named parameters into what `cursor.execute` expects for the query's placeholders.
 Binding = Callable[[Mapping[str, Any]], Sequence[Any] | Mapping[str, Any]]
 
@@ -37,21 +55,37 @@ def by_position(*names: str) -> Binding:
     return lambda parameters: [parameters[name] for name in names]
 
 
+def default_cursor(connection: Any) -> Any:
+    """The cursor that a module gives unless it is asked for another."""
+    return connection.cursor()
+
+
 class DbApiDatabase(Database):
     """`connect` opens a new connection. It is sent to the executors and must be picklable.
 
-    `placeholder` is how the module marks a positional parameter in a query text.
+    `placeholder` is how the module marks a positional parameter in a query text. `open_cursor` makes the cursors
+    that read rows; pass one if the module's default cursor would hold a whole result in memory.
     """
 
-    def __init__(self, spark: SparkSession, connect: Callable[[], Any], placeholder: str = "?"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        connect: Callable[[], Any],
+        placeholder: str = "?",
+        open_cursor: CursorFactory = default_cursor,
+    ):
         super().__init__(spark)
         self.connect = connect
         self.placeholder = placeholder
+        self.open_cursor = open_cursor
 
-    def scan(self, source: str, conditions: Sequence[str], schema: StructType | None = None) -> DataFrame:
+    def scan(
+        self, source: str, conditions: Sequence[str], schema: StructType | None = None, labelled: bool = False
+    ) -> DataFrame:
         everything = f"SELECT * FROM {source}"
         runs = [_Run(index, f"{everything} WHERE {condition}") for index, condition in enumerate(conditions)]
-        return self._read(runs, self._result_schema(everything, None, schema))
+        rows = self._read(runs, self._result_schema(everything, None, schema))
+        return rows if labelled else rows.drop(SLICE_INDEX)
 
     def query(self, sql: str, schema: StructType | None = None) -> DataFrame:
         return self._read([_Run(0, sql)], self._result_schema(sql, None, schema)).drop(SLICE_INDEX)
@@ -76,22 +110,21 @@ class DbApiDatabase(Database):
             return [column[0] for column in cursor.description]
 
     def _result_schema(self, sql: str, parameters: Any, declared: StructType | None) -> StructType:
-        """The types that the database reports, else the declared ones, else those of the first rows."""
-        with _cursor(self.connect) as cursor:
+        """The types that an Arrow cursor reports, else the declared ones, else those that the cursor describes."""
+        with _cursor(self.connect, self.open_cursor) as cursor:
             reader = _arrow_result(cursor, f"SELECT * FROM {subquery(sql)} WHERE {NO_ROWS}", parameters)
             if reader is not None:
                 return from_arrow_schema(reader.schema, prefer_timestamp_ntz=True)
             if declared is not None:
                 return declared
+            # Not every text may stand in a subquery. Closing the cursor before the first fetch abandons the query.
             _execute(cursor, sql, parameters)
-            rows = cursor.fetchmany(BATCH_ROWS)
-            columns = enumerate(cursor.description)
-            fields = [(column[0], _guess_type([row[place] for row in rows])) for place, column in columns]
-        return from_arrow_schema(pa.schema(fields), prefer_timestamp_ntz=True)
+            return _described_schema(cursor.description or ())
 
     def _read(self, runs: Sequence["_Run"], schema: StructType) -> DataFrame:
         # Options can only be text, so each scan is a source of its own that carries its reader along.
-        reader, source_name = _Reader(self.connect, runs, to_arrow_schema(schema)), f"dbapi_{uuid.uuid4().hex}"
+        reader = _Reader(self.connect, self.open_cursor, runs, to_arrow_schema(schema))
+        source_name = f"dbapi_{uuid.uuid4().hex}"
         labelled = [StructField(SLICE_INDEX, IntegerType()), *schema]
         by_place = StructType([StructField(f"_{place}", one.dataType) for place, one in enumerate(labelled)])
 
@@ -117,6 +150,7 @@ class _Run(InputPartition):
 @dataclass
 class _Reader(DataSourceReader):
     connect: Callable[[], Any]
+    open_cursor: CursorFactory
     runs: Sequence[_Run]
     schema: pa.Schema
 
@@ -129,15 +163,15 @@ class _Reader(DataSourceReader):
             return
         label = pa.scalar(run.index, pa.int32())
         names = [f"_{place}" for place in range(len(self.schema) + 1)]
-        with _cursor(self.connect) as cursor:
+        with _cursor(self.connect, self.open_cursor) as cursor:
             for batch in _batches(cursor, run.sql, run.parameters, self.schema):
                 yield pa.record_batch([pa.repeat(label, len(batch)), *batch.columns], names=names)
 
 
 @contextmanager
-def _cursor(connect: Callable[[], Any]) -> Iterator[Any]:
+def _cursor(connect: Callable[[], Any], open_cursor: CursorFactory = default_cursor) -> Iterator[Any]:
     """A cursor on a new connection. Both are closed however the block ends."""
-    with closing(connect()) as connection, closing(connection.cursor()) as cursor:
+    with closing(connect()) as connection, closing(open_cursor(connection)) as cursor:
         yield cursor
 
 
@@ -168,9 +202,13 @@ def _batches(cursor: Any, sql: str, parameters: Any, schema: pa.Schema) -> Itera
         yield pa.record_batch([pa.array(cells).cast(data_type) for cells, data_type in columns], schema=schema)
 
 
-def _guess_type(cells: list) -> pa.DataType:
-    """A type for these cells that leaves room for those not seen yet."""
-    seen = pa.array(cells).type
-    if pa.types.is_decimal(seen):
-        return pa.decimal128(38, seen.scale)
-    return pa.string() if pa.types.is_null(seen) else seen
+def _described_schema(description: Sequence[Sequence]) -> StructType:
+    """The schema in a cursor's description. It is never guessed from rows, since later rows could differ."""
+    fields = [
+        (name, pa.decimal128(precision, scale) if code is Decimal else _DESCRIBED_TYPES.get(code))
+        for name, code, _, _, precision, scale, _ in description
+    ]
+    untyped = [name for name, data_type in fields if data_type is None]
+    if untyped or not fields:
+        raise SchemaError(f"the database reports no type for {', '.join(untyped) or 'the result'}; declare a schema")
+    return from_arrow_schema(pa.schema(fields), prefer_timestamp_ntz=True)

@@ -1,5 +1,6 @@
 """SQL databases through Spark's own JDBC source. Rows never leave the JVM, and filters are pushed down."""
 
+import re
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
@@ -7,13 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from yieldmill.sources.database import NO_ROWS, SLICE_INDEX, Database
+from yieldmill.sources.database import NO_ROWS, SLICE_INDEX, Database, subquery
 
 FETCH_ROWS = 10_000
 
 # MySQL's connector holds a whole result in memory unless the fetch size is the least 32-bit integer.
 MYSQL_PREFIX = "jdbc:mysql:"
 MYSQL_STREAMING = -(2**31)
+SQL_SERVER_PREFIX = "jdbc:sqlserver:"
+
+# Comments, quoted text and quoted names, which hide what is in them; then brackets and words.
+_TOKEN = re.compile(r"""--.*|/\*(?s:.*?)\*/|'[^']*'|"[^"]*"|`[^`]*`|\[[^]]*]|([()]|[\w@#$]+)""")
 
 
 class JdbcDatabase(Database):
@@ -25,16 +30,43 @@ class JdbcDatabase(Database):
         self.url = url
         self.options = {"fetchsize": str(fetch_size), "preferTimestampNTZ": "true", **(options or {})}
 
-    def scan(self, source: str, conditions: Sequence[str], schema: StructType | None = None) -> DataFrame:
+    def scan(
+        self, source: str, conditions: Sequence[str], schema: StructType | None = None, labelled: bool = False
+    ) -> DataFrame:
         predicates = list(conditions) or [NO_ROWS]
         rows = self.spark.read.jdbc(self.url, source, predicates=predicates, properties=self.options)
-        return rows.select(F.spark_partition_id().alias(SLICE_INDEX), "*")
+        return rows.select(F.spark_partition_id().alias(SLICE_INDEX), "*") if labelled else rows
+
+    def prepare(self, sql: str) -> tuple[Database, str]:
+        """Spark always selects from the text, and SQL Server allows neither WITH nor a bare ORDER BY in that place.
+
+        So a WITH clause is sent ahead of Spark's own SELECT, and there such an ORDER BY gets an offset of 0.
+        """
+        sql = sql.strip().strip(";")
+        words = _outer_words(sql)
+        if self.url.startswith(SQL_SERVER_PREFIX) and "ORDER" in words and not words.keys() & {"TOP", "OFFSET"}:
+            sql += "\nOFFSET 0 ROWS"
+        if next(iter(words), None) != "WITH" or "SELECT" not in words:
+            return self, subquery(sql)
+        clause, body = sql[: words["SELECT"]], sql[words["SELECT"] :]
+        return JdbcDatabase(self.spark, self.url, {**self.options, "prepareQuery": clause}), subquery(body)
 
     def fetch(self, sql: str) -> list[tuple]:
         return [tuple(row) for row in self.query(sql).collect()]
 
     def column_names(self, source: str) -> list[str]:
-        return self.scan(source, [NO_ROWS]).columns[1:]
+        return self.scan(source, [NO_ROWS]).columns
 
     def timestamp(self, value: datetime) -> str:
         return f"{{ts {super().timestamp(value)}}}"
+
+
+def _outer_words(sql: str) -> dict[str, int]:
+    """The words outside all brackets, in upper case and in order, each with the place where it first stands."""
+    depth, words = 0, {}
+    for token in _TOKEN.finditer(sql):
+        if token[1] in ("(", ")"):
+            depth += 1 if token[1] == "(" else -1
+        elif token[1] and not depth:
+            words.setdefault(token[1].upper(), token.start())
+    return words

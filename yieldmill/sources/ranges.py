@@ -16,8 +16,9 @@ from yieldmill.sources.database import ALL_ROWS, SLICE_INDEX, Database, subquery
 MIN_SLICE_ROWS = 50_000
 MAX_SLICE_ROWS = 5_000_000
 
-# Into how many parts the database is asked to count a range that is too full.
+# Into how many parts the database is asked to count a range that is too full, and all ranges in one query.
 HISTOGRAM_PARTS = 32
+PARTS_PER_QUERY = 1024
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ def range_scan(
     The rows are preceded by `slice_index`, `range_low` and `range_high`.
     """
     ranges = bounds.split(n_slices)
-    rows = database.scan(source, [one.condition(key) for one in ranges], schema)
+    rows = database.scan(source, [one.condition(key) for one in ranges], schema, labelled=True)
     ends = {"range_low": [one.low for one in ranges], "range_high": [one.high for one in ranges]}
     labels = (F.lit(values)[F.col(SLICE_INDEX)].cast("bigint").alias(name) for name, values in ends.items())
     return rows.select(SLICE_INDEX, *labels, *(rows[place] for place in range(1, len(rows.columns))))
@@ -87,7 +88,7 @@ def balanced_scan(
     database: Database, source: str, key: str, schema: StructType | None = None, date: str | None = None
 ) -> DataFrame:
     """All rows of a table or subquery, read in parallel by `balanced_conditions`."""
-    return database.scan(source, balanced_conditions(database, source, key, date=date), schema).drop(SLICE_INDEX)
+    return database.scan(source, balanced_conditions(database, source, key, date=date), schema)
 
 
 class _Bar(NamedTuple):
@@ -126,6 +127,14 @@ class _Axis:
         first = f"{self.column} < {self.literal(starts[0])} OR {self.column} IS NULL"
         return [first, *map(self.between, starts, [*starts[1:], None])]
 
+    def part_number(self, starts: Sequence[int], first: int = 0) -> str:
+        """A binary search in SQL for the place of the last of some ascending starts that a row has reached."""
+        if len(starts) == 1:
+            return str(first)
+        half = len(starts) // 2
+        upper, lower = self.part_number(starts[half:], first + half), self.part_number(starts[:half], first)
+        return f"CASE WHEN {self.between(starts[half], None)} THEN {upper} ELSE {lower} END"
+
     def bars(self, database: Database, groups: str) -> list[_Bar]:
         """The groups that have rows, in ascending order. `groups` is the text of their query after FROM."""
         figures = f"MIN({self.column}) AS low_key, MAX({self.column}) AS high_key, COUNT({self.column}) AS n_rows"
@@ -151,16 +160,12 @@ def _divide(database: Database, source: str, axes: Sequence[_Axis], slice_rows:
             yield condition
 
 
-def _histogram(
-    database: Database, source: str, axis: _Axis, bar: _Bar, limit: int, until: int | None = None
-) -> Iterator[_Bar]:
-    """A bar in ascending parts that each hold one number or at most `limit` rows. The next bar starts at `until`."""
-    if bar.n_rows <= limit or bar.low == bar.high:
-        yield bar
-        return
-    ranges = reversed(KeyRange(bar.low, bar.high).split(HISTOGRAM_PARTS))
-    cases = " ".join(f"WHEN {axis.between(one.low, None)} THEN {place}" for place, one in enumerate(ranges))
-    numbered = f"SELECT {axis.column}, CASE {cases} END AS part_no FROM {source} WHERE {axis.between(bar.low, until)}"
-    parts = axis.bars(database, f"({numbered}) numbered GROUP BY part_no")
-    for part, following in zip(parts, [*(part.low for part in parts[1:]), until]):
-        yield from _histogram(database, source, axis, part, limit, following)
+def _histogram(database: Database, source: str, axis: _Axis, everything: _Bar, limit: int) -> list[_Bar]:
+    """The table in ascending bars that each hold one number or at most `limit` rows, found with one query per level."""
+    bars = [everything]
+    while crowded := {bar for bar in bars if bar.n_rows > limit and bar.low < bar.high}:
+        n_parts = min(max(PARTS_PER_QUERY // len(crowded), 2), HISTOGRAM_PARTS)
+        parts = (part for bar in bars for part in KeyRange(bar.low, bar.high).split(n_parts if bar in crowded else 1))
+        part_no = axis.part_number(sorted({part.low for part in parts}))
+        bars = axis.bars(database, f"(SELECT {axis.column}, {part_no} AS part_no FROM {source}) cut GROUP BY part_no")
+    return bars

@@ -5,17 +5,23 @@ The address decides how the database is reached:
 - `jdbc:...` uses Spark's JDBC source on `<address>;<database name>`.
 - `dbapi:<module>:<host>` uses that Python module. For `sqlite3` and `duckdb` the host is a folder that all
   executors can reach, and the database name is a file in it, which is opened read-only.
+
+Each setting `spark.jdbc.option.<name>` is handed on: as an option of the JDBC source, or as a keyword of the module's
+`connect`, such as `port`. There, whole numbers, `true` and `false` lose their quotes.
 """
 
 import importlib
+import json
+import re
 from functools import partial
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from yieldmill.sources.database import Database, subquery
-from yieldmill.sources.dbapi import DbApiDatabase
+from yieldmill.sources.database import Database
+from yieldmill.sources.dbapi import DbApiDatabase, default_cursor
 from yieldmill.sources.jdbc import JdbcDatabase
 from yieldmill.sources.ranges import balanced_scan
 
@@ -24,6 +30,7 @@ ADDRESS = "spark.jdbc.driver"
 DATABASE_NAME = "spark.jdbc.databasename"
 USER = "spark.jdbc.user"
 PASSWORD = "spark.jdbc.password"
+OPTION_PREFIX = "spark.jdbc.option."
 
 
 class SettingError(ValueError):
@@ -42,30 +49,48 @@ def required_settings(spark: SparkSession, *keys: str) -> list[str]:
 def session_database(spark: SparkSession) -> Database:
     """The database that the session's settings name."""
     address, name, user, password = required_settings(spark, ADDRESS, DATABASE_NAME, USER, PASSWORD)
+    options = {key: value for key, value in spark.conf.getAll.items() if key.startswith(OPTION_PREFIX)}
+    options = {key.removeprefix(OPTION_PREFIX): value for key, value in options.items()}
+    login = {"user": user, "password": password}
     scheme, _, rest = address.partition(":")
     if scheme == "jdbc":
-        return JdbcDatabase(spark, f"{address};{name}" if name else address, {"user": user, "password": password})
+        return JdbcDatabase(spark, f"{address};{name}" if name else address, login | options)
     module, _, host = rest.partition(":")
     if scheme == "dbapi" and module and host:
         placeholder = "%s" if importlib.import_module(module).paramstyle in ("format", "pyformat") else "?"
-        return DbApiDatabase(spark, partial(_connect, module, host, name, user, password), placeholder)
+        connect = partial(_connect, module, host, name, login, {key: _typed(value) for key, value in options.items()})
+        return DbApiDatabase(spark, connect, placeholder, partial(_streaming_cursor, module))
     raise SettingError(f"{ADDRESS} must look like 'jdbc:...' or 'dbapi:<module>:<host>'")
 
 
-def read_sql(spark: SparkSession, sql: str, split_by: str | None = None) -> DataFrame:
+def read_sql(spark: SparkSession, sql: str, split_by: str | None = None, schema: StructType | None = None) -> DataFrame:
     """The result of any query text, evaluated by the session's database.
 
     It comes through one task, unless `split_by` names an integer column of the result. Then the database is
     asked for its size first, and a large result is fetched by many tasks, one range of that column each.
+    `schema` serves databases that report no column types.
     """
     database = session_database(spark)
-    return balanced_scan(database, subquery(sql), split_by) if split_by else database.query(sql)
+    return balanced_scan(*database.prepare(sql), split_by, schema) if split_by else database.query(sql, schema)
+
+
+def _typed(text: str) -> str | int | bool:
+    return json.loads(text) if re.fullmatch(r"true|false|0|-?[1-9][0-9]*", text) else text
 
 
-def _connect(module_name: str, host: str, name: str, user: str, password: str) -> Any:
+def _connect(module_name: str, host: str, name: str, login: dict[str, str], options: dict[str, Any]) -> Any:
     module = importlib.import_module(module_name)
     if module_name == "sqlite3":
-        return module.connect(f"{Path(host, name).absolute().as_uri()}?mode=ro", uri=True)
+        return module.connect(f"{Path(host, name).absolute().as_uri()}?mode=ro", uri=True, **options)
     if module_name == "duckdb":
-        return module.connect(str(Path(host, name)), read_only=True)
-    return module.connect(host=host, database=name, user=user, password=password)
+        return module.connect(str(Path(host, name)), read_only=True, config=options)
+    return module.connect(host=host, database=name, **login, **options)
+
+
+def _streaming_cursor(module_name: str, connection: Any) -> Any:
+    """A cursor that fetches rows as they are asked for. The default ones of these modules take in all rows first."""
+    if module_name in ("pymysql", "MySQLdb"):
+        return connection.cursor(importlib.import_module(f"{module_name}.cursors").SSCursor)
+    if module_name in ("psycopg", "psycopg2"):
+        return connection.cursor(name="scan")
+    return default_cursor(connection)

@@ -14,7 +14,7 @@ from tests.samples import FIRST_DAY, frame, value_rows
 from yieldmill.analytics.benchmarks import read_typed_returns
 from yieldmill.history.plain_sql import MONTHLY_RETURNS
 from yieldmill.models.anomalies import score_values, value_anomaly_scores
-from yieldmill.models.classifier import classify_codes, fund_type_classifier
+from yieldmill.models.classifier import FEATURES, classify_codes, fund_type_classifier, predict_labels
 from yieldmill.models.clusters import risk_clusters
 from yieldmill.models.estimate import estimate_returns, peer_return_estimate
 from yieldmill.models.similar import manager_overlaps, similar_codes
@@ -77,6 +77,15 @@ def test_types_are_predicted_well_and_without_the_held_out_labels(spark, medium_
     assert rows_of(again) == sorted((row.inner_code, row.predicted_type) for row in rows)
 
 
+def test_types_with_one_or_two_examples_are_learned(spark):
+    dice = random.Random(2)
+    rows = [("common", *(dice.gauss(0, 1) for _ in FEATURES)) for _ in range(50)]
+    rows += [("pair", 9.0, 9.0, 9.0), ("pair", 9.0, 9.5, 9.0), ("single", -9.0, 0.0, 9.0)]
+    rows += [(None, 0.1, 0.2, None), (None, 8.5, 9.0, 9.5), (None, -8.0, 0.5, 9.0)]
+    found = predict_labels(spark.createDataFrame(rows, ["kind", *FEATURES]), "kind", F.lit(True)).where("kind IS NULL")
+    assert rows_of(found.select(FEATURES[0], "predicted")) == [(-8.0, "single"), (0.1, "common"), (8.5, "pair")]
+
+
 def test_clusters_are_tight_and_settled(spark, medium_dir):
     _, *figures, clusters = risk_clusters(spark, medium_dir).toArrow().to_pydict().values()
     points, clusters = np.array(figures).T / np.std(figures, axis=1), np.array(clusters)

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import in_order, rows_of
-from yieldmill.operators.asof import AsOfIndex, Series, align, asof_few, asof_join
+from yieldmill.operators import neighbours
+from yieldmill.operators.asof import AsOfIndex, Landmarks, Series, align, asof_few, asof_join
 from yieldmill.operators.graph import ancestors, connected_components, follow_links
 from yieldmill.operators.known_asof import asof_as_known
 from yieldmill.operators.latest import latest_per_key
@@ -63,10 +64,11 @@ def test_asof_index(series, lookups, at_either_size):
     assert rows_of(found) == [(n, *(latest(key, moment) or (None, None))) for n, key, moment, _ in LOOKUPS]
 
 
-@pytest.mark.parametrize("landmarks", [None, "some_dates"])
+@pytest.mark.parametrize("landmarks", [None, Landmarks("some_dates", lambda moment: moment - F.pmod(moment, 25))])
 def test_asof_few(spark, series, landmarks, at_either_size):
     def some_dates(key):
-        return [d for k, d, v, _ in OBSERVATIONS if k == key and None not in (d, v) and d % 3 == 0]
+        dates = sorted(d for k, d, v, _ in OBSERVATIONS if k == key and None not in (d, v))
+        return list({d // 25: d for d in dates}.values())
 
     rows = [(key, 2 + 30 * key, 190, some_dates(key)) for key in (0, 1, 2, 3, 77)]
     targets = spark.createDataFrame(rows, "k int, early int, late int, some_dates array<int>")
@@ -173,16 +175,33 @@ def test_connected_components(spark):
     assert rows_of(found) == [(node, top) for node, top in root.items() if node != top]
 
 
-def test_nearest_neighbours_are_found_although_a_third_are_copies(spark):
-    vectors = np.random.default_rng(5).normal(size=(4500, 11))
-    vectors[:1500] = vectors[0]
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+def neighbour_hits(found, vectors, k):
+    """Per point, the share of its `k` places that hold a true neighbour."""
     similarity = vectors @ vectors.T
     np.fill_diagonal(similarity, -2)
-    fifth = np.sort(similarity, axis=1)[:, -5]
+    limit = np.partition(similarity, -k, axis=1)[:, -k]
+    assert Counter(row.id for row in found) == dict.fromkeys(range(len(vectors)), k)
+    assert [row.similarity for row in found] == pytest.approx([similarity[row.id, row.neighbour] for row in found])
+    return np.bincount([row.id for row in found], [row.similarity >= limit[row.id] - 1e-9 for row in found]) / k
 
+
+@pytest.mark.parametrize("scatter", [0, 1e-7])
+def test_nearest_neighbours_are_found_although_a_third_are_copies_or_nearly(spark, monkeypatch, scatter):
+    monkeypatch.setattr(neighbours, "TILE_VISITORS", 700)
+    monkeypatch.setattr(neighbours, "TILE_RESIDENTS", 50)
+    vectors = np.random.default_rng(5).normal(size=(900, 11))
+    vectors[:300] = vectors[0] + scatter * vectors[:300]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     points = spark.createDataFrame(list(enumerate(vectors.tolist())), "id long, vector array<double>")
-    found = nearest_neighbours(points, 5).collect()
-    assert set(Counter(row.id for row in found).values()) == {5}
-    assert [row.similarity for row in found] == pytest.approx([similarity[row.id, row.neighbour] for row in found])
-    assert np.mean([row.similarity >= fifth[row.id] - 1e-9 for row in found if row.id >= 1500]) >= 0.9
+    assert neighbour_hits(nearest_neighbours(points, 5).collect(), vectors, 5).min() == 1
+
+
+def test_a_large_group_keeps_its_recall_and_leaves_a_small_one_exact(spark):
+    vectors = np.random.default_rng(6).normal(size=(5300, 12))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = [(number, number // 5000, vector) for number, vector in enumerate(vectors.tolist())]
+    found = nearest_neighbours(spark.createDataFrame(rows, "id long, team int, vector array<double>"), 3, ["team"])
+    found = found.selectExpr("id DIV 5000 AS team", "id % 5000 AS id", "neighbour % 5000 AS neighbour", "similarity")
+    by_team = grouped((row.team, row) for row in found.collect())
+    assert neighbour_hits(by_team[0], vectors[:5000], 3).mean() >= 0.99
+    assert neighbour_hits(by_team[1], vectors[5000:], 3).min() == 1

@@ -1,7 +1,5 @@
 """Fund types learned from return behaviour, to fill missing types and question doubtful ones."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +9,7 @@ from yieldmill.functions.numbers import clip
 from yieldmill.history.closes import daily_closes
 from yieldmill.history.series import CODE, usable_values
 from yieldmill.models.moves import MAX_DAILY_MOVE, with_peer_moves
-from yieldmill.plans.joins import lookup_join
-from yieldmill.plans.lineage import materialize, materialize_counting
+from yieldmill.plans.lineage import materialize
 from yieldmill.sources.tables import read_tables
 
 MIN_VALUED_MONTHS = 7
@@ -22,8 +19,10 @@ FEATURES = ("log_volatility", "market_correlation", "flat_share")
 # Daily moves below this size are at the level of the last quoted decimal.
 VOLATILITY_FLOOR = 1e-4
 
-# A type is modelled from this many examples on; fewer give no usable variance.
-MIN_EXAMPLES = 5
+# Each type's variance is drawn towards the pooled one by this many imagined examples, so that even a type with a
+# single example has a usable one.
+PRIOR_EXAMPLES = 2
+VARIANCE_FLOOR = 1e-9
 
 
 def behaviour_features(closes: DataFrame) -> DataFrame:
@@ -42,21 +41,30 @@ def behaviour_features(closes: DataFrame) -> DataFrame:
 def predict_labels(examples: DataFrame, label: str, is_training: Column) -> DataFrame:
     """Add `predicted`, by Gaussian naive Bayes on the `FEATURES` of the labelled training rows.
 
-    The model is fitted by one aggregate and involves no randomness. Without training rows it predicts null.
+    Every such row is used, however rare its label. The model is one aggregated row per label and involves no
+    randomness. Without training rows it predicts null.
     """
-    is_training = is_training & F.col(label).isNotNull()
-    examples, n_training = materialize_counting(examples.fillna(0.0, list(FEATURES)), is_training)
-    if not n_training:
-        return examples.withColumn("predicted", F.lit(None).cast("string"))
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
-    sizes = materialize(examples.where(is_training).groupBy(label).count())
-    modelled = sizes.where(F.col("count") >= F.least(F.lit(MIN_EXAMPLES), sizes.agg(F.max("count")).scalar()))
-    training = lookup_join(vectors.where(is_training), modelled, [label], "semi")
-
-    indexer = StringIndexer(inputCol=label, outputCol="_class", stringOrderType="alphabetAsc").fit(training)
-    model = NaiveBayes(modelType="gaussian", labelCol="_class").fit(indexer.transform(training))
-    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    return names.transform(model.transform(vectors)).select(*examples.columns, "predicted")
+    examples = materialize(examples.fillna(0.0, list(FEATURES)))
+    moments = (F.struct(F.avg(name).alias("mean"), F.var_pop(name).alias("variance")).alias(name) for name in FEATURES)
+    training = examples.where(is_training & F.col(label).isNotNull())
+    classes = materialize(training.groupBy(F.col(label).alias("label")).agg(F.count("*").alias("n"), *moments))
+
+    def smoothed(name: str) -> Column:
+        squares = F.col("n") * F.col(name)["variance"]
+        pooled = classes.agg(F.sum(squares) / F.sum("n")).scalar()
+        variance = (squares + PRIOR_EXAMPLES * pooled) / (F.col("n") + PRIOR_EXAMPLES)
+        return F.col(name).withField("variance", variance + VARIANCE_FLOOR)
+
+    def evidence(fitted: Column) -> Column:
+        misfit = sum(
+            (F.col(name) - fitted[name]["mean"]) ** 2 / fitted[name]["variance"] + F.log(fitted[name]["variance"])
+            for name in FEATURES
+        )
+        return F.struct(F.log(fitted["n"]) - misfit / 2, fitted["label"].alias("label"))
+
+    model = classes.withColumns({name: smoothed(name) for name in FEATURES}).agg(F.collect_list(F.struct("*"))).scalar()
+    predicted = F.array_max(F.transform("_model", evidence))["label"]
+    return examples.withColumn("_model", model).select(*examples.columns, predicted.alias("predicted"))
 
 
 def classify_codes(net_value: DataFrame, adjusting_factor: DataFrame, fund_archives: DataFrame) -> DataFrame:

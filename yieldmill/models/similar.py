@@ -56,7 +56,10 @@ def similar_codes(spark: SparkSession, data_dir: str, last_month: date = LAST_MO
 
 
 def manager_overlaps(spark: SparkSession, data_dir: str, last_month: date = LAST_MONTH, k: int = 3) -> DataFrame:
-    """Overlapping products: for each code, the three of the same manager that correlate best with it."""
+    """Overlapping products: for each code, the three of the same manager that correlate best with it.
+
+    They are exact for a manager with up to some 2,000 codes. For a larger one, at least nine in ten are.
+    """
     managers = read_table(spark, data_dir, "fund_archives").select(*CODE, "manager_id").dropna()
     vectors = read_return_vectors(spark, data_dir, last_month).join(managers, list(CODE))
     overlaps = best_correlated(materialize(vectors), k, ["manager_id"])

@@ -74,14 +74,21 @@ def at_either_size(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("as_if_large")
 
 
+def given_dir(name: str) -> str:
+    """One of the folders of tables in `TEST_DATA_DIR`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return given_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -7,6 +7,7 @@ import pytest
 from tests.compare import rows_of
 from tests.samples import FIRST_DAY, at, frame, value_rows
 from yieldmill.history.closes import monthly_closes
+from yieldmill.plans.lineage import materialize
 from yieldmill.quality.diagnoses import diagnose_jumps
 from yieldmill.quality.jumps import large_moves
 
@@ -33,12 +34,20 @@ def test_a_month_closes_on_its_last_microsecond_and_then_its_greatest_value(spar
     ]
 
 
+def diagnoses_of(spark, history):
+    rows = value_rows([(1, FIRST_DAY.replace(day=day), value) for day, value in enumerate(history, 1)])
+    values = frame(spark, "net_value", rows)
+    found = diagnose_jumps(materialize(large_moves(values, frame(spark, "adjusting_factor", []))), values)
+    return rows_of(found.selectExpr("day(end_date)", "diagnosis", "suggested_nv", "suggested_step"))
+
+
+def test_a_lasting_ten_for_one_split_is_no_typing_error(spark):
+    assert diagnoses_of(spark, [10.0, 10.1, 1.01, 1.02, 1.00, 1.03]) == [(3, "level_shift", None, pytest.approx(10))]
+    assert diagnoses_of(spark, [10.0, 10.1, 1.01]) == [(3, "slipped_decimal", pytest.approx(10.1), None)]
+
+
 def test_jumps_are_told_apart_by_what_follows_them(spark):
-    history = [1.0, 10.1, 1.02, 1.7, 1.0, 0.5, 0.51, 0.0, 0.5]
-    values = value_rows([(1, FIRST_DAY.replace(day=day), value) for day, value in enumerate(history, 1)])
-    jumps = large_moves(frame(spark, "net_value", values), frame(spark, "adjusting_factor", []))
-    found = diagnose_jumps(jumps).selectExpr("day(end_date)", "diagnosis", "suggested_nv", "suggested_step")
-    assert rows_of(found) == [
+    assert diagnoses_of(spark, [1.0, 10.1, 1.02, 1.7, 1.0, 0.5, 0.51, 0.0, 0.5]) == [
         (2, "slipped_decimal", pytest.approx(1.01), None),
         (3, "rebound", None, None),
         (4, "outlier", 1.02, None),

@@ -15,33 +15,43 @@ from yieldmill.history.series import CODE
 
 HOLDING_DAYS = (30, 91, 365, 730)
 
+# A week of reporting and a long weekend. An older close is no price at which anyone could have bought.
+MAX_STALE_DAYS = 10
 
-def holding_outcomes(closes: DataFrame, holding_days: Sequence[int] = HOLDING_DAYS) -> DataFrame:
+
+def holding_outcomes(
+    closes: DataFrame, holding_days: Sequence[int] = HOLDING_DAYS, max_stale_days: int = MAX_STALE_DAYS
+) -> DataFrame:
     """From `daily_closes`: per code and length of holding, the share of gains and the mean and extreme returns.
 
     Every close ends one holding, which began at the last close that is at least so many calendar days older.
-    A code whose history is too short for a length gets no row for it.
+    If that close is more than `max_stale_days` older still, as after a pause or a stray date, there was no such
+    holding: it counts in `n_stale` and in no other figure. A code too young for a length gets no row for it.
     """
     by_day = Window.partitionBy(*CODE).orderBy("day_no")
 
-    def held_return(days: int) -> Column:
-        bought_at = F.last("adj_close").over(by_day.rangeBetween(Window.unboundedPreceding, -days))
-        return growth(bought_at, F.col("adj_close")).alias(f"ret_{days}")
+    def holding(days: int) -> Column:
+        early_enough = by_day.rangeBetween(Window.unboundedPreceding, -days)
+        bought_on, bought_at = (F.last(name).over(early_enough) for name in ("day_no", "adj_close"))
+        is_stale = F.col("day_no") - bought_on > days + max_stale_days
+        ret = F.when(~is_stale, growth(bought_at, F.col("adj_close")))
+        return F.struct(is_stale.alias("is_stale"), ret.alias("ret")).alias(f"held_{days}")
 
     def outcome(days: int) -> Column:
-        ret = F.col(f"ret_{days}")
+        ret = F.col(f"held_{days}.ret")
         return F.struct(
             F.lit(days).alias("holding_days"),
             F.count(ret).alias("n_holdings"),
+            F.count_if(f"held_{days}.is_stale").alias("n_stale"),
             F.avg((ret > GAIN_THRESHOLD).cast("double")).alias("gain_share"),
             F.avg(ret).alias("mean_ret"),
             F.min(ret).alias("worst_ret"),
             F.max(ret).alias("best_ret"),
         )
 
-    returns = closes.withColumn("day_no", F.unix_date("value_day")).select(*CODE, *map(held_return, holding_days))
+    returns = closes.withColumn("day_no", F.unix_date("value_day")).select(*CODE, *map(holding, holding_days))
     per_code = returns.groupBy(*CODE).agg(F.array(*map(outcome, holding_days)).alias("outcomes"))
-    return per_code.select(*CODE, F.inline("outcomes")).where(F.col("n_holdings") > 0)
+    return per_code.select(*CODE, F.inline("outcomes")).where("n_holdings + n_stale > 0")
 
 
 def holding_period_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,9 +105,10 @@ HOLDING_OUTCOMES = f"""
 WITH closes AS ({DAILY_RETURNS}),
 sales AS (SELECT *, unnest([30, 91, 365, 730]) AS holding_days FROM closes),
 holdings AS (
-    SELECT s.inner_code, holding_days, s.adj_close / b.adj_close - 1 AS ret
+    SELECT s.inner_code, holding_days, s.value_day - b.value_day > holding_days + 10 AS stale,
+           CASE WHEN NOT stale THEN s.adj_close / b.adj_close - 1 END AS ret
     FROM sales s ASOF JOIN closes b ON s.inner_code = b.inner_code AND s.value_day - holding_days >= b.value_day)
-SELECT inner_code, holding_days, count(*) AS n_holdings, avg((ret > 1e-9)::INT) AS gain_share,
-       avg(ret) AS mean_ret, min(ret) AS worst_ret, max(ret) AS best_ret
+SELECT inner_code, holding_days, count(ret) AS n_holdings, count(*) FILTER (stale) AS n_stale,
+       avg((ret > 1e-9)::INT) AS gain_share, avg(ret) AS mean_ret, min(ret) AS worst_ret, max(ret) AS best_ret
 FROM holdings GROUP BY ALL
 """

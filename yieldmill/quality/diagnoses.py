@@ -5,16 +5,19 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldmill.history.series import CODE, VALUE_KEY
+from yieldmill.history.series import CODE, VALUE_KEY, usable_values
+from yieldmill.plans.joins import lookup_join
 from yieldmill.plans.lineage import materialize
-from yieldmill.quality.jumps import unexplained_jumps
+from yieldmill.quality.jumps import large_moves
+from yieldmill.sources.tables import read_tables
 
 
-def diagnose_jumps(jumps: DataFrame, threshold: float = 0.2) -> DataFrame:
-    """Stored `large_moves` of the same `threshold`, each with the first `diagnosis` that applies.
+def diagnose_jumps(jumps: DataFrame, net_value: DataFrame, threshold: float = 0.2) -> DataFrame:
+    """Stored `large_moves` of the same values and `threshold`, each with the first `diagnosis` that applies.
 
     - 'rebound': the value is back near where it was before the previous jump. Nothing needs correcting.
-    - 'slipped_decimal': moving the decimal point brings it near the previous value; that is the `suggested_nv`.
+    - 'slipped_decimal': moving the decimal point brings it near the previous value, and the next value rebounds
+      or there is none yet. The moved value is the `suggested_nv`.
     - 'outlier': it is not positive, or the next value rebounds. The `suggested_nv` is the previous value.
     - 'level_shift': nothing undoes it, as after an unrecorded payout or split. Multiplying the code's factor
       by `suggested_step` from this date on would make up for it.
@@ -26,15 +29,18 @@ def diagnose_jumps(jumps: DataFrame, threshold: float = 0.2) -> DataFrame:
     into_previous = jumps.selectExpr(*CODE, "end_date AS prev_date", "prev_nv AS earlier_nv")
     out_of_this = jumps.selectExpr(*CODE, "prev_date AS end_date", "unit_nv AS next_nv")
     linked = jumps.join(into_previous, [*CODE, "prev_date"], "left").join(out_of_this, list(VALUE_KEY), "left")
+    newest = usable_values(net_value).groupBy(*CODE).agg(F.max("end_date").alias("newest_date"))
+    linked = lookup_join(linked, materialize(newest), CODE, skewed_like=jumps)
 
     before, now = F.col("prev_nv"), F.col("unit_nv")
     step = F.when(now > 0, before.cast("double") / now.cast("double"))
     places = F.round(F.log10(step))
     shifted = now * F.pow(F.lit(10.0), places)
+    rebounds, is_newest = is_near(F.col("next_nv"), before), F.col("end_date") == F.col("newest_date")
     diagnosis = (
         F.when(is_near(now, F.col("earlier_nv")), "rebound")
-        .when((places != 0) & is_near(shifted, before), "slipped_decimal")
-        .when((now <= 0) | is_near(F.col("next_nv"), before), "outlier")
+        .when((places != 0) & is_near(shifted, before) & (rebounds | is_newest), "slipped_decimal")
+        .when((now <= 0) | rebounds, "outlier")
         .otherwise("level_shift")
     )
     found = F.col("diagnosis")
@@ -50,4 +56,5 @@ def diagnose_jumps(jumps: DataFrame, threshold: float = 0.2) -> DataFrame:
 
 def jump_diagnoses(spark: SparkSession, data_dir: str, threshold: float = 0.2) -> DataFrame:
     """Every unexplained jump as a typing error, its rebound or a missing factor, with a suggested correction."""
-    return diagnose_jumps(materialize(unexplained_jumps(spark, data_dir, threshold)), threshold)
+    net_value, factors = read_tables(spark, data_dir, "net_value", "adjusting_factor")
+    return diagnose_jumps(materialize(large_moves(net_value, factors, threshold)), net_value, threshold)

@@ -115,13 +115,15 @@ WITH jumps AS (
            round(log10(step)) AS places, unit_nv::DOUBLE * pow(10, places) AS shifted,
            CASE WHEN lag(end_date) OVER w = prev_date THEN lag(prev_nv) OVER w END AS earlier_nv,
            CASE WHEN lead(prev_date) OVER w = end_date THEN lead(unit_nv) OVER w END AS next_nv
-    FROM ({UNEXPLAINED_JUMPS}) WINDOW w AS (PARTITION BY inner_code ORDER BY end_date))
+    FROM ({UNEXPLAINED_JUMPS}) WINDOW w AS (PARTITION BY inner_code ORDER BY end_date)),
+newest AS (SELECT inner_code, max(end_date) AS newest_date FROM net_value WHERE unit_nv IS NOT NULL GROUP BY ALL)
 SELECT inner_code, end_date, unit_nv, prev_nv,
        CASE WHEN abs(unit_nv - earlier_nv) * 5 <= earlier_nv THEN 'rebound'
-            WHEN places <> 0 AND abs(shifted - prev_nv::DOUBLE) * 5 <= prev_nv::DOUBLE THEN 'slipped_decimal'
+            WHEN places <> 0 AND abs(shifted - prev_nv::DOUBLE) * 5 <= prev_nv::DOUBLE
+                 AND (abs(next_nv - prev_nv) * 5 <= prev_nv OR end_date = newest_date) THEN 'slipped_decimal'
             WHEN unit_nv <= 0 OR abs(next_nv - prev_nv) * 5 <= prev_nv THEN 'outlier'
             ELSE 'level_shift' END AS diagnosis,
        CASE diagnosis WHEN 'slipped_decimal' THEN shifted WHEN 'outlier' THEN prev_nv::DOUBLE END AS suggested_nv,
        CASE diagnosis WHEN 'level_shift' THEN step END AS suggested_step
-FROM jumps
+FROM jumps JOIN newest USING (inner_code)
 """

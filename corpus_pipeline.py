@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from yieldmill.llm.corpus import read_documents, read_labels
 from yieldmill.llm.jaccard_join import drop_near_duplicates
 from yieldmill.llm.line_dedup import keep_first_passages
-from yieldmill.llm.packing import WORD_BPE_FILE, packing_plan
+from yieldmill.llm.packing import WORD_BPE_FILE, pack_documents
 from yieldmill.llm.quality_model import fit_quality_model, keep_good
 from yieldmill.llm.quality_rules import keep_passing
 from yieldmill.llm.vocabulary import BpeTokenizer, tokenizer_path
@@ -38,8 +38,8 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2,048 tokens."""
-    return packing_plan(docs, BpeTokenizer.load(tokenizer_path(WORD_BPE_FILE)))
+    """Give every piece of every document, with its tokens, a place in a sequence of 2,048 tokens."""
+    return pack_documents(docs, BpeTokenizer.load(tokenizer_path(WORD_BPE_FILE)))
 
 
 STAGES = [

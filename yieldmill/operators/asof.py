@@ -142,9 +142,16 @@ def asof_join(
 
 
 def align(
-    leading: Series, keys: Sequence[str], others: Sequence[Series] = (), lanes: Sequence[Lane] | None = None
+    leading: Series,
+    keys: Sequence[str],
+    others: Sequence[Series] = (),
+    lanes: Sequence[Lane] | None = None,
+    all_dates: bool = False,
 ) -> DataFrame:
-    """One row per key and date of the `leading` series, with its value and the `others` as of that date."""
+    """One row per key and date of the `leading` series, with its value and the `others` as of that date.
+
+    With `all_dates`, a date that only the others have gets a row too, in which the leading value is null.
+    """
     series = [leading, *others]
     observed = _timeline(keys, series)
 
@@ -162,7 +169,7 @@ def align(
         )
         for lane in (plan_lanes(observed, keys) if lanes is None else lanes)
     )
-    return aligned.where(F.col(_IS_LAST) & F.col(leading.value).isNotNull()).select(
+    return aligned.where(F.col(_IS_LAST) & (F.col(leading.value).isNotNull() | F.lit(all_dates))).select(
         *keys, F.col(_MOMENT).alias(leading.date), leading.value, *_names(others)
     )
 

@@ -1,12 +1,12 @@
 """The main job's return at every valuation moment of every code, not only the latest."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from yieldmill.functions.numbers import growth
-from yieldmill.history.series import CODE, adjust, code_lanes, factor_series, value_series
-from yieldmill.operators.asof import asof_join
-from yieldmill.plans.lanes import Lane
+from yieldmill.history.series import CODE, code_lanes, factor_series, value_series
+from yieldmill.operators.asof import align
+from yieldmill.plans.lanes import Lane, last_value, so_far
 from yieldmill.plans.lineage import union_all
 from yieldmill.returns.period import ONE_MONTH, LookBack, adjusted_or_par, code_terms, established_start
 from yieldmill.returns.requests import LOOKUP_INPUTS
@@ -20,21 +20,36 @@ def rolling_returns(
     issue_listing: DataFrame,
     look_back: LookBack = ONE_MONTH,
 ) -> DataFrame:
-    """One look-back return per code with a par value and per date of its values."""
-    terms = code_terms(fund_archives, issue_listing)
-    series = [value_series(net_value), factor_series(adjusting_factor)]
+    """One look-back return per code with a par value and per date of its values.
+
+    Each row of the adjusted series also asks for the state at the start of its own period. Both stay in the task that
+    holds the code, so the history is shuffled once.
+    """
+    terms, state = code_terms(fund_archives, issue_listing), ("unit_nv", "factor")
+    adjusted, asks = adjusted_or_par(F.col("unit_nv"), F.col("factor")), F.col("asks")
+
+    def in_force(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.last(name, ignorenulls=True).over(so_far(window)) for name in state}
 
     def with_start_values(lane: Lane) -> DataFrame:
-        ends = adjust(net_value, adjusting_factor, [lane]).select(
-            *CODE, F.col("end_date").alias("period_end"), F.col("adjusted").alias("adj_end")
+        series = align(value_series(net_value), CODE, [factor_series(adjusting_factor)], [lane], all_dates=True)
+        roles = F.explode(F.when(F.col("unit_nv").isNull(), F.lit([False])).otherwise(F.lit([False, True])))
+        doubled = lane.join(series, terms).withColumns({"period_end": F.col("end_date"), "asks": roles})
+        timeline = lane.keep(
+            doubled.select(
+                *(*CODE, asks, "period_end", "par_value", adjusted.alias("adj_end")),
+                F.when(asks, established_start(look_back.start())).otherwise(F.col("end_date")).alias("moment"),
+                *(F.when(~asks, F.col(name)).alias(name) for name in state),
+            )
         )
-        periods = lane.join(ends, terms).withColumn("period_start", established_start(look_back.start()))
-        return asof_join(periods.drop("establishment_date"), CODE, F.col("period_start"), series, [lane])
-
-    found = union_all(map(with_start_values, code_lanes(net_value, adjusting_factor)))
-    adj_start = adjusted_or_par(F.col("unit_nv"), F.col("factor"))
-    ret = growth(adj_start, F.col("adj_end"))
-    return found.select(*CODE, "period_end", "period_start", adj_start.alias("adj_start"), "adj_end", ret.alias("ret"))
+        rows, guests = (timeline.where(~asks), timeline.where(asks)) if lane.is_hot else (timeline, None)
+        return lane.window(rows, ["moment", "asks"], in_force, before=dict.fromkeys(state, last_value), guests=guests)
+
+    found = union_all(map(with_start_values, code_lanes(net_value, adjusting_factor))).where(asks)
+    return found.select(
+        *(*CODE, "period_end", F.col("moment").alias("period_start"), adjusted.alias("adj_start"), "adj_end"),
+        growth(adjusted, F.col("adj_end")).alias("ret"),
+    )
 
 
 def period_return_backfill(spark: SparkSession, data_dir: str, months: int = 1) -> DataFrame:

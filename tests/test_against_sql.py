@@ -15,7 +15,18 @@ from yieldmill.quality import audit, cadence, diagnoses, frozen, gaps, jumps, pr
 from yieldmill.quality import plain_sql as quality_sql
 from yieldmill.relations import chains, families
 from yieldmill.relations import plain_sql as relations_sql
-from yieldmill.returns import attribution, backfill, horizons, period, refresh, requests, restatements, trace, universe
+from yieldmill.returns import (
+    attribution,
+    backfill,
+    extremes,
+    horizons,
+    period,
+    refresh,
+    requests,
+    restatements,
+    trace,
+    universe,
+)
 from yieldmill.returns import plain_sql as returns_sql
 
 STATEMENTS = {
@@ -27,6 +38,7 @@ STATEMENTS = {
     horizons.to_date_returns: returns_sql.TO_DATE_RETURNS,
     trace.period_return_trace: returns_sql.RETURN_TRACE,
     requests.request_returns: returns_sql.REQUEST_RETURNS,
+    extremes.request_period_extremes: returns_sql.PERIOD_EXTREMES,
     backfill.period_return_backfill: returns_sql.ROLLING_RETURNS,
     refresh.period_return_refresh: returns_sql.REFRESHED_RETURNS,
     attribution.return_attribution: returns_sql.RETURN_ATTRIBUTION,

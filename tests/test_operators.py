@@ -17,6 +17,7 @@ from yieldmill.operators.latest import latest_per_key
 from yieldmill.operators.neighbours import nearest_neighbours
 from yieldmill.operators.ranking import exact_median, with_rank, with_slice
 from yieldmill.operators.reduce import aggregate_slices, fold_slices, record_rule, reduce_by_key
+from yieldmill.operators.spans import fold_spans
 
 KEYS = [0] * 6 + [1, 2, 3, 4, 5, None]
 
@@ -175,6 +176,16 @@ def test_connected_components(spark):
     assert rows_of(found) == [(node, top) for node, top in root.items() if node != top]
 
 
+@pytest.mark.parametrize("bits", [1, 3])
+def test_every_span_is_folded_from_its_own_rows_in_order(spark, as_if_large, bits):
+    letters = "".join(map(chr, range(48, 48 + 70)))
+    series = spark.createDataFrame([(0, *one) for one in enumerate(letters)], "k int, position long, summary string")
+    bounds = [(start, stop) for start in range(71) for stop in range(71)]
+    spans = spark.createDataFrame([(n, 0, *own) for n, own in enumerate(bounds)], "id int, k int, start long, stop long")
+    found = fold_spans(spans, series, ["k"], lambda first, second: F.concat(first, second), bits)
+    assert rows_of(found) == [(n, letters[start:stop]) for n, (start, stop) in enumerate(bounds) if start < stop]
+
+
 def neighbour_hits(found, vectors, k):
     """Per point, the share of its `k` places that hold a true neighbour."""
     similarity = vectors @ vectors.T

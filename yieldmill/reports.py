@@ -11,7 +11,7 @@ from yieldmill.ingest import changes, slicing
 from yieldmill.models import anomalies, classifier, clusters, estimate, similar
 from yieldmill.quality import audit, cadence, diagnoses, frozen, gaps, jumps, providers, unreported
 from yieldmill.relations import chains, families, splice
-from yieldmill.returns import attribution, backfill, horizons, period, requests, restatements, trace, universe
+from yieldmill.returns import attribution, backfill, extremes, horizons, period, requests, restatements, trace, universe
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -25,6 +25,7 @@ REPORTS: dict[str, Report] = {
         horizons.to_date_returns,
         trace.period_return_trace,
         requests.request_returns,
+        extremes.request_period_extremes,
         backfill.period_return_backfill,
         attribution.return_attribution,
         restatements.return_restatements,

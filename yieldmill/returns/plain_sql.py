@@ -1,6 +1,6 @@
 """What this package computes, stated in plain SQL (DuckDB dialect). The tests compare the two."""
 
-from yieldmill.history.plain_sql import FACTORS, UNIT_VALUES
+from yieldmill.history.plain_sql import FACTORS, POSITIVE_VALUES, UNIT_VALUES
 from yieldmill.ingest.plain_sql import LAST_CHANGES, MERGED_VALUES
 
 FUND_UNIVERSE = """
@@ -155,3 +155,19 @@ SELECT fund_code, code, k.period_end AS known_end, k.ret AS known_ret, f.period_
 FROM ({_at_turn_of_year("true")}) f
 LEFT JOIN ({_at_turn_of_year("update_time <= DATE '2024-01-01'")}) k USING (fund_code, code)
 """
+
+PERIOD_EXTREMES = f"""
+WITH history AS (
+    SELECT *, lead(end_date, 1, 'infinity') OVER (PARTITION BY inner_code ORDER BY end_date) AS next_date
+    FROM ({POSITIVE_VALUES})),
+paths AS (
+    SELECT request_id, h.end_date, adjusted,
+           1 - adjusted / max(adjusted) OVER (PARTITION BY request_id ORDER BY h.end_date) AS fall
+    FROM (SELECT DISTINCT * FROM return_request) r LEFT JOIN history h
+      ON r.inner_code = h.inner_code AND start_date <= r.end_date AND next_date > start_date AND h.end_date <= r.end_date)
+SELECT request_id, count(adjusted) AS n_values,
+       min(adjusted) AS low_value, first(end_date ORDER BY adjusted, end_date) AS low_date,
+       max(adjusted) AS high_value, first(end_date ORDER BY adjusted DESC, end_date) AS high_date,
+       max(fall) AS worst_fall
+FROM paths GROUP BY ALL
+"""

@@ -20,11 +20,13 @@ from yieldmill.returns.plain_sql import PUBLISHED_RETURNS
 from yieldmill.returns.publish import ReturnHash
 from yieldmill.returns.refresh import PublishedReturns
 from yieldmill.sinks import table as table_module
+from yieldmill.sinks.database import DeliveryError, deliver
 from yieldmill.sinks.folder_store import FolderStore
 from yieldmill.sinks.hashes import FIELD_SCHEMA, publish
 from yieldmill.sinks.redis_store import RedisStore
 from yieldmill.sinks.table import StoredTable
 from yieldmill.sinks.text import read_lines, tab_separated, write_lines
+from yieldmill.sources.dbapi import DbApiDatabase
 from yieldmill.sources.settings import SettingError
 from yieldmill.sources.tables import FundTables, read_table
 
@@ -191,6 +193,26 @@ def test_a_write_that_stops_partway_leaves_the_old_table(spark, pairs, tmp_path,
     assert rows_of(table.read()) == [(1, 1)]
 
 
+def test_a_delivery_changes_the_database_table_wholly_or_not_at_all(spark, pairs, tmp_path):
+    database = DbApiDatabase(spark, partial(sqlite3.connect, str(tmp_path / "target.db"), timeout=60))
+    database.execute("CREATE TABLE target (k INT PRIMARY KEY CHECK (k < 100), v INT, since INT)")
+
+    def send(number, *rows):
+        deliver(pairs(*rows).withColumn("since", F.lit(number)), ["k"], database, "target", insert_only=["since"])
+
+    send(1, (1, 10), (2, 20))
+    send(2, (2, None), (3, 30))
+    for faulty in ([(4, 1), (4, 2)], [(None, 1)]):
+        with pytest.raises(DeliveryError, match="null or repeated"):
+            send(3, *faulty)
+    with pytest.raises(DeliveryError, match="has the columns"):
+        deliver(pairs((1, 1)), ["k"], database, "target")
+    with pytest.raises(sqlite3.IntegrityError):
+        send(3, (2, 5), (100, 1))
+    assert database.fetch("SELECT * FROM target ORDER BY k") == [(2, None, 1), (3, 30, 2)]
+    assert database.fetch("SELECT name FROM sqlite_master WHERE type = 'table'") == [("target",)]
+
+
 def test_text_lines_give_their_rows_back(spark, tmp_path):
     def cell(text):
         characters = {"t": "\t", "n": "\n", "r": "\r", "\\": "\\"}

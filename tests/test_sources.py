@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from tests.compare import in_order, rows_of
 from tests.databases import LoggedConnection
 from tests.samples import FIRST_DAY, ODD_MOMENTS, at
+from yieldmill.ingest.report import export_report
 from yieldmill.sources import settings
 from yieldmill.sources.dbapi import DbApiDatabase, Slice, by_position
 from yieldmill.sources.jdbc import MYSQL_STREAMING, JdbcDatabase
@@ -168,6 +169,40 @@ def test_described_types_and_rows_come_from_the_given_kind_of_cursor(spark):
     assert rows_of(rows) == [(None, Decimal("1.5")), (7, Decimal("0.0001"))]
 
 
+@pytest.mark.parametrize(
+    ("module_name", "address", "name"),
+    [
+        ("pymssql", "jdbc:sqlserver://db:1444;timeout=5", "DatabaseName=funds"),
+        ("pymssql", "jdbc:sqlserver://db:1444;timeout=5", "funds"),
+        ("psycopg2", "jdbc:postgresql://db:1444/funds?timeout=5", ""),
+    ],
+)
+def test_a_jdbc_address_also_serves_bound_parameters(spark, configure, monkeypatch, module_name, address, name):
+    # A stand-in for the module; host and credentials are made up.
+    module = Mock(paramstyle="pyformat")
+    monkeypatch.setitem(sys.modules, module_name, module)
+    configure({settings.ADDRESS: address, settings.DATABASE_NAME: name, settings.USER: "me", settings.PASSWORD: "pw"})
+    settings.python_database(spark).connect()
+    module.connect.assert_called_once_with(host="db", database="funds", user="me", password="pw", port=1444, timeout=5)
+
+
+def test_each_lookup_binds_its_own_values_and_is_kept_without_a_match(spark, sqlite, events):
+    asked = [(title, 9) for title in [*TITLES, TITLES[0], "unknown", None]]
+    lookups = spark.createDataFrame(asked, "wanted string, below long")
+    found = sqlite.bound_join("SELECT * FROM books WHERE id < ? AND title = ?", lookups, ["below", "wanted"], BOOK)
+    matches = {title: [book for book in BOOKS[:8] if book[1] == title] or [(None, None)] for title, _ in asked}
+    assert rows_of(found) == in_order((*lookup, *book) for lookup in asked for book in matches[lookup[0]])
+    assert events().count("open") == events().count("close")
+
+
+def test_a_report_reaches_the_database_unchanged_and_keeps_its_order(sqlite, events, tmp_path):
+    sql = "WITH few AS (SELECT * FROM books WHERE id <= ?) SELECT * FROM few ORDER BY id DESC"
+    export_report(sqlite, sql, str(tmp_path / "report"), [[9]], BOOK)
+    saved = export_report(sqlite, sql, str(tmp_path / "report"), [[3], [0], [1]], BOOK)
+    assert rows_of(saved) == [(0, 1, *BOOKS[2]), (0, 2, *BOOKS[1]), (0, 3, *BOOKS[0]), (2, 1, *BOOKS[0])]
+    assert sql.replace("?", "3") in events()
+
+
 def test_settings_pass_on_driver_options_and_ask_for_a_streaming_cursor(spark, configure, monkeypatch):
     # A stand-in for the module; host and credentials are made up.
     module = Mock(paramstyle="pyformat")

@@ -16,6 +16,7 @@ from yieldmill.ingest.changes import merge_changes, store_values, values_table
 from yieldmill.ingest.incremental import extract_new_values
 from yieldmill.ingest.load import load_values
 from yieldmill.ingest.repair import MD5_NUMBER, repair_extract
+from yieldmill.ingest.report import export_report
 from yieldmill.ingest.snapshot import copy_tables, profile_columns
 from yieldmill.plans.files import required_folder
 from yieldmill.plans.lineage import materialize
@@ -25,15 +26,16 @@ from yieldmill.returns.publish import DEFAULT_HASH_NAME, ReturnHash, drift_figur
 from yieldmill.returns.refresh import PublishedReturns
 from yieldmill.returns.requests import LOOKUP_INPUTS
 from yieldmill.session import build_session
+from yieldmill.sinks.database import deliver
 from yieldmill.sinks.folder_store import FolderStore
 from yieldmill.sinks.hashes import HashStore
 from yieldmill.sinks.redis_store import RedisStore
 from yieldmill.sinks.table import StoredTable
 from yieldmill.sinks.text import tab_separated, write_lines
-from yieldmill.sources.dbapi import DbApiDatabase, Slice, by_position
+from yieldmill.sources.dbapi import Slice, by_position
 from yieldmill.sources.ranges import KeyRange, key_bounds, range_scan
 from yieldmill.sources.schemas import SCHEMAS
-from yieldmill.sources.settings import read_sql, session_database
+from yieldmill.sources.settings import python_database, read_sql, session_database
 from yieldmill.sources.tables import FundTables, read_table, read_tables
 from yieldmill.streaming.adjusted import AdjustedHistory
 from yieldmill.streaming.changes import ChangeStates
@@ -96,6 +98,15 @@ OPTIONS = {
         "help": "one slice as an object of named parameters; repeat for more",
     },
     "--bind": {"nargs": "+", "metavar": "NAME", "help": "the parameters for positional placeholders, in order"},
+    "--run": {
+        "type": json.loads,
+        "action": "append",
+        "dest": "runs",
+        "metavar": "JSON",
+        "help": "the list of parameters for one run; repeat for more",
+    },
+    "--to": {"required": True, "metavar": "TABLE", "help": "the existing table of the database that gets the rows"},
+    "--keys": {"required": True, "nargs": "+", "metavar": "COLUMN", "help": "the columns that identify a row"},
     "--rows": {"type": int, "default": 20, "help": "number of rows to print (default 20)"},
     "--pairs": {"type": _pair, "nargs": "+", "metavar": "K,V", "help": "the list of pairs"},
     "--pairs-in": {"metavar": "FOLDER", "help": "folder with the table keyed_pairs, instead of a list"},
@@ -185,14 +196,32 @@ def _scan_range(spark: SparkSession, args: Arguments) -> None:
 @command("scan-bound", "sql", "--slice", "--bind", "--output", "--schema")
 def _scan_bound(spark: SparkSession, args: Arguments) -> None:
     """Run a query with placeholders once per slice of parameters, and replace the output table."""
-    database = session_database(spark)
-    if not isinstance(database, DbApiDatabase):
-        raise ValueError("binding parameters needs an address like 'dbapi:<module>:<host>'")
     slices = [Slice(index, parameters) for index, parameters in enumerate(args.slice)]
-    rows = database.bound_scan(args.sql, slices, by_position(*args.bind) if args.bind else dict, _schema(args))
+    bind = by_position(*args.bind) if args.bind else dict
+    rows = python_database(spark).bound_scan(args.sql, slices, bind, _schema(args))
     StoredTable(spark, args.output).replace(rows)
 
 
+@command("export-report", "sql", "--run", "--output", "--schema")
+def _export_report(spark: SparkSession, args: Arguments) -> None:
+    """Run a query exactly as written, once per list of parameters, and save the answers with their line numbers."""
+    export_report(python_database(spark), args.sql, args.output, args.runs or [()], _schema(args))
+
+
+@command("look-up", "sql", "folder", "--bind", "--output", "--schema")
+def _look_up(spark: SparkSession, args: Arguments) -> None:
+    """Run a query once per row of a stored table, binding its columns, and save each row with what it finds."""
+    lookups = StoredTable(spark, args.folder).read()
+    found = python_database(spark).bound_join(args.sql, lookups, args.bind or lookups.columns, _schema(args))
+    StoredTable(spark, args.output).replace(found)
+
+
+@command("write-back", "folder", "--to", "--keys")
+def _write_back(spark: SparkSession, args: Arguments) -> None:
+    """Make a table of the SQL database equal to a stored table, in one transaction."""
+    deliver(StoredTable(spark, args.folder).read(), args.keys, python_database(spark, writable=True), args.to)
+
+
 @command("snapshot", "--output", "--query")
 def _snapshot(spark: SparkSession, args: Arguments) -> None:
     """Copy the return job's tables from the SQL database, resuming an unfinished copy, and profile them."""

@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldmill.history.closes import monthly_closes, period_closes
 from yieldmill.history.trading_days import last_value_of_day
 from yieldmill.plans.lineage import scratch_folder
+from yieldmill.sinks.database import deliver
 from yieldmill.sinks.folder_store import FolderStore
 from yieldmill.sinks.hashes import HashStore, publish
 from yieldmill.sinks.text import read_lines, tab_separated, write_lines
+from yieldmill.sources.database import subquery
+from yieldmill.sources.dbapi import DbApiDatabase
+from yieldmill.sources.ranges import balanced_scan
 from yieldmill.sources.tables import read_table
 
 HISTORY_PREFIX = "nv:"
@@ -36,3 +41,16 @@ def text_export(spark: SparkSession, data_dir: str, folder: str | None = None) -
     write_lines(tab_separated(read_table(spark, data_dir, "fund_archives")), folder)
     code = F.substring_index("line", "\t", 1).cast("bigint")
     return read_lines(spark, folder).select(code.alias("inner_code"), "line")
+
+
+def deliver_calendar_returns(
+    net_value: DataFrame, adjusting_factor: DataFrame, database: DbApiDatabase, table: str, delivery_no: int
+) -> DataFrame:
+    """Bring a database table of monthly, quarterly and yearly returns up to date, and read it back.
+
+    `first_delivery` is the number of the delivery that inserted a row.
+    """
+    rows = period_closes(monthly_closes(net_value, adjusting_factor)).withColumn("first_delivery", F.lit(delivery_no))
+    deliver(rows, ["inner_code", "grain", "first_day"], database, table, insert_only=["first_delivery"])
+    delivered = subquery(f"SELECT {', '.join(rows.columns)} FROM {table}")
+    return balanced_scan(database, delivered, "inner_code", rows.schema)

@@ -91,3 +91,19 @@ SELECT cut_no::INT AS cut_no, upper_code,
        (n_through - lag(n_through, 1, 0) OVER (ORDER BY cut_no))::BIGINT AS slice_rows
 FROM cuts
 """
+
+MONTHLY_ACTIVITY_LINES = """
+WITH activity AS (
+    SELECT date_trunc('month', update_time)::DATE AS month_start, inner_code, count(*) AS n_rows,
+           max(end_date) AS last_date, min(unit_nv) AS low_value, max(unit_nv) AS high_value
+    FROM net_value GROUP BY ALL)
+SELECT month_start, row_number() OVER (PARTITION BY month_start ORDER BY n_rows DESC, inner_code) AS line_no,
+       * EXCLUDE (month_start)
+FROM activity
+"""
+
+VALUES_IN_CHANGED_SPANS = """
+SELECT s.*, row_id, end_date, unit_nv
+FROM (SELECT inner_code, min(end_date) AS from_date, max(end_date) AS to_date FROM net_value_change GROUP BY ALL) s
+LEFT JOIN net_value v ON v.inner_code = s.inner_code AND end_date BETWEEN from_date AND to_date
+"""

@@ -60,6 +60,14 @@ def values_by_provider(database: DbApiDatabase) -> DataFrame:
     return rows.select("row_id", SLICE_INDEX, *schema.names[1:])
 
 
+def values_in_changed_spans(database: DbApiDatabase, changes: DataFrame) -> DataFrame:
+    """For each code of a change log, the stored values from its first changed date to its last. Only those are sent."""
+    spans = changes.groupBy("inner_code").agg(F.min("end_date").alias("from_date"), F.max("end_date").alias("to_date"))
+    sql, schema = _select("net_value", "row_id", "end_date", "unit_nv")
+    in_span = f"{sql} WHERE inner_code = ? AND end_date >= ? AND end_date <= ?".replace("?", database.placeholder)
+    return database.bound_join(in_span, spans, spans.columns, schema)
+
+
 def factors_by_code_range(database: Database, n_slices: int = 16) -> DataFrame:
     """All adjustment factors, in slices of equal width between the least and the greatest code."""
     sql, schema = _select("adjusting_factor", "inner_code", "growth_rate_factor", "ex_divi_date")

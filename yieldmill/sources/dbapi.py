@@ -99,6 +99,44 @@ class DbApiDatabase(Database):
             raise ValueError("a scan without slices needs a schema")
         return self._read(runs, self._result_schema(sql, runs[0].parameters, schema) if runs else schema)
 
+    def bound_join(
+        self, sql: str, lookups: DataFrame, parameters: Sequence[str], schema: StructType | None = None
+    ) -> DataFrame:
+        """Run a query text once per row of `lookups`, binding those of its columns to the placeholders in order.
+
+        Each row comes once for every row of its answer, which follows it, or once with nulls if there is none. The
+        lookups are spread over all cores, and each task uses one connection for all of its share.
+        """
+        answer_schema = self._result_schema(sql, [None] * len(parameters), schema)
+        connect, open_cursor, answer = self.connect, self.open_cursor, to_arrow_schema(answer_schema)
+        joined = _named_by_place([*lookups.schema, *answer_schema])
+
+        def answers(connection: Any, values: list) -> Iterator[list[pa.Array]]:
+            is_empty = True
+            with closing(open_cursor(connection)) as cursor:
+                for batch in filter(len, _batches(cursor, sql, values, answer)):
+                    is_empty = False
+                    yield batch.columns
+            if is_empty:
+                yield [pa.nulls(1, data_type) for data_type in answer.types]
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with closing(connect()) as connection:
+                for lookup in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+                    for found in answers(connection, [lookup[name][0].as_py() for name in parameters]):
+                        repeated = (pa.repeat(column[0], len(found[0])) for column in lookup.columns)
+                        yield pa.record_batch([*repeated, *found], joined.names)
+
+        spread = lookups.repartition(self.spark.sparkContext.defaultParallelism)
+        return spread.mapInArrow(look_up, joined).toDF(*lookups.columns, *answer_schema.names)
+
+    def execute(self, *statements: str) -> None:
+        """Carry out statements in one transaction."""
+        with closing(self.connect()) as connection, closing(connection.cursor()) as cursor:
+            for statement in statements:
+                cursor.execute(statement)
+            connection.commit()
+
     def fetch(self, sql: str) -> list[tuple]:
         with _cursor(self.connect) as cursor:
             cursor.execute(sql)
@@ -125,8 +163,7 @@ class DbApiDatabase(Database):
         # Options can only be text, so each scan is a source of its own that carries its reader along.
         reader = _Reader(self.connect, self.open_cursor, runs, to_arrow_schema(schema))
         source_name = f"dbapi_{uuid.uuid4().hex}"
-        labelled = [StructField(SLICE_INDEX, IntegerType()), *schema]
-        by_place = StructType([StructField(f"_{place}", one.dataType) for place, one in enumerate(labelled)])
+        by_place = _named_by_place([StructField(SLICE_INDEX, IntegerType()), *schema])
 
         class Scan(DataSource):
             @classmethod
@@ -168,6 +205,10 @@ class _Reader(DataSourceReader):
                 yield pa.record_batch([pa.repeat(label, len(batch)), *batch.columns], names=names)
 
 
+def _named_by_place(fields: Sequence[StructField]) -> StructType:
+    return StructType([StructField(f"_{place}", one.dataType) for place, one in enumerate(fields)])
+
+
 @contextmanager
 def _cursor(connect: Callable[[], Any], open_cursor: CursorFactory = default_cursor) -> Iterator[Any]:
     """A cursor on a new connection. Both are closed however the block ends."""

@@ -4,15 +4,20 @@ The address decides how the database is reached:
 
 - `jdbc:...` uses Spark's JDBC source on `<address>;<database name>`.
 - `dbapi:<module>:<host>` uses that Python module. For `sqlite3` and `duckdb` the host is a folder that all
-  executors can reach, and the database name is a file in it, which is opened read-only.
+  executors can reach, and the database name is a file in it, read-only unless a job must write.
 
 Each setting `spark.jdbc.option.<name>` is handed on: as an option of the JDBC source, or as a keyword of the module's
 `connect`, such as `port`. There, whole numbers, `true` and `false` lose their quotes.
+
+Spark's JDBC source can neither bind parameters nor write in a transaction. For that, `python_database` reaches the
+same JDBC address through the Python module for its kind of database.
 """
 
 import importlib
 import json
 import re
+from datetime import date, datetime
+from decimal import Decimal
 from functools import partial
 from pathlib import Path
 from typing import Any
@@ -32,6 +37,17 @@ USER = "spark.jdbc.user"
 PASSWORD = "spark.jdbc.password"
 OPTION_PREFIX = "spark.jdbc.option."
 
+# The Python module for each kind of JDBC address.
+JDBC_MODULES = {
+    "duckdb": "duckdb",
+    "mariadb": "pymysql",
+    "mysql": "pymysql",
+    "postgresql": "psycopg2",
+    "sqlite": "sqlite3",
+    "sqlserver": "pymssql",
+}
+_JDBC_ADDRESS = re.compile(r"jdbc:(\w+):(?://([^:/;?]+)(?::(\d+))?/?)?([^;?]*)(.*)")
+
 
 class SettingError(ValueError):
     """A session setting is missing or cannot be understood."""
@@ -48,19 +64,28 @@ def required_settings(spark: SparkSession, *keys: str) -> list[str]:
 
 def session_database(spark: SparkSession) -> Database:
     """The database that the session's settings name."""
-    address, name, user, password = required_settings(spark, ADDRESS, DATABASE_NAME, USER, PASSWORD)
-    options = {key: value for key, value in spark.conf.getAll.items() if key.startswith(OPTION_PREFIX)}
-    options = {key.removeprefix(OPTION_PREFIX): value for key, value in options.items()}
-    login = {"user": user, "password": password}
-    scheme, _, rest = address.partition(":")
-    if scheme == "jdbc":
+    address, name, login, options = _settings(spark)
+    if address.startswith("jdbc:"):
         return JdbcDatabase(spark, f"{address};{name}" if name else address, login | options)
-    module, _, host = rest.partition(":")
-    if scheme == "dbapi" and module and host:
-        placeholder = "%s" if importlib.import_module(module).paramstyle in ("format", "pyformat") else "?"
-        connect = partial(_connect, module, host, name, login, {key: _typed(value) for key, value in options.items()})
-        return DbApiDatabase(spark, connect, placeholder, partial(_streaming_cursor, module))
-    raise SettingError(f"{ADDRESS} must look like 'jdbc:...' or 'dbapi:<module>:<host>'")
+    return python_database(spark)
+
+
+def python_database(spark: SparkSession, writable: bool = False) -> DbApiDatabase:
+    """The session's database through a Python module. Options in a JDBC address must be ones that the module knows."""
+    address, name, login, options = _settings(spark)
+    scheme, module, host = [*address.split(":", 2), "", ""][:3]
+    if scheme == "jdbc" and module in JDBC_MODULES:
+        _, server, port, path, tail = _JDBC_ADDRESS.fullmatch(f"{address};{name}").groups()
+        given = dict(re.findall(r"[;?&]([^;&=]+)=([^;&]*)", tail)) | ({"port": port} if port else {})
+        named = [given.pop(key) for key in list(given) if key.lower() in ("database", "databasename")]
+        name = (server and path) or next(iter(named), "" if "=" in name else name)
+        module, host, options = JDBC_MODULES[module], server or path, given | options
+    elif scheme != "dbapi" or not module or not host:
+        raise SettingError(f"{ADDRESS} must look like 'dbapi:<module>:<host>' or 'jdbc:{'|'.join(JDBC_MODULES)}:...'")
+    placeholder = "%s" if importlib.import_module(module).paramstyle in ("format", "pyformat") else "?"
+    keywords = {key: _typed(value) for key, value in options.items()}
+    connect = partial(_connect, module, host, name, login, keywords, writable)
+    return DbApiDatabase(spark, connect, placeholder, partial(_streaming_cursor, module))
 
 
 def read_sql(spark: SparkSession, sql: str, split_by: str | None = None, schema: StructType | None = None) -> DataFrame:
@@ -74,16 +99,26 @@ def read_sql(spark: SparkSession, sql: str, split_by: str | None = None, schema:
     return balanced_scan(*database.prepare(sql), split_by, schema) if split_by else database.query(sql, schema)
 
 
+def _settings(spark: SparkSession) -> tuple[str, str, dict[str, str], dict[str, str]]:
+    address, name, user, password = required_settings(spark, ADDRESS, DATABASE_NAME, USER, PASSWORD)
+    everything = spark.conf.getAll.items()
+    options = {key.removeprefix(OPTION_PREFIX): value for key, value in everything if key.startswith(OPTION_PREFIX)}
+    return address, name, {"user": user, "password": password}, options
+
+
 def _typed(text: str) -> str | int | bool:
     return json.loads(text) if re.fullmatch(r"true|false|0|-?[1-9][0-9]*", text) else text
 
 
-def _connect(module_name: str, host: str, name: str, login: dict[str, str], options: dict[str, Any]) -> Any:
+def _connect(module_name: str, host: str, name: str, login: dict, options: dict, writable: bool) -> Any:
     module = importlib.import_module(module_name)
     if module_name == "sqlite3":
-        return module.connect(f"{Path(host, name).absolute().as_uri()}?mode=ro", uri=True, **options)
+        for kind in (date, datetime, Decimal):
+            module.register_adapter(kind, str)
+        mode = "rw" if writable else "ro"
+        return module.connect(f"{Path(host, name).absolute().as_uri()}?mode={mode}", uri=True, **options)
     if module_name == "duckdb":
-        return module.connect(str(Path(host, name)), read_only=True, config=options)
+        return module.connect(str(Path(host, name)), read_only=not writable, config=options)
     return module.connect(host=host, database=name, **login, **options)
 
 

@@ -3,15 +3,13 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import in_order, rows_of
 from tests.llm import brute_force
 from tests.llm.samples import ODD_ROWS, assert_clashes_survive, edited, frame, stored_rows, with_clashes, words
+from yieldmill.llm import jaccard_links
 from yieldmill.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, similarity_classes
-from yieldmill.llm.jaccard_links import find_links
-from yieldmill.llm.jaccard_sets import Similarity, distinct_sets, rank_shingles, summarise
-from yieldmill.plans.lineage import materialize
+from yieldmill.llm.jaccard_sets import Similarity
 
 
 def hard_corpus() -> list[tuple]:
@@ -37,13 +35,16 @@ def test_every_link_is_found_and_counted(spark, as_if_large, percent, width, til
     assert rows_of(found) == in_order(brute_force.similarity_classes(rows, percent, width))
 
 
-def test_a_cloud_of_near_copies_is_linked_without_comparing_its_tiles(spark):
-    n_copies, similarity = 2000, Similarity()
-    docs = frame(spark, [(seed, edited(words("template", 200), seed, 1)) for seed in range(n_copies)])
-    sets = materialize(distinct_sets(docs, summarise(docs, similarity), similarity))
-    links = find_links(rank_shingles(docs, sets, n_copies, similarity), similarity.percent, tile_sets=8)
-    assert rows_of(links.groupBy("set_id").agg(F.sum("n_links")).drop("set_id")) == [(n_copies - 1,)] * n_copies
-    assert links.count() < 1.1 * n_copies
+def test_large_groups_around_one_text_are_settled_without_comparing_any_tile(spark, monkeypatch):
+    def refuse(_percent, batches):
+        assert not list(batches)
+        return iter(())
+
+    monkeypatch.setattr(jaccard_links, "_link_tiles", refuse)
+    near_copies = [(i, " ".join([*words("template", 100), f"own{i}"])) for i in range(1000)]
+    quoting = [(i, " ".join([*words("passage", 100), *(f"own{i}.{n}" for n in range(24))])) for i in range(1000, 2000)]
+    found = similarity_classes(frame(spark, near_copies + quoting), tile_sets=8)
+    assert rows_of(found) == [(i, 97, 0, 999) for i, _ in near_copies] + [(i, 120, i, 0) for i, _ in quoting]
 
 
 def test_odd_rows_and_clashing_columns(spark):

@@ -42,7 +42,7 @@ def find_links(ranked: DataFrame, percent: int, tile_sets: int = TILE_SETS) -> D
     `partner` gives the same components as all links would.
     """
     members, families = _families(ranked, percent, tile_sets)
-    with_itself = families.where("n_sets > 1").select(F.col("family").alias("left"), F.col("family").alias("right"))
+    with_itself = families.where("n_sets > 1 AND n_remote < n_sets").select("family", "family")
     pairs = materialize(_judged(_probe_index(members, percent).union(with_itself), families, percent))
     compared = _compare_tiles(pairs.where(~F.col("all_linked")), members, families, percent)
     return materialize(union_all([compared, *_whole_family_links(pairs.where("all_linked"), members)]))
@@ -54,32 +54,36 @@ def _families(ranked: DataFrame, percent: int, tile_sets: int) -> tuple[DataFram
     A clan are the sets of like size with the same smallest hash among the more frequent shingles of their prefixes,
     which near copies agree on whatever their own edits. Its leader is the set with the fewest rarer shingles.
 
-    Two sets are linked for certain if the overlap of their leaders outweighs their two `strain`s. A large clan is
-    therefore parted into two families: the core, whose strain is low enough for that, and the rest.
+    Two sets are linked for certain if the overlap of their leaders outweighs their two `strain`s. Two *remote* sets,
+    which each share too little to match even a set of their own size, are never linked. A large clan is therefore
+    parted into its core, its remote members and the rest; only the last family has to be compared with itself.
     """
     prefix = F.slice("ranked", 1, F.col("n_prefix"))
     usual = let(prefix, lambda own: F.filter(own, lambda one: 2 * one["n_sets"] >= F.element_at(own, -1)["n_sets"]))
     sets = materialize(
         ranked.select(
             *("set_id", "size", "copies", "n_prefix", F.col("ranked.shingle").alias("shingles")),
-            F.shiftleft(F.xxhash64(F.array_min(usual["shingle"]), F.floor(F.log2("size"))), 1).alias("clan"),
+            F.shiftleft(F.xxhash64(F.array_min(usual["shingle"]), F.floor(F.log2("size"))), 2).alias("clan"),
             (F.col("size") - F.size("ranked") + F.col("n_prefix") - F.size(usual)).alias("n_rare"),
         )
     )
     leader = F.min_by("shingles", F.struct("n_rare", "set_id")).alias("leader")
     clans = materialize(sets.groupBy("clan").agg(leader, F.count("*").alias("clan_size")))
-    is_core = (F.col("clan_size") > tile_sets) & (2 * F.col("strain") <= (100 + percent) * _size("leader"))
+    is_core = 2 * F.col("strain") <= (100 + percent) * _size("leader")
+    is_remote = (100 + percent) * F.col("n_shared") < 2 * percent * F.col("size")
+    part = F.when(F.col("clan_size") <= tile_sets, 0).when(is_core, 1).when(is_remote, 2).otherwise(0)
     members = materialize(
         lookup_join(sets, clans, ["clan"])
         .withColumns({"missing": F.array_except("leader", "shingles"), "extra": F.array_except("shingles", "leader")})
         .withColumn("strain", (100 + percent) * _size("missing") + percent * F.col("size"))
-        .withColumn("family", F.col("clan") + is_core.cast("bigint"))
         .withColumns({"n_shared": _size("shingles"), "prefix": F.slice("shingles", 1, F.col("n_prefix"))})
+        .withColumn("family", F.col("clan") + part)
         .select("set_id", "size", "copies", "clan", "family", "strain", "missing", "extra", "n_shared", "prefix")
     )
     load = F.greatest(F.count("*"), F.sum(_size("missing") + _size("extra")) / CHANGES_PER_SET)
     families = members.groupBy("clan", "family").agg(
         F.count("*").alias("n_sets"),
+        F.count_if(is_remote).alias("n_remote"),
         F.sum("copies").alias("n_documents"),
         F.max("strain").alias("strain"),
         F.min("set_id").alias("anchor"),

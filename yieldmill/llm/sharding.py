@@ -39,7 +39,8 @@ def assign_shards(
     """
     if n_shards < 1 or not dimensions or not 1 <= bits <= min(16, 63 // len(dimensions)):
         raise ValueError("sharding needs a shard, a dimension, and 1 to 16 bits per dimension but at most 63 in all")
-    heft, position, before, first = (unused_name(rows, name) for name in ("heft", "position", "before", "first"))
+    helpers = [unused_name(rows, name) for name in ("heft", "position", "before", "run", "first")]
+    heft, position, before, run, first = helpers
     located = rows.withColumns(
         {
             "curve_index": _curve_index(dimensions, _cell_edges(rows, dimensions, bits), bits),
@@ -51,9 +52,9 @@ def assign_shards(
     )
     shard = F.call_function("div", F.col(before).cast("decimal(20)") * n_shards, F.lit(max(totals[before], 1)))
     sharded = ordered.withColumn("shard", shard.cast("int"))
-    starts = sharded.groupBy("shard").agg(F.min(position).alias(first))
-    start_of = starts.agg(F.map_from_entries(F.collect_list(F.struct("shard", first)))).scalar()
-    return sharded.withColumn("slot", F.col(position) - start_of[F.col("shard")]).drop(heft, position, before)
+    starts = F.broadcast(sharded.groupBy("shard").agg(F.min(position)).toDF(run, first))
+    started = sharded.join(starts, F.col("shard") == F.col(run))
+    return started.withColumn("slot", F.col(position) - F.col(first)).drop(*helpers)
 
 
 def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 250_000) -> None:

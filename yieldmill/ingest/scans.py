@@ -23,7 +23,7 @@ VALUE_RECORD = "row_id bigint, inner_code bigint, end_millis bigint, unit_value
 def latest_dates(spark: SparkSession) -> DataFrame:
     """Each code's latest `end_date`, computed by the database that the session's settings name."""
     sql = "SELECT inner_code, MAX(end_date) AS end_date FROM net_value GROUP BY inner_code"
-    return read_sql(spark, sql, split_by="inner_code")
+    return read_sql(spark, sql, split_by="inner_code", split_like="net_value")
 
 
 def requests_by_start_year(database: Database, years: Sequence[int] = (2022, 2023, 2024)) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from yieldmill.sources.database import Database
 from yieldmill.sources.dbapi import DbApiDatabase, default_cursor
 from yieldmill.sources.jdbc import JdbcDatabase
-from yieldmill.sources.ranges import balanced_scan
+from yieldmill.sources.ranges import balanced_conditions
 
 # The session settings that hold the address, the database name, the user and the password.
 ADDRESS = "spark.jdbc.driver"
@@ -88,15 +88,24 @@ def python_database(spark: SparkSession, writable: bool = False) -> DbApiDatabas
     return DbApiDatabase(spark, connect, placeholder, partial(_streaming_cursor, module))
 
 
-def read_sql(spark: SparkSession, sql: str, split_by: str | None = None, schema: StructType | None = None) -> DataFrame:
+def read_sql(
+    spark: SparkSession,
+    sql: str,
+    split_by: str | None = None,
+    schema: StructType | None = None,
+    split_like: str | None = None,
+) -> DataFrame:
     """The result of any query text, evaluated by the session's database.
 
     It comes through one task, unless `split_by` names an integer column of the result. Then the database is
     asked for its size first, and a large result is fetched by many tasks, one range of that column each.
+    If the query is costly, name a table with the same column as `split_like`, which is then counted in its place.
     `schema` serves databases that report no column types.
     """
-    database = session_database(spark)
-    return balanced_scan(*database.prepare(sql), split_by, schema) if split_by else database.query(sql, schema)
+    if not split_by:
+        return session_database(spark).query(sql, schema)
+    database, source = session_database(spark).prepare(sql)
+    return database.scan(source, balanced_conditions(database, split_like or source, split_by), schema)
 
 
 def _settings(spark: SparkSession) -> tuple[str, str, dict[str, str], dict[str, str]]:

@@ -181,7 +181,8 @@ def test_every_span_is_folded_from_its_own_rows_in_order(spark, as_if_large, bit
     letters = "".join(map(chr, range(48, 48 + 70)))
     series = spark.createDataFrame([(0, *one) for one in enumerate(letters)], "k int, position long, summary string")
     bounds = [(start, stop) for start in range(71) for stop in range(71)]
-    spans = spark.createDataFrame([(n, 0, *own) for n, own in enumerate(bounds)], "id int, k int, start long, stop long")
+    rows = [(n, 0, *own) for n, own in enumerate(bounds)]
+    spans = spark.createDataFrame(rows, "id int, k int, start long, stop long")
     found = fold_spans(spans, series, ["k"], lambda first, second: F.concat(first, second), bits)
     assert rows_of(found) == [(n, letters[start:stop]) for n, (start, stop) in enumerate(bounds) if start < stop]
 

@@ -80,7 +80,8 @@ def test_a_frozen_run_goes_by_closes_and_ends_with_the_first_move(spark, tmp_pat
 
 
 def test_a_scorecard_blames_the_provider_of_each_row(spark, tmp_path):
-    deliveries = [("bank", MONDAY, 1.5, 0), ("bank", MONDAY, 1.5, 4), ("agent", MONDAY, 1.4, 3), ("agent", None, 1.5, 9)]
+    deliveries = [("bank", MONDAY, 1.5, 0), ("bank", MONDAY, 1.5, 4)]
+    deliveries += [("agent", MONDAY, 1.4, 3), ("agent", None, 1.5, 9)]
     rows = [
         (row_id, 1, end_date, money(value), provider, MONDAY + timedelta(delay))
         for row_id, (provider, end_date, value, delay) in enumerate(deliveries)

@@ -164,7 +164,8 @@ paths AS (
     SELECT request_id, h.end_date, adjusted,
            1 - adjusted / max(adjusted) OVER (PARTITION BY request_id ORDER BY h.end_date) AS fall
     FROM (SELECT DISTINCT * FROM return_request) r LEFT JOIN history h
-      ON r.inner_code = h.inner_code AND start_date <= r.end_date AND next_date > start_date AND h.end_date <= r.end_date)
+      ON r.inner_code = h.inner_code AND start_date <= r.end_date
+     AND next_date > start_date AND h.end_date <= r.end_date)
 SELECT request_id, count(adjusted) AS n_values,
        min(adjusted) AS low_value, first(end_date ORDER BY adjusted, end_date) AS low_date,
        max(adjusted) AS high_value, first(end_date ORDER BY adjusted DESC, end_date) AS high_date,

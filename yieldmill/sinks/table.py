@@ -169,7 +169,7 @@ class StoredTable:
 
     def _scan(self, version: dict, layout: Layout, which: slice) -> DataFrame:
         schema = StructType.fromJson(version["schema"]).add(_VERSION, "integer").add(_IS_LIVE, "boolean")
-        paths = (f"{self.folder}/data/{name}/{partition}" for partition in layout for name, _ in layout[partition][which])
+        paths = (f"{self.folder}/data/{name}/{part}" for part in layout for name, _ in layout[part][which])
         return self.spark.read.schema(schema).parquet(*map(files.literal, paths))
 
     def _write(self, rows: DataFrame, number: int) -> tuple[str, list[str]]:

@@ -4,17 +4,20 @@ Each stage takes what the one before it kept. All but the last return the column
 texts go in the filters; given to a later stage directly, they pass the deduplication and are packed as a separator.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmill.llm.corpus import read_documents, read_labels
 from yieldmill.llm.jaccard_join import drop_near_duplicates
 from yieldmill.llm.line_dedup import keep_first_passages
-from yieldmill.llm.packing import WORD_BPE_FILE, pack_documents
+from yieldmill.llm.packing import WORD_BPE_FILE, assemble_sequences, pack_documents
 from yieldmill.llm.quality_model import fit_quality_model, keep_good
 from yieldmill.llm.quality_rules import keep_passing
 from yieldmill.llm.vocabulary import BpeTokenizer, tokenizer_path
 from yieldmill.plans.lineage import materialize
+from yieldmill.session import build_session
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("input", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session("corpus pipeline"), args.input)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from yieldmill.llm.corpus import read_documents, valid_text
-from yieldmill.llm.texts import as_bytes, bounds_of, chunks, cut_words, in_chunks
+from yieldmill.llm.texts import as_bytes, bounds_of, chunks, cut_words, hashes_of, in_chunks
 from yieldmill.llm.vocabulary import IDS_TYPE, BpeTokenizer, KnownWords, concatenated, starts_word, tokenizer_path
 from yieldmill.plans.lineage import materialize, shuffles_released
 
@@ -122,7 +122,7 @@ def _count_words(batches: Batches) -> Batches:
 def _rare_occurrences(frequent: KnownWords, batches: Batches) -> Batches:
     for batch in in_chunks(batches, "text"):
         words = cut_words(batch["text"], starts_word)
-        places = np.flatnonzero((frequent.find(words.distinct) < 0)[words.codes])
+        places = np.flatnonzero((frequent.find(hashes_of(words.distinct)) < 0)[words.codes])
         rows = np.searchsorted(words.bounds, places, side="right") - 1
         yield pa.record_batch(
             {
@@ -138,7 +138,7 @@ def _outlines(frequent: KnownWords, batches: Batches) -> Batches:
     compress = zstandard.ZstdCompressor(level=1).compress
     for batch in in_chunks(batches, "text"):
         words = cut_words(batch["text"], starts_word)
-        ranks = (frequent.find(words.distinct) + 1).astype("<u4")[words.codes]
+        ranks = (frequent.find(hashes_of(words.distinct)) + 1).astype("<u4")[words.codes]
         planes = ranks.view(np.uint8).reshape(-1, 4).T
         outlines = [compress(planes[:, start:stop].tobytes()) for start, stop in pairwise(words.bounds.tolist())]
         yield pa.record_batch({"key": batch["key"], "n_words": np.diff(words.bounds), "outline": outlines})

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
@@ -18,7 +19,8 @@ TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 IDS_TYPE = pa.list_(pa.int32())
 
 _WORDS_PER_CALL = 10_000
-_PROBE = "It's 42, we'll see!  Über\tcafé.\n\n  x.y,z... a  b \n\nΣΑΣ, é. 中文 "
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
+_PROBE = "It's 42, we'll see!  Über\tcafé.\n\n  x.y,z... a  b \n\nΣΑΣ, é. Plain Straße 中文 "
 
 # Byte-level vocabularies write these bytes as the Latin-1 character, and all others as U+0100, U+0101, ... in order.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -37,7 +39,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 def starts_word(data: np.ndarray) -> np.ndarray:
     """The bytes at which a tokenizer's split pattern starts afresh, whichever version of Unicode it follows.
 
-    These are the start of a run of white space, and a full stop or comma after an ASCII letter. A word between two
+    These are the start of a run of white space, and a mark from `!` to `.` after an ASCII letter. A word between two
     such places may be split further by the tokenizer, but never joined with a neighbour.
     """
     is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
@@ -45,9 +47,9 @@ def starts_word(data: np.ndarray) -> np.ndarray:
     wide = np.flatnonzero(data >= 0x80)
     is_solid[wide[np.isin(data[wide - 1], _WIDE_SPACE_MARKS)]] = False
     is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
-    is_stop = (data == ord(".")) | (data == ord(","))
+    is_mark = (data >= ord("!")) & (data <= ord("."))
     starts = np.zeros(len(data), bool)
-    starts[1:] = (is_space[1:] & is_solid[:-1]) | (is_stop[1:] & is_letter[:-1])
+    starts[1:] = (is_space[1:] & is_solid[:-1]) | (is_mark[1:] & is_letter[:-1])
     return starts
 
 
@@ -76,9 +78,16 @@ class BpeTokenizer:
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
+        is_plain, symbols = _plain_words(tokenizer)
+        merge_pairs = tokenizer.model.tokenize
+
+        def encode_one(word: str) -> list[int]:
+            if is_plain(word):
+                return [token.id for token in merge_pairs(word.translate(symbols))]
+            return tokenizer.encode(word, add_special_tokens=False).ids
+
         def encode_some(words: pa.Array) -> pa.ListArray:
-            encoded = tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-            return pa.array([word.ids for word in encoded], IDS_TYPE)
+            return pa.array(list(map(encode_one, words.to_numpy(zero_copy_only=False))), IDS_TYPE)
 
         def encode(words: pa.Array) -> pa.ListArray:
             starts = range(0, len(words) + 1, _WORDS_PER_CALL)
@@ -108,9 +117,9 @@ class KnownWords:
     def _index(self) -> pd.Index:
         return pd.Index(self.hashes)
 
-    def find(self, words: pa.Array) -> np.ndarray:
-        """The place of each word here, or -1."""
-        return self._index.get_indexer(hashes_of(words))
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place here of the word with each hash, or -1."""
+        return self._index.get_indexer(hashes)
 
 
 def concatenated(word_ids: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
@@ -129,10 +138,29 @@ def remembering_encoder(tokenizer: BpeTokenizer, memory_bytes: int = 32 << 20) -
         if known.hashes.nbytes + known.ids.nbytes > memory_bytes:
             known = nothing
         words = cut_words(texts, starts_word)
-        places = known.find(words.distinct)
-        new = words.distinct.filter(places < 0)
-        places[places < 0] = len(known.ids) + np.arange(len(new))
-        known = KnownWords(np.append(known.hashes, hashes_of(new)), pa.concat_arrays([known.ids, encode(new)]))
+        hashes = hashes_of(words.distinct)
+        places = known.find(hashes)
+        new = np.flatnonzero(places < 0)
+        places[new] = len(known.ids) + np.arange(len(new))
+        new_ids = encode(words.distinct.take(new))
+        known = KnownWords(np.append(known.hashes, hashes[new]), pa.concat_arrays([known.ids, new_ids]))
         return concatenated(known.ids.take(places[words.codes]), words.bounds)
 
     return encode_texts
+
+
+def _plain_words(tokenizer: Tokenizer) -> tuple[Callable[[str], object], dict[int, str]]:
+    """A test for words of Latin letters after at most one space, and what the tokenizer turns those characters into.
+
+    Such a word needs no normalising or splitting beyond that table, which spares most of the time of encoding it.
+    """
+
+    def prepared(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else []
+
+    in_context = {letter: prepared(f"a{letter}a") for letter in _LATIN_LETTERS}
+    symbols = {letter: parts[0][1:-1] for letter, parts in in_context.items() if len(parts) == 1}
+    if prepared("a") != ["a"] or len(spaced := prepared(" a")) != 1 or not symbols:
+        return lambda word: False, {}
+    return re.compile(f" ?[{''.join(symbols)}]+").fullmatch, str.maketrans(symbols | {" ": spaced[0][:-1]})

@@ -98,7 +98,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: E
 
     position, place = unused_name(stored, "position"), unused_name(stored, "place")
     by_length, _ = with_totals_before(stored, ["length", "doc_id", "piece"], {position: F.lit(1)})
-    places = _evolve(stored.sparkSession, pools).select("position", F.struct("sequence_id", "offset"))
+    # The places grow from a few rows, so Catalyst would take them for small and broadcast them.
+    places = _evolve(stored.sparkSession, pools).select("position", F.struct("sequence_id", "offset")).hint("merge")
     # Full pieces are in no pool: each is a sequence of its own.
     columns = {
         "sequence_id": F.coalesce(F.col(place)["sequence_id"], position),

@@ -13,7 +13,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -27,6 +27,8 @@ BYTE_BPE_FILE = "byte_bpe_50k.json"
 # The most that is sent to every task; about a million words.
 FREQUENT_WORD_BYTES = 32 << 20
 
+# A row costs far more than a lookup, so decoding joins this many tokens side by side.
+_TOKENS_PER_ROW = 8
 _WORDS_PER_CHUNK = 500_000
 _KEY_TYPE = "struct<doc_id: bigint, check: int>"
 
@@ -76,10 +78,20 @@ def decode(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     as the vocabulary and is broadcast, so the tokens of a row stay together and in order, and nothing is shuffled.
     """
     pieces = materialize(encoded.sparkSession.createDataFrame(tokenizer.pieces()))
-    others = F.struct("*").withField("ids", F.lit(True)).dropFields("text")
-    tokens = encoded.select(others.alias("row"), F.posexplode_outer("ids").alias("position", "id"))
-    joined = tokens.join(F.broadcast(pieces), "id", "left")
-    flat = joined.select(F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row"), "piece")
+    lanes, ids = range(_TOKENS_PER_ROW), F.col("ids")
+
+    def stretch(start: Column) -> Column:
+        return F.struct(start.alias("start"), *(F.get(ids, start + lane).alias(f"id_{lane}") for lane in lanes))
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size(ids) - 1, F.lit(0)), F.lit(len(lanes)))
+    rows = encoded.select(F.struct("*").withField("ids", F.lit(True)).dropFields("text").alias("row"), ids)
+    tokens = rows.select("row", F.inline_outer(F.transform(starts, stretch)))
+    for lane in lanes:
+        tokens = tokens.join(F.broadcast(pieces.toDF(f"id_{lane}", f"piece_{lane}")), f"id_{lane}", "left")
+    flat = tokens.select(
+        F.when(F.col("start") == 0, F.col("row")).alias("row"),
+        F.concat(*(F.coalesce(f"piece_{lane}", F.lit(b"")) for lane in lanes)).alias("piece"),
+    )
     texts = flat.mapInArrow(_join_pieces, StructType([flat.schema["row"]]).add("text", StringType()))
     return texts.select("row.*", "text").drop("ids")
 

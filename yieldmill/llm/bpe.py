@@ -11,6 +11,7 @@ from functools import partial
 from itertools import accumulate, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql.types import StringType, StructType
 
 from yieldmill.llm.corpus import read_documents, valid_text
 from yieldmill.llm.texts import as_bytes, bounds_of, chunks, cut_words, hashes_of, in_chunks
-from yieldmill.llm.vocabulary import IDS_TYPE, BpeTokenizer, KnownWords, concatenated, starts_word, tokenizer_path
+from yieldmill.llm.vocabulary import IDS_TYPE, BpeTokenizer, concatenated, starts_word, tokenizer_path
 from yieldmill.plans.lineage import materialize, shuffles_released
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
@@ -56,19 +57,24 @@ def encode(docs: DataFrame, tokenizer: BpeTokenizer, frequent_word_bytes: int =
     UTF-8 counts as U+FFFD. `frequent_word_bytes` decides only how the work is divided.
     """
     with shuffles_released(docs.sparkSession):
-        frequent, rare_words = _split_by_frequency(materialize(word_table(docs, tokenizer)), frequent_word_bytes)
+        table = materialize(word_table(docs, tokenizer))
+    is_frequent = _is_frequent(table, frequent_word_bytes)
+    by_rank = table.where(is_frequent).select(F.xxhash64("word").alias("hash"), "n", "ids").toArrow()
+    by_rank = by_rank.sort_by([("n", "descending")])
+    frequent, frequent_ids = pd.Index(by_rank["hash"].to_numpy()), by_rank["ids"].combine_chunks().cast(IDS_TYPE)
+
     key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").alias("check"))
     texts = docs.select(key.alias("key"), valid_text().alias("text"))
     rare_ids = (
         texts.mapInArrow(partial(_rare_occurrences, frequent), f"key {_KEY_TYPE}, position int, word string")
-        .join(rare_words, "word")
+        .join(table.where(~is_frequent), "word")
         .repartition("key")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare_ids"))
     )
     outlines = texts.mapInArrow(partial(_outlines, frequent), f"key {_KEY_TYPE}, n_words bigint, outline binary")
     complete = outlines.join(rare_ids.hint("shuffle_hash"), "key", "left")
-    return complete.mapInArrow(partial(_fill_outlines, frequent), "doc_id bigint, ids array<int>")
+    return complete.mapInArrow(partial(_fill_outlines, frequent_ids), "doc_id bigint, ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
@@ -107,17 +113,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("doc_id", *digests, F.sha2("text", 256).alias("decoded_sha256"))
 
 
-def _split_by_frequency(table: DataFrame, max_bytes: int) -> tuple[KnownWords, DataFrame]:
-    """As many of the most frequent repeated words as fit into `max_bytes`, in descending order; and all others."""
+def _is_frequent(table: DataFrame, max_bytes: int) -> Column:
+    """The condition for as many of the most frequent repeated words as fit into `max_bytes`, with hashes and ids."""
     grade = F.floor(4 * F.log2("n"))
     per_grade = table.groupBy(grade).agg(F.sum(12 + 4 * F.size("ids").cast("bigint")))
     sizes = dict(sorted(per_grade.collect(), reverse=True))
     fitting = [own for own, size in zip(sizes, accumulate(sizes.values())) if own > 0 and size <= max_bytes]
-    is_frequent = grade >= fitting[-1] if fitting else F.lit(False)
-    frequent = table.where(is_frequent).select(F.xxhash64("word").alias("hash"), "n", "ids").toArrow()
-    frequent = frequent.sort_by([("n", "descending")])
-    known = KnownWords(frequent["hash"].to_numpy(), frequent["ids"].combine_chunks().cast(IDS_TYPE))
-    return known, table.where(~is_frequent).drop("n")
+    return grade >= fitting[-1] if fitting else F.lit(False)
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -131,10 +133,10 @@ def _count_words(batches: Batches) -> Batches:
         yield from totals.rename_columns({"n_sum": "n"}).to_batches()
 
 
-def _rare_occurrences(frequent: KnownWords, batches: Batches) -> Batches:
+def _rare_occurrences(frequent: pd.Index, batches: Batches) -> Batches:
     for batch in in_chunks(batches, "text"):
         words = cut_words(batch["text"], starts_word)
-        places = np.flatnonzero((frequent.find(hashes_of(words.distinct)) < 0)[words.codes])
+        places = np.flatnonzero((frequent.get_indexer(hashes_of(words.distinct)) < 0)[words.codes])
         rows = np.searchsorted(words.bounds, places, side="right") - 1
         yield pa.record_batch(
             {
@@ -145,26 +147,26 @@ def _rare_occurrences(frequent: KnownWords, batches: Batches) -> Batches:
         )
 
 
-def _outlines(frequent: KnownWords, batches: Batches) -> Batches:
+def _outlines(frequent: pd.Index, batches: Batches) -> Batches:
     """Each text as the ranks of its words, 0 for a rare one. Stored byte by byte, they compress to a third of it."""
     compress = zstandard.ZstdCompressor(level=1).compress
     for batch in in_chunks(batches, "text"):
         words = cut_words(batch["text"], starts_word)
-        ranks = (frequent.find(hashes_of(words.distinct)) + 1).astype("<u4")[words.codes]
+        ranks = (frequent.get_indexer(hashes_of(words.distinct)) + 1).astype("<u4")[words.codes]
         planes = ranks.view(np.uint8).reshape(-1, 4).T
         outlines = [compress(planes[:, start:stop].tobytes()) for start, stop in pairwise(words.bounds.tolist())]
         yield pa.record_batch({"key": batch["key"], "n_words": np.diff(words.bounds), "outline": outlines})
 
 
-def _fill_outlines(frequent: KnownWords, batches: Batches) -> Batches:
+def _fill_outlines(frequent_ids: pa.ListArray, batches: Batches) -> Batches:
     decompress = zstandard.ZstdDecompressor().decompress
     for whole in batches:
         for batch in (whole[chunk] for chunk in chunks(whole["n_words"].to_numpy(), _WORDS_PER_CHUNK)):
             planes = [np.frombuffer(decompress(own), np.uint8).reshape(4, -1) for own in batch["outline"].to_pylist()]
             places = np.frombuffer(np.hstack(planes).T.tobytes(), "<i4") - 1
             rare_ids = batch["rare_ids"].flatten().cast(IDS_TYPE)
-            places[places < 0] = len(frequent.ids) + np.arange(len(rare_ids))
-            word_ids = pa.concat_arrays([frequent.ids, rare_ids]).take(places)
+            places[places < 0] = len(frequent_ids) + np.arange(len(rare_ids))
+            word_ids = pa.concat_arrays([frequent_ids, rare_ids]).take(places)
             ids = concatenated(word_ids, bounds_of(batch["n_words"].to_numpy()))
             yield pa.record_batch({"doc_id": batch["key"].field("doc_id"), "ids": ids})
 

@@ -44,6 +44,8 @@ def in_chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK
     for batch in batches:
         for chunk in chunks(byte_lengths(batch[column]), limit):
             yield batch[chunk]
+        # A Python worker outlives its task, and would otherwise keep all the memory that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def chunks(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> list[slice]:

@@ -5,7 +5,6 @@ import os
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -106,22 +105,6 @@ class BpeTokenizer:
         return pa.table({"id": pa.array(ids.values(), pa.int32()), "piece": pieces})
 
 
-@dataclass(eq=False)
-class KnownWords:
-    """Words that are encoded already: their 64-bit hashes and their ids."""
-
-    hashes: np.ndarray
-    ids: pa.ListArray
-
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.hashes)
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The place here of the word with each hash, or -1."""
-        return self._index.get_indexer(hashes)
-
-
 def concatenated(word_ids: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     """The ids of each text, from those of all their words in order."""
     _, id_bounds = from_lists(word_ids)
@@ -131,20 +114,20 @@ def concatenated(word_ids: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
 def remembering_encoder(tokenizer: BpeTokenizer, memory_bytes: int = 32 << 20) -> Callable[[pa.Array], pa.ListArray]:
     """A function from whole texts to their ids, for use in one task. It remembers words until its memory is full."""
     encode = tokenizer.encoder()
-    known = nothing = KnownWords(np.empty(0, np.int64), pa.array([], IDS_TYPE))
+    known, known_ids = nothing = np.empty(0, np.int64), pa.array([], IDS_TYPE)
 
     def encode_texts(texts: pa.Array) -> pa.ListArray:
-        nonlocal known
-        if known.hashes.nbytes + known.ids.nbytes > memory_bytes:
-            known = nothing
+        nonlocal known, known_ids
+        if known.nbytes + known_ids.nbytes > memory_bytes:
+            known, known_ids = nothing
         words = cut_words(texts, starts_word)
         hashes = hashes_of(words.distinct)
-        places = known.find(hashes)
+        places = pd.Index(known).get_indexer(hashes)
         new = np.flatnonzero(places < 0)
-        places[new] = len(known.ids) + np.arange(len(new))
-        new_ids = encode(words.distinct.take(new))
-        known = KnownWords(np.append(known.hashes, hashes[new]), pa.concat_arrays([known.ids, new_ids]))
-        return concatenated(known.ids.take(places[words.codes]), words.bounds)
+        places[new] = len(known) + np.arange(len(new))
+        known = np.append(known, hashes[new])
+        known_ids = pa.concat_arrays([known_ids, encode(words.distinct.take(new))])
+        return concatenated(known_ids.take(places[words.codes]), words.bounds)
 
     return encode_texts
 

@@ -6,9 +6,8 @@ language is, so it has two halves: the frequent words, up to a fixed size, are s
 occurrences of the rare ones are shuffled to their ids and back to their documents.
 """
 
-from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate, islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from yieldmill.llm.corpus import read_documents, valid_text
-from yieldmill.llm.texts import as_bytes, bounds_of, chunks, cut_words, hashes_of, in_chunks
+from yieldmill.llm.texts import Batches, as_bytes, bounds_of, chunks, cut_words, hashes_of, map_chunks
 from yieldmill.llm.vocabulary import IDS_TYPE, BpeTokenizer, concatenated, starts_word, tokenizer_path
 from yieldmill.plans.lineage import materialize, shuffles_released
 
@@ -30,11 +29,10 @@ FREQUENT_WORD_BYTES = 32 << 20
 
 # A row costs far more than a lookup, so decoding joins this many tokens side by side.
 _TOKENS_PER_ROW = 8
+_CHUNKS_COUNTED_TOGETHER = 4
 _WORDS_PER_CHUNK = 500_000
 _KEY_TYPE = "struct<doc_id: bigint, check: int>"
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def word_table(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     """Every distinct `word` of the texts, with its leading white space; how often it occurs (`n`), and its `ids`."""
@@ -45,7 +43,7 @@ def word_table(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
             encode_once = encode_once or tokenizer.encoder()
             yield batch.append_column("ids", encode_once(batch["word"]))
 
-    counts = docs.select(valid_text().alias("text")).mapInArrow(_count_words, "word string, n bigint")
+    counts = map_chunks(docs.select(valid_text().alias("text")), _count_words, "word string, n bigint")
     distinct = counts.groupBy("word").agg(F.sum("n").alias("n"))
     return distinct.mapInArrow(encode_words, "word string, n bigint, ids array<int>")
 
@@ -66,13 +64,13 @@ def encode(docs: DataFrame, tokenizer: BpeTokenizer, frequent_word_bytes: int =
     key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").alias("check"))
     texts = docs.select(key.alias("key"), valid_text().alias("text"))
     rare_ids = (
-        texts.mapInArrow(partial(_rare_occurrences, frequent), f"key {_KEY_TYPE}, position int, word string")
+        map_chunks(texts, partial(_rare_occurrences, frequent), f"key {_KEY_TYPE}, position int, word string")
         .join(table.where(~is_frequent), "word")
         .repartition("key")
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare_ids"))
     )
-    outlines = texts.mapInArrow(partial(_outlines, frequent), f"key {_KEY_TYPE}, n_words bigint, outline binary")
+    outlines = map_chunks(texts, partial(_outlines, frequent), f"key {_KEY_TYPE}, n_words bigint, outline binary")
     complete = outlines.join(rare_ids.hint("shuffle_hash"), "key", "left")
     return complete.mapInArrow(partial(_fill_outlines, frequent_ids), "doc_id bigint, ids array<int>")
 
@@ -127,14 +125,13 @@ def _count_words(batches: Batches) -> Batches:
         words = cut_words(texts, starts_word)
         return pa.table({"word": words.distinct.cast(pa.string()), "n": np.bincount(words.codes)})
 
-    for batch in batches:
-        counts = pa.concat_tables(counted(chunk["text"]) for chunk in in_chunks([batch], "text"))
-        totals = counts.group_by("word", use_threads=False).aggregate([("n", "sum")])
+    while counts := [counted(batch["text"]) for batch in islice(batches, _CHUNKS_COUNTED_TOGETHER)]:
+        totals = pa.concat_tables(counts).group_by("word", use_threads=False).aggregate([("n", "sum")])
         yield from totals.rename_columns({"n_sum": "n"}).to_batches()
 
 
 def _rare_occurrences(frequent: pd.Index, batches: Batches) -> Batches:
-    for batch in in_chunks(batches, "text"):
+    for batch in batches:
         words = cut_words(batch["text"], starts_word)
         places = np.flatnonzero((frequent.get_indexer(hashes_of(words.distinct)) < 0)[words.codes])
         rows = np.searchsorted(words.bounds, places, side="right") - 1
@@ -150,7 +147,7 @@ def _rare_occurrences(frequent: pd.Index, batches: Batches) -> Batches:
 def _outlines(frequent: pd.Index, batches: Batches) -> Batches:
     """Each text as the ranks of its words, 0 for a rare one. Stored byte by byte, they compress to a third of it."""
     compress = zstandard.ZstdCompressor(level=1).compress
-    for batch in in_chunks(batches, "text"):
+    for batch in batches:
         words = cut_words(batch["text"], starts_word)
         ranks = (frequent.get_indexer(hashes_of(words.distinct)) + 1).astype("<u4")[words.codes]
         planes = ranks.view(np.uint8).reshape(-1, 4).T

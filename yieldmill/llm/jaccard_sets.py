@@ -5,7 +5,6 @@ every other set is described fully by its size and its shared shingles.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from yieldmill.functions.numbers import whole_quotient
 from yieldmill.llm.corpus import document_key, whole_text, with_fields
 from yieldmill.llm.shingles import SHINGLE_WORDS, shingle_sets
-from yieldmill.llm.texts import as_lists, in_chunks, per_text, run_starts
+from yieldmill.llm.texts import Batches, as_lists, map_chunks, per_text, run_starts
 from yieldmill.plans.bloom import might_be_in
 from yieldmill.plans.joins import lookup_join
 from yieldmill.plans.lineage import materialize
@@ -29,8 +28,6 @@ _SEVERAL_OWNERS = 0
 _SUMMARY = pa.struct([("set_id", pa.int64()), ("size", pa.int64())])
 _CONTENT = pa.struct([("set_id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
 
-Batches = Iterator[pa.RecordBatch]
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -68,8 +65,10 @@ def distinct_sets(docs: DataFrame, summaries: DataFrame, similarity: Similarity)
     share = min(1.0, 0.05 + 1.5 * (1 - similarity.percent / 100))
     [n_shingles] = summaries.agg(F.sum("size")).first()
     n_buckets = math.ceil(share * (n_shingles or 1) / _SHINGLES_PER_BUCKET)
-    postings = docs.select(whole_text().alias("text")).mapInArrow(
-        partial(_postings, similarity.width, share, n_buckets), "bucket bigint, hashes array<int>, owners array<bigint>"
+    postings = map_chunks(
+        docs.select(whole_text().alias("text")),
+        partial(_postings, similarity.width, share, n_buckets),
+        "bucket bigint, hashes array<int>, owners array<bigint>",
     )
     own = postings.groupBy("bucket").applyInArrow(_own_shingles, "set_id bigint").groupBy("set_id").count()
     sets = (
@@ -117,7 +116,7 @@ def _postings(width: int, share: float, n_buckets: int, batches: Batches) -> Bat
 
     Within a bucket, 32 bits of a hash are enough: a collision only makes two shingles look shared.
     """
-    for batch in in_chunks(batches, "text"):
+    for batch in batches:
         hashes, bounds = shingle_sets(batch["text"], width)
         is_probed = hashes / 2.0**64 + 0.5 <= share
         set_ids = np.repeat(_set_ids(hashes, bounds), np.diff(bounds))

@@ -7,7 +7,6 @@ neighbour. The islands see only lengths, never tokens.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from yieldmill.llm.bin_evolution import Island
 from yieldmill.llm.corpus import read_documents, unused_name, valid_text
 from yieldmill.llm.ordering import with_totals_before
-from yieldmill.llm.texts import bounds_of, from_lists, in_chunks, owners, run_starts, spans
+from yieldmill.llm.texts import Batches, bounds_of, from_lists, map_chunks, owners, run_starts, spans
 from yieldmill.llm.vocabulary import BpeTokenizer, remembering_encoder, tokenizer_path
 from yieldmill.plans.lineage import materialize
 from yieldmill.plans.skew import shuffle_partitions
@@ -60,9 +59,9 @@ def cut_pieces(
     if capacity < 1:
         raise ValueError(f"a sequence must hold at least one token, not {capacity}")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         encode = None
-        for batch in in_chunks(batches, "text"):
+        for batch in batches:
             encode = encode or remembering_encoder(tokenizer)
             ids, bounds = from_lists(encode(batch["text"]))
             tokens, n_tokens = np.insert(ids, bounds[1:], separator).astype(_TOKEN), np.diff(bounds) + 1
@@ -80,7 +79,7 @@ def cut_pieces(
             )
 
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, tokens binary")
+    return map_chunks(texts, cut, "doc_id bigint, piece int, start bigint, length bigint, tokens binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: Evolution = Evolution()) -> DataFrame:

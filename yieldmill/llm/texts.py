@@ -4,7 +4,7 @@ Lists of different lengths are held as one array of all their elements and `boun
 `elements[bounds[i]:bounds[i + 1]]`.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -20,6 +20,9 @@ from yieldmill.llm.corpus import whole_text
 
 # A task works on this much text at a time, or on one text if that is longer. It bounds the task's memory.
 CHUNK_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 class Words(NamedTuple):
@@ -36,17 +39,21 @@ def per_text(function: Callable[[pa.Array], pa.Array], result: pa.DataType, text
     def for_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[chunk]) for chunk in chunks(byte_lengths(texts))])
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(for_batch, from_arrow_type(result))(whole_text(text))
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about `limit` bytes of a text or binary column each."""
-    for batch in batches:
-        for chunk in chunks(byte_lengths(batch[column]), limit):
-            yield batch[chunk]
+def map_chunks(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """`mapInArrow` over rows with a `text` that is never null, in batches of one chunk of text each."""
+
+    def for_task(batches: Batches) -> Batches:
+        yield from function(batch[chunk] for batch in batches for chunk in chunks(byte_lengths(batch["text"])))
         # A Python worker outlives its task, and would otherwise keep all the memory that it ever needed.
         pa.default_memory_pool().release_unused()
 
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(for_task, schema)
+
 
 def chunks(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> list[slice]:
     """Consecutive runs of items whose sizes, without that of the last item, add up to less than the limit."""
@@ -132,6 +139,15 @@ def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, have Spark send Python one chunk at a time.
+
+    Its default is sixteen times that, and each batch is held several times over outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
+
+
 def _indexed(words: pa.Array, bounds: np.ndarray) -> Words:
     encoded = words.dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds)

@@ -37,7 +37,8 @@ def expected_pieces(rows, capacity):
     for doc_id, text in rows:
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         for piece, start in enumerate(range(0, len(ids), capacity)):
-            yield doc_id, piece, start, len(ids[start : start + capacity]), ids[start : start + capacity].tobytes()
+            own = ids[start : start + capacity]
+            yield doc_id, piece, start, len(own), zlib.crc32(own), own.tobytes()
 
 
 def checked_fills(rows, capacity) -> list[int]:
@@ -88,7 +89,7 @@ def test_islands_beat_best_fit_and_ignore_partitioning(spark):
 def test_odd_rows_come_back_out_of_the_sequences(spark, tokenizer):
     packed = materialize(pack_documents(with_clashes(frame(spark, ODD_ROWS)), tokenizer, capacity=256))
     pieces = packed.collect()
-    assert in_order(row[:5] for row in pieces) == in_order(expected_pieces(ODD_ROWS, 256))
+    assert in_order(row[:6] for row in pieces) == in_order(expected_pieces(ODD_ROWS, 256))
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     assert sorted(len(row.tokens) // 4 for row in sequences.values()) == sorted(checked_fills(pieces, 256))
     for piece in pieces:
@@ -113,7 +114,7 @@ def test_empty_table(spark, tokenizer):
 
 def test_stored_documents_need_no_spare_sequence(spark, small_dir):
     found = packed_pieces(spark, small_dir).collect()
-    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in expected_pieces(stored_rows(small_dir), 2048)]
+    expected = [piece[:5] for piece in expected_pieces(stored_rows(small_dir), 2048)]
     assert in_order(row[:5] for row in found) == in_order(expected)
     fills = checked_fills(found, 2048)
     assert len(fills) == math.ceil(sum(fills) / 2048)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmill.llm.bin_evolution import Island
-from yieldmill.llm.corpus import read_documents, unused_name, valid_text
+from yieldmill.llm.corpus import read_documents, unused_name, valid_text, with_fields
 from yieldmill.llm.ordering import with_totals_before
 from yieldmill.llm.texts import Batches, bounds_of, from_lists, map_chunks, owners, run_starts, spans
 from yieldmill.llm.vocabulary import BpeTokenizer, remembering_encoder, tokenizer_path
@@ -44,7 +44,7 @@ class Evolution:
 def pack_documents(
     docs: DataFrame, tokenizer: BpeTokenizer, capacity: int = SEQUENCE_TOKENS, evolution: Evolution = Evolution()
 ) -> DataFrame:
-    """The rows of `cut_pieces` with their places from `pack_pieces`."""
+    """The rows of `cut_pieces` with their places from `pack_pieces`. The tokens are stored and shuffled once."""
     return pack_pieces(cut_pieces(docs, tokenizer, capacity), capacity, evolution)
 
 
@@ -53,8 +53,8 @@ def cut_pieces(
 ) -> DataFrame:
     """Each row's ids followed by the separator, in pieces of `capacity` tokens of which the last may be shorter.
 
-    Gives `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length`, and `tokens` as little-endian
-    32-bit numbers. A null or empty text is the separator alone, and a repeated row is cut again.
+    Gives `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length`, the checksum `ids_crc32`, and the
+    `tokens` as little-endian 32-bit numbers. A null or empty text is the separator alone; a repeated row is cut again.
     """
     if capacity < 1:
         raise ValueError(f"a sequence must hold at least one token, not {capacity}")
@@ -79,7 +79,8 @@ def cut_pieces(
             )
 
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
-    return map_chunks(texts, cut, "doc_id bigint, piece int, start bigint, length bigint, tokens binary")
+    pieces = map_chunks(texts, cut, "doc_id bigint, piece int, start bigint, length bigint, tokens binary")
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "tokens")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: Evolution = Evolution()) -> DataFrame:
@@ -88,23 +89,22 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: E
     The pieces of a sequence follow each other from 0 without gaps. Sequence ids are not consecutive. The result does
     not depend on how the rows are partitioned. A length outside 1 to `capacity` raises `ValueError`.
     """
-    stored = materialize(pieces)
+    row, place = unused_name(pieces, "row"), unused_name(pieces, "place")
+    stored = materialize(pieces.withColumn(row, F.monotonically_increasing_id()))
     checked_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(stored.groupBy(checked_length).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces do not have a length from 1 to {capacity}")
     pools = _Pools(np.cumsum([counts.get(length, 0) for length in range(capacity)]), capacity, evolution)
 
-    position, place = unused_name(stored, "position"), unused_name(stored, "place")
-    by_length, _ = with_totals_before(stored, ["length", "doc_id", "piece"], {position: F.lit(1)})
+    order = ["length", "doc_id", "piece", row]
+    by_length, _ = with_totals_before(stored.select(*order), order, {"position": F.lit(1)})
     # The places grow from a few rows, so Catalyst would take them for small and broadcast them.
-    places = _evolve(stored.sparkSession, pools).select("position", F.struct("sequence_id", "offset")).hint("merge")
+    placed = by_length.join(_evolve(stored.sparkSession, pools).hint("merge"), "position", "left")
     # Full pieces are in no pool: each is a sequence of its own.
-    columns = {
-        "sequence_id": F.coalesce(F.col(place)["sequence_id"], position),
-        "offset": F.coalesce(F.col(place)["offset"], F.lit(0)),
-    }
-    return by_length.join(places.toDF(position, place), position, "left").withColumns(columns).drop(position, place)
+    sequence_id, offset = F.coalesce("sequence_id", "position"), F.coalesce("offset", F.lit(0))
+    places = placed.select(row, F.struct(sequence_id.alias("sequence_id"), offset.alias("offset")).alias(place))
+    return with_fields(stored.join(places.hint("shuffle_hash"), row), F.col(place)).drop(row, place)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -117,14 +117,10 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def packing_plan(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
-    """`pack_documents` with a checksum, `ids_crc32`, in place of the tokens, which then need not be stored."""
-    return pack_pieces(cut_pieces(docs, tokenizer).withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
-
-
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of every document goes in sequences of 2,048 tokens."""
-    return packing_plan(read_documents(spark, data_dir), BpeTokenizer.load(tokenizer_path(WORD_BPE_FILE)))
+    """Where each piece of every document goes in sequences of 2,048 tokens; the plan alone, without the tokens."""
+    tokenizer = BpeTokenizer.load(tokenizer_path(WORD_BPE_FILE))
+    return pack_pieces(cut_pieces(read_documents(spark, data_dir), tokenizer).drop("tokens"))
 
 
 @dataclass(frozen=True, eq=False)

@@ -35,6 +35,12 @@ def test_every_link_is_found_and_counted(spark, as_if_large, percent, width, til
     assert rows_of(found) == in_order(brute_force.similarity_classes(rows, percent, width))
 
 
+def test_skipping_connected_families_changes_no_component(spark):
+    rows = hard_corpus()
+    kept = drop_near_duplicates(frame(spark, rows), tile_sets=2).select("doc_id")
+    assert rows_of(kept) == sorted({(component_id,) for _, _, component_id, _ in brute_force.similarity_classes(rows)})
+
+
 def test_large_groups_around_one_text_are_settled_without_comparing_any_tile(spark, monkeypatch):
     def refuse(_percent, batches):
         assert not list(batches)

@@ -24,15 +24,21 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), t
     text, or one without words, is linked with nothing. Repeated rows are linked like any copies, and a component
     gets a null id only if all its ids are null.
     """
-    return _classes(docs, similarity, tile_sets).select(
+    return _classes(docs, similarity, tile_sets, count_links=True).select(
         "key.doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id"), "n_links"
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each component of `similarity_classes`, that with the smallest id, with its own columns."""
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_sets: int = TILE_SETS
+) -> DataFrame:
+    """Exactly one row of each component of `similarity_classes`, that with the smallest id, with its own columns.
+
+    No links need to be counted for this, so any number of near copies of one text take linear time.
+    """
     key, stays, copy = (unused_name(docs, name) for name in ("key", "stays", "copy"))
-    linked = _classes(docs, similarity, TILE_SETS).where("n_links > 0").select("key", F.col("key") == F.col("first"))
+    classes = _classes(docs, similarity, tile_sets, count_links=False)
+    linked = classes.where("n_links > 0").select("key", F.col("key") == F.col("first"))
     verdicts, n_linked = materialize_counting(linked.toDF(key, stays).distinct())
     may_go = might_be_in(verdicts.select(F.col(key)["doc_id"].alias("id")), n_linked, document_key()["doc_id"])
     judged = docs.where(may_go).withColumn(key, document_key()).join(verdicts, key, "left")
@@ -46,13 +52,13 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(read_documents(spark, data_dir))
 
 
-def _classes(docs: DataFrame, similarity: Similarity, tile_sets: int) -> DataFrame:
+def _classes(docs: DataFrame, similarity: Similarity, tile_sets: int, count_links: bool) -> DataFrame:
     """Per row: its `key`, the `size` of its set, the `first` key of its component, and `n_links`."""
     with shuffles_released(docs.sparkSession):
         summaries = materialize(summarise(docs, similarity))
         sets, n_open = materialize_counting(distinct_sets(docs, summaries, similarity), F.col("may_link"))
         ranked = rank_shingles(docs, sets.where("may_link"), n_open, similarity)
-        per_set = materialize(_linked_sets(sets, find_links(ranked, similarity.percent, tile_sets)))
+        per_set = materialize(_linked_sets(sets, find_links(ranked, similarity.percent, tile_sets, count_links)))
     return lookup_join(summaries, per_set, ["set_id"], "left").select(
         "key", "size", F.coalesce("first", "key").alias("first"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )

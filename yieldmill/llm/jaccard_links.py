@@ -34,21 +34,25 @@ BLOCK_ENTRIES = 64
 
 _MATRIX_COLUMNS = 2048
 
+# A family is its clan with one of these in the two lowest bits.
+_REST, _CORE, _REMOTE = range(3)
 
-def find_links(ranked: DataFrame, percent: int, tile_sets: int = TILE_SETS) -> DataFrame:
+
+def find_links(ranked: DataFrame, percent: int, tile_sets: int = TILE_SETS, count_links: bool = True) -> DataFrame:
     """For the sets of `rank_shingles`, rows of `set_id`, `n_links` and `partner`.
 
     A set's `n_links` add up to the documents in all other sets that it is linked with. Joining every set with its
-    `partner` gives the same components as all links would.
+    `partner` gives the same components as all links would. Without `count_links`, families that are known to be
+    connected are not compared, and the sum of `n_links` tells only whether a set has any.
     """
-    members, families = _families(ranked, percent, tile_sets)
+    members, families = _families(ranked, percent, tile_sets, count_links)
     with_itself = families.where("n_sets > 1 AND n_remote < n_sets").select("family", "family")
     pairs = materialize(_judged(_probe_index(members, percent).union(with_itself), families, percent))
     compared = _compare_tiles(pairs.where(~F.col("all_linked")), members, families, percent)
     return materialize(union_all([compared, *_whole_family_links(pairs.where("all_linked"), members)]))
 
 
-def _families(ranked: DataFrame, percent: int, tile_sets: int) -> tuple[DataFrame, DataFrame]:
+def _families(ranked: DataFrame, percent: int, tile_sets: int, count_links: bool) -> tuple[DataFrame, DataFrame]:
     """The members with their `missing` and `extra` shingles, and the families with their `leader`.
 
     A clan are the sets of like size with the same smallest hash among the more frequent shingles of their prefixes,
@@ -57,6 +61,8 @@ def _families(ranked: DataFrame, percent: int, tile_sets: int) -> tuple[DataFram
     Two sets are linked for certain if the overlap of their leaders outweighs their two `strain`s. Two *remote* sets,
     which each share too little to match even a set of their own size, are never linked. A large clan is therefore
     parted into its core, its remote members and the rest; only the last family has to be compared with itself.
+
+    If links need not be counted, the core is every set that is linked with the leader, who then stands for them all.
     """
     prefix = F.slice("ranked", 1, F.col("n_prefix"))
     usual = let(prefix, lambda own: F.filter(own, lambda one: 2 * one["n_sets"] >= F.element_at(own, -1)["n_sets"]))
@@ -67,17 +73,21 @@ def _families(ranked: DataFrame, percent: int, tile_sets: int) -> tuple[DataFram
             (F.col("size") - F.size("ranked") + F.col("n_prefix") - F.size(usual)).alias("n_rare"),
         )
     )
-    leader = F.min_by("shingles", F.struct("n_rare", "set_id")).alias("leader")
-    clans = materialize(sets.groupBy("clan").agg(leader, F.count("*").alias("clan_size")))
-    is_core = 2 * F.col("strain") <= (100 + percent) * _size("leader")
+    leader = F.min_by(F.struct("shingles", "size"), F.struct("n_rare", "set_id"))
+    clans = sets.groupBy("clan").agg(leader["shingles"], percent * leader["size"], F.count("*"))
+    clans = materialize(clans.toDF("clan", "leader", "leader_strain", "clan_size"))
+    core_strain = F.col("strain" if count_links else "leader_strain")
+    is_core = F.col("strain") + core_strain <= (100 + percent) * _size("leader")
     is_remote = (100 + percent) * F.col("n_shared") < 2 * percent * F.col("size")
-    part = F.when(F.col("clan_size") <= tile_sets, 0).when(is_core, 1).when(is_remote, 2).otherwise(0)
+    is_small = F.col("clan_size") <= tile_sets
+    part = F.when(is_small, _REST).when(is_core, _CORE).when(is_remote, _REMOTE).otherwise(_REST)
     members = materialize(
         lookup_join(sets, clans, ["clan"])
         .withColumns({"missing": F.array_except("leader", "shingles"), "extra": F.array_except("shingles", "leader")})
         .withColumn("strain", (100 + percent) * _size("missing") + percent * F.col("size"))
         .withColumns({"n_shared": _size("shingles"), "prefix": F.slice("shingles", 1, F.col("n_prefix"))})
         .withColumn("family", F.col("clan") + part)
+        .withColumn("strain", F.when(part == _CORE, core_strain).otherwise(F.col("strain")))
         .select("set_id", "size", "copies", "clan", "family", "strain", "missing", "extra", "n_shared", "prefix")
     )
     load = F.greatest(F.count("*"), F.sum(_size("missing") + _size("extra")) / CHANGES_PER_SET)

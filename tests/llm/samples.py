@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 # Names that the operators use for their results and helpers, and two that need quoting.
 CLASHING_COLUMNS = (
     *("key", "KEY_", "spans", "record", "hash", "size", "count", "first", "word", "id", "ids", "position", "range"),
-    *("stays", "copy", "heft", "before", "quality", "features", "score", "kept", "n_words", "length", "shard", "sketch"),
-    *("with.dot", "with space"),
+    *("stays", "copy", "heft", "before", "quality", "features", "score", "kept", "n_words", "length", "shard"),
+    *("sketch", "with.dot", "with space"),
 )
 
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu va".split()
@@ -56,7 +56,7 @@ ODD_ROWS = [
     (None, prose(1)),
     (None, prose("nameless")),
     (None, None),
-    (-(2**63), "Ünï cödé ΣΑΣ İß é 中文字 \U0001f600‍\U0001f525 a  b  c　 \x00\x1c d\x85 e"),
+    (-(2**63), "Ünï cödé ΣΑΣ İß e\u0301 中文字 \U0001f600\u200d\U0001f525 a\u00a0 b\u2003 c\u3000 \x00\x1c d\x85 e"),
     (2**63 - 1, "it's <|endoftext|>we'll  see\r\n\r\n   x<|startoftext|> 1,234.5... CC BY\nall-rights_reserved #$%"),
     (10, prose(10, 30_000)),
     (11, prose(10, 29_000)),

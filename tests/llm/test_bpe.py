@@ -17,7 +17,8 @@ from yieldmill.llm.bpe import BYTE_BPE_FILE, FREQUENT_WORD_BYTES, bpe_round_trip
 from yieldmill.llm.packing import WORD_BPE_FILE
 from yieldmill.llm.vocabulary import BpeTokenizer, remembering_encoder, tokenizer_path
 
-TRICKY = [*" \t\n\r\x0b\x1c\x85     　.,'!aZ7éà́中", "'s", "'ll", "  ", "<|endoftext|>"]
+TRICKY = [*" \t\n\r\x0b\x1c\x85\u00a0\u1680\u2003\u2028\u205f\u3000.,'!aZ7éà\u0301中"]
+TRICKY += ["'s", "'ll", "  ", "<|endoftext|>"]
 
 
 @cache

@@ -42,11 +42,12 @@ def test_large_sets_are_estimated_closely(spark):
 
 def test_overlapping_parts_merge_into_the_whole(spark):
     books = {None: words(1, 1000), 2: words(2, 40), 3: []}
-    pages = [(book, " ".join(text[start : start + 104])) for book, text in books.items() for start in range(0, 1000, 100)]
+    pages = [(book, " ".join(text[at : at + 104])) for book, text in books.items() for at in range(0, 1000, 100)]
     whole = fingerprint_documents(frame(spark, [(book, " ".join(text)) for book, text in books.items()]))
     merged = merge_by(fingerprint_documents(frame(spark, pages * 2)), ["doc_id"])
     assert rows_of(merged) == rows_of(whole.select("doc_id", "sketch"))
-    first, second, both = (sketch(F.lit(" ".join(part))) for part in (books[None][:504], books[None][500:], books[None]))
+    text = books[None]
+    first, second, both = (sketch(F.lit(" ".join(part))) for part in (text[:504], text[500:], text))
     assert spark.range(1).select(merge(first, second) == both).first()[0]
 
 

@@ -44,10 +44,10 @@ def test_trees_learn_an_interaction_and_the_arrays_walk_like_trees():
 
 
 def test_statistics_of_a_worked_example():
-    found = {name: values[1] for name, values in text_statistics(pa.array(["GO", "GO GO #1.\n\nGO GO #1.\nÉté"])).items()}
+    found = text_statistics(pa.array(["GO", "GO GO #1.\n\nGO GO #1.\nÉté"]))
     expected = {"words": 7, "word_length": 17 / 7, "upper_case_words": 4 / 7, "symbols": 2 / 7, "echoed_words": 2 / 7}
     expected |= {"distinct_words": 3 / 7, "distinct_pairs": 4 / 6, "distinct_lines": 2 / 3, "finished_lines": 2 / 3}
-    assert {name: found[name] for name in expected} == pytest.approx(expected)
+    assert {name: found[name][1] for name in expected} == pytest.approx(expected)
 
 
 def test_statistics_do_not_depend_on_the_neighbours():
@@ -83,5 +83,5 @@ def test_without_labels_everything_is_kept(spark):
 
 def test_accuracy_on_held_out_documents(spark, medium_dir):
     held_out = quality_scores(spark, medium_dir).where("held_out").join(read_labels(spark, medium_dir), "doc_id")
-    recall = dict(held_out.groupBy("quality").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).collect())
+    recall = dict(held_out.groupBy("quality").agg(F.expr("avg(int(predicted = quality))")).collect())
     assert recall[1] >= 0.97 and recall[0] >= 0.85

@@ -14,7 +14,7 @@ from yieldmill.llm.ordering import with_totals_before
 from yieldmill.llm.shingles import shingle_sets
 from yieldmill.llm.texts import chunks, hashes_of, split_words
 
-TEXTS = st.lists(st.text("abAB é \x1c\x85\t\n\x0b\x0c\r", max_size=30), min_size=1, max_size=8)
+TEXTS = st.lists(st.text("abAB é\u00a0\x1c\x85\t\n\x0b\x0c\r", max_size=30), min_size=1, max_size=8)
 
 
 @given(TEXTS)
@@ -48,7 +48,7 @@ def test_hashes_are_those_of_spark(spark):
 
 def test_running_totals_carry_over_ranges(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = spark.range(500).select(F.format_string("%03d", 499 - F.col("id")).alias("name"), (F.col("id") % 7).alias("n"))
+    rows = spark.range(500).selectExpr("format_string('%03d', 499 - id) AS name", "id % 7 AS n")
     summed, totals = with_totals_before(rows, ["name"], {"before": F.col("n")})
     found = rows_of(summed)
     assert [*(row[2] for row in found), totals["before"]] == list(accumulate((row[1] for row in found), initial=0))

@@ -53,7 +53,7 @@ def cut_pieces(
 ) -> DataFrame:
     """Each row's ids followed by the separator, in pieces of `capacity` tokens of which the last may be shorter.
 
-    Gives `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length`, the checksum `ids_crc32`, and the
+    Gives `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length`, the checksum `ids_crc32`, and
     `tokens` as little-endian 32-bit numbers. A null or empty text is the separator alone; a repeated row is cut again.
     """
     if capacity < 1:

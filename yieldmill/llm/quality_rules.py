@@ -15,8 +15,8 @@ from yieldmill.llm.corpus import let, read_documents, whole_text, with_fields
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
-BULLETS = ("- ", "* ", "•", "‣", "▪")
-ELLIPSES = ("...", "…")
+BULLET_LINE = r"^\s*([-*] |[•‣▪])"
+ELLIPSIS_LINE = r"(\.\.\.|…)\s*+$"
 WINDOW_WORDS = 5
 
 # The most frequent function words of English, German, French and Spanish, one language to a line.
@@ -135,8 +135,8 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
             "n_repeat_words": F.when(F.size(words) > WINDOW_WORDS, let(_windows(words), _covered_words)).otherwise(0),
             "n_stop_words": _count_if(words, lambda word: word.isin(spellings)),
             "n_lines": F.size(lines),
-            "n_bullet_lines": _count_if(lines, lambda line: _has_mark(line, F.startswith, BULLETS)),
-            "n_ellipsis_lines": _count_if(lines, lambda line: _has_mark(line, F.endswith, ELLIPSES)),
+            "n_bullet_lines": _count_if(lines, lambda line: line.rlike(BULLET_LINE)),
+            "n_ellipsis_lines": _count_if(lines, lambda line: line.rlike(ELLIPSIS_LINE)),
         }
         return F.struct(*(value.cast("bigint").alias(name) for name, value in counts.items()))
 
@@ -171,9 +171,5 @@ def _covered_words(windows: Column) -> Column:
     return F.when(has_repeats, let(let(F.sort_array(numbered), repeated_starts), covered)).otherwise(0)
 
 
-def _has_mark(line: Column, at_edge: Callable[[Column, Column], Column], marks: Sequence[str]) -> Column:
-    return let(F.btrim(line, F.lit(" \t\r")), lambda bare: F.exists(F.lit(list(marks)), lambda mark: at_edge(bare, mark)))
-
-
 def _count_if(items: Column, condition: Callable[[Column], Column]) -> Column:
     return F.size(F.filter(items, condition))

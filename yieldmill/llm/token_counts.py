@@ -6,7 +6,7 @@ node's forward score is computed once for all pre-tokens below it, and the node
 A text then only adds up the counts of its pre-tokens. Nothing is shuffled.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple

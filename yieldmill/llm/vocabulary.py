@@ -19,7 +19,7 @@ IDS_TYPE = pa.list_(pa.int32())
 
 _WORDS_PER_CALL = 10_000
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
-_PROBE = "It's 42, we'll see!  Über\tcafé.\n\n  x.y,z... a  b \n\nΣΑΣ, é. Plain Straße 中文 "
+_PROBE = "It's 42, we'll see!  Über\tcafé.\n\n  x.y,z... a\u00a0 b\u2003\n\nΣΑΣ, e\u0301. Plain Straße 中文 "
 
 # Byte-level vocabularies write these bytes as the Latin-1 character, and all others as U+0100, U+0101, ... in order.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

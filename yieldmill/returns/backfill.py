@@ -37,7 +37,11 @@ def rolling_returns(
         doubled = lane.join(series, terms).withColumns({"period_end": F.col("end_date"), "asks": roles})
         timeline = lane.keep(
             doubled.select(
-                *(*CODE, asks, "period_end", "par_value", adjusted.alias("adj_end")),
+                *CODE,
+                asks,
+                "period_end",
+                "par_value",
+                adjusted.alias("adj_end"),
                 F.when(asks, established_start(look_back.start())).otherwise(F.col("end_date")).alias("moment"),
                 *(F.when(~asks, F.col(name)).alias(name) for name in state),
             )
@@ -47,7 +51,11 @@ def rolling_returns(
 
     found = union_all(map(with_start_values, code_lanes(net_value, adjusting_factor))).where(asks)
     return found.select(
-        *(*CODE, "period_end", F.col("moment").alias("period_start"), adjusted.alias("adj_start"), "adj_end"),
+        *CODE,
+        "period_end",
+        F.col("moment").alias("period_start"),
+        adjusted.alias("adj_start"),
+        "adj_end",
         growth(adjusted, F.col("adj_end")).alias("ret"),
     )
 

@@ -56,6 +56,9 @@ def _followed_by(first: Column, second: Column) -> Column:
     higher = F.when(second["high_value"] > first["high_value"], second).otherwise(first)
     return _path(
         first["n_values"] + second["n_values"],
-        *(lower["low_value"], lower["low_date"], higher["high_value"], higher["high_date"]),
+        lower["low_value"],
+        lower["low_date"],
+        higher["high_value"],
+        higher["high_date"],
         F.greatest(first["worst_fall"], second["worst_fall"], 1 - second["low_value"] / first["high_value"]),
     )

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for their results and helpers, and two that need quoting.
-CLASHING_COLUMNS = (
-    *("key", "KEY_", "spans", "record", "hash", "size", "count", "first", "word", "id", "ids", "position", "range"),
-    *("stays", "copy", "heft", "before", "quality", "features", "score", "kept", "n_words", "length", "shard"),
-    *("sketch", "with.dot", "with space"),
-)
+_OWN_NAMES = """
+key KEY_ spans record hash size count first word id ids position range row run place
+stays copy heft before quality features score kept n_words length shard sketch
+"""
+CLASHING_COLUMNS = (*_OWN_NAMES.split(), "with.dot", "with space")
 
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu va".split()
 _FUNCTION_WORDS = "the of and to in that".split()

@@ -1,6 +1,6 @@
 """Preparing a text corpus for language-model training: filtering, deduplication, tokens, packing and shards.
 
-Every operator takes a DataFrame with `doc_id` and `text`, and they agree on the odd cases:
+Every operator takes a DataFrame with an integer `doc_id` and a `text`, and they agree on the odd cases:
 
 - A null text counts as an empty one, and texts of any length are read whole.
 - A document is its id together with its text. A null or repeated id therefore mixes nothing up, and rows that

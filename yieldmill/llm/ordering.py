@@ -18,7 +18,7 @@ def with_totals_before(
     """Add, for each named weight, its sum over all earlier rows; and give the sums over the whole table.
 
     Weights are whole numbers and never null. The table is cut into ranges of the order, which may have any columns
-    and types, and only one row of sums per range reaches the driver.
+    and types, and only one row of sums per range is collected.
     """
     part = unused_name(rows, "range")
     ranges = materialize(rows.repartitionByRange(*order).withColumn(part, F.spark_partition_id()))

@@ -105,9 +105,18 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts and the verdict of every document."""
     return apply_rules(read_documents(spark, data_dir)).select(
         "doc_id",
-        *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
-        *("base_failed", "kept", "failed_rules"),
-        *("n_stop_words", "n_lines", "n_bullet_lines", "n_ellipsis_lines"),
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "failed_rules",
+        "n_stop_words",
+        "n_lines",
+        "n_bullet_lines",
+        "n_ellipsis_lines",
     )
 
 

@@ -77,8 +77,16 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(whole_text()).alias("text_crc32"),
     )
     return assign_shards(materialize(facts), ["lang", "source", "size"]).select(
-        *("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot"),
-        *(F.lit(None).cast("int").alias("grown_shard"), "curve_index", "lang", "source"),
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "curve_index",
+        "lang",
+        "source",
     )
 
 

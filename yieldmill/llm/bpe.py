@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -59,7 +60,8 @@ def encode(docs: DataFrame, tokenizer: BpeTokenizer, frequent_word_bytes: int =
     is_frequent = _is_frequent(table, frequent_word_bytes)
     by_rank = table.where(is_frequent).select(F.xxhash64("word").alias("hash"), "n", "ids").toArrow()
     by_rank = by_rank.sort_by([("n", "descending")])
-    frequent, frequent_ids = pd.Index(by_rank["hash"].to_numpy()), by_rank["ids"].combine_chunks().cast(IDS_TYPE)
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    frequent, frequent_ids = broadcast(by_rank["hash"].to_numpy()), broadcast(_compressed(by_rank.select(["ids"])))
 
     key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").alias("check"))
     texts = docs.select(key.alias("key"), valid_text().alias("text"))
@@ -120,6 +122,13 @@ def _is_frequent(table: DataFrame, max_bytes: int) -> Column:
     return grade >= fitting[-1] if fitting else F.lit(False)
 
 
+def _compressed(table: pa.Table) -> bytes:
+    stream = pa.BufferOutputStream()
+    with pa.ipc.new_stream(stream, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return stream.getvalue().to_pybytes()
+
+
 def _count_words(batches: Batches) -> Batches:
     def counted(texts: pa.Array) -> pa.Table:
         words = cut_words(texts, starts_word)
@@ -130,7 +139,8 @@ def _count_words(batches: Batches) -> Batches:
         yield from totals.rename_columns({"n_sum": "n"}).to_batches()
 
 
-def _rare_occurrences(frequent: pd.Index, batches: Batches) -> Batches:
+def _rare_occurrences(frequent_hashes: Broadcast, batches: Batches) -> Batches:
+    frequent = pd.Index(frequent_hashes.value)
     for batch in batches:
         words = cut_words(batch["text"], starts_word)
         places = np.flatnonzero((frequent.get_indexer(hashes_of(words.distinct)) < 0)[words.codes])
@@ -144,9 +154,9 @@ def _rare_occurrences(frequent: pd.Index, batches: Batches) -> Batches:
         )
 
 
-def _outlines(frequent: pd.Index, batches: Batches) -> Batches:
+def _outlines(frequent_hashes: Broadcast, batches: Batches) -> Batches:
     """Each text as the ranks of its words, 0 for a rare one. Stored byte by byte, they compress to a third of it."""
-    compress = zstandard.ZstdCompressor(level=1).compress
+    frequent, compress = pd.Index(frequent_hashes.value), zstandard.ZstdCompressor(level=1).compress
     for batch in batches:
         words = cut_words(batch["text"], starts_word)
         ranks = (frequent.get_indexer(hashes_of(words.distinct)) + 1).astype("<u4")[words.codes]
@@ -155,7 +165,8 @@ def _outlines(frequent: pd.Index, batches: Batches) -> Batches:
         yield pa.record_batch({"key": batch["key"], "n_words": np.diff(words.bounds), "outline": outlines})
 
 
-def _fill_outlines(frequent_ids: pa.ListArray, batches: Batches) -> Batches:
+def _fill_outlines(compressed_ids: Broadcast, batches: Batches) -> Batches:
+    frequent_ids = pa.ipc.open_stream(compressed_ids.value).read_all()["ids"].combine_chunks().cast(IDS_TYPE)
     decompress = zstandard.ZstdDecompressor().decompress
     for whole in batches:
         for batch in (whole[chunk] for chunk in chunks(whole["n_words"].to_numpy(), _WORDS_PER_CHUNK)):

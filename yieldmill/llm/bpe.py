@@ -73,7 +73,7 @@ def encode(docs: DataFrame, tokenizer: BpeTokenizer, frequent_word_bytes: int =
         .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare_ids"))
     )
     outlines = map_chunks(texts, partial(_outlines, frequent), f"key {_KEY_TYPE}, n_words bigint, outline binary")
-    complete = outlines.join(rare_ids.hint("shuffle_hash"), "key", "left")
+    complete = outlines.join(rare_ids, "key", "left")
     return complete.mapInArrow(partial(_fill_outlines, frequent_ids), "doc_id bigint, ids array<int>")
 
 

@@ -150,8 +150,7 @@ def _judged(pairs: DataFrame, families: DataFrame, percent: int) -> DataFrame:
         pairs = pairs.join(facts, side).withColumn(side, F.col("facts")).drop("facts")
     overlap = _size(F.array_intersect("left.leader", "right.leader"))
     all_linked = (100 + percent) * overlap >= F.col("left.strain") + F.col("right.strain")
-    sides = (F.col(side).dropFields("leader").alias(side) for side in ("left", "right"))
-    return pairs.select(*sides, all_linked.alias("all_linked"))
+    return pairs.withColumn("all_linked", all_linked)
 
 
 def _whole_family_links(pairs: DataFrame, members: DataFrame) -> list[DataFrame]:
@@ -169,22 +168,22 @@ def _whole_family_links(pairs: DataFrame, members: DataFrame) -> list[DataFrame]
 
 def _compare_tiles(pairs: DataFrame, members: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     """The results for pairs of families whose members have to be compared."""
-    member = F.struct("set_id", "size", "copies", "missing", "extra")
+    crowded = materialize(families.where("n_tiles > 1").select("family", "n_tiles"))
     tiles = (
-        lookup_join(members.drop("prefix"), families.select("family", "n_tiles"), ["family"])
-        .groupBy("family", F.pmod("set_id", "n_tiles").alias("number"))
-        .agg(F.collect_list(member).alias("members"))
-        .join(families.select("family", "leader"), "family")
-        .select(F.struct("family", "number"), F.struct("leader", "members"))
+        lookup_join(members, crowded, ["family"], "left")
+        .groupBy("family", F.pmod("set_id", F.coalesce("n_tiles", F.lit(1))).alias("number"))
+        .agg(F.collect_list(F.struct("set_id", "size", "copies", "missing", "extra")).alias("members"))
+        .select(F.struct("family", "number"), "members")
     )
     for side in ("left", "right"):
-        numbers = F.explode(F.sequence(F.lit(0), F.col(side)["n_tiles"] - 1))
-        pairs = pairs.withColumn("number", numbers).withColumn(side, F.struct(f"{side}.family", "number"))
+        numbered = pairs.withColumn("number", F.explode(F.sequence(F.lit(0), F.col(side)["n_tiles"] - 1)))
+        pairs = numbered.withColumn(f"{side}_id", F.struct(f"{side}.family", "number"))
+    left, right = (F.struct(f"{side}.leader", F.col(f"{side}_sets").alias("members")) for side in ("left", "right"))
     work = (
-        pairs.where(F.col("left") <= F.col("right"))
-        .join(tiles.toDF("left", "left_tile"), "left")
-        .join(tiles.toDF("right", "right_tile"), "right")
-        .select("left_tile", F.when(F.col("left") != F.col("right"), F.col("right_tile")).alias("right_tile"))
+        pairs.where("left_id <= right_id")
+        .join(tiles.toDF("left_id", "left_sets"), "left_id")
+        .join(tiles.toDF("right_id", "right_sets"), "right_id")
+        .select(left.alias("left_tile"), F.when(F.col("left_id") != F.col("right_id"), right).alias("right_tile"))
     )
     return work.mapInArrow(partial(_link_tiles, percent), "set_id bigint, n_links bigint, partner bigint")
 

@@ -26,7 +26,6 @@ from yieldmill.plans.lineage import materialize
 _SHINGLES_PER_BUCKET = 1 << 18
 _SEVERAL_OWNERS = 0
 _SUMMARY = pa.struct([("set_id", pa.int64()), ("size", pa.int64())])
-_CONTENT = pa.struct([("set_id", pa.int64()), ("shingles", pa.list_(pa.int64()))])
 
 
 @dataclass(frozen=True)
@@ -86,13 +85,14 @@ def rank_shingles(docs: DataFrame, sets: DataFrame, n_sets: int, similarity: Sim
     Linked sets share one of their first `n_prefix` ranked shingles. Sets that share too few are left out.
     """
 
-    def content(texts: pa.Array) -> pa.Array:
-        hashes, bounds = shingle_sets(texts, similarity.width)
-        return pa.StructArray.from_arrays([_set_ids(hashes, bounds), as_lists(hashes, bounds)], fields=list(_CONTENT))
+    def content(batches: Batches) -> Batches:
+        for batch in batches:
+            hashes, bounds = shingle_sets(batch["text"], similarity.width)
+            yield pa.record_batch({"set_id": _set_ids(hashes, bounds), "shingles": as_lists(hashes, bounds)})
 
-    texts = docs.where(might_be_in(sets.select("first.doc_id"), n_sets, F.col("doc_id").cast("bigint"))).select("text")
-    contents = with_fields(texts, per_text(content, _CONTENT)).drop("text").dropDuplicates(["set_id"])
-    stored = materialize(contents.join(sets, "set_id", "semi"))
+    wanted = docs.where(might_be_in(sets.select("first.doc_id"), n_sets, F.col("doc_id").cast("bigint")))
+    contents = map_chunks(wanted.select(whole_text().alias("text")), content, "set_id bigint, shingles array<bigint>")
+    stored = materialize(contents.dropDuplicates(["set_id"]).join(sets, "set_id", "semi"))
     occurrences = stored.select("set_id", F.explode("shingles").alias("shingle"))
     shared = materialize(occurrences.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1"))
     return (

@@ -45,38 +45,51 @@ def find_links(ranked: DataFrame, percent: int, tile_sets: int = TILE_SETS, coun
     `partner` gives the same components as all links would. Without `count_links`, families that are known to be
     connected are not compared, and the sum of `n_links` tells only whether a set has any.
     """
-    members, families = _families(ranked, percent, tile_sets, count_links)
+    members, families = _families(*_clans(ranked), percent, tile_sets, count_links)
     with_itself = families.where("n_sets > 1 AND n_remote < n_sets").select("family", "family")
     pairs = materialize(_judged(_probe_index(members, percent).union(with_itself), families, percent))
     compared = _compare_tiles(pairs.where(~F.col("all_linked")), members, families, percent)
     return materialize(union_all([compared, *_whole_family_links(pairs.where("all_linked"), members)]))
 
 
-def _families(ranked: DataFrame, percent: int, tile_sets: int, count_links: bool) -> tuple[DataFrame, DataFrame]:
-    """The members with their `missing` and `extra` shingles, and the families with their `leader`.
+def _clans(ranked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sets, each with its `clan`; and the clans with their `leader`. How they are formed changes no result.
 
-    A clan are the sets of like size with the same smallest hash among the more frequent shingles of their prefixes,
+    A clan holds the sets of like size with the same smallest hash among the more frequent shingles of their prefixes,
     which near copies agree on whatever their own edits. Its leader is the set with the fewest rarer shingles.
-
-    Two sets are linked for certain if the overlap of their leaders outweighs their two `strain`s. Two *remote* sets,
-    which each share too little to match even a set of their own size, are never linked. A large clan is therefore
-    parted into its core, its remote members and the rest; only the last family has to be compared with itself.
-
-    If links need not be counted, the core is every set that is linked with the leader, who then stands for them all.
     """
     prefix = F.slice("ranked", 1, F.col("n_prefix"))
     usual = let(prefix, lambda own: F.filter(own, lambda one: 2 * one["n_sets"] >= F.element_at(own, -1)["n_sets"]))
     sets = materialize(
         ranked.select(
-            *("set_id", "size", "copies", "n_prefix", F.col("ranked.shingle").alias("shingles")),
+            "set_id",
+            "size",
+            "copies",
+            "n_prefix",
+            F.col("ranked.shingle").alias("shingles"),
             F.shiftleft(F.xxhash64(F.array_min(usual["shingle"]), F.floor(F.log2("size"))), 2).alias("clan"),
             (F.col("size") - F.size("ranked") + F.col("n_prefix") - F.size(usual)).alias("n_rare"),
         )
     )
     leader = F.min_by(F.struct("shingles", "size"), F.struct("n_rare", "set_id"))
-    clans = sets.groupBy("clan").agg(leader["shingles"], percent * leader["size"], F.count("*"))
-    clans = materialize(clans.toDF("clan", "leader", "leader_strain", "clan_size"))
-    core_strain = F.col("strain" if count_links else "leader_strain")
+    clans = sets.groupBy("clan").agg(leader["shingles"], leader["size"], F.count("*"))
+    return sets, materialize(clans.toDF("clan", "leader", "leader_size", "clan_size"))
+
+
+def _families(
+    sets: DataFrame, clans: DataFrame, percent: int, tile_sets: int, count_links: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The members with the shingles that are `missing` from them or `extra`, and the families with their `leader`.
+
+    Two sets are linked if (100 + percent) * overlap >= percent * (their two sizes). Their overlap is at least that of
+    their leaders less what each is missing, so each brings a `strain` of (100 + percent) * missing + percent * size,
+    and the link is certain if (100 + percent) * the leaders' overlap bears both strains.
+
+    A large clan is parted into three families. All links within its *core* are certain. Its *remote* sets share too
+    little to match even a set of their own size, so none of them are linked. Only the rest must be compared with
+    itself. If links need not be counted, the core is all that is linked with the leader, which then stands for it.
+    """
+    core_strain = F.col("strain") if count_links else percent * F.col("leader_size")
     is_core = F.col("strain") + core_strain <= (100 + percent) * _size("leader")
     is_remote = (100 + percent) * F.col("n_shared") < 2 * percent * F.col("size")
     is_small = F.col("clan_size") <= tile_sets

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import replace
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,7 @@ from yieldmill.plans.bloom import might_be_in
 from yieldmill.plans.joins import fits_broadcast, lookup_join
 from yieldmill.plans.lanes import plan_lanes, so_far, total
 from yieldmill.plans.lineage import materialize, scratch_folder, scratch_scope, shared_folder, union_all
+from yieldmill.plans.ordering import with_totals_before
 from yieldmill.plans.skew import HotKeys
 from yieldmill.returns.period import LookBack, code_returns, fund_returns
 from yieldmill.returns.refresh import period_return_refresh
@@ -180,3 +182,11 @@ def test_a_scope_removes_only_its_own_folders(spark):
         inner = Path(scratch_folder(spark, "inner"))
         assert inner.exists()
     assert outer.exists() and not inner.exists()
+
+
+def test_running_totals_carry_over_ranges(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(500).selectExpr("format_string('%03d', 499 - id) AS name", "id % 7 AS n")
+    summed, totals = with_totals_before(rows, ["name"], {"before": F.col("n")})
+    found = rows_of(summed)
+    assert [*(row[2] for row in found), totals["before"]] == list(accumulate((row[1] for row in found), initial=0))

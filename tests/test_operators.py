@@ -3,8 +3,10 @@
 import random
 import statistics
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from yieldmill.operators.neighbours import nearest_neighbours
 from yieldmill.operators.ranking import exact_median, with_rank, with_slice
 from yieldmill.operators.reduce import aggregate_slices, fold_slices, record_rule, reduce_by_key
 from yieldmill.operators.spans import fold_spans
+from yieldmill.plans.lineage import shared_folder
 
 KEYS = [0] * 6 + [1, 2, 3, 4, 5, None]
 
@@ -93,6 +96,20 @@ def test_asof_as_known(series, lookups, block_bits, at_either_size):
     assert rows_of(found.select("id", "final", "known")) == expected
 
 
+def test_asof_as_known_spreads_the_many_values_of_one_date(spark, as_if_large, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    n_values, shared = 20_000, Path(shared_folder(spark))
+    revisions = spark.range(n_values).selectExpr("0 AS k", "50 AS d", "id AS v", "2 * id AS written")
+    rows = [(0, 0, 49, 90_000), (1, 0, 50, -1), (2, 0, 50, 15_001), (3, 0, 51, 90_000)]
+    lookups = spark.createDataFrame(rows, "id int, k int, moment int, asked long")
+    older_files = set(shared.rglob("*.parquet"))
+    found = asof_as_known(lookups, "id", ["k"], "moment", "asked", Series(revisions, "d", "v"), "written")
+    final = (50, n_values - 1)
+    assert rows_of(found) == [(0, None, None), (1, final, None), (2, final, (50, 7_500)), (3, final, final)]
+    rows_per_task = [pq.read_metadata(file).num_rows for file in set(shared.rglob("*.parquet")) - older_files]
+    assert max(rows_per_task) < 0.6 * n_values
+
+
 def test_latest_per_key_ranks_null_last(series):
     groups = grouped((k, rest) for k, *rest in OBSERVATIONS)
     expected = [(k, *in_order(rows)[-1]) for k, rows in groups.items()]

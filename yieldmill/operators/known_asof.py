@@ -8,13 +8,14 @@ blocks on each level, however long the history is.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldmill.operators.asof import Series
 from yieldmill.plans.joins import probe_join
-from yieldmill.plans.lanes import Lane, last_value, plan_lanes, so_far, total
+from yieldmill.plans.lanes import Lane, last_value, plan_lanes, so_far
 from yieldmill.plans.lineage import materialize, union_all
+from yieldmill.plans.ordering import with_totals_before
 
 # A block has 2 ** BLOCK_BITS parts.
 BLOCK_BITS = 9
@@ -45,7 +46,9 @@ def asof_as_known(
     )
     if lanes is None:
         lanes = plan_lanes(union_all([asked.select(*keys), observed.select(*keys)]), keys)
-    numbered = materialize(union_all(_numbered(lane, asked, observed) for lane in lanes))
+    asked, observed = asked.withColumn("_is_lookup", F.lit(True)), observed.withColumn("_is_lookup", F.lit(False))
+    per_lane = ((_numbered_in_ranges if lane.is_hot else _numbered)(lane, asked, observed) for lane in lanes)
+    numbered = materialize(union_all(per_lane))
 
     observation = F.struct(F.col("_date").alias(series.date), F.col("_value").alias(series.value))
     answers = numbered.where("_is_lookup").withColumn("final", F.when(F.col("_place") >= 0, observation))
@@ -62,23 +65,33 @@ def asof_as_known(
 
 def _numbered(lane: Lane, asked: DataFrame, observed: DataFrame) -> DataFrame:
     """Observations with their `_place` in the key's order, and lookups with the last observation before them."""
-    marks = {"_n": F.lit(1), "_last": F.struct(F.col("_moment").alias("_date"), "_value", "_since")}
-
-    def columns(window: WindowSpec) -> dict[str, Column]:
-        return {
-            "_place": F.sum("_n").over(so_far(window)) - 1,
-            "_last": F.last("_last", ignorenulls=True).over(so_far(window)),
-        }
-
-    numbered = lane.window(
-        lane.take(observed).withColumns({**marks, "_is_lookup": F.lit(False)}),
-        ["_moment", "_is_lookup", "_value"],
-        columns,
-        before={"_n": total, "_last": last_value},
-        guests=lane.take(asked).withColumn("_is_lookup", F.lit(True)),
-        merged={"_last": F.min("_last"), "_since": F.min("_since")},
+    in_order = so_far(Window.partitionBy(*lane.keys).orderBy("_moment", "_is_lookup", "_value"))
+    observation = F.when(~F.col("_is_lookup"), F.struct(F.col("_moment").alias("_date"), "_value", "_since"))
+    numbered = lane.take(union_all([observed, asked])).withColumns(
+        {"_place": F.count("_value").over(in_order) - 1, "_last": F.last(observation, ignorenulls=True).over(in_order)}
     )
-    return numbered.select(*asked.drop("_moment").columns, "_is_lookup", "_place", "_last.*")
+    return numbered.select(*asked.drop("_moment").columns, "_place", "_last.*")
+
+
+def _numbered_in_ranges(lane: Lane, asked: DataFrame, observed: DataFrame) -> DataFrame:
+    """`_numbered` for hot keys, whose places follow each other instead of each beginning at 0.
+
+    They are numbered in ranges of date and value, so any number of different values may share a date. The lookups
+    then need only the last observation of such a date.
+    """
+    distinct = lane.thin(lane.take(observed), {"_since": F.min("_since")})
+    placed = lane.keep(with_totals_before(distinct, [*lane.keys, "_moment", "_value"], {"_place": F.lit(1)})[0])
+    observation = F.struct("_place", F.col("_moment").alias("_date"), "_value", "_since")
+    merged = lane.window(
+        placed.select(*lane.keys, "_moment", "_is_lookup", observation.alias("_last")),
+        ["_moment", "_is_lookup"],
+        lambda window: {"_last": F.max("_last").over(so_far(window))},
+        before={"_last": last_value},
+        guests=lane.take(asked),
+        merged={"_last": F.max("_last")},
+    )
+    answers = merged.where("_is_lookup").select(*asked.drop("_moment").columns, "_last.*")
+    return union_all([answers, placed.withColumnRenamed("_moment", "_date")])
 
 
 def _search(lookups: DataFrame, observations: DataFrame, keys: Sequence[str], bits: int) -> DataFrame:

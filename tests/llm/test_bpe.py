@@ -60,6 +60,13 @@ def test_odd_rows_round_trip_however_the_join_is_divided(spark, tokenizer, frequ
     assert rows_of(found) == in_order((doc_id, ids_of(text), text or "") for doc_id, text in ODD_ROWS)
 
 
+def test_texts_without_ids_are_told_apart_although_their_short_hashes_collide(spark, tokenizer):
+    texts = ["entry 242548", "entry 328794"]
+    docs = frame(spark, [(None, text) for text in texts])
+    assert docs.select(F.hash("text")).distinct().count() == 1
+    assert rows_of(encode(docs, tokenizer)) == in_order((None, ids_of(text)) for text in texts)
+
+
 def test_decoding_any_ids_across_small_batches_without_a_shuffle(spark, tokenizer, as_if_large):
     # Made-up ids, some of which split a character or stand for nothing.
     lists = [list(range(start, 50_257, 331)) for start in range(5)] + [[], [127], [50_256, 60_000, 64]]

@@ -32,7 +32,7 @@ FREQUENT_WORD_BYTES = 32 << 20
 _TOKENS_PER_ROW = 8
 _CHUNKS_COUNTED_TOGETHER = 4
 _WORDS_PER_CHUNK = 500_000
-_KEY_TYPE = "struct<doc_id: bigint, check: int>"
+_KEY_TYPE = "struct<doc_id: bigint, check: bigint>"
 
 
 def word_table(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
@@ -53,7 +53,8 @@ def encode(docs: DataFrame, tokenizer: BpeTokenizer, frequent_word_bytes: int =
     """`doc_id` and `ids` for every row: those that the tokenizer gives for the whole text, with nothing added.
 
     A null or empty text has no ids. A special token that is spelled out in a text gets its own id, and invalid
-    UTF-8 counts as U+FFFD. `frequent_word_bytes` decides only how the work is divided.
+    UTF-8 counts as U+FFFD. Rows that share an id, or have none, are told apart by a 64-bit hash of their texts.
+    `frequent_word_bytes` decides only how the work is divided.
     """
     with shuffles_released(docs.sparkSession):
         table = materialize(word_table(docs, tokenizer))
@@ -63,7 +64,7 @@ def encode(docs: DataFrame, tokenizer: BpeTokenizer, frequent_word_bytes: int =
     broadcast = docs.sparkSession.sparkContext.broadcast
     frequent, frequent_ids = broadcast(by_rank["hash"].to_numpy()), broadcast(_compressed(by_rank.select(["ids"])))
 
-    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").alias("check"))
+    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("check"))
     texts = docs.select(key.alias("key"), valid_text().alias("text"))
     rare_ids = (
         map_chunks(texts, partial(_rare_occurrences, frequent), f"key {_KEY_TYPE}, position int, word string")

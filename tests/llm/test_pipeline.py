@@ -64,3 +64,13 @@ def test_stage_takes_odd_and_empty_tables(spark, corpus_dir, stage, rows):
     else:
         assert result.dtypes == docs.dtypes
         assert_clashes_survive(result)
+
+
+def test_a_text_with_invalid_utf8_passes_all_stages_unchanged(spark, corpus_dir):
+    # A deliberately corrupted text.
+    text = prose("corrupted").encode() + b" \xff"
+    docs = frame(spark, [(1, None)]).withColumn("text", F.lit(text).cast("string"))
+    for _, stage in STAGES[:-1]:
+        docs = materialize(stage(spark, docs, corpus_dir))
+    assert rows_of(docs.select(F.col("text").cast("binary"))) == [(text,)]
+    assert rows_of(STAGES[-1][1](spark, docs, corpus_dir).select("doc_id", "piece")) == [(1, 0)]

@@ -73,6 +73,17 @@ def test_held_out_and_unusable_labels_change_nothing(spark):
     assert_clashes_survive(scored, "score")
 
 
+def test_invalid_utf8_is_replaced_in_learning_and_in_scoring(spark):
+    # Deliberately corrupted texts.
+    docs, labels = frame(spark, MARKED), spark.createDataFrame(MARKS, LABELS)
+    corrupted = docs.withColumn("text", F.concat("text", F.lit(b" A\xff b\xc3").cast("string")))
+    replaced = docs.withColumn("text", F.concat("text", F.lit(" A\ufffd b\ufffd")))
+    model = fit_quality_model(corrupted, labels)
+    assert same_trees(model, fit_quality_model(replaced, labels))
+    found, expected = (score_quality(own, model).drop("text") for own in (corrupted, replaced))
+    assert rows_of(found) == rows_of(expected)
+
+
 def test_without_labels_everything_is_kept(spark):
     docs = frame(spark, [(1, None), (2, "text")])
     model = fit_quality_model(frame(spark, []), spark.createDataFrame([], LABELS))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmill.llm.boosted_trees import Boosting, Forest, fit_forest
-from yieldmill.llm.corpus import read_documents, read_labels
+from yieldmill.llm.corpus import read_documents, read_labels, valid_text
 from yieldmill.llm.text_statistics import text_statistics
 from yieldmill.llm.texts import as_lists, per_text
 
@@ -46,7 +46,7 @@ def fit_quality_model(
     examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .withColumn("features", per_text(_feature_lists, pa.list_(pa.float64())))
+        .withColumn("features", per_text(_feature_lists, pa.list_(pa.float64()), valid_text()))
         .groupBy("doc_id", "quality")
         .agg(F.min("features").alias("features"))
     )
@@ -57,8 +57,8 @@ def fit_quality_model(
 
 
 def quality_score(model: Forest, text: Column | str = "text") -> Column:
-    """The probability, from 0 to 1, that a whole text is good. A null text scores as an empty one."""
-    return per_text(lambda texts: pa.array(model.probability(_features(texts))), pa.float64(), text)
+    """The probability, from 0 to 1, that a whole text is good. Null counts as empty, and invalid UTF-8 as U+FFFD."""
+    return per_text(lambda texts: pa.array(model.probability(_features(texts))), pa.float64(), valid_text(text))
 
 
 def score_quality(docs: DataFrame, model: Forest, keep_from: float = KEEP_FROM) -> DataFrame:

@@ -48,6 +48,12 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_clashes_survive(found)
 
 
+def test_a_much_repeated_row_loses_the_same_lines_every_time(spark, as_if_large):
+    rows = [(1, "a\nb\nc\nd"), *[(None, "a\nb\nc\nd\nown")] * 500]
+    found = remove_repeated_lines(frame(spark, rows))
+    assert rows_of(found) == [*[(None, "own", 4, [(0, 3)])] * 500, (*rows[0], 0, [])]
+
+
 def test_only_documents_that_lost_all_words_are_dropped(spark):
     docs = frame(spark, [(1, "a\nb\nc"), (2, "a\nb\nc\n "), (3, "a\nb\nc\nd"), (4, ""), (5, None)])
     assert rows_of(keep_first_passages(docs)) == [(1, "a\nb\nc"), (3, "d"), (4, ""), (5, None)]

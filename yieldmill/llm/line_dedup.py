@@ -7,8 +7,9 @@ only. Hashes are shuffled for every window, but texts only for the documents tha
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yieldmill.llm.corpus import document_key, let, read_documents, unused_name, whole_text
+from yieldmill.llm.corpus import document_key, let, read_documents, whole_text
 from yieldmill.plans.bloom import might_be_in
+from yieldmill.plans.columns import unused_name
 from yieldmill.plans.joins import lookup_join
 from yieldmill.plans.lineage import materialize, materialize_counting
 
@@ -92,7 +93,8 @@ def _later_occurrences(windows: DataFrame) -> DataFrame:
     place = F.struct("key", "first_line")
     repeated = windows.groupBy(*_WINDOW).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = lookup_join(windows, materialize(repeated.drop("n")), _WINDOW).where(place != F.col("first"))
-    return later.select("key", "first_line", "last_line")
+    # A row that the table repeats many times must not bring all its windows to one task each time.
+    return later.select("key", "first_line", "last_line").distinct()
 
 
 def _merged_spans(windows: DataFrame) -> DataFrame:

@@ -66,6 +66,14 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_clashes_survive(kept)
 
 
+def test_much_repeated_rows_stay_once_or_go_altogether(spark, as_if_large):
+    first, second = (" ".join(words(seed, 40)) for seed in ("first", "second"))
+    rows = [(1, first), *[(2, f"{first} more")] * 300, *[(None, second)] * 300, *[(3, "")] * 2]
+    docs = frame(spark, rows).selectExpr("*", "map('kind', 'extra') AS notes")
+    expected = [(None, second), (1, first), (3, ""), (3, "")]
+    assert rows_of(drop_near_duplicates(docs)) == [(*row, {"kind": "extra"}) for row in expected]
+
+
 def test_empty_table(spark):
     found = similarity_classes(frame(spark, []))
     assert (found.columns, found.collect()) == (["doc_id", "n_shingles", "component_id", "n_links"], [])

@@ -5,14 +5,15 @@ are merged into one set first, `jaccard_sets` keeps the sets that can have a par
 links between those, and the links are then followed to their components.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldmill.llm.corpus import document_key, read_documents, unused_name
+from yieldmill.llm.corpus import document_key, read_documents
 from yieldmill.llm.jaccard_links import TILE_SETS, find_links
 from yieldmill.llm.jaccard_sets import Similarity, distinct_sets, rank_shingles, summarise
 from yieldmill.operators.graph import connected_components
 from yieldmill.plans.bloom import might_be_in
+from yieldmill.plans.columns import unused_name
 from yieldmill.plans.joins import lookup_join
 from yieldmill.plans.lineage import materialize, materialize_counting, shuffles_released
 
@@ -36,15 +37,23 @@ def drop_near_duplicates(
 
     No links need to be counted for this, so any number of near copies of one text take linear time.
     """
-    key, stays, copy = (unused_name(docs, name) for name in ("key", "stays", "copy"))
-    classes = _classes(docs, similarity, tile_sets, count_links=False)
-    linked = classes.where("n_links > 0").select("key", F.col("key") == F.col("first"))
-    verdicts, n_linked = materialize_counting(linked.toDF(key, stays).distinct())
-    may_go = might_be_in(verdicts.select(F.col(key)["doc_id"].alias("id")), n_linked, document_key()["doc_id"])
-    judged = docs.where(may_go).withColumn(key, document_key()).join(verdicts, key, "left")
-    numbered = judged.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    kept = numbered.where(F.col(stays).isNull() | (F.col(stays) & (F.col(copy) == 1)))
-    return kept.drop(key, stays, copy).union(docs.where(~may_go))
+    linked = _classes(docs, similarity, tile_sets, count_links=False).where("n_links > 0")
+    verdicts = linked.groupBy("key", (F.col("key") == F.col("first")).alias("stays")).count()
+    # All rows of a repeated document go at first, and one comes back, so that they never meet in one task.
+    going, n_going = materialize_counting(verdicts.where("NOT stays OR count > 1"))
+    returning, key = going.where("stays"), unused_name(docs, "key")
+
+    def may_be_among(chosen: DataFrame) -> Column:
+        return might_be_in(chosen.select(F.col("key.doc_id").alias("id")), n_going, document_key()["doc_id"])
+
+    def matched(rows: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
+        return rows.withColumn(key, document_key()).join(chosen.select(F.col("key").alias(key)), key, how)
+
+    may_go = may_be_among(going)
+    kept = docs.where(~may_go).union(matched(docs.where(may_go), going, "anti").drop(key))
+    if returning.isEmpty():
+        return kept
+    return kept.union(matched(docs.where(may_be_among(returning)), returning, "semi").dropDuplicates([key]).drop(key))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,6 +153,15 @@ def test_two_stage_rules_agree_in_the_jvm_and_in_python(series, as_if_large):
     assert rows_of(in_jvm.select("k", "result")) == rows_of(in_python) == expected
 
 
+def test_slices_whose_parts_can_be_merged_are_folded_before_any_shuffle(spark, as_if_large):
+    value = F.col("id")
+    rows = spark.range(1000, numPartitions=4).withColumn("k", F.when(value < 900, 1))
+    found = fold_slices(rows, ["k"], value % 3, value, 898, max, int.__add__, "bigint", merge_parts=max)
+    before_first_shuffle = found._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
+    assert "MapInArrow fold(" in before_first_shuffle
+    assert dict(found.collect()) == {1: 898 + 898 + 899, None: 997 + 998 + 999}
+
+
 def test_a_fold_may_have_another_type_than_its_values(spark):
     sums = fold_slices(
         spark.range(1, 6),

@@ -92,11 +92,16 @@ def fold_slices(
     add: Callable[[Any, Any], Any],
     combine: Callable[[Any, Any], Any],
     result_type: str,
+    merge_parts: Callable[[Any, Any], Any] | None = None,
 ) -> DataFrame:
     """`aggregate_slices` for plain Python rules, whose `result` may have another type than the values.
 
     `add(result, value)` folds a key's values within one slice into `start`, in no particular order, and
-    `combine(result, result)` merges slices. A fold is sequential, so slices should be of moderate size.
+    `combine(result, result)` merges slices.
+
+    `merge_parts(result, result)` gives the fold of two parts of one slice from their own folds, each of which began
+    at `start`. With it, every task folds the rows that it reads and only results are shuffled, so a slice may have
+    any size. Without it the fold cannot be divided, and each key's slice streams through one task.
     """
     groups = [*keys, "_slice"]
     sliced = rows.select(*keys, slice_of.alias("_slice"), value.alias("_value"))
@@ -108,9 +113,18 @@ def fold_slices(
             column = pa.array(results, arrow_schema.field("result").type)
             yield pa.RecordBatch.from_arrays([*heads.columns, column], schema=arrow_schema)
 
-    per_slice = sliced.repartition(*groups).sortWithinPartitions(*groups).mapInArrow(fold, schema)
-    rule = record_rule(lambda left, right: {"result": combine(left["result"], right["result"])})
-    return reduce_by_key(per_slice.drop("_slice"), keys, rule)
+    def folded(parts: DataFrame) -> DataFrame:
+        return parts.sortWithinPartitions(*groups).mapInArrow(fold, schema)
+
+    if merge_parts is None:
+        per_slice = folded(sliced.repartition(*groups))
+    else:
+        per_slice = reduce_by_key(folded(sliced), groups, _result_rule(merge_parts))
+    return reduce_by_key(per_slice.drop("_slice"), keys, _result_rule(combine))
+
+
+def _result_rule(merge: Callable[[Any, Any], Any]) -> MergeRule:
+    return record_rule(lambda left, right: {"result": merge(left["result"], right["result"])})
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

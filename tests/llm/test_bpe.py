@@ -1,6 +1,7 @@
 """Encoding word by word must give what the tokenizer gives for whole texts."""
 
 import json
+from collections import Counter
 from functools import cache
 from hashlib import sha256
 
@@ -67,6 +68,16 @@ def test_texts_without_ids_are_told_apart_although_their_short_hashes_collide(sp
     assert rows_of(encode(docs, tokenizer)) == in_order((None, ids_of(text)) for text in texts)
 
 
+def test_a_much_repeated_row_is_spread_over_the_tasks(spark, tokenizer, as_if_large, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    text = F.when(F.col("id") == 0, "the same but rarer").otherwise("the same again")
+    docs = spark.range(801, numPartitions=16).select(F.lit(7).alias("doc_id"), text.alias("text"))
+    found = encode(docs, tokenizer).withColumn("task", F.spark_partition_id()).collect()
+    expected = {(7, *ids_of("the same again")): 800, (7, *ids_of("the same but rarer")): 1}
+    assert Counter((row.doc_id, *row.ids) for row in found) == expected
+    assert max(Counter(row.task for row in found).values()) < len(found) / 2
+
+
 def test_decoding_any_ids_across_small_batches_without_a_shuffle(spark, tokenizer, as_if_large):
     # Made-up ids, some of which split a character or stand for nothing.
     lists = [list(range(start, 50_257, 331)) for start in range(5)] + [[], [127], [50_256, 60_000, 64]]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from yieldmill.llm.corpus import read_documents, valid_text
-from yieldmill.llm.texts import Batches, as_bytes, bounds_of, chunks, cut_words, hashes_of, map_chunks
+from yieldmill.llm.texts import Batches, as_bytes, bounds_of, chunks, cut_words, hashes_of, map_chunks, sums
 from yieldmill.llm.vocabulary import IDS_TYPE, BpeTokenizer, concatenated, starts_word, tokenizer_path
 from yieldmill.plans.lineage import materialize, shuffles_released
 
@@ -33,6 +33,7 @@ _TOKENS_PER_ROW = 8
 _CHUNKS_COUNTED_TOGETHER = 4
 _WORDS_PER_CHUNK = 500_000
 _KEY_TYPE = "struct<doc_id: bigint, check: bigint>"
+_OUTLINE_SCHEMA = f"key {_KEY_TYPE}, n_words bigint, outline binary, n_rare bigint"
 
 
 def word_table(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
@@ -73,8 +74,11 @@ def encode(docs: DataFrame, tokenizer: BpeTokenizer, frequent_word_bytes: int =
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare_ids"))
     )
-    outlines = map_chunks(texts, partial(_outlines, frequent), f"key {_KEY_TYPE}, n_words bigint, outline binary")
-    complete = outlines.join(rare_ids, "key", "left")
+    outlines = map_chunks(texts, partial(_outlines, frequent), _OUTLINE_SCHEMA)
+    # The words of a much repeated row are all frequent. Its copies have no ids to meet, so they need not meet at all.
+    salted = F.col("key").withField("check", F.xxhash64("key.check", F.spark_partition_id()))
+    spread = outlines.withColumn("key", F.when(F.col("n_rare") == 0, salted).otherwise(F.col("key")))
+    complete = spread.drop("n_rare").join(rare_ids, "key", "left")
     return complete.mapInArrow(partial(_fill_outlines, frequent_ids), "doc_id bigint, ids array<int>")
 
 
@@ -163,7 +167,8 @@ def _outlines(frequent_hashes: Broadcast, batches: Batches) -> Batches:
         ranks = (frequent.get_indexer(hashes_of(words.distinct)) + 1).astype("<u4")[words.codes]
         planes = ranks.view(np.uint8).reshape(-1, 4).T
         outlines = [compress(planes[:, start:stop].tobytes()) for start, stop in pairwise(words.bounds.tolist())]
-        yield pa.record_batch({"key": batch["key"], "n_words": np.diff(words.bounds), "outline": outlines})
+        n_words, n_rare = np.diff(words.bounds), sums(ranks == 0, words.bounds)
+        yield pa.record_batch({"key": batch["key"], "n_words": n_words, "outline": outlines, "n_rare": n_rare})
 
 
 def _fill_outlines(compressed_ids: Broadcast, batches: Batches) -> Batches:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from yieldmill.llm.corpus import read_documents, valid_text
-from yieldmill.llm.texts import Batches, as_bytes, bounds_of, chunks, cut_words, hashes_of, map_chunks, sums
+from yieldmill.llm.texts import Batches, as_bytes, bounds_of, chunks, cut_words, hashes_of, map_batches, map_chunks, sums
 from yieldmill.llm.vocabulary import IDS_TYPE, BpeTokenizer, concatenated, starts_word, tokenizer_path
 from yieldmill.plans.lineage import materialize, shuffles_released
 
@@ -31,7 +31,7 @@ FREQUENT_WORD_BYTES = 32 << 20
 # A row costs far more than a lookup, so decoding joins this many tokens side by side.
 _TOKENS_PER_ROW = 8
 _CHUNKS_COUNTED_TOGETHER = 4
-_WORDS_PER_CHUNK = 500_000
+_WORDS_PER_CHUNK = 100_000
 _KEY_TYPE = "struct<doc_id: bigint, check: bigint>"
 _OUTLINE_SCHEMA = f"key {_KEY_TYPE}, n_words bigint, outline binary, n_rare bigint"
 
@@ -47,7 +47,7 @@ def word_table(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
 
     counts = map_chunks(docs.select(valid_text().alias("text")), _count_words, "word string, n bigint")
     distinct = counts.groupBy("word").agg(F.sum("n").alias("n"))
-    return distinct.mapInArrow(encode_words, "word string, n bigint, ids array<int>")
+    return map_batches(distinct, encode_words, "word string, n bigint, ids array<int>")
 
 
 def encode(docs: DataFrame, tokenizer: BpeTokenizer, frequent_word_bytes: int = FREQUENT_WORD_BYTES) -> DataFrame:
@@ -79,7 +79,7 @@ def encode(docs: DataFrame, tokenizer: BpeTokenizer, frequent_word_bytes: int =
     salted = F.col("key").withField("check", F.xxhash64("key.check", F.spark_partition_id()))
     spread = outlines.withColumn("key", F.when(F.col("n_rare") == 0, salted).otherwise(F.col("key")))
     complete = spread.drop("n_rare").join(rare_ids, "key", "left")
-    return complete.mapInArrow(partial(_fill_outlines, frequent_ids), "doc_id bigint, ids array<int>")
+    return map_batches(complete, partial(_fill_outlines, frequent_ids), "doc_id bigint, ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
@@ -103,7 +103,7 @@ def decode(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
         F.when(F.col("start") == 0, F.col("row")).alias("row"),
         F.concat(*(F.coalesce(f"piece_{lane}", F.lit(b"")) for lane in lanes)).alias("piece"),
     )
-    texts = flat.mapInArrow(_join_pieces, StructType([flat.schema["row"]]).add("text", StringType()))
+    texts = map_batches(flat, _join_pieces, StructType([flat.schema["row"]]).add("text", StringType()))
     return texts.select("row.*", "text").drop("ids")
 
 
@@ -178,9 +178,10 @@ def _fill_outlines(compressed_ids: Broadcast, batches: Batches) -> Batches:
         for batch in (whole[chunk] for chunk in chunks(whole["n_words"].to_numpy(), _WORDS_PER_CHUNK)):
             planes = [np.frombuffer(decompress(own), np.uint8).reshape(4, -1) for own in batch["outline"].to_pylist()]
             places = np.frombuffer(np.hstack(planes).T.tobytes(), "<i4") - 1
-            rare_ids = batch["rare_ids"].flatten().cast(IDS_TYPE)
-            places[places < 0] = len(frequent_ids) + np.arange(len(rare_ids))
-            word_ids = pa.concat_arrays([frequent_ids, rare_ids]).take(places)
+            is_rare = places < 0
+            known_ids, rare_ids = frequent_ids.take(places[~is_rare]), batch["rare_ids"].flatten().cast(IDS_TYPE)
+            text_order = np.where(is_rare, len(known_ids) + np.cumsum(is_rare), np.cumsum(~is_rare)) - 1
+            word_ids = pa.concat_arrays([known_ids, rare_ids]).take(text_order)
             ids = concatenated(word_ids, bounds_of(batch["n_words"].to_numpy()))
             yield pa.record_batch({"doc_id": batch["key"].field("doc_id"), "ids": ids})
 

@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from yieldmill.llm.corpus import whole_text
 
@@ -44,12 +45,23 @@ def per_text(function: Callable[[pa.Array], pa.Array], result: pa.DataType, text
 
 
 def map_chunks(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """`mapInArrow` over rows with a `text` that is never null, in batches of one chunk of text each."""
+    """`map_batches` over rows with a `text` that is never null, in batches of one chunk of text each."""
+
+    def in_chunks(batches: Batches) -> Batches:
+        return function(batch[chunk] for batch in batches for chunk in chunks(byte_lengths(batch["text"])))
+
+    return map_batches(rows, in_chunks, schema)
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """`mapInArrow` over batches of bounded size, by tasks that give their memory back when they end."""
 
     def for_task(batches: Batches) -> Batches:
-        yield from function(batch[chunk] for batch in batches for chunk in chunks(byte_lengths(batch["text"])))
-        # A Python worker outlives its task, and would otherwise keep all the memory that it ever needed.
+        yield from function(batches)
+        # A Python worker outlives its task, and would otherwise keep all the memory that it ever needed: in Arrow's
+        # own pool, and in the system's, from which NumPy and the tokenizers allocate.
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     _limit_batches(rows.sparkSession)
     return rows.mapInArrow(for_task, schema)

@@ -11,6 +11,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
+import duckdb
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.compare import in_order, rows_of
-from tests.databases import LoggedConnection
+from tests.databases import LoggedConnection, open_duckdb
 from tests.samples import FIRST_DAY, ODD_MOMENTS, at
 from yieldmill.ingest.report import export_report
 from yieldmill.sources import settings
@@ -195,6 +196,40 @@ def test_each_lookup_binds_its_own_values_and_is_kept_without_a_match(spark, sql
     assert events().count("open") == events().count("close")
 
 
+@pytest.fixture
+def column_store(spark, tmp_path):
+    with duckdb.connect(str(tmp_path / "books.duckdb")) as connection:
+        connection.execute("CREATE TABLE books (id BIGINT, title TEXT)")
+        connection.executemany("INSERT INTO books VALUES (?, ?)", BOOKS[:8])
+    return open_duckdb(spark, tmp_path / "books.duckdb")
+
+
+def test_duckdb_answers_the_lookups_of_a_task_in_one_statement(spark, column_store):
+    sql = "SELECT title, txid_current()::BIGINT AS statement FROM books WHERE id = ? AND title <> 'why?' -- or else?"
+    found = column_store.bound_join(sql, spark.range(800).selectExpr("id % 8 + 1 AS wanted"), ["wanted"]).collect()
+    assert Counter((row.wanted, row.title) for row in found) == dict.fromkeys(BOOKS[:8], 100)
+    assert len({row.statement for row in found}) == 1
+
+
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "SELECT * FROM books WHERE title = ? AND id < ?;",
+        "SELECT COUNT(*) AS n, MAX(id) AS top FROM books WHERE title = ? AND id < ?",
+        "WITH own AS (SELECT * FROM books WHERE title = ?) SELECT id FROM own WHERE id < ? ORDER BY id DESC LIMIT 1",
+        "SELECT id FROM books WHERE title = ? ORDER BY id LIMIT ?",
+    ],
+)
+def test_lookups_get_the_same_answers_together_as_alone(spark, column_store, sql):
+    asked = [(title, below) for title in [*TITLES, TITLES[0], "unknown", None] for below in (1, 9, None)]
+    lookups = spark.createDataFrame(asked, "wanted string, below long")
+    found = column_store.bound_join(sql, lookups, lookups.columns)
+    nothing = [(None,) * (len(found.columns) - 2)]
+    with column_store.connect() as connection:
+        alone = [(*own, *row) for own in asked for row in connection.execute(sql, own).fetchall() or nothing]
+    assert rows_of(found) == in_order(alone)
+
+
 def test_a_report_reaches_the_database_unchanged_and_keeps_its_order(sqlite, events, tmp_path):
     sql = "WITH few AS (SELECT * FROM books WHERE id <= ?) SELECT * FROM few ORDER BY id DESC"
     export_report(sqlite, sql, str(tmp_path / "report"), [[9]], BOOK)

@@ -1,5 +1,7 @@
 """The jobs that read the fund database, on a database file that holds the odd tables."""
 
+from unittest.mock import Mock
+
 import duckdb
 import pytest
 
@@ -174,6 +176,22 @@ def test_a_repair_notices_two_values_that_changed_places(spark, tmp_path, monkey
     assert rows_of(faults) == [(0, "altered", 1.5, 2.5), (1, "altered", 2.5, 1.5)]
 
 
+def test_a_repair_sums_on_all_cores_and_fetches_adjoining_blocks_as_one_range(spark, tmp_path, monkeypatch):
+    def database_with(name, edited):
+        rows = value_rows([(1, FIRST_DAY, 2.5 if row_id in edited else 1.5) for row_id in range(500)])
+        data_dir = write_tables(tmp_path / name, {"net_value": rows})
+        return open_duckdb(spark, copy_to_duckdb(tmp_path / f"{name}.duckdb", data_dir, ["net_value"]))
+
+    extract_new_values(database_with("before", []), str(tmp_path / "copy"))
+    edited = [*range(300), *range(301, 450)]
+    database = database_with("after", edited)
+    monkeypatch.setattr(database, "scan", Mock(wraps=database.scan))
+    assert rows_of(repair.repair_extract(database, str(tmp_path / "copy")).select("row_id")) == list(zip(edited))
+    summed, fetched = (call.args[1] for call in database.scan.call_args_list)
+    assert len(summed) == spark.sparkContext.defaultParallelism
+    assert fetched == ["(row_id >= 0 AND row_id <= 299) OR (row_id >= 301 AND row_id <= 449)"]
+
+
 def test_a_second_load_replaces_both_tables(spark, odd_dir, tmp_path):
     net_value = read_table(spark, odd_dir, "net_value")
     load_values(net_value, str(tmp_path))

@@ -16,7 +16,7 @@ from yieldmill.ingest.extract import table_source
 from yieldmill.ingest.incremental import extract_table
 from yieldmill.plans.lineage import materialize
 from yieldmill.sources.database import ALL_ROWS, Database, subquery
-from yieldmill.sources.ranges import KeyRange, balanced_conditions, key_bounds, slice_size
+from yieldmill.sources.ranges import KeyRange, balanced_conditions, conditions_between, key_bounds, slice_size
 from yieldmill.sources.schemas import ID, SCHEMAS, conform
 
 logger = logging.getLogger(__name__)
@@ -51,11 +51,13 @@ def repair_extract(
     seen = f"update_time <= {database.timestamp(datetime.fromisoformat(until))}" if until else ALL_ROWS
     source = subquery(f"SELECT {', '.join(schema.names)} FROM {table_source('net_value', queries)} WHERE {seen}")
 
-    block = _block_of_row(database, source, copy)
-    differing = materialize(_differing_blocks(database, source, copy, block, md5_number))
+    ids = _id_range(database, source, copy)
+    width = (ids.high - ids.low) // N_BLOCKS + 1
+    block = f"row_id - row_id % {width}"
+    differing = materialize(_differing_blocks(database, source, copy, ids, block, md5_number))
     wanted = differing.where(F.col("n_rows").isNotNull()).orderBy("low_id").collect()
     logger.info("fetching %d blocks of ids again", len(wanted))
-    fetched = conform(database.scan(source, list(_conditions(database, source, wanted)), schema), "net_value")
+    fetched = conform(database.scan(source, list(_conditions(database, source, wanted, width)), schema), "net_value")
     doubted = copy.join(F.broadcast(differing), F.expr(f"{block} = block_id"), "semi")
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
@@ -72,17 +74,21 @@ def repair_extract(
     )
 
 
-def _block_of_row(database: Database, source: str, copy: DataFrame) -> str:
+def _id_range(database: Database, source: str, copy: DataFrame) -> KeyRange:
     stored = key_bounds(database, source, "row_id")
     ends = (stored.low, stored.high, *copy.agg(F.min("row_id"), F.max("row_id")).first())
     ids = [end for end in ends if end is not None]
-    return f"row_id - row_id % {(max(ids) - min(ids)) // N_BLOCKS + 1}"
+    return KeyRange(min(ids), max(ids))
 
 
-def _differing_blocks(database: Database, source: str, copy: DataFrame, block: str, md5_number: str) -> DataFrame:
+def _differing_blocks(
+    database: Database, source: str, copy: DataFrame, ids: KeyRange, block: str, md5_number: str
+) -> DataFrame:
     """Each `block_id` whose sums differ, with the database's; those are null if it has no rows there."""
     their_sums = ", ".join(_sums(md5_number, "VARCHAR"))
-    theirs = database.query(f"SELECT {block} AS block_id, {their_sums} FROM {source} GROUP BY {block}", _SUMS_SCHEMA)
+    summed = subquery(f"SELECT {block} AS block_id, {their_sums} FROM {source} GROUP BY {block}")
+    *shares, _ = ids.split(database.spark.sparkContext.defaultParallelism)
+    theirs = database.scan(summed, conditions_between("block_id", [share.high for share in shares]), _SUMS_SCHEMA)
     our_sums = F.struct(*map(F.expr, _sums(_SPARK_MD5_NUMBER, "STRING")))
     ours = copy.groupBy(F.expr(block).alias("block_id")).agg(our_sums.alias("ours"))
     differs = "n_rows IS DISTINCT FROM ours.n_rows OR checksum IS DISTINCT FROM ours.checksum"
@@ -97,20 +103,25 @@ def _sums(md5_number: str, text_type: str) -> list[str]:
     return ["COUNT(*) AS n_rows", "MIN(row_id) AS low_id", "MAX(row_id) AS high_id", checksum]
 
 
-def _conditions(database: Database, source: str, blocks: Sequence[Row]) -> Iterator[str]:
-    """Small blocks are fetched together, and a large one in several slices."""
+def _conditions(database: Database, source: str, blocks: Sequence[Row], width: int) -> Iterator[str]:
+    """Small blocks are fetched together, adjoining ones as a single range, and a large one in several slices."""
+
+    def any_of(ranges: Sequence[KeyRange]) -> str:
+        return " OR ".join(f"({own.condition('row_id')})" for own in ranges)
+
     slice_rows = slice_size(database, sum(block.n_rows for block in blocks))
-    ranges, n_rows = [], 0
+    ranges, n_rows, adjoining = [], 0, None
     for block in blocks:
-        within = KeyRange(block.low_id, block.high_id).condition("row_id")
         if block.n_rows > slice_rows:
+            within = KeyRange(block.low_id, block.high_id).condition("row_id")
             rows = subquery(f"SELECT row_id FROM {source} WHERE {within}")
             yield from (f"{within} AND ({part})" for part in balanced_conditions(database, rows, "row_id", slice_rows))
             continue
-        ranges.append(f"({within})")
-        n_rows += block.n_rows
+        low = ranges.pop().low if ranges and block.block_id == adjoining else block.low_id
+        ranges.append(KeyRange(low, block.high_id))
+        n_rows, adjoining = n_rows + block.n_rows, block.block_id + width
         if n_rows >= slice_rows or len(ranges) == RANGES_PER_QUERY:
-            yield " OR ".join(ranges)
+            yield any_of(ranges)
             ranges, n_rows = [], 0
     if ranges:
-        yield " OR ".join(ranges)
+        yield any_of(ranges)

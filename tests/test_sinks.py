@@ -213,6 +213,22 @@ def test_a_delivery_changes_the_database_table_wholly_or_not_at_all(spark, pairs
     assert database.fetch("SELECT name FROM sqlite_master WHERE type = 'table'") == [("target",)]
 
 
+def test_a_delivery_inserts_in_key_order_and_rewrites_only_what_changed(spark, pairs, tmp_path, monkeypatch):
+    monkeypatch.setattr("yieldmill.sinks.database.TASK_CELLS", 1500)
+    database = DbApiDatabase(spark, partial(sqlite3.connect, str(tmp_path / "target.db"), timeout=60))
+    database.execute(
+        "CREATE TABLE target (k INT PRIMARY KEY, v INT)",
+        "CREATE TABLE rewritten (k INT)",
+        "CREATE TRIGGER noting AFTER UPDATE ON target BEGIN INSERT INTO rewritten VALUES (new.k); END",
+    )
+    first = {n * 7 % 1200: n for n in range(1200)} | {3: None, 4: None}
+    second = first | {1: -1, 2: None, 3: 3}
+    for rows in (first, second):
+        deliver(pairs(*rows.items()), ["k"], database, "target")
+    assert database.fetch("SELECT * FROM target ORDER BY rowid") == sorted(second.items())
+    assert database.fetch("SELECT k FROM rewritten ORDER BY k") == [(1,), (2,), (3,)]
+
+
 def test_text_lines_give_their_rows_back(spark, tmp_path):
     def cell(text):
         characters = {"t": "\t", "n": "\n", "r": "\r", "\\": "\\"}

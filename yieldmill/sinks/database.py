@@ -2,21 +2,33 @@
 
 The tasks fill a staging table side by side, and one transaction then makes the target match it. So readers, and a job
 that stops partway, see the old content or the new one and never a mix.
+
+Rows reach both tables in the order of their keys. In any other order, each of them would cost a read and a write of an
+index page as soon as the index outgrows the database's cache.
 """
 
+import sqlite3
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import closing
+from itertools import chain
+from typing import Any
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from yieldmill.plans.lineage import materialize_counting
-from yieldmill.sources.database import NO_ROWS
+from yieldmill.sources.database import ALL_ROWS, NO_ROWS
 from yieldmill.sources.dbapi import DbApiDatabase
 
+# A task holds about this many cells as Python objects, and writes them in one transaction.
+TASK_CELLS = 1_000_000
+# Every supported database takes this many parameters in a statement.
+STATEMENT_CELLS = 999
+
 
 class DeliveryError(ValueError):
     """A result does not fit its target table, which has been left as it was."""
@@ -46,38 +58,69 @@ def deliver(
             f"CREATE INDEX {index}_task ON {staging} (task_no)",
             f"CREATE UNIQUE INDEX {index}_key ON {staging} ({', '.join(keys)})",
         )
-        _stage(stored, database, staging)
+        n_tasks = n_rows * len(rows.columns) // TASK_CELLS + 1
+        _stage(stored.repartitionByRange(n_tasks, *keys).sortWithinPartitions(*keys), database, staging)
         if database.fetch(f"SELECT COUNT(*) FROM {staging}") != [(n_rows,)]:
             raise DeliveryError(f"not all of the {n_rows} rows have reached the database")
-        database.execute(*_synchronising(table, staging, rows.columns, keys, insert_only))
+        database.execute(*_synchronising(table, staging, rows.schema, keys, insert_only))
     finally:
         database.execute(f"DROP TABLE {staging}")
 
 
 def _stage(rows: DataFrame, database: DbApiDatabase, staging: str) -> None:
-    """Each task replaces its own rows in one transaction, so it may be run again."""
-    connect, marks = database.connect, ", ".join([database.placeholder] * len(rows.columns))
+    """Each task replaces its own rows in one transaction, so it may be run again.
+
+    It prepares all its statements first, because in some databases a transaction keeps the other tasks waiting.
+    """
+    connect, width = database.connect, len(rows.columns)
+    marks, step = ", ".join([database.placeholder] * width), max(STATEMENT_CELLS // width, 1) * width
     insert = f"INSERT INTO {staging} (task_no, {', '.join(rows.columns)})"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task_no = TaskContext.get().partitionId()
         with closing(connect()) as connection, closing(connection.cursor()) as cursor:
-            cursor.execute(f"DELETE FROM {staging} WHERE task_no = {task_no}")
+            cells = []
             for batch in batches:
-                cursor.executemany(f"{insert} VALUES ({task_no}, {marks})", list(zip(*batch.to_pydict().values())))
+                cells += chain.from_iterable(zip(*(_parameters(column, connection) for column in batch.columns)))
+            shares = [tuple(cells[start : start + step]) for start in range(0, len(cells), step)]
+            cursor.execute(f"DELETE FROM {staging} WHERE task_no = {task_no}")
+            for share in shares:
+                cursor.execute(f"{insert} VALUES {', '.join([f'({task_no}, {marks})'] * (len(share) // width))}", share)
             connection.commit()
         return iter(())
 
     rows.mapInArrow(write, "unused int").write.format("noop").mode("append").save()
 
 
+def _parameters(column: pa.Array, connection: Any) -> list:
+    """The cells as Python objects. Dates are costly to make, and for SQLite to turn into text, so each is made once."""
+    if not pa.types.is_temporal(column.type):
+        return column.to_pylist() if column.null_count or not pa.types.is_primitive(column.type) else _plain(column)
+    encoded = column.dictionary_encode(null_encoding="encode")
+    dates = encoded.dictionary.to_pylist()
+    if isinstance(connection, sqlite3.Connection):
+        dates = [sqlite3.adapt(date, sqlite3.PrepareProtocol, date) for date in dates]
+    return [dates[index] for index in _plain(encoded.indices)]
+
+
+def _plain(numbers: pa.Array) -> list:
+    return numbers.to_numpy(zero_copy_only=False).tolist()
+
+
 def _synchronising(
-    table: str, staging: str, columns: Sequence[str], keys: Sequence[str], insert_only: Collection[str]
+    table: str, staging: str, schema: StructType, keys: Sequence[str], insert_only: Collection[str]
 ) -> Iterator[str]:
+    columns = schema.names
     same_key = " AND ".join(f"{staging}.{key} = {table}.{key}" for key in keys)
     yield f"DELETE FROM {table} WHERE NOT EXISTS (SELECT 1 FROM {staging} WHERE {same_key})"
     if replaced := [name for name in columns if name not in keys and name not in insert_only]:
         settings = (f"{name} = (SELECT {staging}.{name} FROM {staging} WHERE {same_key})" for name in replaced)
-        yield f"UPDATE {table} SET {', '.join(settings)}"
+        pairs = ((f"{staging}.{name}", f"{table}.{name}") for name in replaced)
+        same_values = " AND ".join(f"({new} = {old} OR ({new} IS NULL AND {old} IS NULL))" for new, old in pairs)
+        differs = f"NOT EXISTS (SELECT 1 FROM {staging} WHERE {same_key} AND {same_values})"
+        # A database may take texts for equal that differ in case or padding, so rows with texts are always written.
+        has_text = any(isinstance(schema[name].dataType, StringType) for name in replaced)
+        yield f"UPDATE {table} SET {', '.join(settings)} WHERE {ALL_ROWS if has_text else differs}"
     is_new = f"NOT EXISTS (SELECT 1 FROM {table} WHERE {same_key})"
-    yield f"INSERT INTO {table} ({', '.join(columns)}) SELECT {', '.join(columns)} FROM {staging} WHERE {is_new}"
+    new_rows = f"SELECT {', '.join(columns)} FROM {staging} WHERE {is_new} ORDER BY {', '.join(keys)}"
+    yield f"INSERT INTO {table} ({', '.join(columns)}) {new_rows}"

@@ -4,6 +4,7 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -20,7 +21,7 @@ from yieldmill.operators.neighbours import nearest_neighbours
 from yieldmill.operators.ranking import exact_median, with_rank, with_slice
 from yieldmill.operators.reduce import aggregate_slices, fold_slices, record_rule, reduce_by_key
 from yieldmill.operators.spans import fold_spans
-from yieldmill.plans.lineage import shared_folder
+from yieldmill.plans.lineage import materialize, shared_folder
 
 KEYS = [0] * 6 + [1, 2, 3, 4, 5, None]
 
@@ -243,3 +244,15 @@ def test_a_large_group_keeps_its_recall_and_leaves_a_small_one_exact(spark):
     by_team = grouped((row.team, row) for row in found.collect())
     assert neighbour_hits(by_team[0], vectors[:5000], 3).mean() >= 0.99
     assert neighbour_hits(by_team[1], vectors[5000:], 3).min() == 1
+
+
+def test_levels_with_few_pivots_are_searched_without_a_shuffle_and_to_the_same_end(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_SIZE", 4)
+    monkeypatch.setattr(neighbours, "_best_matches", shuffled := Mock(wraps=neighbours._best_matches))
+    vectors = np.random.default_rng(7).normal(size=(400, 12))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    points = materialize(spark.createDataFrame(list(enumerate(vectors.tolist())), "id long, vector array<double>"))
+    found = rows_of(nearest_neighbours(points, 5))
+    assert shuffled.call_count == 1
+    monkeypatch.setattr(neighbours, "MAX_SENT_NUMBERS", 0)
+    assert rows_of(nearest_neighbours(points, 5)) == found and shuffled.call_count == 4

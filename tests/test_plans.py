@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from yieldmill.history.closes import daily_returns
+from yieldmill.ingest.changes import apply_changes
 from yieldmill.operators.asof import Series, asof_join
 from yieldmill.plans.bloom import might_be_in
 from yieldmill.plans.joins import fits_broadcast, lookup_join
@@ -133,6 +134,15 @@ def test_hot_keys_are_sought_only_in_stored_tables_and_once_in_each(spark, small
     assert set(samples.values()) == {1}
 
 
+def test_values_that_no_change_touches_are_not_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    columns = "id AS inner_code", "TIMESTAMP_NTZ '2024-01-02' AS end_date", "1.5 AS unit_nv"
+    deletes = "'D' AS change_kind", "id AS change_id", "TIMESTAMP_NTZ '2024-02-01' AS changed_at"
+    left = apply_changes(spark.range(N_ROWS).selectExpr(*columns), spark.range(100).selectExpr(*columns, *deletes))
+    assert sorted(row.inner_code for row in left.collect()) == list(range(100, N_ROWS))
+    assert sum(exchange_metrics(left, "shuffleRecordsWritten")) < N_ROWS / 10
+
+
 def test_null_keys_match_only_on_request(spark):
     rows = spark.createDataFrame([(None,), (1,)], "k int")
     assert rows_of(lookup_join(rows, rows, ["k"])) == [(1,)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from yieldmill.history.series import VALUE_KEY, usable_values
 from yieldmill.operators.latest import latest_per_key
-from yieldmill.plans.joins import lookup_join
+from yieldmill.plans.joins import lookup_join, sparse_join
 from yieldmill.plans.lineage import materialize, scratch_folder
 from yieldmill.sinks.table import StoredTable
 from yieldmill.sources.tables import read_tables
@@ -35,9 +35,9 @@ def last_changes(changes: DataFrame) -> DataFrame:
 
 def apply_changes(net_value: DataFrame, changes: DataFrame) -> DataFrame:
     """Code, date and value after the changes. Rows that no change touches stay as they are."""
-    last = last_changes(changes)
+    last = materialize(last_changes(changes).drop(*CHANGE_ORDER))
     changed_keys = last.select(*VALUE_KEY)
-    untouched = lookup_join(usable_values(net_value), changed_keys, VALUE_KEY, "anti", skewed_like=net_value)
+    untouched = sparse_join(usable_values(net_value), changed_keys, VALUE_KEY, "anti", skewed_like=net_value)
     columns = [*VALUE_KEY, "unit_nv"]
     return untouched.select(*columns).unionByName(last.where(~F.col("deleted")).select(*columns))
 

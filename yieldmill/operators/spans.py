@@ -5,6 +5,7 @@ neighbours, at most two per level, so its cost grows with the logarithm of its l
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,21 @@ BLOCK_BITS = 5
 Combine = Callable[[Column, Column], Column]
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """A series as the stored `rows` of `in_blocks`, whose members are narrower than what `summarise` makes of them."""
+
+    rows: DataFrame
+    summarise: Callable[[Column], Column]
+
+
+def in_blocks(series: DataFrame, keys: Sequence[str], bits: int = BLOCK_BITS) -> DataFrame:
+    """For `series(keys, position, summary)`: per key and `block`, its `members` in order."""
+    return series.groupBy(*keys, F.shiftright("position", bits).alias("block")).agg(_in_order("position"))
+
+
 def fold_spans(
-    spans: DataFrame, series: DataFrame, keys: Sequence[str], combine: Combine, bits: int = BLOCK_BITS
+    spans: DataFrame, series: DataFrame | Blocks, keys: Sequence[str], combine: Combine, bits: int = BLOCK_BITS
 ) -> DataFrame:
     """For `spans(id, keys, start, stop)`: `id` and the `summary` of the rows from `start` up to, not including, `stop`.
 
@@ -29,19 +43,30 @@ def fold_spans(
     spans = spans.where("start < stop")
     [longest] = spans.agg(F.max(F.col("stop") - F.col("start"))).first()
     n_levels = ((longest or 1).bit_length() - 1) // bits + 1
-    levels = []
-    for level in range(n_levels):
-        members = series.groupBy(*keys, F.shiftright("position", bits).alias("block")).agg(_in_order("position"))
-        levels.append(materialize(members).withColumn("level", F.lit(level)))
-        series = levels[-1].select(*keys, F.col("block").alias("position"), _fold(F.col("members"), combine))
+    levels = [series if isinstance(series, Blocks) else _stored_blocks(series, keys, bits)]
+
+    def summary(blocks: Blocks, members: Column) -> Column:
+        return _fold(F.transform(members, blocks.summarise), combine)
+
+    while len(levels) < n_levels:
+        sums = levels[-1].rows.select(*keys, F.col("block").alias("position"), summary(levels[-1], F.col("members")))
+        levels.append(_stored_blocks(sums, keys, bits))
 
     runs = F.array(*(run for level in range(n_levels) for run in _runs(level, bits)))
     wanted = materialize(spans.select("id", *keys, F.inline(runs)).where("length > 0"))
-    found = lookup_join(wanted, union_all(levels), [*keys, "level", "block"])
-    parts = found.select("id", "place", _fold(F.slice("members", F.col("first") + 1, F.col("length")), combine))
+    parts = union_all(
+        lookup_join(wanted.where(F.col("level") == level), blocks.rows, [*keys, "block"], skewed_like=wanted).select(
+            "id", "place", summary(blocks, F.slice("members", F.col("first") + 1, F.col("length")))
+        )
+        for level, blocks in enumerate(levels)
+    )
     return parts.groupBy("id").agg(_in_order("place")).select("id", _fold(F.col("members"), combine))
 
 
+def _stored_blocks(series: DataFrame, keys: Sequence[str], bits: int) -> Blocks:
+    return Blocks(materialize(in_blocks(series, keys, bits)), lambda summary: summary)
+
+
 def _runs(level: int, bits: int) -> list[Column]:
     """The nodes of a level that lie within a span although their block does not: some at its start, some at its end."""
 

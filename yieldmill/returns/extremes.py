@@ -1,12 +1,15 @@
 """What happened inside each requested period: its low, its high and its worst fall."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from yieldmill.history.closes import positive_values
 from yieldmill.history.series import CODE, code_lanes
 from yieldmill.operators.asof import Series, asof_join
-from yieldmill.operators.spans import fold_spans
+from yieldmill.operators.spans import BLOCK_BITS, Blocks, fold_spans, in_blocks
+from yieldmill.plans.joins import lookup_join
 from yieldmill.plans.lanes import Lane, so_far, total
 from yieldmill.plans.lineage import materialize, union_all
 from yieldmill.sources.tables import read_tables
@@ -17,18 +20,18 @@ def period_extremes(requests: DataFrame, net_value: DataFrame, adjusting_factor:
 
     Of equal lows or highs the earliest counts. `worst_fall` is the greatest loss from an earlier high on the path.
     Without a code, with a missing date or with a start after the end, `n_values` is 0 and the rest is null.
+
+    The history is shuffled value by value only once. From then on it travels in blocks of bare dates and values.
     """
     lanes = code_lanes(requests, net_value, adjusting_factor)
-    values = materialize(union_all(_numbered(lane, net_value, adjusting_factor) for lane in lanes))
+    blocks = materialize(union_all(in_blocks(_numbered(lane, net_value, adjusting_factor), CODE) for lane in lanes))
     periods = requests.where("start_date <= end_date").select("request_id", *CODE, "start_date", "end_date").distinct()
     ends = periods.select("request_id", *CODE, F.posexplode(F.array("start_date", "end_date")).alias("side", "moment"))
-    located = asof_join(ends, CODE, F.col("moment"), [Series(values, "end_date", "position")], lanes)
+    located = _located(ends, blocks, code_lanes(requests, blocks))
     spans = located.groupBy(F.col("request_id").alias("id"), *CODE).agg(
         F.coalesce(F.min_by("position", "side"), F.lit(0)).alias("start"), (F.max("position") + 1).alias("stop")
     )
-    value, date = F.col("adjusted"), F.col("end_date")
-    alone = _path(F.lit(1).cast("bigint"), value, date, value, date, F.lit(0.0))
-    paths = fold_spans(materialize(spans), values.withColumn("summary", alone), CODE, _followed_by)
+    paths = fold_spans(materialize(spans), Blocks(blocks, _alone), CODE, _followed_by)
     answers = requests.select("request_id").distinct().join(paths.toDF("request_id", "path"), "request_id", "left")
     return answers.select("request_id", "path.*").fillna({"n_values": 0})
 
@@ -43,7 +46,23 @@ def _numbered(lane: Lane, net_value: DataFrame, adjusting_factor: DataFrame) ->
         return {"position": F.sum("one").over(so_far(window)) - 1}
 
     values = lane.keep(positive_values(net_value, adjusting_factor, [lane])).withColumn("one", F.lit(1))
-    return lane.window(values, ["end_date"], position, before={"one": total}).drop("one")
+    numbered = lane.window(values, ["end_date"], position, before={"one": total})
+    return numbered.select(*CODE, "position", F.struct("end_date", "adjusted").alias("summary"))
+
+
+def _located(ends: DataFrame, blocks: DataFrame, lanes: Sequence[Lane]) -> DataFrame:
+    """Add the `position` of the value as of each `moment`: first its block is found, then its place in that."""
+    dates, moment = F.col("members.end_date"), F.col("moment")
+    starts = Series(blocks.select(*CODE, "block", dates[0].alias("since")), "since", "block")
+    placed = materialize(asof_join(ends, CODE, moment, [starts], lanes).drop("since"))
+    found = lookup_join(placed, blocks.select(*CODE, "block", dates.alias("dates")), [*CODE, "block"], "left")
+    n_reached = F.size(F.filter("dates", lambda date: date <= moment))
+    return found.withColumn("position", F.shiftleft("block", BLOCK_BITS) + n_reached - 1)
+
+
+def _alone(point: Column) -> Column:
+    value, date = point["adjusted"], point["end_date"]
+    return _path(F.lit(1).cast("bigint"), value, date, value, date, F.lit(0.0))
 
 
 def _path(*figures: Column) -> Column:

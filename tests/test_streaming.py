@@ -4,6 +4,7 @@ import shutil
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -166,3 +167,15 @@ def test_many_small_batches_leave_other_months_alone_and_rewrite_little(spark, f
     n_written = sum(pq.read_metadata(file).num_rows for file in Path(folder).glob("arrivals/data/*/*/*.parquet"))
     assert n_written <= 1000 + 3 * n_batches
     assert rows_of(job.read().select("n_rows", "n_codes", "n_late")) == [(34, 18, 34), (1000, 1000, 1000)]
+
+
+def test_a_batch_is_refreshed_from_closes_and_each_codes_own_first_month(spark, odd_dir, folder):
+    days = {code: [FIRST_DAY + timedelta(day) for day in range(n_days)] for code, n_days in ((2, 45), (3, 75))}
+    values = [(code, day, -1.25 if day.month == 6 else 1.5) for code in days for day in days[code]]
+    batch = frame(spark, "net_value", value_rows(values)).select("inner_code", "end_date", "unit_nv")
+    published = Mock(table=Mock(spark=spark), look_back=LookBack())
+    tables = FundTables.from_folder(spark, odd_dir, fund_archives=frame(spark, "fund_archives", []))
+    LiveReturns(folder, tables, published).process(batch, 0)
+    kept = {2: [*days[2][:30], days[2][-1]], 3: [*days[3][29:61], days[3][-1]]}
+    used = published.refresh.call_args.args[0].net_value
+    assert set(rows_of(used)) == {(code, day, value) for code, day, value in values if day in kept[code]}

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from yieldmill.functions.dates import first_day
+from yieldmill.history.closes import latest_candidates
 from yieldmill.history.series import CODE, VALUE_KEY, usable_values
 from yieldmill.operators.latest import latest_per_key
+from yieldmill.plans.joins import narrowed_to
 from yieldmill.plans.lineage import materialize
 from yieldmill.returns.period import look_back_periods
 from yieldmill.returns.refresh import PublishedReturns
@@ -23,6 +26,7 @@ class LiveReturns:
 
     All values are kept, by month, and beside them each code's last value of every month. Those closes give the end
     of a period and everything before its first month, so a batch reads only the months in which its periods start.
+    It reads them once, and keeps of each code only the month in which its own period starts.
     """
 
     def __init__(self, folder: str, tables: FundTables, published: PublishedReturns):
@@ -48,13 +52,17 @@ class LiveReturns:
         """Keep a batch's values and redo its codes. A replay repeats rows, which changes no return."""
         look_back = self.published.look_back
         self.values.merge(values)
-        monthly = values.withColumn("month", F.expr(self.values.partition_by))
+        month = F.expr(self.values.partition_by).alias("month")
+        latest = latest_candidates(values, first_day(F.col("end_date"), "month"), F.col("unit_nv") < 0)
+        monthly = materialize(latest.select("*", month))
         self.closes.merge(latest_per_key(monthly, self.closes.keys, self.closes.precedence), note=vars(look_back))
 
-        closes = materialize(read_codes(self.closes, values).drop("month"))
-        starts = look_back_periods(closes, self.tables.fund_archives, look_back).selectExpr("period_start AS end_date")
-        needed = closes.unionByName(self.values.read(partitions=self.values.partitions_of(starts)))
-        self.published.refresh(replace(self.tables, net_value=needed), values, self.funds)
+        closes = materialize(read_codes(self.closes, monthly).drop("month"))
+        periods = look_back_periods(closes, self.tables.fund_archives, look_back)
+        starts = materialize(periods.selectExpr(*CODE, "period_start AS end_date"))
+        stored = self.values.read(partitions=self.values.partitions_of(starts)).select(*closes.columns, month)
+        first_months = materialize(narrowed_to(stored, starts.select(*CODE, month)).drop("month"))
+        self.published.refresh(replace(self.tables, net_value=closes.unionByName(first_months)), monthly, self.funds)
 
     def read(self) -> DataFrame:
         """The returns as they stand."""

@@ -148,3 +148,11 @@ def test_odd_tables_give_finite_figures(spark, odd_dir, as_if_large, job):
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_empty_tables(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
+
+
+def test_scoring_stores_the_peer_index_but_no_closes(spark):
+    values = [(code, FIRST_DAY + timedelta(day), 1 + day / 100) for code in range(20) for day in range(30)]
+    factors, archives = frame(spark, "adjusting_factor", []), frame(spark, "fund_archives", [])
+    scored = score_values(frame(spark, "net_value", value_rows(values)), factors, archives)
+    assert spark.read.parquet(*scored.inputFiles()).count() == 30
+    assert [row.verdict for row in scored.collect()] == ["normal"] * len(values)

@@ -15,7 +15,6 @@ from yieldmill.history.closes import daily_closes
 from yieldmill.history.series import CODE, code_lanes, factor_series
 from yieldmill.models.moves import MAX_DAILY_MOVE, with_peer_moves
 from yieldmill.operators.asof import Series, asof_join
-from yieldmill.plans.lineage import materialize
 from yieldmill.sources.tables import read_tables
 
 DOUBTFUL_SCORE = 10.0
@@ -29,7 +28,7 @@ MIN_DAILY_DEVIATION = 5e-4
 
 
 def expected_closes(closes: DataFrame) -> DataFrame:
-    """From stored `daily_closes` with a `peer_group`: the struct `expected` per code and day.
+    """From `daily_closes` with a `peer_group`: the struct `expected` per code and day.
 
     It holds the `log_close` that the other days imply and the `deviation` that is ordinary at their
     distance. A code's only close has nothing to be compared with, and gets null in both.
@@ -66,7 +65,9 @@ def score_values(net_value: DataFrame, adjusting_factor: DataFrame, fund_archive
     """
     typed = with_fund_type(daily_closes(net_value, adjusting_factor), fund_archives, "left")
     closes = typed.withColumn("peer_group", F.coalesce("fund_type", F.lit(""))).drop("fund_type", "cumulative_ret")
-    per_day = expected_closes(materialize(closes)).withColumn("value_day", F.col("value_day").cast("timestamp_ntz"))
+    # Stored closes would lose their partitioning by code, and be shuffled again with every figure derived from them.
+    # Computing them twice moves far fewer bytes.
+    per_day = expected_closes(closes).withColumn("value_day", F.col("value_day").cast("timestamp_ntz"))
     rows = asof_join(
         net_value.select("row_id", *CODE, "end_date", "unit_nv"),
         CODE,

@@ -15,7 +15,7 @@ MAX_DAILY_MOVE = 0.05
 
 
 def with_peer_moves(closes: DataFrame, group: str) -> DataFrame:
-    """Add log-scale columns to stored `daily_closes` that have a non-null `group` column.
+    """Add log-scale columns to `daily_closes` that have a non-null `group` column. They are read twice.
 
     `move` is the code's own move over the `days` since its previous close. `peer_level` is an index of the
     group's daily reporters, and `peer_move` its move over the same days, so that codes that report daily,

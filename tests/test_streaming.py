@@ -179,3 +179,12 @@ def test_a_batch_is_refreshed_from_closes_and_each_codes_own_first_month(spark,
     kept = {2: [*days[2][:30], days[2][-1]], 3: [*days[3][29:61], days[3][-1]]}
     used = published.refresh.call_args.args[0].net_value
     assert set(rows_of(used)) == {(code, day, value) for code, day, value in values if day in kept[code]}
+
+
+def test_the_adjusted_history_stores_no_products(spark, folder):
+    values = frame(spark, "net_value", value_rows([(1, FIRST_DAY, 2.0)]))
+    factors = frame(spark, "adjusting_factor", [(1, 1.5, FIRST_DAY, FIRST_DAY)])
+    job = AdjustedHistory(spark, folder)
+    job.process(values.unionByName(factors, allowMissingColumns=True), 0)
+    assert rows_of(job.history.read()) == [(1, FIRST_DAY, 2, 1.5)]
+    assert rows_of(job.read()) == [(1, FIRST_DAY, 2, 1.5, 3.0)]

@@ -21,6 +21,7 @@ class AdjustedHistory:
     """The table prefers the greater unit value and then the later write, so a restatement always lands.
 
     A batch reads the factors of its own codes. Only a new factor makes it read history, from that factor's month on.
+    The product of value and factor is formed on reading: it does not compress, and would double the size of a row.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -39,11 +40,11 @@ class AdjustedHistory:
         self.factors.merge(factors.distinct())
         if self.history.exists() and not factors.isEmpty():
             values = values.unionByName(materialize(self._covered_by(factors)))
-        self.history.merge(adjust(values, read_codes(self.factors, values)).drop("factor_date"))
+        self.history.merge(adjust(values, read_codes(self.factors, values)).drop("factor_date", "adjusted"))
 
     def read(self) -> DataFrame:
         """Every value with the factor in force at its date, and their product."""
-        return self.history.read()
+        return self.history.read().withColumn("adjusted", F.col("unit_nv").cast("double") * F.col("factor"))
 
     def _covered_by(self, factors: DataFrame) -> DataFrame:
         earliest = materialize(factors.groupBy(*CODE).agg(F.min("ex_divi_date").alias("earliest")))

@@ -1,6 +1,7 @@
 """The main job on one code per rule, with figures worked out by hand."""
 
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,8 +9,10 @@ import pytest
 
 from tests.compare import rows_of
 from tests.samples import at, value_rows, write_tables
+from yieldmill.returns import refresh
 from yieldmill.returns.period import LookBack, period_return, returns_table
 from yieldmill.sources.schemas import SchemaError
+from yieldmill.sources.tables import FundTables
 
 VALUES = {
     1: {"2020-05-30": 2.0, "2020-06-30": 2.2},
@@ -121,3 +124,14 @@ def test_a_missing_table_stops_the_job(spark, tmp_path):
 def test_a_period_cannot_look_forward():
     with pytest.raises(ValueError, match="-1 months"):
         LookBack(-1)
+
+
+def test_a_refresh_narrows_the_history_to_the_changed_codes_without_a_shuffle(spark, data_dir, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(refresh, "fund_returns", recomputed := Mock())
+    tables = FundTables.from_folder(spark, data_dir)
+    refresh.PublishedReturns(Mock(), Mock()).refresh(tables, tables.net_value.where("inner_code = 3"))
+    narrowed = recomputed.call_args.args[0]
+    assert "Join" not in narrowed.net_value._jdf.queryExecution().optimizedPlan().toString()
+    assert rows_of(narrowed.net_value.select("inner_code")) == [(3,)] * len(VALUES[3])
+    assert rows_of(narrowed.issue_listing.select("inner_code")) == [(3,)]

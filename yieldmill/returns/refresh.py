@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yieldmill.history.series import CODE
 from yieldmill.ingest.changes import apply_changes, valid_changes
-from yieldmill.plans.joins import lookup_join
+from yieldmill.plans.joins import lookup_join, narrowed_to
 from yieldmill.plans.lineage import materialize, scratch_folder
 from yieldmill.returns.period import ONE_MONTH, RETURN_KEY, LookBack, fund_returns, returns_table
 from yieldmill.returns.publish import ReturnHash
@@ -49,13 +49,12 @@ class PublishedReturns:
         codes = changed.select(F.col("inner_code").alias("code")).distinct()
         funds = materialize(fund_codes(tables)) if funds is None else funds
         affected = materialize(lookup_join(funds, codes, ["code"], "semi"))
-        needed = affected.select(F.col("code").alias("inner_code")).distinct()
-        stored = tables.stored
+        needed = materialize(affected.select(F.col("code").alias("inner_code")).distinct())
+        # Only a code with issue terms gets a period, so the two long histories need not be narrowed exactly.
         narrowed = tables.derived(
-            net_value=lookup_join(tables.net_value, needed, CODE, "semi", skewed_like=stored.net_value),
-            adjusting_factor=lookup_join(
-                tables.adjusting_factor, needed, CODE, "semi", skewed_like=stored.adjusting_factor
-            ),
+            net_value=narrowed_to(tables.net_value, needed),
+            adjusting_factor=narrowed_to(tables.adjusting_factor, needed),
+            issue_listing=materialize(tables.issue_listing.join(needed, list(CODE), "semi")),
         )
         self.table.merge(fund_returns(narrowed, self.look_back, affected), delete=affected)
 

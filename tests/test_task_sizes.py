@@ -7,6 +7,7 @@ import pytest
 
 from tests.samples import FIRST_DAY, frame, value_rows
 from tests.test_plans import exchange_metrics
+from yieldmill.analytics.risk import worst_drawdowns
 from yieldmill.plans import skew
 from yieldmill.returns.backfill import rolling_returns
 
@@ -32,3 +33,9 @@ def test_rolling_returns(spark, history):
     returns = rolling_returns(*history, archives, listing)
     assert len(returns.collect()) == N_CODES * N_DAYS
     assert tasks_per_shuffle_of_the_history(returns) == [N_CODES * N_DAYS // TASK_ROWS]
+
+
+def test_drawdowns(history):
+    falls = worst_drawdowns(*history)
+    assert [row.max_drawdown for row in falls.collect()] == [0.5] * N_CODES
+    assert tasks_per_shuffle_of_the_history(falls) == [N_CODES * N_DAYS // TASK_ROWS]

@@ -7,6 +7,7 @@ from tests.compare import rows_of
 from tests.databases import duckdb_settings
 from yieldmill.ingest import snapshot
 from yieldmill.sources import settings
+from yieldmill.sources.dbapi import Slice
 
 
 @pytest.fixture
@@ -22,3 +23,9 @@ def introspective(configure, tmp_path):
 def test_a_copying_task_uses_one_thread_and_reads_nothing_ahead(spark, introspective, tmp_path):
     copies = snapshot.copy_tables(settings.session_database(spark), str(tmp_path / "copy"), ["net_value"])
     assert rows_of(copies["net_value"].select("provider")) == [("1 1 0",)]
+
+
+def test_a_bound_scan_keeps_the_limits_that_the_settings_do_not_replace(spark, introspective, configure):
+    configure({f"{settings.OPTION_PREFIX}threads": "2"})
+    sql, slices = "SELECT provider FROM net_value WHERE row_id = $id", [Slice(0, {"id": 1})]
+    assert rows_of(settings.session_database(spark).bound_scan(sql, slices)) == [(0, "2 1 0")]

@@ -1,6 +1,7 @@
 """Encoding word by word must give what the tokenizer gives for whole texts."""
 
 import json
+import re
 from collections import Counter
 from functools import cache
 from hashlib import sha256
@@ -90,6 +91,14 @@ def test_decoding_any_ids_across_small_batches_without_a_shuffle(spark, tokenize
     assert "BroadcastHashJoin" in plan_of(found) and "hashpartitioning" not in plan_of(found)
 
 
+def test_long_rows_are_decoded_whole_and_their_tokens_picked_by_generated_code(spark, tokenizer):
+    # Made-up ids, in lists that end just before, at and just after the end of a row or a stretch.
+    lists = [list(range(300, 300 + length)) for length in (15, 16, 17, 511, 512, 513, 1500)]
+    found = decode(spark.createDataFrame(list(enumerate(lists)), "doc_id bigint, ids array<int>"), tokenizer)
+    assert rows_of(found) == [(n, library().decode(ids, skip_special_tokens=False)) for n, ids in enumerate(lists)]
+    assert re.search(r"\*\(\d+\) Generate", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_invalid_utf8_is_replaced(spark, tokenizer):
     # A deliberately corrupted text.
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xff b").cast("string").alias("text"))

@@ -29,7 +29,8 @@ BYTE_BPE_FILE = "byte_bpe_50k.json"
 FREQUENT_WORD_BYTES = 32 << 20
 
 # A row costs far more than a lookup, so decoding joins this many tokens side by side.
-_TOKENS_PER_ROW = 8
+_TOKENS_PER_ROW = 16
+_TOKENS_PER_STRETCH = 32 * _TOKENS_PER_ROW
 _CHUNKS_COUNTED_TOGETHER = 4
 _WORDS_PER_CHUNK = 100_000
 _KEY_TYPE = "struct<doc_id: bigint, check: bigint>"
@@ -88,19 +89,25 @@ def decode(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     Null and unknown ids give nothing, and bytes that are no valid UTF-8 give U+FFFD. The table of pieces is as large
     as the vocabulary and is broadcast, so the tokens of a row stay together and in order, and nothing is shuffled.
     """
-    pieces = materialize(encoded.sparkSession.createDataFrame(tokenizer.pieces()))
+    # Frequent tokens have low ids. Side by side, their pieces stay in the processor's cache.
+    pieces = materialize(encoded.sparkSession.createDataFrame(tokenizer.pieces().sort_by("id")))
     lanes, ids = range(_TOKENS_PER_ROW), F.col("ids")
 
     def stretch(start: Column) -> Column:
-        return F.struct(start.alias("start"), *(F.get(ids, start + lane).alias(f"id_{lane}") for lane in lanes))
+        return F.slice(ids, start + 1, _TOKENS_PER_STRETCH)
+
+    def starts(step: int) -> Column:
+        return F.sequence(F.lit(0), F.greatest(F.size(ids) - 1, F.lit(0)), F.lit(step))
 
-    starts = F.sequence(F.lit(0), F.greatest(F.size(ids) - 1, F.lit(0)), F.lit(len(lanes)))
     rows = encoded.select(F.struct("*").withField("ids", F.lit(True)).dropFields("text").alias("row"), ids)
-    tokens = rows.select("row", F.inline_outer(F.transform(starts, stretch)))
+    # Spark interprets a higher-order function, so that only cuts stretches. Generated code picks out their tokens.
+    stretches = F.posexplode_outer(F.transform(starts(_TOKENS_PER_STRETCH), stretch)).alias("stretch", "ids")
+    tokens = rows.select("row", stretches).withColumn("start", F.explode_outer(starts(len(lanes))))
+    tokens = tokens.withColumns({f"id_{lane}": F.get(ids, F.col("start") + lane) for lane in lanes})
     for lane in lanes:
         tokens = tokens.join(F.broadcast(pieces.toDF(f"id_{lane}", f"piece_{lane}")), f"id_{lane}", "left")
     flat = tokens.select(
-        F.when(F.col("start") == 0, F.col("row")).alias("row"),
+        F.when(F.expr("stretch = 0 AND start = 0"), F.col("row")).alias("row"),
         F.concat(*(F.coalesce(f"piece_{lane}", F.lit(b"")) for lane in lanes)).alias("piece"),
     )
     texts = map_batches(flat, _join_pieces, StructType([flat.schema["row"]]).add("text", StringType()))
@@ -112,7 +119,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = BpeTokenizer.load(tokenizer_path(BYTE_BPE_FILE))
     digests = {
         "n_tokens": F.size("ids").cast("bigint"),
-        "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
+        "ids_sha256": F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256),
     }
     decoded = decode(encode(read_documents(spark, data_dir), tokenizer).withColumns(digests), tokenizer)
     return decoded.select("doc_id", *digests, F.sha2("text", 256).alias("decoded_sha256"))

@@ -39,3 +39,8 @@ def test_drawdowns(history):
     falls = worst_drawdowns(*history)
     assert [row.max_drawdown for row in falls.collect()] == [0.5] * N_CODES
     assert tasks_per_shuffle_of_the_history(falls) == [N_CODES * N_DAYS // TASK_ROWS]
+
+
+def test_a_key_that_fills_most_of_a_task_is_hot_although_its_share_is_small(spark, history):
+    rows = spark.range(4000).selectExpr("if(id < 150, 0, id) AS k")
+    assert skew.HotKeys.find(rows, ["k"]).n_rows == 150

@@ -2,12 +2,18 @@
 
 import duckdb
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.databases import duckdb_settings
 from yieldmill.ingest import snapshot
 from yieldmill.sources import settings
-from yieldmill.sources.dbapi import Slice
+from yieldmill.sources.dbapi import Slice, by_position
+
+# An exact quantile holds all its numbers, here more than 256 MB of them, and cannot spill.
+MIDDLE = "SELECT quantile_disc(range, 0.5) AS n FROM range(?::BIGINT)"
+MANY = [Slice(0, {"n": 40_000_001})]
 
 
 @pytest.fixture
@@ -29,3 +35,50 @@ def test_a_bound_scan_keeps_the_limits_that_the_settings_do_not_replace(spark, i
     configure({f"{settings.OPTION_PREFIX}threads": "2"})
     sql, slices = "SELECT provider FROM net_value WHERE row_id = $id", [Slice(0, {"id": 1})]
     assert rows_of(settings.session_database(spark).bound_scan(sql, slices)) == [(0, "2 1 0")]
+
+
+def test_a_task_does_not_keep_the_stored_table_that_it_scans(spark, configure, tmp_path):
+    with duckdb.connect(str(tmp_path / "wide.duckdb"), config={"force_compression": "uncompressed"}) as connection:
+        connection.execute("CREATE TABLE wide AS SELECT lpad(range::TEXT, 1000, '0') AS digits FROM range(500000)")
+    configure(duckdb_settings(tmp_path / "wide.duckdb"))
+    sql = """SELECT COUNT(*) AS n FROM wide WHERE suffix(digits, $last)
+        UNION ALL SELECT memory_usage_bytes FROM duckdb_memory() WHERE tag = 'BASE_TABLE'"""
+    found, held = settings.session_database(spark).bound_scan(sql, [Slice(0, {"last": "7"})]).collect()
+    assert found.n == 50_000
+    assert 1 << 20 < held.n <= 256 << 20
+
+
+def test_a_large_sort_spills_into_the_folder_of_its_executor(spark, introspective, tmp_path):
+    sql = """(SELECT range AS n, NULL AS path FROM range(?::BIGINT) ORDER BY hash(range), -range)
+        UNION ALL SELECT NULL, current_setting('temp_directory')"""
+    rows = settings.session_database(spark).bound_scan(sql, [Slice(0, {"n": 10**7})], by_position("n"))
+    n_rows, total, path = rows.agg(F.count("n"), F.sum("n"), F.max("path")).first()
+    assert (n_rows, total) == (10**7, 10**7 * (10**7 - 1) // 2)
+    assert "blockmgr-" in path and not path.startswith(str(tmp_path))
+
+
+def test_a_statement_that_cannot_spill_gets_the_memory_that_it_needs(spark, introspective):
+    rows = settings.session_database(spark).bound_scan(MIDDLE, MANY, by_position("n"))
+    assert rows_of(rows) == [(0, 20_000_000)]
+
+
+def test_no_row_comes_twice_when_memory_runs_out_after_the_first(spark, introspective):
+    # The one large list is built only after many small ones have been handed over.
+    sql = "SELECT len(list(range)) AS n FROM range(20000000) GROUP BY CASE WHEN range < $few THEN range ELSE -1 END"
+    rows = settings.session_database(spark).bound_scan(sql, [Slice(0, {"few": 2_000_000})])
+    assert rows_of(rows.groupBy("n").count()) == [(1, 2_000_000), (18_000_000, 1)]
+
+
+@pytest.mark.parametrize("option", ["memory_limit", "max_memory"])
+def test_a_memory_limit_in_the_settings_is_neither_lowered_nor_raised(spark, introspective, configure, option):
+    configure({settings.OPTION_PREFIX + option: "300MiB"})
+    database = settings.session_database(spark)
+    assert rows_of(database.query("SELECT current_setting('memory_limit') AS most")) == [("300.0 MiB",)]
+    with pytest.raises(PySparkException, match="Out of Memory"):
+        database.bound_scan(MIDDLE, MANY, by_position("n")).collect()
+
+
+@pytest.mark.parametrize(("option", "value"), [("lock_configuration", "true"), ("enable_external_access", "false")])
+def test_a_restricted_database_can_be_scanned(spark, introspective, configure, option, value):
+    configure({settings.OPTION_PREFIX + option: value})
+    assert rows_of(settings.read_sql(spark, "SELECT row_id FROM net_value")) == [(1,)]
